@@ -1,0 +1,188 @@
+"""One random forest per group, for many groups that are each small enough for a single task.
+
+MLlib runs dozens of cluster-wide jobs per model, which suits one large training set but not thousands of small
+ones. Here Spark shuffles the rows by group and each task grows its group's trees with NumPy, by the same rules:
+bootstrap samples, binned numbers, one-hot categories, and splits by variance or Gini impurity.
+
+A tree is three arrays over its nodes in breadth-first order: the ``feature`` tested, -1 at a leaf; the ``split``,
+a number's upper bound or a level's code, that sends a row left; and the mean target or class shares in ``value``.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from dataclasses import asdict
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallygrove.operators.forest import ForestSettings
+from tallygrove.operators.roles import REGRESSION
+from tallygrove.operators.skew import spread_join
+
+# Executors receive this module's functions with the task, so they don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TREE = "tree int, levels array<array<string>>, classes array<string>, feature array<int>, split array<double>, value array<double>"
+
+
+def grow_forests(rows: DataFrame, group: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """One row per group and tree, from trainable model input that also has the group's ``task``.
+
+    The caller must have checked that each group fits in a task.
+    """
+    options = asdict(settings)
+
+    def grow(examples: pd.DataFrame) -> pd.DataFrame:
+        return _grow_forest(examples, options).assign(**{group: examples[group].iat[0]})
+
+    grouped = rows.select(group, "task", "numbers", "categories", "label").groupBy(group)
+    return grouped.applyInPandas(grow, f"{group} string, {_TREE}")
+
+
+def apply_forests(rows: DataFrame, trees: DataFrame, group: str, rows_per_task: int = 100_000) -> DataFrame:
+    """The ``label`` and the ``predicted`` label of each scorable row, by its group's trees.
+
+    A group of any size is scored in chunks, each with a copy of the trees. The rows need a unique ``row_id``.
+    """
+
+    def predict(examples: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
+        predicted = _predict(examples, forest) if len(examples) and len(forest) else None
+        return examples[[group, "task", "label"]].assign(predicted=predicted)
+
+    sizes = rows.groupBy(group).agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS n_chunks"))
+    chunks = spread_join(rows, sizes, [group], ["row_id"]).selectExpr(
+        group, "pmod(xxhash64(row_id), n_chunks) AS chunk", "task", "numbers", "categories", "label"
+    )
+    copies = trees.join(sizes, group).withColumn("chunk", F.expr("explode(sequence(0L, n_chunks - 1))"))
+    paired = chunks.groupBy(group, "chunk").cogroup(copies.groupBy(group, "chunk"))
+    return paired.applyInPandas(predict, f"{group} string, task string, label string, predicted string")
+
+
+class _Bins:
+    """The candidate splits of a training set, and the bin of each row under each feature."""
+
+    def __init__(self, inputs: np.ndarray, levels: list[list[str]], max_bins: int):
+        n_numbers = inputs.shape[1] - len(levels)
+        splits = [_upper_bounds(column, max_bins) for column in inputs.T[:n_numbers]]
+        splits += [np.arange(len(feature)) for feature in levels]
+        starts = np.cumsum([0, *map(len, splits)])
+        self.of_row = np.column_stack(list(map(np.searchsorted, splits, inputs.T))) + starts[:-1]
+        self.split = np.concatenate(splits).astype(float)
+        self.feature = np.repeat(np.arange(len(splits)), np.diff(starts))
+        self.is_level = self.feature >= n_numbers
+        self.number_ranges = [slice(starts[i], starts[i + 1]) for i in range(n_numbers)]
+        # A number is one slot of the one-hot vector, and so is each level.
+        opens_slot = self.is_level | np.isin(np.arange(starts[-1]), starts)
+        self.slot_starts, self.slot = np.flatnonzero(opens_slot), np.cumsum(opens_slot) - 1
+
+
+def _upper_bounds(column: np.ndarray, max_bins: int) -> np.ndarray:
+    values = np.unique(column)
+    if len(values) > max_bins:
+        values = np.unique(np.quantile(column, (np.arange(max_bins) + 0.5) / max_bins, method="nearest"))
+    return np.append(values[:-1] / 2 + values[1:] / 2, np.inf)
+
+
+def _inputs(examples: pd.DataFrame, levels: list[list[str]]) -> np.ndarray:
+    """The numbers, then each category's code, which is -1 for an unseen level."""
+    categories = np.stack(examples["categories"].to_list()).T
+    codes = [pd.Index(known).get_indexer(column) for known, column in zip(levels, categories)]
+    return np.column_stack([np.stack(examples["numbers"].to_list()), *codes]).astype(float)
+
+
+def _grow_forest(examples: pd.DataFrame, options: dict) -> pd.DataFrame:
+    levels = [sorted(set(column)) for column in zip(*examples["categories"])]
+    inputs = _inputs(examples, levels)
+    if examples["task"].iat[0] == REGRESSION:
+        classes, targets = [], examples["label"].to_numpy(float)[:, None]
+    else:
+        classes = sorted(set(examples["label"]))
+        targets = np.eye(len(classes))[pd.Index(classes).get_indexer(examples["label"])]
+    # Rows arrive in any order, and the bootstrap draws by position.
+    order = np.lexsort(np.hstack([inputs, targets]).T)
+    bins, targets = _Bins(inputs[order], levels, options["max_bins"]), targets[order]
+    n_slots = len(bins.slot_starts)
+    slots_per_split = math.ceil(math.sqrt(n_slots)) if classes else n_slots
+    random = np.random.default_rng(options["seed"])
+    trees = [
+        (tree, levels, classes, *_grow_tree(bins, targets, slots_per_split, options["max_depth"], random))
+        for tree in range(options["n_trees"])
+    ]
+    return pd.DataFrame(trees, columns=["tree", "levels", "classes", "feature", "split", "value"])
+
+
+def _grow_tree(
+    bins: _Bins, targets: np.ndarray, slots_per_split: int, max_depth: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grow all the nodes of one depth together, until none splits."""
+    rows, weight = np.unique(random.integers(len(targets), size=len(targets)), return_counts=True)
+    node = np.zeros(len(rows), int)
+    min_gain = 1e-12 * targets.var(axis=0).sum()
+    chosen_bins, means = [], []
+    while len(rows):
+        size = np.bincount(node, weight)
+        mean = np.column_stack([np.bincount(node, weight * column) / size for column in targets[rows].T])
+        chosen = np.full(len(size), -1)
+        if len(means) < max_depth:
+            gains = _gains(bins, rows, node, weight, size, targets[rows] - mean[node])
+            chosen = _best_bins(bins, np.where(gains > min_gain, gains, 0), slots_per_split, random)
+        chosen_bins.append(chosen)
+        means.append(mean)
+
+        goes_on = chosen[node] >= 0
+        rows, weight, node = rows[goes_on], weight[goes_on], node[goes_on]
+        test = chosen[node]
+        own = bins.of_row[rows, bins.feature[test]]
+        node = 2 * (np.cumsum(chosen >= 0) - 1)[node] + np.where(bins.is_level[test], own != test, own > test)
+    test = np.concatenate(chosen_bins)
+    return np.where(test < 0, -1, bins.feature[test]), bins.split[test], np.concatenate(means).ravel()
+
+
+def _gains(
+    bins: _Bins, rows: np.ndarray, node: np.ndarray, weight: np.ndarray, size: np.ndarray, errors: np.ndarray
+) -> np.ndarray:
+    """How far each split of each node lowers the squared error. On class indicators that is Gini impurity."""
+    shape = (len(size), len(bins.split))
+    cells = node[:, None] * shape[1] + bins.of_row[rows]
+
+    def left_sums(amounts: np.ndarray) -> np.ndarray:
+        sums = np.bincount(cells.ravel(), amounts.repeat(cells.shape[1]), math.prod(shape)).reshape(shape)
+        for number in bins.number_ranges:
+            np.cumsum(sums[:, number], axis=1, out=sums[:, number])
+        return sums
+
+    n_left = left_sums(weight)
+    balance = n_left * (1 - n_left / size[:, None])
+    shift = sum(left_sums(weight * column) ** 2 for column in errors.T)
+    return np.divide(shift, balance, out=np.zeros(shape), where=balance > 0)
+
+
+def _best_bins(bins: _Bins, gains: np.ndarray, slots_per_split: int, random: np.random.Generator) -> np.ndarray:
+    """Each node's best split among a random choice of the slots that can split it; -1 if there is none."""
+    if slots_per_split < len(bins.slot_starts):
+        is_useless = np.maximum.reduceat(gains, bins.slot_starts, axis=1) == 0
+        tickets = random.random(is_useless.shape) + is_useless
+        is_drawn = tickets < np.partition(tickets, slots_per_split, axis=1)[:, [slots_per_split]]
+        gains = gains * is_drawn[:, bins.slot]
+    return np.where(gains.any(axis=1), gains.argmax(axis=1), -1)
+
+
+def _predict(examples: pd.DataFrame, forest: pd.DataFrame) -> np.ndarray:
+    levels, classes = forest["levels"].iat[0], forest["classes"].iat[0]
+    inputs = _inputs(examples, levels)
+    n_numbers = inputs.shape[1] - len(levels)
+    votes = 0.0
+    for feature, split, value in forest.sort_values("tree")[["feature", "split", "value"]].to_numpy():
+        left_child = 2 * np.cumsum(feature >= 0) - 1
+        node = np.zeros(len(inputs), int)
+        while len(moving := np.flatnonzero(feature[node] >= 0)):
+            at = node[moving]
+            own = inputs[moving, feature[at]]
+            node[moving] = left_child[at] + np.where(feature[at] < n_numbers, own > split[at], own != split[at])
+        votes = votes + value.reshape(len(feature), -1)[node]
+    return classes[votes.argmax(axis=1)] if len(classes) else (votes[:, 0] / len(forest)).astype(str)
