@@ -68,7 +68,7 @@ def mark_of_ply(first_mark: str, ply: str) -> Column:
 
 def state_at(cell_plies: str, first_mark: str, ply: str) -> Column:
     """A game's state after ``ply`` moves, given for each cell the ply that fills it."""
-    fills = [f"{cell_plies}[{cell}]" for cell in CELLS]
+    fills = [f"get({cell_plies}, {cell})" for cell in CELLS]
     marks = ", ".join(f"if({fill} <= {ply}, {_mark_of_ply(first_mark, fill)}, '-')" for fill in fills)
     return F.expr(f"concat({marks})")
 
@@ -79,7 +79,7 @@ def result_of(outcome: str) -> Column:
 
 
 def _mark_of_ply(first_mark: str, ply: str) -> str:
-    return f"if((({ply}) % 2 = 1) = ({first_mark} = 'O'), 'O', 'X')"
+    return f"if((({ply}) & 1 = 1) = ({first_mark} = 'O'), 'O', 'X')"
 
 
 def _line_pattern(mark: str) -> str:

@@ -2,7 +2,8 @@
 
 Spark's own CSV reader matches columns by position across files, repairs stray quotes and knows one
 missing-value marker. These expressions work on plain lines instead, so files with any mix of headers share one
-scan. The patterns use possessive quantifiers, which keeps them linear on lines of any length.
+scan. The patterns use possessive quantifiers, which keeps them linear on lines of any length. Arguments
+are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ MISSING_MARKERS = (
 
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
@@ -59,7 +59,8 @@ def split_fields(line: str) -> Column:
 def field_values(fields: str, width: str) -> Column:
     """Exactly ``width`` values: null for a missing-value marker and for fields that the line lacks."""
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    padded = f"concat({fields}, array_repeat('', {width} - size({fields})))"
+    n_lacking = f"{width} - size({fields})"
+    padded = f"if({n_lacking} > 0, concat({fields}, array_repeat('', {n_lacking})), {fields})"
     return F.expr(f"transform({padded}, field -> if(field IN ({markers}), NULL, field))")
 
 
@@ -76,25 +77,41 @@ def unique_names(fields: str) -> Column:
     return F.expr(f"transform(array({filled}), names -> transform(names, {renamed}))[0]")
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: str) -> Column:
     """The value as a double if it is a finite number in plain decimal or exponent notation; else null."""
-    number = F.when(value.rlike(_NUMBER), value.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.expr(number_sql(value))
 
 
-def as_integer(value: Column) -> Column:
-    """The value as a 64-bit integer if it is written without point or exponent; else null."""
-    return F.when(value.rlike(_INTEGER), value.try_cast("bigint"))
+def is_integer(number: str) -> Column:
+    """Whether a text that is a number has no point or exponent and fits in 64 bits."""
+    is_whole = " AND ".join(f"NOT contains({number}, '{mark}')" for mark in ".eE")
+    return F.expr(f"{is_whole} AND (octet_length({number}) < 19 OR try_cast({number} AS bigint) IS NOT NULL)")
 
 
-def is_boolean(value: Column) -> Column:
-    return value.rlike(r"(?i)\A(?:true|false)\z")
+def is_boolean(value: str) -> Column:
+    return F.expr(_is_boolean(value))
 
 
-def fold_boolean(value: Column) -> Column:
+def fold_boolean(value: str) -> Column:
     """``True`` or ``False`` for those words in any case; other text is unchanged."""
-    return (
-        F.when(value.rlike(r"(?i)\Atrue\z"), "True")
-        .when(value.rlike(r"(?i)\Afalse\z"), "False")
-        .otherwise(value)
-    )
+    return F.expr(fold_boolean_sql(value))
+
+
+def number_sql(value: str) -> str:
+    """:func:`as_number` as SQL text, for use inside a lambda.
+
+    A number starts with a character that sorts before the colon, which spares most other texts the pattern. Only
+    an exponent or hundreds of digits can make one overflow.
+    """
+    may_overflow = f"contains({value}, 'e') OR contains({value}, 'E') OR octet_length({value}) > 300"
+    is_finite = f"NOT ({may_overflow}) OR abs(double({value})) < double('inf')"
+    return f"if({value} < ':' AND {value} RLIKE r'{_NUMBER}' AND ({is_finite}), double({value}), NULL)"
+
+
+def fold_boolean_sql(value: str) -> str:
+    """:func:`fold_boolean` as SQL text, for use inside a lambda."""
+    return f"if({_is_boolean(value)}, if(octet_length({value}) = 4, 'True', 'False'), {value})"
+
+
+def _is_boolean(value: str) -> str:
+    return rf"octet_length({value}) IN (4, 5) AND {value} RLIKE r'(?i)\A(?:true|false)\z'"

@@ -9,10 +9,12 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 ELLIPSIS = "..."
 
 
-def single_letter(typed: Column | str) -> Column:
+def single_letter(typed: str) -> Column:
     """The typed text, stripped and upper-cased, if that is exactly one Unicode letter; else null."""
-    only_character = F.regexp_extract(typed, rf"(?s)\A{WHITE_SPACE}*+(.){WHITE_SPACE}*+\z", 1)
-    return F.get(F.regexp_extract_all(F.upper(only_character), F.lit(r"\A\p{L}\z"), 0), 0)
+    is_plain = f"octet_length({typed}) = 1 AND ({typed} BETWEEN 'a' AND 'z' OR {typed} BETWEEN 'A' AND 'Z')"
+    character = rf"regexp_extract({typed}, r'(?s)\A{WHITE_SPACE}*+(.){WHITE_SPACE}*+\z')"
+    letter = rf"get(regexp_extract_all(upper({character}), r'\A\p{{L}}\z', 0), 0)"
+    return F.expr(f"if({is_plain}, upper({typed}), {letter})")
 
 
 def upper_or_empty(text: Column | str) -> Column:

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.csv_fields import (
-    as_integer,
     as_number,
     field_values,
     folder_of,
     is_boolean,
+    is_integer,
     is_well_quoted,
     split_fields,
     unique_names,
 )
 from tallygrove.functions.evaluation import evaluate_once
-from tallygrove.operators.skew import spread_join
+from tallygrove.operators.skew import is_small, over_all_cores, spread_join
 from tallygrove.sources.scratch import materialize
 
 ROLE_OF_TYPE = "if(column_type IN ('long', 'double'), 'numeric', 'categorical')"
@@ -63,7 +63,7 @@ class CsvFiles:
     def parsed_lines(self) -> DataFrame:
         """Every record and bad line. A record has ``values``; a bad line has its ``line_text`` and a ``reason``."""
         shapes = self.headers.selectExpr("file_path", "header_line", "size(column_names) AS width")
-        lines = self.join_files(self._lines.where("trim(line_text) != ''"), shapes)
+        lines = self.join_files(over_all_cores(self._lines.where("trim(line_text) != ''")), shapes)
         reason = """CASE WHEN width = 0 AND line_no > header_line THEN 'header'
                          WHEN fields IS NULL THEN 'quoting'
                          WHEN size(fields) > width THEN 'too_many_fields' END"""
@@ -104,18 +104,17 @@ class CsvFiles:
         Beside ``ordinal``, ``column_name``, ``column_type``, ``role`` and ``n_values`` it has the range ``lo`` to
         ``hi`` of its numbers, and the file's ``n_records`` and ``n_complete`` records.
         """
-        value = F.col("value")
         cells = self.records.selectExpr("file_path", "is_complete", "posexplode_outer(values) AS (ordinal, value)")
         counts = (
-            cells.withColumn("number", as_number(value))
+            cells.withColumn("number", as_number("value"))
             .groupBy("file_path", "ordinal")
             .agg(
                 F.expr("count(*) AS n_records"),
                 F.expr("count_if(is_complete) AS n_complete"),
                 F.expr("count(value) AS n_values"),
                 F.expr("count(number) AS n_numbers"),
-                F.count(F.when(F.expr("number = rint(number)"), as_integer(value))).alias("n_integers"),
-                F.count_if(F.isnull("number") & is_boolean(value)).alias("n_booleans"),
+                F.count_if(F.isnotnull("number") & is_integer("value")).alias("n_integers"),
+                F.count_if(F.isnull("number") & is_boolean("value")).alias("n_booleans"),
                 F.expr("min(number) AS lo"),
                 F.expr("max(number) AS hi"),
             )
@@ -152,6 +151,9 @@ class CsvFiles:
     @staticmethod
     def join_files(lines: DataFrame, per_file: DataFrame) -> DataFrame:
         """Attach one row per file to its lines, without sending a large file to a single task."""
+        if not is_small(per_file):
+            # Spark overestimates whatever comes out of a join, and the true size often spares the lines a shuffle.
+            per_file = materialize(per_file, "per-file")
         return spread_join(lines, per_file, ["file_path"], spread_by=["line_no"])
 
 

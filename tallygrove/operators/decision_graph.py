@@ -42,36 +42,21 @@ class DecisionGraph:
         each pass substitutes not only the solved nodes but also those that wait for a single target. Chains thus
         halve with every pass. When a pass solves nothing, all that is left waits on a cycle.
         """
-        terms = self.nodes.selectExpr(
-            "node_id",
-            "is_max",
-            "bigint(NULL) AS target",
-            "leaf_score AS lo",
-            "leaf_score AS hi",
-            "0L AS distance",
-            "0L AS height",
-        ).unionByName(
-            self.edges.selectExpr(
-                "parent_id AS node_id",
-                "is_max",
-                "child_id AS target",
-                "double('-inf') AS lo",
-                "double('inf') AS hi",
-                "1L AS distance",
-                "0L AS height",
-            )
-        )
-        n_solved = None
+        constants = self.nodes.selectExpr("node_id", "is_max", *_term("NULL", "leaf_score", "leaf_score", "0", "0"))
+        terms = self.edges.selectExpr("parent_id AS node_id", "is_max", *_term("child_id", "'-inf'", "'inf'", "1", "0"))
+        results = []
         while True:
-            terms, progress = materialize_and_measure(
-                _substitute(terms), "terms", n_open=F.count("target"), n_solved=F.count_if("solved")
+            nodes, counts = materialize_and_measure(
+                _combine(constants.union(terms)), "nodes", n_nodes=F.count("*"), n_waiting=F.count("target")
             )
-            if progress["n_open"] == 0 or progress["n_solved"] == n_solved:
-                break
-            n_solved = progress["n_solved"]
-        return _combine(terms).selectExpr(
-            "node_id", "if(solved, lo, NULL) AS value", "int(if(solved, height, NULL)) AS height"
-        )
+            solved, waiting = nodes.where("target IS NULL"), nodes.where("target IS NOT NULL")
+            results.append(solved.selectExpr("node_id", "lo AS value", "int(height)"))
+            if counts["n_waiting"] in (0, counts["n_nodes"]):
+                return reduce(DataFrame.union, results).union(waiting.selectExpr("node_id", "NULL", "NULL"))
+            # No link ends at a node solved in this pass, so solved nodes take no part in later ones.
+            links = _look_through(nodes.where("is_simple"), solved, nodes)
+            terms = materialize(_look_through(terms.where("target IS NOT NULL"), links, nodes), "terms")
+            constants = waiting.selectExpr("node_id", "is_max", *_term("NULL", "constant", "constant", "0", "height"))
 
     def best_choices(self) -> DataFrame:
         """The best edge of each resolved node, ties to the lowest action and then child.
@@ -156,7 +141,6 @@ def _combine(terms: DataFrame) -> DataFrame:
     return terms.groupBy("node_id").agg(
         F.expr("bool_or(is_max) AS is_max"),
         F.expr("min(target) AS target"),
-        F.expr("min(target) IS NULL AS solved"),
         F.expr("min(target) <=> max(target) AS is_simple"),
         F.expr(f"coalesce({best('lo')}, 0) AS lo"),
         F.expr(f"coalesce({best('hi')}, 0) AS hi"),
@@ -166,37 +150,30 @@ def _combine(terms: DataFrame) -> DataFrame:
     )
 
 
-def _substitute(terms: DataFrame) -> DataFrame:
-    """One pass: fold each node's constants into one, and look through every target that is simple."""
-    nodes = _combine(terms)
-    links = nodes.where("is_simple").selectExpr(
-        "node_id AS target", "struct(target, lo, hi, distance, height) AS link"
-    )
+def _look_through(terms: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Where a term's target is a node with the single term in ``links``, nest that term within it."""
+    inner = links.selectExpr("node_id AS target", "struct(target, lo, hi, distance, height) AS link")
     # Distances double without end on a cycle, where they are never used; try_add lets them overflow to null.
-    substituted = spread_join(
-        terms.where("target IS NOT NULL"), links, ["target"], ["node_id"], "left"
-    ).selectExpr(
-        "node_id",
-        "is_max",
-        "if(link IS NULL, target, link.target) AS target",
-        "if(link IS NULL, lo, least(greatest(link.lo, lo), hi)) AS lo",
-        "if(link IS NULL, hi, least(greatest(link.hi, lo), hi)) AS hi",
-        "CASE WHEN link IS NULL THEN distance WHEN link.target IS NULL THEN 0"
-        " ELSE try_add(distance, link.distance) END AS distance",
-        "greatest(height, try_add(distance, link.height)) AS height",
-        "false AS solved",
-    )
-    constants = nodes.selectExpr(
-        "node_id",
-        "is_max",
-        "bigint(NULL) AS target",
-        "constant AS lo",
-        "constant AS hi",
-        "0L AS distance",
-        "height",
-        "solved",
+    nested = _term(
+        target="if(link IS NULL, target, link.target)",
+        lo="if(link IS NULL, lo, least(greatest(link.lo, lo), hi))",
+        hi="if(link IS NULL, hi, least(greatest(link.hi, lo), hi))",
+        distance="if(link IS NULL, distance, if(link.target IS NULL, 0, try_add(distance, link.distance)))",
+        height="greatest(height, try_add(distance, link.height))",
     )
-    return substituted.unionByName(constants)
+    joined = spread_join(terms, inner, ["target"], ["node_id"], "left", no_larger_than=nodes)
+    return joined.selectExpr("node_id", "is_max", *nested)
+
+
+def _term(target: str, lo: str, hi: str, distance: str, height: str) -> list[str]:
+    """A term's columns. It makes its node at least ``height`` high, and ``distance`` higher than the target."""
+    return [
+        f"bigint({target}) AS target",
+        f"double({lo}) AS lo",
+        f"double({hi}) AS hi",
+        f"bigint({distance}) AS distance",
+        f"bigint({height}) AS height",
+    ]
 
 
 def _walk(steps: DataFrame, starts: DataFrame) -> DataFrame:

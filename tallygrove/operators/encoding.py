@@ -69,4 +69,5 @@ def encode_features(rows: DataFrame, slots: DataFrame, spec: ModelSpec, row_id:
     levels = [f"categories[{i}] AS level, 1D AS value" for i in range(len(spec.categorical_features))]
     cells = ", ".join(f"struct({position} AS position, {cell})" for position, cell in enumerate(numbers + levels))
     non_zero = rows.where("scorable").selectExpr(row_id, f"inline(array({cells}))").where("value != 0")
-    return spread_join(non_zero, slots, ["position", "level"], [row_id]).select(row_id, "slot", "feature", "value")
+    encoded = spread_join(non_zero, slots, ["position", "level"], [row_id], null_safe=True)
+    return encoded.select(row_id, "slot", "feature", "value")

@@ -12,67 +12,81 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.boards import CELLS, LINES, N_CELLS, mark_of_ply, result_of, state_at
 from tallygrove.functions.evaluation import evaluate_once
-from tallygrove.operators.skew import spread_join
+from tallygrove.operators.skew import SOURCE_TASK, spread_join
 
 # Games are learned from and counted in the order in which they ended.
 GAME_ORDER = ("ended_at", "episode_id")
 
-_NEVER = 2**63 - 1
+_LAST_SEQ = 2**63 - 1
+_NEVER = N_CELLS + 1
 
 
 def replay(clicks: DataFrame) -> DataFrame:
     """One row per game of a batch or stream of clicks.
 
-    The game's lowest-``seq`` row gives ``player_id``, ``engine``, ``first_mark`` and ``started_at``. The replay
-    gives ``n_plies``, ``final_state``, ``outcome`` (``X``, ``O``, ``draw`` or ``open``) and, for a finished game,
-    ``end_seq`` and ``ended_at``. ``cell_seqs`` and ``cell_plies`` hold each cell's first click and its rank among
-    those; ranks above ``n_plies`` came too late.
+    The game's lowest-``seq`` row gives ``player_id``, ``first_mark`` and ``started_at``. The replay gives
+    ``n_plies``, ``final_state``, ``outcome`` (``X``, ``O``, ``draw`` or ``open``) and, for a finished game,
+    ``end_seq`` and ``ended_at``. For each cell, ``cell_seqs`` holds its first click and ``cell_plies`` the number
+    of the move that filled it, or null.
     """
-
-    def per_cell(template: str) -> str:
-        return f"array({', '.join(template.format(cell=cell) for cell in CELLS)})"
-
     first_clicks = clicks.groupBy("episode_id").agg(
         F.expr("min_by(player_id, seq) AS player_id"),
-        F.expr("min_by(engine, seq) AS engine"),
         F.expr("if(min_by(first_mark <=> 'O', seq), 'O', 'X') AS first_mark"),
         F.expr("min_by(played_at, seq) AS started_at"),
-        F.expr(per_cell("min(if(cell = {cell}, seq, NULL))") + " AS cell_seqs"),
-        F.expr(per_cell("min_by(played_at, if(cell = {cell}, seq, NULL))") + " AS cell_times"),
+        F.expr(_cell_array("min_by(played_at, if(cell = {0}, seq, NULL))") + " AS cell_times"),
+        *(F.expr(f"min(if(cell = {cell}, seq, NULL)) AS seq_{cell}") for cell in CELLS),
     )
-    in_order = per_cell(f"coalesce(cell_seqs[{{cell}}], {_NEVER})")
+    # Until the game ends, the n-th cell to be clicked is the n-th move.
+    ranks = (f"coalesce(int(array_position(in_order, seq_{cell})), {_NEVER}) AS rank_{cell}" for cell in CELLS)
     ranked = (
-        first_clicks.withColumn("in_order", F.expr(f"sort_array({in_order})"))
-        .withColumn("cell_plies", F.expr(per_cell("int(array_position(in_order, cell_seqs[{cell}]))")))
-        .withColumn("winning_ply", _winning_ply())
-    )
-    is_full = f"array_contains(cell_plies, {N_CELLS})"
-    games = (
-        evaluate_once(ranked, "cell_plies", "winning_ply")
-        .withColumn("n_plies", F.expr("coalesce(winning_ply, array_max(cell_plies), 0)"))
-        .withColumn("last_cell", F.when(F.expr(f"winning_ply > 0 OR {is_full}"), cell_of_ply("n_plies")))
+        first_clicks.selectExpr("*", f"sort_array({_cell_array(f'coalesce(seq_{{0}}, {_LAST_SEQ})')}) AS in_order")
+        .selectExpr("*", *ranks)
+        .selectExpr(
+            "*",
+            f"{_first_line_rank()} AS winning_ply",
+            f"greatest({', '.join(f'if(rank_{cell} = {_NEVER}, 0, rank_{cell})' for cell in CELLS)}) AS n_cells",
+        )
     )
     outcome = (
-        F.when(F.expr("winning_ply > 0"), mark_of_ply("first_mark", "winning_ply"))
-        .when(F.expr(is_full), "draw")
-        .otherwise("open")
+        F.when(F.expr(f"winning_ply < {_NEVER}"), mark_of_ply("first_mark", "winning_ply"))
+        .otherwise(F.expr(f"if(n_cells = {N_CELLS}, 'draw', 'open')"))
+    )
+    decided = ranked.withColumns({"n_plies": F.least("winning_ply", "n_cells"), "outcome": outcome})
+    games = evaluate_once(decided, "n_plies", "outcome").selectExpr(
+        "*",
+        _cell_array("seq_{0}") + " AS cell_seqs",
+        _cell_array("if(rank_{0} <= n_plies, rank_{0}, NULL)") + " AS cell_plies",
     )
+    last_cell = "if(outcome = 'open', NULL, int(array_position(cell_plies, n_plies)) - 1)"
     return games.select(
         "episode_id",
         "player_id",
-        "engine",
         "first_mark",
         "n_plies",
         state_at("cell_plies", "first_mark", "n_plies").alias("final_state"),
-        outcome.alias("outcome"),
+        "outcome",
         "started_at",
-        F.expr("get(cell_times, last_cell) AS ended_at"),
-        F.expr("get(cell_seqs, last_cell) AS end_seq"),
+        F.expr(f"get(cell_times, {last_cell}) AS ended_at"),
+        F.expr(f"get(cell_seqs, {last_cell}) AS end_seq"),
         "cell_seqs",
         "cell_plies",
     )
 
 
+def replay_with_engine(clicks: DataFrame) -> DataFrame:
+    """:func:`replay` and the ``engine`` of each game's lowest-``seq`` row.
+
+    The engine is found apart, because one text among the minima would make Spark sort the whole log.
+    """
+    engines = (
+        clicks.groupBy("episode_id", "engine")
+        .agg(F.expr("min(seq) AS seq"))
+        .groupBy("episode_id")
+        .agg(F.expr("min_by(engine, seq) AS engine"))
+    )
+    return replay(clicks).join(engines, "episode_id")
+
+
 def finished(games: DataFrame) -> DataFrame:
     """The won and drawn games, with their ``result`` from the machine's side."""
     return games.where("outcome != 'open'").withColumn("result", result_of("outcome"))
@@ -83,7 +97,7 @@ def accepted_moves(games: DataFrame) -> DataFrame:
 
     Adds ``ply``, ``mark``, ``action``, ``state_before``, ``state_after`` and the ``status`` after the move.
     """
-    moves = games.selectExpr("*", "posexplode(cell_plies) AS (action, ply)").where("ply <= n_plies")
+    moves = games.selectExpr("*", "posexplode_outer(cell_plies) AS (action, ply)").where("ply IS NOT NULL")
     return moves.withColumns(
         {
             "mark": mark_of_ply("first_mark", "ply"),
@@ -104,29 +118,23 @@ def transitions(games: DataFrame) -> DataFrame:
     )
 
 
-def judge_clicks(clicks: DataFrame) -> DataFrame:
-    """One row per distinct click with its ``verdict``, and the ``ply`` and ``mark`` of an accepted one.
-
-    The verdict is the first that applies of ``after_end``, ``bad_cell``, ``taken`` and ``accepted``.
-    """
-    games = replay(clicks).select("episode_id", "first_mark", "end_seq", "cell_seqs", "cell_plies")
-    distinct = clicks.select("episode_id", "seq", "cell").distinct()
+def rejected_clicks(clicks: DataFrame, games: DataFrame) -> DataFrame:
+    """The distinct clicks that did nothing. ``verdict`` is the first of ``after_end``, ``bad_cell`` and ``taken``."""
     verdict = f"""CASE WHEN seq > end_seq THEN 'after_end'
                        WHEN cell IS NULL OR cell < 0 OR cell >= {N_CELLS} THEN 'bad_cell'
-                       WHEN seq > get(cell_seqs, cell) THEN 'taken'
-                       ELSE 'accepted' END"""
+                       WHEN seq > get(cell_seqs, cell) THEN 'taken' END AS verdict"""
+    ends = games.select("episode_id", "end_seq", "cell_seqs")
     return (
-        spread_join(distinct, games, ["episode_id"], spread_by=["seq"])
-        .withColumn("verdict", F.expr(verdict))
-        .withColumn("ply", F.expr("if(verdict = 'accepted', get(cell_plies, cell), NULL)"))
-        .withColumn("mark", F.when(F.isnotnull("ply"), mark_of_ply("first_mark", "ply")))
-        .select("episode_id", "seq", "cell", "verdict", "ply", "mark")
+        spread_join(clicks.select("episode_id", "seq", "cell"), ends, ["episode_id"], ["seq", SOURCE_TASK])
+        .selectExpr("episode_id", "seq", "cell", verdict)
+        .where("verdict IS NOT NULL")
+        .distinct()
     )
 
 
 def cell_of_ply(ply: str | int) -> Column:
     """For a row of :func:`replay`, the cell of the accepted move with that number, or null."""
-    return F.expr(f"if({ply} BETWEEN 1 AND n_plies, int(array_position(cell_plies, {ply})) - 1, NULL)")
+    return F.expr(f"if({ply} <= n_plies, int(array_position(cell_plies, {ply})) - 1, NULL)")
 
 
 def player_pattern() -> Column:
@@ -135,11 +143,15 @@ def player_pattern() -> Column:
     return F.concat_ws(",", *(cell_of_ply(ply) for ply in plies))
 
 
-def _winning_ply() -> Column:
-    """The first ply that completes a line. One side holds a line if its plies are all odd or all even."""
+def _cell_array(template: str) -> str:
+    return f"array({', '.join(template.format(cell) for cell in CELLS)})"
+
+
+def _first_line_rank() -> str:
+    """The first rank that completes a line. One side holds a line if its ranks are all odd or all even."""
     completions = []
     for line in LINES:
-        first, *rest = plies = [f"cell_plies[{cell}]" for cell in line]
-        one_side = " AND ".join(f"({first} + {ply}) % 2 = 0" for ply in rest)
-        completions.append(f"if({one_side}, greatest({', '.join(plies)}), NULL)")
-    return F.expr(f"least({', '.join(completions)})")
+        ranks = [f"rank_{cell}" for cell in line]
+        one_side = f"({' & '.join(ranks)}) & 1 = ({' | '.join(ranks)}) & 1"
+        completions.append(f"if({one_side}, greatest({', '.join(ranks)}), {_NEVER})")
+    return f"least({', '.join(completions)})"

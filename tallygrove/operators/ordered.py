@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.operators.skew import is_small
+from tallygrove.operators.skew import is_small, join_null_safe
 from tallygrove.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -55,6 +55,14 @@ def as_of_join(
     return matched.select(*events.columns, *(f"_newest.{name}" for name in (version_id, *payload)))
 
 
+def in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``_slice``, which cuts the rows into runs of similar length along ``order``.
+
+    The cuts come from a sample and would differ between two evaluations, so the result is written down.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "slices")
+
+
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], order: Order, names: list[str], combine: Callable[[str], Column]
 ) -> DataFrame:
@@ -72,10 +80,12 @@ def _accumulate(
     if is_small(rows):
         return over(rows, keys, order, Window.currentRow)
 
-    # Range boundaries come from a sample, so the slices are written down before two branches read them.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
-    slice_totals = sliced.groupBy(*keys, "_slice").agg(*(combine(name).alias(name) for name in names))
+    sliced = crossing = in_slices(rows, [*keys, *order])
+    if keys:
+        # Only a slice's last key can go on in the next one. There is one such row per slice to broadcast.
+        last_keys = sliced.groupBy("_slice").agg(F.max(F.struct(*keys)).alias("key")).select("key.*")
+        crossing = join_null_safe(sliced, F.broadcast(last_keys), keys, "left_semi")
+    slice_totals = crossing.groupBy(*keys, "_slice").agg(*(combine(name).alias(name) for name in names))
     has_carry = " OR ".join(f"{name} IS NOT NULL" for name in names)
     carried = over(slice_totals, keys, ["_slice"], -1).where(has_carry)
     seeded = sliced.withColumn("_is_row", F.lit(True)).unionByName(

@@ -11,25 +11,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.boards import other_mark
 from tallygrove.operators.games import GAME_ORDER, transitions
-from tallygrove.operators.ordered import numbered
+from tallygrove.operators.ordered import in_slices
 from tallygrove.operators.q_learning import Rates
+from tallygrove.operators.skew import is_small
 
 ENTRY = ["mark", "state", "action"]
 
 
 def summarise_batches(games: DataFrame, by: Sequence[str], rates: Rates = Rates()) -> DataFrame:
     """Per value of the game columns ``by`` and per entry: its ``next_state``, ``n_updates`` and ``reward_gain``."""
+    games = games.where("outcome != 'open'").select(*by, *GAME_ORDER, "first_mark", "cell_plies", "n_plies", "outcome")
     key = [*by, *ENTRY]
-    steps = transitions(games).select(*key, "next_state", "reward", *GAME_ORDER)
-    aged = numbered(steps, key, [F.desc(name) for name in GAME_ORDER], "age")
-    weight = f"{rates.alpha}D * pow(1 - {rates.alpha}D, age - 1)"
-    return aged.groupBy(*key, "next_state").agg(
-        F.expr("count(*) AS n_updates"), F.expr(f"sum({weight} * reward) AS reward_gain")
+    decay = f"(1 - {rates.alpha}D)"
+
+    def summarise(played: DataFrame, *within: str) -> DataFrame:
+        newest_first = Window.partitionBy(*key, *within).orderBy(*map(F.desc, GAME_ORDER))
+        steps = transitions(played).withColumn("n_later", F.row_number().over(newest_first) - 1)
+        return steps.groupBy(*key, *within, "next_state").agg(
+            F.expr("count(*) AS n_updates"),
+            F.expr(f"sum({rates.alpha}D * pow({decay}, n_later) * reward) AS reward_gain"),
+        )
+
+    if is_small(games):
+        return summarise(games)
+
+    # Opening moves occur in most games. So each slice of games is summarised on its own, which shuffles games
+    # rather than steps, and its gains then decay by the updates of all later slices.
+    sliced = in_slices(games, [*by, *GAME_ORDER]).repartition(*by, "_slice")
+    n_later = f"sum(n_updates) OVER (PARTITION BY {', '.join(key)} ORDER BY _slice DESC) - n_updates"
+    return (
+        summarise(sliced, "_slice")
+        .withColumn("n_later", F.expr(n_later))
+        .groupBy(*key, "next_state")
+        .agg(
+            F.expr("sum(n_updates) AS n_updates"),
+            F.expr(f"sum(pow({decay}, n_later) * reward_gain) AS reward_gain"),
+        )
     )
 
 

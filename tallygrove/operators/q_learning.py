@@ -1,29 +1,28 @@
 """Q-learning in which every game sees the updates of all the player's earlier games.
 
-Players are independent, so games are shuffled by player, sorted, and streamed through a small loop whose memory
-is one table. A player with too many games for one task is cut into slices of consecutive games. That is still
-exact, for two reasons. A step reads only boards with one more mark, so the table can be solved from full boards
-up to the empty one. And once its targets are known, a slice acts on an entry as ``q -> decay * q + gain``, so all
-slices can run at once from zero and be chained afterwards.
+Players are independent, so Spark shuffles games and stored entries into buckets of players, and a task applies a
+bucket's steps in order. A player with too many games for one task is cut into slices of consecutive games. That is
+still exact, for two reasons. A step reads only boards with one more mark, so the table can be solved from full
+boards up to the empty one. And once its targets are known, a slice acts on an entry as ``q -> decay * q + gain``,
+so all slices can run at once from zero and be chained afterwards.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallygrove.functions.boards import N_CELLS, mark_of_ply, state_at
-from tallygrove.operators.games import GAME_ORDER, cell_of_ply, finished
+from tallygrove.functions.boards import N_CELLS, n_marks
+from tallygrove.operators.games import GAME_ORDER, finished
 from tallygrove.operators.ordered import numbered
 from tallygrove.operators.skew import is_small, spread_join
 from tallygrove.sources.scratch import materialize
@@ -33,15 +32,11 @@ from tallygrove.sources.tables import Q_VALUES
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GAMES_PER_TASK = 500_000
+ROWS_PER_BUCKET = 50_000
+MIN_BUCKETS = 48
 
-# A node is a mark and a state as one decimal number with a digit per character: 0 empty, 1 X, 2 O. These two
-# stand in for the next node on a game's last step and on a row that sets an entry's starting value.
-_GAME_OVER = 0
-_STARTING_VALUE = -1
-_N_MARKS = "length(replace(string(node), '0')) - 1"
-
-_ENTRY = ["player_id", "node", "action"]
-_ENTRY_ROWS = "player_id bigint, slice bigint, node bigint, action bigint, q double, n_updates bigint"
+_ENTRY = ["player_id", "mark", "state", "action"]
+_ENTRY_ROWS = f"{Q_VALUES.schema}, n_updates bigint, slice bigint"
 
 
 @dataclass(frozen=True)
@@ -57,162 +52,166 @@ def learn_in_order(
 ) -> DataFrame:
     """Train each player's stored table, keyed by the side to move and the board before the move.
 
-    Returns every stored or visited entry with its final ``q`` and the ``n_updates`` applied to it.
+    Returns every stored or visited entry with its final ``q`` and the ``n_updates`` applied to it. Large inputs are
+    read more than once, so they should come straight from files.
     """
-    return _Learner(rates, games_per_task, after_move=False).learn(games, stored)
+    return _learn(games, stored, _Rule(rates, after_move=False), games_per_task)
 
 
-def learn_after_states(
-    games: DataFrame, rates: Rates = Rates(), games_per_task: int = GAMES_PER_TASK
-) -> DataFrame:
+def learn_after_states(games: DataFrame, rates: Rates = Rates(), games_per_task: int = GAMES_PER_TASK) -> DataFrame:
     """Train tables from scratch that are keyed by the board after each move, as the console game keeps them."""
     nothing_stored = Q_VALUES.empty(games.sparkSession)
-    return _Learner(rates, games_per_task, after_move=True).learn(games, nothing_stored).drop("mark")
+    return _learn(games, nothing_stored, _Rule(rates, after_move=True), games_per_task).drop("mark")
 
 
 @dataclass(frozen=True)
-class _Learner:
+class _Rule:
     rates: Rates
-    games_per_task: int
     after_move: bool
 
-    def learn(self, games: DataFrame, stored: DataFrame) -> DataFrame:
-        games = finished(games).select(
-            "player_id", *GAME_ORDER, "first_mark", "cell_plies", "n_plies", "result"
-        )
-        stored = stored.select("player_id", _node(F.col("mark"), F.col("state")).alias("node"), "action", "q")
-        busy = (
-            games.groupBy("player_id")
-            .agg(F.expr(f"ceil(count(*) / {self.games_per_task}) AS n_slices"))
-            .where("n_slices > 1")
-        )
-        if is_small(games) or busy.isEmpty():
-            entries = self._learn_whole(games, stored)
-        else:
-            busy = materialize(busy, "busy-players")
-
-            def of_players(how: str) -> tuple[DataFrame, DataFrame]:
-                return (
-                    spread_join(games, busy, ["player_id"], ["episode_id"], how),
-                    stored.join(busy, "player_id", how),
-                )
-
-            entries = self._learn_whole(*of_players("left_anti")).unionByName(
-                self._learn_sliced(*of_players("left_semi"), busy)
-            )
-        return entries.withColumn("node", F.expr("translate(string(node), '012', '-XO')")).selectExpr(
-            "player_id", "left(node, 1) AS mark", "substr(node, 2) AS state", "int(action)", "q", "n_updates"
-        )
-
-    def _learn_whole(self, games: DataFrame, stored: DataFrame) -> DataFrame:
-        games, stored = (rows.withColumn("slice", F.lit(0)) for rows in (games, stored))
-        return self._run_slices(games, stored).drop("slice")
-
-    def _learn_sliced(self, games: DataFrame, stored: DataFrame, busy: DataFrame) -> DataFrame:
-        sliced = numbered(games, ["player_id"], GAME_ORDER, "slice")
-        sliced = sliced.withColumn("slice", F.expr(f"(slice - 1) DIV {self.games_per_task}"))
-        sliced = materialize(sliced, "sliced-games")
-        before_first_slice = stored.selectExpr("*", "-1L AS slice", "0L AS n_updates")
-
-        starts = before_first_slice.drop("n_updates").limit(0)
-        solved = []
-        for n_marks in range(N_CELLS, -1, -1):
-            gains = self._run_slices(sliced, starts, n_marks).unionByName(before_first_slice)
-            in_order = (
-                gains.where(f"{_N_MARKS} = {n_marks}")
-                .repartition(*_ENTRY)
-                .sortWithinPartitions(*_ENTRY, "slice")
-            )
-            ends = materialize(_map_rows(in_order, partial(_chain_slices, self.rates.alpha)), "slice-ends")
-            solved.append(ends)
-            starts = starts.unionByName(_starting_values(ends, busy))
-        return (
-            reduce(DataFrame.unionByName, solved)
-            .groupBy(*_ENTRY)
-            .agg(F.expr("max_by(q, slice) AS q"), F.expr("sum(n_updates) AS n_updates"))
-        )
-
-    def _run_slices(self, games: DataFrame, starts: DataFrame, min_marks: int = 0) -> DataFrame:
-        """Each slice's table after its steps on boards with at least ``min_marks`` marks."""
-        marks_on_board = "ply" if self.after_move else "ply - 1"
-
-        def node(ahead: int) -> Column:
-            mark = F.lit("X") if self.after_move else mark_of_ply("first_mark", f"ply + {ahead}")
-            return _node(mark, state_at("cell_plies", "first_mark", f"{marks_on_board} + {ahead}"))
-
-        # Whole games are shuffled and sorted; they become steps only afterwards. Starting values sort first.
-        is_step = F.isnotnull("ply")
-        steps = (
-            games.unionByName(starts, allowMissingColumns=True)
-            .repartition("player_id", "slice")
-            .sortWithinPartitions("player_id", "slice", *GAME_ORDER)
-            .withColumn("ply", F.expr("explode_outer(sequence(1, n_plies))"))
-            .where(f"ply IS NULL OR {marks_on_board} >= {min_marks}")
-            .select(
-                "player_id",
-                "slice",
-                F.coalesce("node", node(0)).alias("node"),
-                F.coalesce("action", cell_of_ply("ply")).alias("action"),
-                F.coalesce("q", "result").alias("amount"),
-                F.when(~is_step, _STARTING_VALUE)
-                .when(F.expr("ply < n_plies"), node(1))
-                .otherwise(_GAME_OVER)
-                .alias("next_node"),
-            )
-        )
-        return _map_rows(steps, partial(_apply_steps, self.rates.alpha, self.rates.gamma))
-
-
-def _node(mark: Column, state: Column) -> Column:
-    return F.translate(F.concat(mark, state), "-XO", "012").cast("bigint")
+
+def _learn(games: DataFrame, stored: DataFrame, rule: _Rule, games_per_task: int) -> DataFrame:
+    games = finished(games).selectExpr("player_id", *GAME_ORDER, "first_mark", "cell_plies", "result", "0L AS slice")
+    stored = stored.selectExpr(*_ENTRY, "q", "0L AS slice")
+    if is_small(games) and is_small(stored):
+        return _run_slices(games, stored, rule, MIN_BUCKETS).drop("slice")
+
+    players = games.groupBy("player_id").agg(F.expr("count(*) AS n_games"))
+    n_games, most_games = players.selectExpr("coalesce(sum(n_games), 0)", "coalesce(max(n_games), 0)").first()
+    n_buckets = max(MIN_BUCKETS, math.ceil((n_games + stored.count()) / ROWS_PER_BUCKET))
+    if most_games <= games_per_task:
+        return _run_slices(games, stored, rule, n_buckets).drop("slice")
+
+    sizes = players.selectExpr("player_id", f"ceil(n_games / {games_per_task}) AS n_slices")
+    busy = materialize(sizes.where("n_slices > 1"), "busy-players")
+
+    def of_players(how: str) -> tuple[DataFrame, DataFrame]:
+        return spread_join(games, busy, ["player_id"], ["episode_id"], how), stored.join(busy, "player_id", how)
+
+    whole = _run_slices(*of_players("left_anti"), rule, n_buckets).drop("slice")
+    return whole.unionByName(_learn_sliced(*of_players("left_semi"), busy, rule, games_per_task, n_buckets))
+
+
+def _learn_sliced(
+    games: DataFrame, stored: DataFrame, busy: DataFrame, rule: _Rule, games_per_task: int, n_buckets: int
+) -> DataFrame:
+    """Solve the boards with nine marks, then those with eight, and so on, each for all slices at once."""
+    in_order = numbered(games, ["player_id"], GAME_ORDER, "game_no")
+    sliced = materialize(in_order.withColumn("slice", F.expr(f"(game_no - 1) DIV {games_per_task}")), "slices")
+    before_first_slice = stored.selectExpr(*_ENTRY, "q", "0L AS n_updates", "-1L AS slice")
+
+    def chain(gains: pa.Table) -> pa.Table:
+        return _chain_slices(gains, rule.rates.alpha)
+
+    starts, solved = stored.limit(0), []
+    for marks in range(N_CELLS, -1, -1):
+        gains = _run_slices(sliced, starts, rule, n_buckets, marks).unionByName(before_first_slice)
+        layer = _in_buckets(gains.where(n_marks("state") == marks), _ENTRY, n_buckets)
+        solved.append(materialize(layer.applyInArrow(chain, _ENTRY_ROWS), "slice-ends"))
+        starts = starts.unionByName(_starting_values(solved[-1], busy))
+    ends = reduce(DataFrame.unionByName, solved)
+    return ends.groupBy(*_ENTRY).agg(F.expr("max_by(q, slice) AS q"), F.expr("sum(n_updates) AS n_updates"))
 
 
 def _starting_values(ends: DataFrame, busy: DataFrame) -> DataFrame:
     """An entry's value at the end of a slice holds at the start of each later one, until its next update."""
     next_update = f"lead(slice) OVER (PARTITION BY {', '.join(_ENTRY)} ORDER BY slice)"
-    return (
-        spread_join(ends, busy, ["player_id"], ["node"])
+    starts = (
+        spread_join(ends, busy, ["player_id"], ["state"])
         .withColumn("until", F.expr(f"coalesce({next_update}, n_slices - 1)"))
         .where("slice < until")
         .selectExpr(*_ENTRY, "q", "explode(sequence(slice + 1, until)) AS slice")
     )
+    return materialize(starts, "slice-starts")
+
+
+def _run_slices(games: DataFrame, starts: DataFrame, rule: _Rule, n_buckets: int, min_marks: int = 0) -> DataFrame:
+    """Each player's table at the end of each slice, from its steps on boards with at least ``min_marks`` marks."""
+
+    def run(key: tuple[pa.Scalar, ...], played: pa.Table, known: pa.Table) -> pa.Table:
+        table = _apply_games(played, known, rule, min_marks)
+        return table.append_column("slice", pa.repeat(key[1], len(table)))
+
+    left, right = (_in_buckets(rows, ["player_id"], n_buckets, "slice") for rows in (games, starts))
+    return left.cogroup(right).applyInArrow(run, _ENTRY_ROWS)
+
+
+def _in_buckets(rows: DataFrame, keys: list[str], n_buckets: int, *also_by: str) -> GroupedData:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets))).groupBy("bucket", *also_by)
+
+
+def _apply_games(games: pa.Table, starts: pa.Table, rule: _Rule, min_marks: int) -> pa.Table:
+    """An entry is numbered by player, side, board and action, so the actions of one position lie side by side."""
+    games = games.sort_by([(name, "ascending") for name in ("player_id", *GAME_ORDER)])
+    players = np.union1d(games["player_id"].to_numpy(), starts["player_id"].to_numpy())
+    weights = 3 ** np.arange(N_CELLS)
+    cells = np.array([b"-", b"X", b"O"])[np.arange(3**N_CELLS)[:, None] // weights % 3]
+    states = pa.array(cells.view(f"S{N_CELLS}").ravel(), pa.string())
+    shape = (len(players), 2, len(states), N_CELLS)
+
+    # One row per game and one column per move.
+    plies = pc.list_flatten(games["cell_plies"]).fill_null(N_CELLS + 1).to_numpy().reshape(-1, N_CELLS)
+    move, n_moves = np.arange(N_CELLS), (plies <= N_CELLS).sum(axis=1, keepdims=True)
+    action = plies.argsort(axis=1)
+    side = (_is_o(games["first_mark"])[:, None] + move) % 2
+    placed = (1 + side) * weights[action]
+    board = placed.cumsum(axis=1)
+    position = (0, board) if rule.after_move else (side, board - placed)
+    owner = np.searchsorted(players, games["player_id"].to_numpy())[:, None]
+    entry = np.ravel_multi_index((owner, *position, action), shape)
+    next_position = np.where(move + 1 < n_moves, np.roll(entry - action, -1, axis=1), -N_CELLS)
+    is_step = (move < n_moves) & (move + rule.after_move >= min_marks)
+
+    known = (
+        np.searchsorted(players, starts["player_id"].to_numpy()),
+        _is_o(starts["mark"]),
+        pc.index_in(starts["state"], states).to_numpy(),
+        starts["action"].to_numpy(),
+    )
+    entries, index = np.unique(np.append(np.ravel_multi_index(known, shape), entry[is_step]), return_inverse=True)
+    started, updated = np.split(index, [len(starts)])
+    q = np.full(len(entries), -np.inf)
+    q[started] = starts["q"].to_numpy()
+    ahead = (np.searchsorted(entries, next_position[is_step] + bound) for bound in (0, N_CELLS))
+    q = _update_in_turn(q, updated, games["result"].to_numpy().repeat(is_step.sum(axis=1)), *ahead, rule.rates)
+
+    owner, side, board, action = np.unravel_index(entries, shape)
+    return pa.table(
+        {
+            "player_id": players[owner],
+            "mark": pa.array(["X", "O"]).take(side),
+            "state": states.take(board),
+            "action": action.astype(np.int32),
+            "q": pa.array(q, pa.float64()),
+            "n_updates": np.bincount(updated, minlength=len(entries)),
+        }
+    )
 
 
-def _map_rows(rows: DataFrame, transform: Callable[[Iterable[tuple]], Iterator[tuple]]) -> DataFrame:
-    """Stream each partition's numeric rows through ``transform``, moving them in Arrow batches."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (zip(*(column.to_numpy().tolist() for column in batch.columns)) for batch in batches)
-        output = transform(chain.from_iterable(tuples))
-        names = [field.split()[0] for field in _ENTRY_ROWS.split(",")]
-        while chunk := list(islice(output, 50_000)):
-            yield pa.record_batch([pa.array(column) for column in zip(*chunk)], names=names)
-
-    return rows.mapInArrow(run, _ENTRY_ROWS)
-
-
-def _apply_steps(alpha: float, gamma: float, rows: Iterable[tuple]) -> Iterator[tuple]:
-    for owner, steps in groupby(rows, itemgetter(0, 1)):
-        table: dict[int, dict[int, float]] = defaultdict(dict)
-        n_updates: Counter[tuple[int, int]] = Counter()
-        for _, _, node, action, amount, next_node in steps:
-            entries = table[node]
-            if next_node == _STARTING_VALUE:
-                entries[action] = amount
-                continue
-            if next_node in table:
-                amount += gamma * max(table[next_node].values())
-            q = entries.get(action, 0.0)
-            entries[action] = q + alpha * (amount - q)
-            n_updates[node, action] += 1
-        for node, entries in table.items():
-            for action, q in entries.items():
-                yield *owner, node, action, q, n_updates.get((node, action), 0)
-
-
-def _chain_slices(alpha: float, rows: Iterable[tuple]) -> Iterator[tuple]:
-    for _, slices in groupby(rows, itemgetter(0, 2, 3)):
-        q = 0.0
-        for *entry, gain, n_updates in slices:
-            q = q * (1 - alpha) ** n_updates + gain
-            yield *entry, q, n_updates
+def _is_o(marks: pa.ChunkedArray) -> np.ndarray:
+    return pc.equal(marks, "O").cast(pa.int64()).to_numpy()
+
+
+def _update_in_turn(
+    table: np.ndarray, entries: np.ndarray, rewards: np.ndarray, firsts: np.ndarray, ends: np.ndarray, rates: Rates
+) -> list[float]:
+    """Each step's future is the best of ``table[first:end]``. An entry is minus infinity until it exists."""
+    q, alpha, gamma, absent = table.tolist(), rates.alpha, rates.gamma, -math.inf
+    for entry, target, first, end in zip(entries.data, rewards.data, firsts.data, ends.data):
+        if first < end and (future := max(q[first:end])) > absent:
+            target += gamma * future
+        old = q[entry]
+        q[entry] = old + alpha * (target - old) if old > absent else alpha * target
+    return q
+
+
+def _chain_slices(gains: pa.Table, alpha: float) -> pa.Table:
+    """Turn each slice's gain from zero into the entry's value at the end of that slice."""
+    rows = gains.drop_columns("bucket").sort_by("slice")
+    latest: dict[tuple, float] = {}
+    ends = []
+    for gain, n_updates, *entry in zip(*(rows[name].to_numpy().tolist() for name in ("q", "n_updates", *_ENTRY))):
+        key = tuple(entry)
+        latest[key] = latest.get(key, 0.0) * (1 - alpha) ** n_updates + gain
+        ends.append(latest[key])
+    return rows.drop_columns("q").append_column("q", pa.array(ends, pa.float64()))

@@ -9,7 +9,7 @@ from tallygrove.functions.evaluation import evaluate_once
 from tallygrove.functions.json_values import json_string, json_text, with_document
 from tallygrove.functions.text import shortened, upper_or_empty
 from tallygrove.operators.ordered import as_of_join
-from tallygrove.operators.skew import spread_join
+from tallygrove.operators.skew import over_all_cores, spread_join
 
 # What the game shows when a service lets it down, and the longest clue that it displays.
 FALLBACK_SECRET = "PYTHON"
@@ -24,7 +24,7 @@ EMPTY_JSON = ("null", "[]", "{}", '""')
 
 def secrets(responses: DataFrame) -> DataFrame:
     """Each word reply's upper-cased first item as ``secret``, or the fallback word with ``fallback`` set."""
-    replies = with_document(responses.where("kind = 'word'"), "body")
+    replies = _parsed(responses, "word")
     word = F.when(F.expr("status = 200"), F.upper(json_string("document", "$[0]")))
     return (
         replies.withColumn("word", word)
@@ -39,7 +39,7 @@ def read_clues(responses: DataFrame, max_length: int = MAX_CLUE_LENGTH) -> DataF
     The outcome is ``found``, with the shortened definition; ``none`` if the service had nothing to say, with a
     null clue; or ``error`` if the request failed or the reply is malformed, with an apology.
     """
-    replies = with_document(responses.where("kind = 'clue'"), "body")
+    replies = _parsed(responses, "clue")
     defined = replies.withColumn(
         "definition", F.when(F.expr("status = 200"), json_string("document", DEFINITION_PATH))
     )
@@ -89,7 +89,7 @@ def clues_at_start(sessions: DataFrame, responses: DataFrame) -> DataFrame:
 
 def daily_health(responses: DataFrame) -> DataFrame:
     """Per day and service, the replies that failed, were refused, were unusable and were usable."""
-    replies = with_document(responses.where("kind IN ('word', 'clue')"), "body")
+    replies = _parsed(responses, "word", "clue")
     has_content = F.when(F.expr("kind = 'word'"), F.isnotnull(json_string("document", "$[0]"))).otherwise(
         F.coalesce(json_string("document", DEFINITION_PATH) != "", F.lit(False))
     )
@@ -107,6 +107,10 @@ def daily_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(responses: DataFrame, *kinds: str) -> DataFrame:
+    return with_document(over_all_cores(responses.where(F.col("kind").isin(*kinds))), "body")
+
+
 def _clue_outcome() -> Column:
     """Only a reply without a definition is walked level by level, to tell an empty one from a broken one."""
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced, above all in joins where one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 200_000
+SAMPLED_ROWS_PER_SALT = 200
 
 # Bounds the broadcast list of salted keys. Any other key holds under 1 / 10,000 of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
 
+# Add this to ``spread_by`` where the facts may hold many exact copies of a row, which no column tells apart.
+SOURCE_TASK = "spark_partition_id()"
+
+BYTES_WORTH_A_TASK = 64 * 1024
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -19,7 +25,15 @@ def is_small(rows: DataFrame) -> bool:
     Such a table fits in one task whatever its keys. With the threshold at -1 nothing is small.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return not rows.isStreaming and _estimated_bytes(rows) <= limit
+
+
+def over_all_cores(rows: DataFrame, bytes_per_task: int = BYTES_WORTH_A_TASK) -> DataFrame:
+    """Deal a small table out before costly work on each row, as Spark would give it only a task or two."""
+    if not is_small(rows):
+        return rows
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // bytes_per_task)
+    return rows.repartition(n_tasks) if n_tasks > 1 else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,27 +44,51 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def spread_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts, whose keys may be hot, to a lookup with few rows per key. Null keys match each other.
+    """An inner or left join of facts, whose keys may be hot, to a lookup with few rows per key.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt over several tasks by the hash of
-    ``spread_by``, and only the lookup rows of those keys are copied. ``how`` is an inner or left join type.
+    ``spread_by``, and only the lookup rows of those keys are copied. Where Spark can't estimate the lookup's size,
+    ``no_larger_than`` names a table that bounds it.
     """
-    if is_small(lookup):
-        return join_null_safe(facts, F.broadcast(lookup), on, how)
-
-    hot_keys = F.broadcast(
-        facts.groupBy(*on)
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_SALTED_KEYS)
-    )
+    join = join_null_safe if null_safe else DataFrame.join
+    if is_small(lookup if no_larger_than is None else no_larger_than):
+        return join(facts, F.broadcast(lookup), on, how)
+    hot_keys = _hot_keys(facts, on)
+    if hot_keys is None:
+        return join(facts, lookup, on, how)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return join_null_safe(rows, hot_keys, on, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+        matched = join_null_safe(rows, F.broadcast(hot_keys), on, "left")
+        return matched.withColumn("_salt", F.expr(salt)).drop("_salts")
 
     dealt = salted(facts, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
     copied = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return join_null_safe(dealt, copied, [*on, "_salt"], how).drop("_salt")
+    return join(dealt, copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys that need more than one task, with their number of ``_salts``; None if there are none.
+
+    The counts are estimated from a sample. They decide only where rows are joined, never which ones.
+    """
+    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    counts = (
+        facts.select(*on)
+        .sample(fraction, seed=0)
+        .groupBy(*on)
+        .agg(F.expr(f"ceil(count(*) / {fraction * ROWS_PER_SALT}D) AS _salts"))
+    )
+    hottest = counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS).toArrow()
+    return facts.sparkSession.createDataFrame(hottest, counts.schema) if len(hottest) else None
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.evaluation import evaluate_once
 from tallygrove.functions.text import code_points, masked, single_letter, sorted_list, upper_or_empty
-from tallygrove.operators.skew import spread_join
+from tallygrove.operators.skew import SOURCE_TASK, over_all_cores, spread_join
 
 # The miss that loses the game.
 MAX_MISSES = 6
@@ -19,7 +19,7 @@ MAX_MISSES = 6
 
 def with_letter(attempts: DataFrame) -> DataFrame:
     """Add ``letter``: what was typed, stripped and upper-cased, or null unless that is a single letter."""
-    return evaluate_once(attempts.withColumn("letter", single_letter("raw_text")), "letter")
+    return attempts.withColumn("letter", single_letter("raw_text"))
 
 
 def first_guesses(letters: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def play_out(sessions: DataFrame, guesses: DataFrame, max_misses: int = MAX_MISS
     those made before the end, and ``end_seq`` is null while the game is open.
     """
     joined = (
-        sessions.join(guesses, "session_id", "left")
+        over_all_cores(sessions).join(guesses, "session_id", "left")
         .withColumns({"secret": upper_or_empty("secret"), "guesses": F.expr("coalesce(guesses, array())")})
         .withColumn("characters", F.array_distinct(code_points("secret")))
         .selectExpr(
@@ -118,6 +118,17 @@ def judge_attempts(letters: DataFrame, played: DataFrame) -> DataFrame:
     return matched.selectExpr(*letters.columns, verdict)
 
 
+def unusable_attempts(letters: DataFrame, unknown_sessions: DataFrame) -> DataFrame:
+    """The distinct attempts that no game could count. ``reason`` is ``no_session``, else ``invalid``."""
+    unknown = unknown_sessions.selectExpr("session_id", "'no_session' AS reason")
+    return (
+        spread_join(letters, unknown, ["session_id"], ["seq", SOURCE_TASK], "left")
+        .where("reason IS NOT NULL OR letter IS NULL")
+        .selectExpr("session_id", "seq", "raw_text", "coalesce(reason, 'invalid') AS reason")
+        .distinct()
+    )
+
+
 def coverage(played: DataFrame) -> DataFrame:
     """Per session, the secret's characters that were never tried at all, and whether it could be won."""
     return played.withColumn(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators import saved_files
 from tallygrove.operators.advice import LEARNED_WEIGHT, advise, label_boards
-from tallygrove.operators.games import judge_clicks, replay
+from tallygrove.operators.games import accepted_moves, rejected_clicks, replay
 from tallygrove.sources.learned import load_learned
 from tallygrove.sources.scratch import materialize, scratch_scope
 from tallygrove.sources.store import Store, publish
@@ -15,14 +15,13 @@ from tallygrove.sources.tables import BOARDS, MOVES, SAVED_FILES, STATE_VALUES
 
 def ingest_clicks(spark: SparkSession, log_path: str, store_path: str) -> Store:
     """Judge a click log against the rules and replace the tables ``accepted`` and ``rejected``."""
+    clicks = MOVES.read(spark, log_path)
     with scratch_scope():
-        judged = materialize(judge_clicks(MOVES.read(spark, log_path)), "judged-clicks")
-        return publish(
-            spark,
-            store_path,
-            accepted=judged.where("verdict = 'accepted'").drop("verdict"),
-            rejected=judged.where("verdict != 'accepted'").drop("ply", "mark"),
+        games = materialize(replay(clicks).drop("player_id", "final_state", "started_at", "ended_at"), "games")
+        accepted = accepted_moves(games).selectExpr(
+            "episode_id", "cell_seqs[action] AS seq", "action AS cell", "ply", "mark"
         )
+        return publish(spark, store_path, accepted=accepted, rejected=rejected_clicks(clicks, games))
 
 
 def advise_boards(

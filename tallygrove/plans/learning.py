@@ -71,9 +71,8 @@ def learn_q_values(
 def rebuild_console_tables(spark: SparkSession, log_path: str, store_path: str, rates: Rates = Rates()) -> Store:
     """Replace ``after_state_q_values`` with tables learned from the whole log in the console game's layout."""
     with scratch_scope():
-        return publish(
-            spark, store_path, after_state_q_values=learn_after_states(replay(MOVES.read(spark, log_path)), rates)
-        )
+        games = materialize(_finished_games(spark, log_path), "games")
+        return publish(spark, store_path, after_state_q_values=learn_after_states(games, rates))
 
 
 def backfill_weeks(spark: SparkSession, log_path: str, store_path: str, rates: Rates = Rates()) -> Store:
@@ -83,7 +82,7 @@ def backfill_weeks(spark: SparkSession, log_path: str, store_path: str, rates: R
     are skipped. The log is read once; each week then costs only a join of two tables bounded by the board.
     """
     store = Store(spark, store_path)
-    games = replay(MOVES.read(spark, log_path)).withColumn("week_start", F.expr("trunc(date(ended_at), 'week')"))
+    games = _finished_games(spark, log_path).withColumn("week_start", F.expr("trunc(date(ended_at), 'week')"))
     table = Q_VALUES.empty(spark)
     if last_week := store.notes.get("week_start"):
         games = games.where(F.col("week_start") > last_week)
@@ -99,9 +98,13 @@ def backfill_weeks(spark: SparkSession, log_path: str, store_path: str, rates: R
     return store
 
 
+def _finished_games(spark: SparkSession, log_path: str) -> DataFrame:
+    return replay(MOVES.read(spark, log_path)).where("outcome != 'open'").select(*GAME_COLUMNS)
+
+
 def _record_new_games(draft: Draft, log_path: str) -> DataFrame:
     """Add the log's finished games that aren't learned yet to ``learned_games``, and return them."""
-    games = replay(MOVES.read(draft.spark, log_path)).where("outcome != 'open'").select(*GAME_COLUMNS)
+    games = _finished_games(draft.spark, log_path)
     if "learned_games" in draft.tables:
         games = games.join(draft.read("learned_games"), "episode_id", "left_anti")
     return draft.append(learned_games=games)["learned_games"]

@@ -9,8 +9,8 @@ from tallygrove.operators.word_games import (
     MAX_MISSES,
     as_shown,
     first_guesses,
-    judge_attempts,
     play_out,
+    unusable_attempts,
     with_letter,
 )
 from tallygrove.sources.scratch import materialize, scratch_scope
@@ -27,13 +27,13 @@ def settle_sessions(
     letters = with_letter(ATTEMPTS.read(spark, attempts_path).select("session_id", "seq", "raw_text"))
     sessions = WORD_SESSIONS.read(spark, sessions_path).select("session_id", "secret")
     with scratch_scope():
-        played = materialize(play_out(sessions, first_guesses(letters), max_misses), "sessions")
-        judged = judge_attempts(letters, played)
+        guesses = materialize(first_guesses(letters), "guesses")
+        unknown = materialize(guesses.select("session_id").join(sessions, "session_id", "left_anti"), "unknown")
         return publish(
             spark,
             store_path,
-            sessions=as_shown(played).select(*SESSION_COLUMNS),
-            rejected_attempts=judged.where("verdict IN ('invalid', 'no_session')").drop("letter"),
+            sessions=as_shown(play_out(sessions, guesses, max_misses)).select(*SESSION_COLUMNS),
+            rejected_attempts=unusable_attempts(letters, unknown),
         )
 
 

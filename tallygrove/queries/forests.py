@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.boards import CELLS, state_at
 from tallygrove.operators.roles import CLASSIFICATION, ModelSpec
 from tallygrove.plans.table_models import score_table, train_on_table
-from tallygrove.queries.game_logs import logged_games
+from tallygrove.queries.game_logs import games_with_engine
 from tallygrove.queries.typed_tables import FIRST_HELD_OUT_DAY, IS_EARLY_RECORD, SCORE_MODEL, STANDING_MODEL
 from tallygrove.sources.scratch import materialize, new_folder
 from tallygrove.sources.tables import STUDENT_RECORDS
@@ -32,7 +32,7 @@ def forest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_outcome_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each later game, finished or not, as predicted from its first four moves by earlier games."""
     openings = materialize(
-        logged_games(spark, data_dir)
+        games_with_engine(spark, data_dir)
         .where(f"n_plies >= {OPENING_PLIES}")
         .select(
             "episode_id",

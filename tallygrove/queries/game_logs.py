@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.operators import game_stats
 from tallygrove.operators.best_play import blunders
-from tallygrove.operators.games import accepted_moves, replay, transitions
+from tallygrove.operators.games import accepted_moves, replay, replay_with_engine, transitions
 from tallygrove.operators.logged_graph import logged_best_play
 from tallygrove.plans.game_logs import append_history, ingest_clicks
 from tallygrove.sources.scratch import new_folder
@@ -18,6 +18,10 @@ def logged_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(MOVES.load(spark, data_dir))
 
 
+def games_with_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay_with_engine(MOVES.load(spark, data_dir))
+
+
 def episode_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct click with its verdict, after accepted moves and rejected clicks are written apart."""
     store = ingest_clicks(spark, MOVES.path(data_dir), new_folder(spark, "clicks"))
@@ -34,7 +38,9 @@ def episode_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game: who played, who started, how it ended and when."""
-    return logged_games(spark, data_dir).drop("end_seq", "cell_seqs", "cell_plies")
+    return games_with_engine(spark, data_dir).select(
+        "episode_id", "player_id", "engine", "first_mark", "n_plies", "final_state", "outcome", "started_at", "ended_at"
+    )
 
 
 def episode_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def running_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engine_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opponent's results day by day, by who starts."""
-    return game_stats.daily_results(logged_games(spark, data_dir))
+    return game_stats.daily_results(games_with_engine(spark, data_dir))
 
 
 def opening_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,7 @@ def move_blunders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logged_play_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each opponent can be beaten with moves that were seen against it."""
-    return logged_best_play(logged_games(spark, data_dir))
+    return logged_best_play(games_with_engine(spark, data_dir))
 
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.csv_fields import folder_of
 from tallygrove.operators.skew import spread_join
+from tallygrove.session import default_settings
 from tallygrove.sources.filesystem import Location, escape_glob
 from tallygrove.sources.scratch import materialize
 from tallygrove.sources.tables import CSV_LINES
@@ -69,15 +70,15 @@ def _read_splits(spark: SparkSession, folder: str, names: list[str]) -> DataFram
     if hidden:
         true_names = F.map_from_arrays(F.lit(list(hidden)), F.lit(list(hidden.values())))
         name = F.coalesce(F.try_element_at(true_names, name), name)
-    return (
-        spark.read.options(**links)
-        .text(paths)
-        .select(
-            name.alias("name"),
-            F.expr("_metadata.file_block_start AS split"),
-            F.expr("monotonically_increasing_id() AS position"),
-            F.expr("value AS line_text"),
-        )
+    # Spark looks the paths up in a job, by default with a task for each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with default_settings(spark, listing):
+        text = spark.read.options(**links).text(paths)
+    return text.select(
+        name.alias("name"),
+        F.expr("_metadata.file_block_start AS split"),
+        F.expr("monotonically_increasing_id() AS position"),
+        F.expr("value AS line_text"),
     )
 
 

@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallygrove.sources.filesystem import Location, escape_glob
 
+# A row group is the least that a task can read. These tables compress so well that Parquet's default, set in
+# bytes, would put millions of rows in one.
+ROWS_PER_ROW_GROUP = 100_000
+
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -27,6 +31,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tallygrove-{label}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write to a path that doesn't exist yet."""
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows as Parquet and read them back.
 
@@ -35,7 +44,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     made = Location(spark, path)
     made.remove_at_exit()
     if (scope := _made_in_scope.get()) is not None:

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tallygrove.concurrency import run_together
 from tallygrove.errors import NotSaved
 from tallygrove.sources.filesystem import Location, escape_glob
+from tallygrove.sources.scratch import write_parquet
 
 # This many parts of one generation are merged into one of the next, so a table has few parts however long
 # it grows and each row is rewritten only a logarithmic number of times.
@@ -131,7 +132,7 @@ class Draft(_Version):
 
     def _write(self, name: str, rows: DataFrame, generation: int) -> dict:
         path = self.new_part(name)
-        rows.write.parquet(f"{self.root}/{path}")
+        write_parquet(rows, f"{self.root}/{path}")
         return {"path": path, "generation": generation}
 
     def _merge_newest_parts(self, name: str, table: dict) -> None:

@@ -53,7 +53,6 @@ def _learn_changes(signed: DataFrame, store: Store, draft: Draft, rates: Rates)
     # Clicks after the end leave a game as it was, and its two replays cancel.
     changes = (
         signed.where("outcome != 'open'")
-        .withColumn("cell_plies", F.expr("transform(cell_plies, ply -> if(ply <= n_plies, ply, NULL))"))
         .groupBy(*GAME_COLUMNS)
         .agg(F.expr("sum(weight) AS weight"))
         .where("weight != 0")

@@ -6,14 +6,14 @@ same store. After a stop, Spark repeats its last batch: if that was committed it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygrove.session import default_settings
 from tallygrove.sources.scratch import scratch_scope
 from tallygrove.sources.store import Draft, Store
 
@@ -58,7 +58,7 @@ def start(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{store.root}/checkpoint").start()
 
 
@@ -69,16 +69,3 @@ def rows_matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(lowest, highest)).join(batch.select(key), key, "left_semi")
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the block. A stream keeps a copy of those it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
