@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.missing import finite
+from tallygrove.operators.graph_values import roll_up
 from tallygrove.operators.ordered import top_rows
 from tallygrove.operators.skew import spread_join
 from tallygrove.sources.scratch import materialize, materialize_and_measure
@@ -35,28 +36,8 @@ class DecisionGraph:
 
     @cached_property
     def values(self) -> DataFrame:
-        """Each node's ``value`` and ``height``, the longest path down from it. Both are null if it is unresolved.
-
-        A node is the maximum or minimum of its terms. A term is the value of a ``target`` node clamped to
-        ``[lo, hi]``, or a constant if it has no target. Clamps are closed under maximum, minimum and nesting, so
-        each pass substitutes not only the solved nodes but also those that wait for a single target. Chains thus
-        halve with every pass. When a pass solves nothing, all that is left waits on a cycle.
-        """
-        constants = self.nodes.selectExpr("node_id", "is_max", *_term("NULL", "leaf_score", "leaf_score", "0", "0"))
-        terms = self.edges.selectExpr("parent_id AS node_id", "is_max", *_term("child_id", "'-inf'", "'inf'", "1", "0"))
-        results = []
-        while True:
-            nodes, counts = materialize_and_measure(
-                _combine(constants.union(terms)), "nodes", n_nodes=F.count("*"), n_waiting=F.count("target")
-            )
-            solved, waiting = nodes.where("target IS NULL"), nodes.where("target IS NOT NULL")
-            results.append(solved.selectExpr("node_id", "lo AS value", "int(height)"))
-            if counts["n_waiting"] in (0, counts["n_nodes"]):
-                return reduce(DataFrame.union, results).union(waiting.selectExpr("node_id", "NULL", "NULL"))
-            # No link ends at a node solved in this pass, so solved nodes take no part in later ones.
-            links = _look_through(nodes.where("is_simple"), solved, nodes)
-            terms = materialize(_look_through(terms.where("target IS NOT NULL"), links, nodes), "terms")
-            constants = waiting.selectExpr("node_id", "is_max", *_term("NULL", "constant", "constant", "0", "height"))
+        """Each node's ``value`` and ``height``, the longest path down from it. Both are null if it is unresolved."""
+        return roll_up(self.nodes, self.edges).selectExpr("node_id", "value", "int(height)")
 
     def best_choices(self) -> DataFrame:
         """The best edge of each resolved node, ties to the lowest action and then child.
@@ -132,50 +113,6 @@ class DecisionGraph:
         )
 
 
-def _combine(terms: DataFrame) -> DataFrame:
-    """Merge each node's terms into one. That is exact where ``is_simple``: no two of them differ in target."""
-
-    def best(value: str) -> str:
-        return f"if(bool_or(is_max), max({value}), min({value}))"
-
-    return terms.groupBy("node_id").agg(
-        F.expr("bool_or(is_max) AS is_max"),
-        F.expr("min(target) AS target"),
-        F.expr("min(target) <=> max(target) AS is_simple"),
-        F.expr(f"coalesce({best('lo')}, 0) AS lo"),
-        F.expr(f"coalesce({best('hi')}, 0) AS hi"),
-        F.expr(f"{best('if(target IS NULL, lo, NULL)')} AS constant"),
-        F.expr("max(distance) AS distance"),
-        F.expr("max(height) AS height"),
-    )
-
-
-def _look_through(terms: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Where a term's target is a node with the single term in ``links``, nest that term within it."""
-    inner = links.selectExpr("node_id AS target", "struct(target, lo, hi, distance, height) AS link")
-    # Distances double without end on a cycle, where they are never used; try_add lets them overflow to null.
-    nested = _term(
-        target="if(link IS NULL, target, link.target)",
-        lo="if(link IS NULL, lo, least(greatest(link.lo, lo), hi))",
-        hi="if(link IS NULL, hi, least(greatest(link.hi, lo), hi))",
-        distance="if(link IS NULL, distance, if(link.target IS NULL, 0, try_add(distance, link.distance)))",
-        height="greatest(height, try_add(distance, link.height))",
-    )
-    joined = spread_join(terms, inner, ["target"], ["node_id"], "left", no_larger_than=nodes)
-    return joined.selectExpr("node_id", "is_max", *nested)
-
-
-def _term(target: str, lo: str, hi: str, distance: str, height: str) -> list[str]:
-    """A term's columns. It makes its node at least ``height`` high, and ``distance`` higher than the target."""
-    return [
-        f"bigint({target}) AS target",
-        f"double({lo}) AS lo",
-        f"double({hi}) AS hi",
-        f"bigint({distance}) AS distance",
-        f"bigint({height}) AS height",
-    ]
-
-
 def _walk(steps: DataFrame, starts: DataFrame) -> DataFrame:
     """Every edge on the path from each start, numbered by ``steps``, given one edge per ``origin`` and no cycle.
 

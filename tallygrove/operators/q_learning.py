@@ -52,8 +52,8 @@ def learn_in_order(
 ) -> DataFrame:
     """Train each player's stored table, keyed by the side to move and the board before the move.
 
-    Returns every stored or visited entry with its final ``q`` and the ``n_updates`` applied to it. Large inputs are
-    read more than once, so they should come straight from files.
+    Returns every stored or visited entry with its final ``q`` and ``n_updates``, which goes on from the stored
+    count if there is one. Large inputs are read more than once, so they should come straight from files.
     """
     return _learn(games, stored, _Rule(rates, after_move=False), games_per_task)
 
@@ -72,7 +72,8 @@ class _Rule:
 
 def _learn(games: DataFrame, stored: DataFrame, rule: _Rule, games_per_task: int) -> DataFrame:
     games = finished(games).selectExpr("player_id", *GAME_ORDER, "first_mark", "cell_plies", "result", "0L AS slice")
-    stored = stored.selectExpr(*_ENTRY, "q", "0L AS slice")
+    earlier_updates = "n_updates" if "n_updates" in stored.columns else "0L AS n_updates"
+    stored = stored.selectExpr(*_ENTRY, "q", earlier_updates, "0L AS slice")
     if is_small(games) and is_small(stored):
         return _run_slices(games, stored, rule, MIN_BUCKETS).drop("slice")
 
@@ -98,7 +99,7 @@ def _learn_sliced(
     """Solve the boards with nine marks, then those with eight, and so on, each for all slices at once."""
     in_order = numbered(games, ["player_id"], GAME_ORDER, "game_no")
     sliced = materialize(in_order.withColumn("slice", F.expr(f"(game_no - 1) DIV {games_per_task}")), "slices")
-    before_first_slice = stored.selectExpr(*_ENTRY, "q", "0L AS n_updates", "-1L AS slice")
+    before_first_slice = stored.withColumn("slice", F.expr("-1L"))
 
     def chain(gains: pa.Table) -> pa.Table:
         return _chain_slices(gains, rule.rates.alpha)
@@ -120,7 +121,7 @@ def _starting_values(ends: DataFrame, busy: DataFrame) -> DataFrame:
         spread_join(ends, busy, ["player_id"], ["state"])
         .withColumn("until", F.expr(f"coalesce({next_update}, n_slices - 1)"))
         .where("slice < until")
-        .selectExpr(*_ENTRY, "q", "explode(sequence(slice + 1, until)) AS slice")
+        .selectExpr(*_ENTRY, "q", "0L AS n_updates", "explode(sequence(slice + 1, until)) AS slice")
     )
     return materialize(starts, "slice-starts")
 
@@ -174,6 +175,8 @@ def _apply_games(games: pa.Table, starts: pa.Table, rule: _Rule, min_marks: int)
     q[started] = starts["q"].to_numpy()
     ahead = (np.searchsorted(entries, next_position[is_step] + bound) for bound in (0, N_CELLS))
     q = _update_in_turn(q, updated, games["result"].to_numpy().repeat(is_step.sum(axis=1)), *ahead, rule.rates)
+    n_updates = np.bincount(updated, minlength=len(entries))
+    n_updates[started] += starts["n_updates"].to_numpy()
 
     owner, side, board, action = np.unravel_index(entries, shape)
     return pa.table(
@@ -183,7 +186,7 @@ def _apply_games(games: pa.Table, starts: pa.Table, rule: _Rule, min_marks: int)
             "state": states.take(board),
             "action": action.astype(np.int32),
             "q": pa.array(q, pa.float64()),
-            "n_updates": np.bincount(updated, minlength=len(entries)),
+            "n_updates": n_updates,
         }
     )
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
-from tallygrove.errors import NotTrainable
 from tallygrove.functions.missing import is_present, quoted
 
 # A column of this name, in any case and with any white space around it, is the target.
@@ -19,15 +18,22 @@ TARGET_NAME = "target"
 # A numeric target with more distinct values than this is regressed; any other target is classified.
 MAX_NUMERIC_CLASSES = 10
 
+# What a feature reads as when the input has no such column. A gap in a column that is there stays a gap.
+ABSENT_NUMBER = 0.0
+ABSENT_CATEGORY = "missing"
+
 REGRESSION = "regression"
 CLASSIFICATION = "classification"
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """The columns that a model reads. ``target_type`` is ``long``, ``double``, ``boolean`` or ``string``."""
+    """The columns that a model reads. ``target_type`` is ``long``, ``double``, ``boolean`` or ``string``.
+
+    Without a ``task``, training chooses one from the targets of the complete rows.
+    """
 
-    task: str
+    task: str | None
     target: str
     target_type: str
     numeric_features: list[str]
@@ -64,20 +70,24 @@ def has_values(table: DataFrame, names: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, (is_present(table.schema[name]) for name in names), F.lit(True))
 
 
-def infer_spec(table: DataFrame, exclude: Sequence[str] = ()) -> ModelSpec:
-    """Choose target, features and task for a typed table. ``exclude`` names columns to ignore, such as ids."""
-    schema = StructType([field for field in table.schema if field.name not in exclude])
-    target = detect_target(schema)
-    numeric, categorical = (
-        [name for name in names_with_role(schema, role) if name != target] for role in ("numeric", "categorical")
+def detect_spec(schema: StructType, exclude: Sequence[str] = ()) -> ModelSpec:
+    """Choose the target and features of a typed table, ignoring the columns in ``exclude``."""
+    usable = StructType([field for field in schema if field.name not in exclude])
+    target = usable[detect_target(usable)]
+    others = StructType([field for field in usable if field is not target])
+    if role_of(target.dataType) == "numeric":
+        target_type = "double"
+    else:
+        target_type = "boolean" if isinstance(target.dataType, BooleanType) else "string"
+    features = (names_with_role(others, role) for role in ("numeric", "categorical"))
+    return ModelSpec(None, target.name, target_type, *features)
+
+
+def planned_task(n_features: str, n_training: str, n_distinct_numbers: str) -> Column:
+    """``regression`` or ``classification``, or why there can be neither: ``no_features`` or ``no_rows``."""
+    return F.expr(
+        f"""CASE WHEN {n_features} = 0 THEN 'no_features'
+                 WHEN {n_training} = 0 THEN 'no_rows'
+                 WHEN {n_distinct_numbers} > {MAX_NUMERIC_CLASSES} THEN '{REGRESSION}'
+                 ELSE '{CLASSIFICATION}' END"""
     )
-    if not numeric and not categorical:
-        raise NotTrainable(f"There is no numeric or categorical column besides the target {target!r}")
-
-    data_type = schema[target].dataType
-    if role_of(data_type) != "numeric":
-        target_type = "boolean" if isinstance(data_type, BooleanType) else "string"
-        return ModelSpec(CLASSIFICATION, target, target_type, numeric, categorical)
-    targets = table.where(has_values(table, [*numeric, *categorical, target])).select(quoted(target))
-    is_continuous = targets.distinct().count() > MAX_NUMERIC_CLASSES
-    return ModelSpec(REGRESSION if is_continuous else CLASSIFICATION, target, "double", numeric, categorical)

@@ -27,10 +27,15 @@ from tallygrove.operators.skew import spread_join
 # Executors receive this module's functions with the task, so they don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TREE = "tree int, levels array<array<string>>, classes array<string>, feature array<int>, split array<double>, value array<double>"
+GROUPS_PER_TASK = 50
 
+_TREE = (
+    "tree int, levels array<array<string>>, classes array<string>, "
+    "feature array<int>, split array<double>, value array<double>"
+)
 
-def grow_forests(rows: DataFrame, group: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+
+def grow_forests(rows: DataFrame, group: str, n_groups: int, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """One row per group and tree, from trainable model input that also has the group's ``task``.
 
     The caller must have checked that each group fits in a task.
@@ -40,7 +45,9 @@ def grow_forests(rows: DataFrame, group: str, settings: ForestSettings = ForestS
     def grow(examples: pd.DataFrame) -> pd.DataFrame:
         return _grow_forest(examples, options).assign(**{group: examples[group].iat[0]})
 
-    grouped = rows.select(group, "task", "numbers", "categories", "label").groupBy(group)
+    # A group is few bytes but much work, so Spark must not size the tasks by bytes.
+    n_tasks = max(1, min(n_groups, 4 * rows.sparkSession.sparkContext.defaultParallelism), n_groups // GROUPS_PER_TASK)
+    grouped = rows.select(group, "task", "numbers", "categories", "label").repartition(n_tasks, group).groupBy(group)
     return grouped.applyInPandas(grow, f"{group} string, {_TREE}")
 
 

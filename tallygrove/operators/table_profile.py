@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.missing import category_text, finite, is_present
 from tallygrove.operators.distributions import N_BINS, count_bins
-from tallygrove.operators.roles import detect_target, role_of
+from tallygrove.operators.roles import detect_spec, detect_target, has_values, planned_task, role_of
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -37,6 +37,30 @@ def column_profile(table: DataFrame) -> DataFrame:
     return counted.select(F.inline_outer("columns"))
 
 
+def training_plan(table: DataFrame) -> DataFrame:
+    """One row with the detected target and features, the complete rows, and the task that they call for."""
+    spec = detect_spec(table.schema)
+    is_complete = has_values(table, [*spec.features, spec.target])
+    target = F.when(is_complete, finite(spec.target) if spec.has_numeric_target else 0)
+    return (
+        table.groupBy(target.alias("target"))
+        .agg(F.expr("count(*) AS n"))
+        .agg(
+            F.expr("coalesce(sum(n), 0) AS n_records"),
+            F.expr("coalesce(sum(if(target IS NULL, 0, n)), 0) AS n_training"),
+            F.expr("count(target) AS n_distinct"),
+        )
+        .select(
+            F.lit(spec.target).alias("target"),
+            F.lit(", ".join(spec.numeric_features)).alias("numeric_features"),
+            F.lit(", ".join(spec.categorical_features)).alias("categorical_features"),
+            "n_records",
+            "n_training",
+            planned_task(str(len(spec.features)), "n_training", "n_distinct").alias("task"),
+        )
+    )
+
+
 def column_histograms(table: DataFrame, names: Sequence[str], bins: int = N_BINS) -> DataFrame:
     """A histogram of the values of each named numeric column, keyed by ``column_name``."""
     numbers = [finite(name) for name in names]

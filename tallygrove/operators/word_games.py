@@ -63,11 +63,6 @@ def play_out(sessions: DataFrame, guesses: DataFrame, max_misses: int = MAX_MISS
     )
 
 
-def play_sessions(sessions: DataFrame, attempts: DataFrame, max_misses: int = MAX_MISSES) -> DataFrame:
-    """:func:`play_out` straight from the raw attempts."""
-    return play_out(sessions, first_guesses(with_letter(attempts)), max_misses)
-
-
 def as_shown(played: DataFrame, after: str = "n_guesses") -> DataFrame:
     """Add what the player saw after that many guesses, by default at the end.
 

@@ -11,17 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.operators.game_stats import scoreboard
-from tallygrove.operators.games import replay
-from tallygrove.operators.q_batches import apply_batch, summarise_batches
+from tallygrove.operators.games import GAME_COLUMNS, replay
+from tallygrove.operators.q_batches import ENTRY, apply_batch, summarise_batches
 from tallygrove.operators.q_learning import Rates, learn_after_states, learn_in_order
 from tallygrove.operators.state_values import fold_results, new_results, pool_values
 from tallygrove.sources.learned import load_learned
 from tallygrove.sources.scratch import materialize, scratch_scope
 from tallygrove.sources.store import Draft, Store, publish
-from tallygrove.sources.tables import MOVES, Q_VALUES, STATE_VALUES
-
-# All that learning needs to know about a game.
-GAME_COLUMNS = ["episode_id", "player_id", "ended_at", "first_mark", "cell_plies", "n_plies", "outcome"]
+from tallygrove.sources.tables import MOVES, Q_VALUES, STATE_VALUES, Table
 
 
 def learn_state_values(
@@ -29,7 +26,7 @@ def learn_state_values(
 ) -> Store:
     """Fold new games into each player's ``state_values``, and count all learned games in ``scores``."""
     store = Store(spark, store_path)
-    stored = load_learned(spark, STATE_VALUES, store_path, initial_path)
+    stored = _starting_table(store, STATE_VALUES, initial_path)
     with store.commit() as draft:
         games = _record_new_games(draft, log_path)
         draft.replace(
@@ -57,7 +54,7 @@ def learn_q_values(
     With ``as_one_batch`` the next-state values stay frozen at the stored table for the whole run.
     """
     store = Store(spark, store_path)
-    stored = load_learned(spark, Q_VALUES, store_path, initial_path)
+    stored = _starting_table(store, Q_VALUES, initial_path)
     with scratch_scope(), store.commit() as draft:
         games = _record_new_games(draft, log_path)
         if as_one_batch:
@@ -95,9 +92,16 @@ def backfill_weeks(spark: SparkSession, log_path: str, store_path: str, rates: R
             with store.commit(week_start=week.isoformat()) as draft:
                 version = updated.select(F.lit(week).alias("week_start"), "*")
                 table = draft.append(weekly_q_values=version)["weekly_q_values"]
+    if "weekly_q_values" not in store.tables:
+        no_weeks = table.selectExpr("date(NULL) AS week_start", *ENTRY, "q", "0L AS n_updates")
+        return publish(spark, store_path, weekly_q_values=no_weeks)
     return store
 
 
+def _starting_table(store: Store, table: Table, initial_path: str | None) -> DataFrame:
+    return load_learned(store.spark, table, store.root if table.name in store.tables else initial_path)
+
+
 def _finished_games(spark: SparkSession, log_path: str) -> DataFrame:
     return replay(MOVES.read(spark, log_path)).where("outcome != 'open'").select(*GAME_COLUMNS)
 

@@ -4,21 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.operators.csv_alignment import ABSENT_CATEGORY, ABSENT_NUMBER
+from tallygrove.functions.missing import quoted
 from tallygrove.operators.encoding import as_model_input
 from tallygrove.operators.forest import Forest, ForestSettings, train_forest
-from tallygrove.operators.roles import ModelSpec, infer_spec
-from tallygrove.sources.models import load_model, save_model
+from tallygrove.operators.roles import ABSENT_CATEGORY, ABSENT_NUMBER, ModelSpec, detect_spec
+from tallygrove.operators.table_profile import column_profile
+from tallygrove.sources.models import has_model, load_model, save_model
+from tallygrove.sources.store import Store, publish
+
+
+def analyse_table(
+    spark: SparkSession,
+    table_path: str,
+    model_path: str,
+    report_path: str,
+    retrain: bool = False,
+    exclude: Sequence[str] = (),
+    settings: ForestSettings = ForestSettings(),
+) -> Store:
+    """Score a Parquet table, first training a model on it if none is saved, and replace ``scored`` and ``columns``.
+
+    Target, features and task are detected. ``exclude`` names columns to ignore, such as ids.
+    """
+    table = spark.read.parquet(str(table_path))
+    if retrain or not has_model(spark, model_path):
+        train_on_table(table, model_path, detect_spec(table.schema, exclude), settings)
+    record = F.struct(*map(quoted, table.columns))
+    scored = score_table(table.withColumn("_record", record), model_path, ["_record"])
+    return publish(
+        spark,
+        report_path,
+        scored=scored.selectExpr("_record AS record", "scored", "prediction", "predicted"),
+        columns=column_profile(table.drop(*exclude)),
+    )
 
 
 def train_on_table(
-    table: DataFrame, model_path: str, spec: ModelSpec | None = None, settings: ForestSettings = ForestSettings()
+    table: DataFrame, model_path: str, spec: ModelSpec, settings: ForestSettings = ForestSettings()
 ) -> Forest:
-    """Train on the table's complete rows and save the model. Without ``spec``, the columns are detected."""
-    spec = spec or infer_spec(table)
+    """Train on the table's complete rows and save the model."""
     forest = train_forest(as_model_input(table, spec, []), spec, settings)
     save_model(table.sparkSession, forest, model_path)
     return forest

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.operators.advice import label_boards, legal_moves, score_moves
+from tallygrove.operators.advice import legal_moves, score_moves
 from tallygrove.operators.best_play import with_best_play
 from tallygrove.operators.policy import best_stored_q, choose_greedily
 from tallygrove.plans.game_logs import advise_boards
+from tallygrove.queries.inputs import labelled_boards
 from tallygrove.sources.scratch import new_folder
 from tallygrove.sources.tables import BOARDS, Q_VALUES, STATE_VALUES
 
 
-def labelled_boards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_boards(BOARDS.load(spark, data_dir))
-
-
 def board_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted grid as one state key, labelled as invalid, won, drawn or open."""
     return labelled_boards(spark, data_dir).select("board_id", "state", "outcome")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.boards import CELLS, state_at
 from tallygrove.operators.roles import CLASSIFICATION, ModelSpec
 from tallygrove.plans.table_models import score_table, train_on_table
-from tallygrove.queries.game_logs import games_with_engine
+from tallygrove.queries.inputs import games_with_engine
 from tallygrove.queries.typed_tables import FIRST_HELD_OUT_DAY, IS_EARLY_RECORD, SCORE_MODEL, STANDING_MODEL
 from tallygrove.sources.scratch import materialize, new_folder
 from tallygrove.sources.tables import STUDENT_RECORDS

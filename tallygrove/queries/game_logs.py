@@ -7,21 +7,14 @@ from pyspark.sql import functions as F
 
 from tallygrove.operators import game_stats
 from tallygrove.operators.best_play import blunders
-from tallygrove.operators.games import accepted_moves, replay, replay_with_engine, transitions
+from tallygrove.operators.games import accepted_moves, transitions
 from tallygrove.operators.logged_graph import logged_best_play
 from tallygrove.plans.game_logs import append_history, ingest_clicks
+from tallygrove.queries.inputs import games_with_engine, logged_games
 from tallygrove.sources.scratch import new_folder
 from tallygrove.sources.tables import MOVES, SAVED_FILES
 
 
-def logged_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(MOVES.load(spark, data_dir))
-
-
-def games_with_engine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_with_engine(MOVES.load(spark, data_dir))
-
-
 def episode_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct click with its verdict, after accepted moves and rejected clicks are written apart."""
     store = ingest_clicks(spark, MOVES.path(data_dir), new_folder(spark, "clicks"))

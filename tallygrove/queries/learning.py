@@ -9,7 +9,7 @@ from tallygrove.operators.logged_graph import settled_q
 from tallygrove.operators.policy import agreement
 from tallygrove.plans import learning
 from tallygrove.plans.game_logs import export_value_files, import_value_files
-from tallygrove.queries.game_logs import logged_games
+from tallygrove.queries.inputs import logged_games
 from tallygrove.sources.scratch import new_folder
 from tallygrove.sources.tables import MOVES, Q_VALUES, SAVED_FILES, STATE_VALUES
 

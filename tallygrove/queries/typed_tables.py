@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ STANDING_MODEL = ModelSpec(CLASSIFICATION, "standing", "string", STUDENT_NUMBERS
 FIRST_HELD_OUT_DAY = "2025-03-24"
 IS_EARLY_RECORD = f"recorded_on < DATE '{FIRST_HELD_OUT_DAY}'"
 
+TYPED_TABLES = ("student_records", "orders", "lineitem")
 ERROR_PERCENTILES = (5, 25, 50, 75, 95)
 POINTS_PER_PLOT = 200
 
@@ -64,6 +67,15 @@ def table_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_profile.column_profile(load_any(spark, data_dir, STUDENT_RECORDS.name))
 
 
+def task_infer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each typed table, the target, features, usable rows and task that an automatic model would have."""
+    plans = (
+        table_profile.training_plan(load_any(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in TYPED_TABLES
+    )
+    return reduce(DataFrame.union, plans)
+
+
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student records that a model can score, marking those that it can train on."""
     students = STUDENT_RECORDS.load(spark, data_dir)

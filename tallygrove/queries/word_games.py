@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators import replies, word_games
 from tallygrove.plans.word_games import prepare_puzzles, settle_sessions
+from tallygrove.queries.inputs import played_sessions
 from tallygrove.sources.scratch import new_folder
 from tallygrove.sources.tables import API_RESPONSES, ATTEMPTS, WORD_SESSIONS
 
 
-def played_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_games.play_sessions(WORD_SESSIONS.load(spark, data_dir), ATTEMPTS.load(spark, data_dir))
-
-
 def word_session_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every session stands: status, attempts left, wrong letters and the word as shown."""
     store = settle_sessions(

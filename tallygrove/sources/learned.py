@@ -9,17 +9,13 @@ from tallygrove.sources.store import Store
 from tallygrove.sources.tables import STATE_VALUES, Table
 
 
-def load_learned(spark: SparkSession, table: Table, *paths: str | None) -> DataFrame:
-    """State values or Q-values from the first path that has them, be it a store or a plain Parquet table.
-
-    If none has, nothing has been learned yet and the table is empty.
-    """
-    for path in filter(None, paths):
-        store = Store(spark, path)
-        if table.name in store.tables:
-            return store.read(table.name).select(*table.columns)
-        if table is STATE_VALUES and "value_totals" in store.tables:
-            return store.read("value_totals").selectExpr("player_id", "state", "total / visits AS value", "visits")
-        if not store.was_started() and Location(spark, path).exists():
-            return table.read(spark, path)
-    return table.empty(spark)
+def load_learned(spark: SparkSession, table: Table, path: str | None) -> DataFrame:
+    """State values or Q-values from a store or a plain Parquet table. Where there are none, the table is empty."""
+    if path is None or not Location(spark, path).exists():
+        return table.empty(spark)
+    store = Store(spark, path)
+    if not store.was_started():
+        return table.read(spark, path)
+    if table is STATE_VALUES and "value_totals" in store.tables:
+        return store.read("value_totals").selectExpr("player_id", "state", "total / visits AS value", "visits")
+    return store.read(table.name, table.empty(spark)).select(*table.columns)

@@ -60,7 +60,7 @@ class _Version:
             amounts = [name for name in rows.columns if name not in table["key"]]
             return rows.groupBy(*table["key"]).agg(*(F.sum(name).alias(name) for name in amounts))
         newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc("_version"))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
 
 class Store(_Version):
@@ -109,10 +109,10 @@ class Draft(_Version):
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], additive: bool = False, keep: str = "true"
     ) -> DataFrame:
-        """Insert or update one row per key, writing only those rows, and return them as written.
+        """Insert or update the rows of some keys, writing only those rows, and return them as written.
 
-        A row replaces the stored one, or with ``additive`` its numbers are added to the stored ones. A key whose
-        row then fails the SQL condition ``keep`` counts as deleted.
+        A key's rows replace all its stored rows. With ``additive`` a key has one row, whose numbers are added to
+        the stored ones. A row that then fails the SQL condition ``keep`` counts as deleted.
         """
         stamped = rows if additive else rows.withColumn("_version", F.lit(self.version))
         return self._add(name, stamped, list(key), additive=additive, keep=keep).drop("_version")

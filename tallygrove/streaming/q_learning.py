@@ -2,7 +2,8 @@
 
 Q-learning depends on the order of games and can't be undone step by step. A player whose new games all ended after
 the last one learned simply goes on from the current table. If a late click adds or changes an earlier game, that
-player alone is trained again from the initial table.
+player alone goes back to the newest snapshot from before that game. The initial table is the first snapshot, and
+busy players get more, so the cost of a late click follows its delay and not the length of the log.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygrove.operators.games import GAME_ORDER, replay
+from tallygrove.concurrency import run_together
+from tallygrove.operators.games import GAME_COLUMNS, GAME_ORDER, replay
 from tallygrove.operators.q_learning import Rates, learn_in_order
 from tallygrove.operators.skew import spread_join
-from tallygrove.plans.learning import GAME_COLUMNS
 from tallygrove.sources.learned import load_learned
 from tallygrove.sources.scratch import materialize
 from tallygrove.sources.store import Draft, Store
@@ -22,7 +23,7 @@ from tallygrove.sources.tables import MOVES, Q_VALUES
 from tallygrove.streaming.games import signed_games
 from tallygrove.streaming.runner import Pace, start
 
-_ENTRY = ["player_id", "mark", "state", "action"]
+_INITIAL_VERSION = 1
 _PLACE = f"struct({', '.join(GAME_ORDER)})"
 
 
@@ -31,62 +32,88 @@ def stream_q_values(
     log_folder: str,
     store_path: str,
     initial_path: str | None = None,
+    games_per_snapshot: int = 1_000,
     rates: Rates = Rates(),
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep the table ``q_values`` current, starting from the table at ``initial_path``."""
     store = Store(spark, store_path)
     if not store.version:
-        untrained = load_learned(spark, Q_VALUES, initial_path).selectExpr(*_ENTRY, "q", "0L AS n_updates")
+        initial = load_learned(spark, Q_VALUES, initial_path).selectExpr("*", "0L AS n_updates")
         with store.commit() as first_version:
-            first_version.replace(initial_q_values=untrained)
-            _save_entries(first_version, untrained)
+            first_version.append(snapshots=initial.withColumn("version", F.lit(_INITIAL_VERSION)))
+            _replace_tables(first_version, initial)
 
     def apply(touched: DataFrame, draft: Draft) -> None:
-        _learn_changes(signed_games(touched, store, draft), store, draft, rates)
-
-    games = replay(MOVES.stream(spark, log_folder, pace.files_per_batch)).select(*GAME_COLUMNS)
-    return start(games, store, apply, pace, "update")
-
-
-def _learn_changes(signed: DataFrame, store: Store, draft: Draft, rates: Rates) -> None:
-    # Clicks after the end leave a game as it was, and its two replays cancel.
-    changes = (
-        signed.where("outcome != 'open'")
-        .groupBy(*GAME_COLUMNS)
-        .agg(F.expr("sum(weight) AS weight"))
-        .where("weight != 0")
+        changes = _changed_games(signed_games(touched, store, draft))
+        players = materialize(_affected_players(changes, store), "players")
+        games, starting = run_together(
+            spark,
+            [
+                lambda: materialize(_games_to_learn(changes, players, draft), "games"),
+                lambda: materialize(_starting_tables(players, store), "tables"),
+            ],
+        )
+        # A row without an entry replaces the table of a player whose only games were all taken back.
+        learned = learn_in_order(games, starting, rates).unionByName(players.select("player_id"), True)
+        _record_progress(_replace_tables(draft, learned), players, draft, games_per_snapshot)
+
+    clicks = MOVES.stream(spark, log_folder, pace.files_per_batch)
+    return start(replay(clicks).select(*GAME_COLUMNS), store, apply, pace, "update")
+
+
+def _changed_games(signed: DataFrame) -> DataFrame:
+    """Finished games that are new or taken back. If clicks left a game as it was, its two replays cancel."""
+    games = signed.where("outcome != 'open'").groupBy(*GAME_COLUMNS).agg(F.expr("sum(weight) AS weight"))
+    return materialize(games.where("weight != 0").drop("weight"), "changes")
+
+
+def _affected_players(changes: DataFrame, store: Store) -> DataFrame:
+    """Each changed player's progress after this batch, whether they must ``go_back``, and their valid snapshots."""
+    spans = changes.groupBy("player_id").agg(
+        F.expr(f"min({_PLACE}) AS first"), F.expr(f"max({_PLACE}) AS last"), F.expr("count(*) AS n_games")
     )
-    spans = changes.groupBy("player_id").agg(F.expr(f"min({_PLACE}) AS first"), F.expr(f"max({_PLACE}) AS last"))
-    progress = store.read("progress", spans.selectExpr("player_id", "last AS learned_to").limit(0))
-    players = materialize(
-        spans.join(progress, "player_id", "left").selectExpr(
-            "player_id", "coalesce(first <= learned_to, false) AS again", "greatest(last, learned_to) AS learned_to"
-        ),
-        "players",
+    no_progress = spans.limit(0).selectExpr(
+        "player_id", "last AS learned_to", "array(struct(last AS learned_to, 0 AS version)) AS saved", "0L AS n_unsaved"
     )
-    draft.upsert("progress", players.drop("again"), ["player_id"])
-
-    def of_players(rows: DataFrame, condition: str, spread_by: str) -> DataFrame:
-        chosen = players.where(condition).select("player_id")
-        return spread_join(rows, chosen, ["player_id"], [spread_by], "left_semi")
-
-    current = store.read("q_values").join(players.select("player_id", "again"), "player_id")
-    games = of_players(changes, "NOT again", "episode_id").drop("weight")
-    games = games.unionByName(of_players(draft.read("games"), "again", "episode_id"))
-    starting = current.where("NOT again").drop("again")
-    starting = starting.unionByName(of_players(store.read("initial_q_values"), "again", "state"))
-
-    before = current.selectExpr(*_ENTRY, "q AS old_q", "n_updates AS old_n", "if(again, 0, n_updates) AS kept_n")
-    changed = (
-        learn_in_order(materialize(games, "games"), starting, rates)
-        .join(before, _ENTRY, "full")
-        .withColumn("n_updates", F.expr("n_updates + coalesce(kept_n, 0)"))
-        .where("NOT (q <=> old_q AND n_updates <=> old_n)")
+    return spans.join(store.read("progress", no_progress), "player_id", "left").selectExpr(
+        "player_id",
+        "coalesce(first <= learned_to, false) AS go_back",
+        "greatest(last, learned_to) AS learned_to",
+        "filter(coalesce(saved, array()), snapshot -> snapshot.learned_to < first) AS saved",
+        "coalesce(n_unsaved, 0) + n_games AS n_unsaved",
     )
-    _save_entries(draft, changed.select(*_ENTRY, "q", "n_updates"))
 
 
-def _save_entries(draft: Draft, entries: DataFrame) -> None:
-    """An entry without a value was only ever visited by a game that has been taken back."""
-    draft.upsert("q_values", entries, _ENTRY, keep="q IS NOT NULL")
+def _games_to_learn(changes: DataFrame, players: DataFrame, draft: Draft) -> DataFrame:
+    going_on = players.where("NOT go_back").select("player_id")
+    going_back = players.where("go_back").selectExpr("player_id", "try_element_at(saved, -1).learned_to")
+    again = spread_join(draft.read("games"), going_back, ["player_id"], ["episode_id"])
+    since_snapshot = again.where(f"learned_to IS NULL OR {_PLACE} > learned_to").drop("learned_to")
+    return spread_join(changes, going_on, ["player_id"], ["episode_id"]).unionByName(since_snapshot)
+
+
+def _starting_tables(players: DataFrame, store: Store) -> DataFrame:
+    version = f"coalesce(try_element_at(saved, -1).version, {_INITIAL_VERSION}) AS version"
+    going_back = players.where("go_back").selectExpr("player_id", version)
+    restored = store.read("snapshots").join(going_back, ["player_id", "version"], "left_semi").drop("version")
+    return store.read("q_values").join(players.where("NOT go_back"), "player_id", "left_semi").unionByName(restored)
+
+
+def _replace_tables(draft: Draft, tables: DataFrame) -> DataFrame:
+    return draft.upsert("q_values", tables, ["player_id"], keep="q IS NOT NULL").where("q IS NOT NULL")
+
+
+def _record_progress(tables: DataFrame, players: DataFrame, draft: Draft, games_per_snapshot: int) -> None:
+    is_due = f"n_unsaved >= {games_per_snapshot}"
+    snapshots = tables.join(players.where(is_due), "player_id", "left_semi").withColumn("version", F.lit(draft.version))
+    progress = players.selectExpr(
+        "player_id",
+        "learned_to",
+        f"if({is_due}, array_append(saved, struct(learned_to, {draft.version} AS version)), saved) AS saved",
+        f"if({is_due}, 0, n_unsaved) AS n_unsaved",
+    )
+    run_together(
+        draft.spark,
+        [lambda: draft.append(snapshots=snapshots), lambda: draft.upsert("progress", progress, ["player_id"])],
+    )

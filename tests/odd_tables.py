@@ -18,6 +18,7 @@ from tests.support import write_table
 ORDERS = tables.Table(
     "orders", "o_orderkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz"
 )
+LINE_ITEMS = tables.Table("lineitem", "l_orderkey bigint, l_tax double, l_returnflag string")
 START = datetime(2025, 3, 3)
 GUEST = 1
 PLAYERS = [GUEST, GUEST, GUEST, 2, 3, 4, 5, -6]
@@ -81,6 +82,7 @@ def write_odd_tables(data_dir: Path, seed: int = 7) -> str:
         tables.CSV_LINES: _with_copies(rng, _csv_lines(rng)),
         tables.STUDENT_RECORDS: _students(rng),
         ORDERS: [(n, rng.choice(["F", "", None]), rng.choice([n / 10] * 9 + NOT_FINITE)) for n in range(90)],
+        LINE_ITEMS: [(n, n % 11 / 100, "N" if n % 11 else None) for n in range(40)],
     }.items():
         write_table(data_dir, table, rows)
     return str(data_dir)

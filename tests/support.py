@@ -1,15 +1,23 @@
-"""Small tables on disk, and comparison of results."""
+"""Small tables on disk, staged stops, and comparison of results."""
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
+import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
+from tallygrove.sources.filesystem import Location
 from tallygrove.sources.tables import Table
 
 ARROW_TYPES = {
@@ -35,6 +43,47 @@ class Tables(dict):
         self[name] = pq.read_table(f"{self.data_dir}/{name}.parquet").to_pylist()
         return self[name]
 
+    def sql(self, statement: str) -> tuple[list[str], list[tuple]]:
+        """The column names and rows that DuckDB gives for a statement over these tables."""
+        with duckdb.connect() as connection:
+            for path in Path(self.data_dir).glob("*.parquet"):
+                connection.read_parquet(str(path)).create_view(path.stem)
+            result = connection.sql(statement)
+            return result.columns, result.fetchall()
+
+
+class Stop(Exception):
+    """Raised by a test to end a job at a chosen point, as a crash would."""
+
+
+@contextmanager
+def stopping_at_commit(monkeypatch, after: bool = False, commits_allowed: int = 0) -> Iterator[None]:
+    """Let that many commits through, then stop the job just before or just after its next one."""
+    create_text, calls = Location.create_text, itertools.count()
+
+    def stop(location: Location, text: str) -> None:
+        is_due = next(calls) >= commits_allowed
+        if after or not is_due:
+            create_text(location, text)
+        if is_due:
+            raise Stop("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
+        patch.setattr(Location, "create_text", stop)
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def write_rows(path: Path, table: Table, rows: Iterable[tuple | dict]) -> str:
     """Write rows as one Parquet file with the table's schema. Columns that a row leaves out are null."""
@@ -78,3 +127,15 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
             f"got {got_row}, expected {wanted_row}; {len(got)} rows against {len(wanted)}"
         )
     assert len(got) == len(wanted)
+
+
+def relative_error(pairs: list[tuple[float, float]]) -> float:
+    """The root mean squared error of ``(actual, predicted)`` pairs over the standard deviation of the actuals."""
+    actual, predicted = np.array(pairs).T
+    return math.sqrt(np.mean((predicted - actual) ** 2)) / actual.std()
+
+
+def lift(pairs: list[tuple[str, str]]) -> float:
+    """The accuracy of ``(actual, predicted)`` pairs less the share of the most frequent actual."""
+    n_right = sum(actual == predicted for actual, predicted in pairs)
+    return (n_right - max(Counter(actual for actual, _ in pairs).values())) / len(pairs)
