@@ -91,15 +91,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallygrove")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        about = inspect.getdoc(command)
-        arguments = commands.add_parser(command.__name__.replace("_", "-"), help=about.split("\n")[0], description=about)
+        name, about = command.__name__.replace("_", "-"), inspect.getdoc(command).replace("``", "")
+        arguments = commands.add_parser(name, help=about.split("\n")[0], description=about)
         arguments.set_defaults(command=command)
         for parameter in _parameters(command):
             if parameter.default is parameter.empty:
                 arguments.add_argument(parameter.name)
             elif dataclasses.is_dataclass(parameter.default):
-                for name, default in dataclasses.asdict(parameter.default).items():
-                    _add_option(arguments, name, default)
+                for setting, default in dataclasses.asdict(parameter.default).items():
+                    _add_option(arguments, setting, default)
             else:
                 _add_option(arguments, parameter.name, parameter.default)
     return parser

@@ -11,7 +11,7 @@ from tallygrove.functions.missing import finite
 from tallygrove.operators.graph_values import roll_up
 from tallygrove.operators.ordered import top_rows
 from tallygrove.operators.skew import spread_join
-from tallygrove.sources.scratch import materialize, materialize_and_measure
+from tallygrove.sources.scratch import materialize
 
 
 class DecisionGraph:
@@ -126,8 +126,8 @@ def _walk(steps: DataFrame, starts: DataFrame) -> DataFrame:
     ).drop("is_start")
     jump_length = 1
     while True:
-        rows, progress = materialize_and_measure(rows, "paths", longest=F.expr("max(if(on_path, steps, 0))"))
-        if progress["longest"] != jump_length:
+        rows = materialize(rows, "paths")
+        if rows.where(f"on_path AND steps = {jump_length}").isEmpty():
             return rows.where("on_path")
         onward = rows.where("NOT on_path").selectExpr("origin AS reached", "struct(action, reached) AS jump")
         advanced = spread_join(rows, onward, ["reached"], ["origin"]).selectExpr(

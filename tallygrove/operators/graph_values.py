@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.skew import spread_join
-from tallygrove.sources.scratch import materialize, materialize_and_measure
+from tallygrove.sources.scratch import materialize
 
 # Executors receive this module's functions with the task, so they don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,21 +39,18 @@ def roll_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     terms = edges.selectExpr("parent_id AS node_id", "is_max", *_term("child_id", "'-inf'", "'inf'", "1", "0"))
     results = []
     while True:
-        merged, counts = materialize_and_measure(
-            _merge_terms(constants.union(terms)), "nodes", n_nodes=F.count("*"), n_waiting=F.count("target")
-        )
+        merged = materialize(_merge_terms(constants.union(terms)), "nodes")
+        n_nodes, n_waiting = merged.selectExpr("count(*)", "count(target)").first()
         solved, waiting = merged.where("target IS NULL"), merged.where("target IS NOT NULL")
         results.append(solved.selectExpr("node_id", "lo AS value", "height"))
-        if counts["n_waiting"] in (0, counts["n_nodes"]):
+        if n_waiting in (0, n_nodes):
             return _gather([*results, waiting.selectExpr("node_id", "NULL", "NULL")])
 
         # No link ends at a node solved in this pass, so solved nodes take no part in later ones.
         links = _look_through(merged.where("has_one_target"), solved, merged)
-        terms, counts = materialize_and_measure(
-            _look_through(terms.where("target IS NOT NULL"), links, merged), "terms", n_terms=F.count("*")
-        )
+        terms = materialize(_look_through(terms.where("target IS NOT NULL"), links, merged), "terms")
         constants = waiting.selectExpr("node_id", "is_max", *_term("NULL", "constant", "constant", "0", "height"))
-        if counts["n_terms"] <= MAX_TERMS_TO_FINISH:
+        if terms.count() <= MAX_TERMS_TO_FINISH:
             rest = constants.union(terms).groupBy().applyInArrow(_solve_in_order, results[0].schema)
             return _gather([*results, rest])
         if len(results) == MAX_UNMERGED_RESULTS:

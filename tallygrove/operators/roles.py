@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
-from tallygrove.functions.missing import is_present, quoted
+from tallygrove.functions.missing import is_present
 
 # A column of this name, in any case and with any white space around it, is the target.
 TARGET_NAME = "target"

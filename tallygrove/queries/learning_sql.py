@@ -41,7 +41,7 @@ Q_BATCH_UPDATE = f"""{WITH_GAMES}, futures AS (
     FROM steps LEFT JOIN futures USING (player_id, mark, next_state) GROUP BY ALL
 )
 SELECT player_id, mark, state, action,
-       list_reduce(list_prepend(coalesce(s.q, 0), targets), lambda so_far, target: so_far + 0.1 * (target - so_far)) AS q,
+       list_reduce(list_prepend(coalesce(s.q, 0), targets), lambda last, target: last + 0.1 * (target - last)) AS q,
        coalesce(len(targets), 0) AS n_updates
 FROM q_values s FULL JOIN updates USING (player_id, mark, state, action)
 """

@@ -25,7 +25,8 @@ WITH samples AS (
 NUMERIC_HISTOGRAM = """
 WITH samples AS (
     SELECT name, CASE WHEN isfinite(number) THEN number END AS x FROM student_records
-    UNPIVOT INCLUDE NULLS (number FOR name IN (record_id, hours, attendance, absences, prior_grade, forecast_score, score))
+    UNPIVOT INCLUDE NULLS (
+        number FOR name IN (record_id, hours, attendance, absences, prior_grade, forecast_score, score))
 )""" + _HISTOGRAMS.format(name="column_name")
 
 _TUTORED_TEXT = "CASE tutored WHEN true THEN 'True' WHEN false THEN 'False' END AS tutored"

@@ -38,8 +38,8 @@ CLASSIFY_ATTEMPTS = f"{WITH_SESSIONS} SELECT session_id, seq, letter, verdict FR
 WORD_SESSION_RUN = f"""{WITH_SESSIONS}
 SELECT session_id, word AS secret, status, len(hits)::INT AS n_hits, (6 - len(misses))::INT AS remaining,
        coalesce(array_to_string(misses, ', '), '') AS wrong_letters,
-       coalesce(array_to_string([CASE WHEN status = 'lost' OR c IN hits THEN c ELSE '_' END FOR c IN spelling], ' '), '')
-           AS display,
+       coalesce(array_to_string([CASE WHEN status = 'lost' OR c IN hits THEN c ELSE '_' END FOR c IN spelling], ' '),
+                '') AS display,
        end_seq
 FROM settled
 """

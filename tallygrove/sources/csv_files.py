@@ -29,10 +29,10 @@ def listed_lines(lines: DataFrame, *folders: str) -> DataFrame:
     return listed.distinct()
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> dict[str, int]:
+def list_csv_files(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, int]:
     """Name and size of the visible ``*.csv`` files directly inside a folder, in name order."""
-    files = sorted(Location(spark, folder).file_sizes().items())
-    return {name: size for name, size in files if name.endswith(".csv") and not name.startswith(".")}
+    files = Location(spark, folder).file_sizes(f"{prefix}*.csv")
+    return {name: files[name] for name in sorted(files) if not name.startswith(".")}
 
 
 def read_lines(spark: SparkSession, folder: str, files: Mapping[str, int]) -> DataFrame:
@@ -41,7 +41,7 @@ def read_lines(spark: SparkSession, folder: str, files: Mapping[str, int]) -> Da
     Large files are read in parallel splits. An empty file gives one blank line without a number, so that it
     still gets a report.
     """
-    prefix = Location(spark, folder).absolute().rsplit("/", 1)[-1] + "/"
+    prefix = f"{Location(spark, folder).name}/"
     lines = CSV_LINES.empty(spark)
     if names := [name for name, size in files.items() if size]:
         splits = materialize(_read_splits(spark, str(folder), names), "raw-lines")

@@ -12,31 +12,34 @@ class Location:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._text = str(path)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = str(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._handle = self._hadoop_path(self.path)
+        self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def absolute(self) -> str:
-        """The path with its scheme, not URL-encoded."""
-        return self._fs.makeQualified(self._path).toString()
+    @property
+    def name(self) -> str:
+        """The last part of the absolute path."""
+        return self._fs.makeQualified(self._handle).getName()
 
     def uri(self) -> str:
-        """The path with its scheme, URL-encoded."""
-        return self._fs.makeQualified(self._path).toUri().toString()
+        """The absolute path with its scheme, URL-encoded."""
+        return self._fs.makeQualified(self._handle).toUri().toString()
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._fs.exists(self._handle)
 
-    def file_sizes(self) -> dict[str, int]:
-        """Name and size of each file directly inside this folder. A missing folder is empty."""
-        if not self.exists():
-            return {}
-        entries = self._fs.listStatus(self._path)
-        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+    def file_sizes(self, pattern: str = "*") -> dict[str, int]:
+        """Name and size of the matching files directly inside this folder. A missing folder has none."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._glob(pattern) if entry.isFile()}
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest matching name in this folder, however many there are."""
+        entries = self._glob(pattern)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+        stream = self._fs.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -44,21 +47,17 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. Fails if it exists."""
-        pending = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.pending")._path
+        pending = self._hadoop_path(f"{self.path}.{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(pending, self._path):
-            raise FileExistsError(f"{self._text} was written by another run")
-
-    def remove(self) -> None:
-        self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)
+        if self.exists() or not self._fs.rename(pending, self._handle):
+            raise FileExistsError(f"{self.path} was written by another run")
 
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
+    def _glob(self, pattern: str) -> list:
+        return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
 
 
 def escape_glob(path: str) -> str:

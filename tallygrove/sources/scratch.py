@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.sources.filesystem import Location, escape_glob
 
@@ -16,7 +16,7 @@ from tallygrove.sources.filesystem import Location, escape_glob
 # bytes, would put millions of rows in one.
 ROWS_PER_ROW_GROUP = 100_000
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[_Copy] | None] = ContextVar("made_in_scope", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -39,30 +39,19 @@ def write_parquet(rows: DataFrame, path: str) -> None:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows as Parquet and read them back.
 
-    This cuts the lineage, lets several consumers share one computation and gives the planner a true size.
-    The copy is removed when the application, or the enclosing :func:`scratch_scope`, ends.
+    This cuts the lineage, lets several consumers share one computation and gives the planner a true size. The copy
+    is removed when the application, or the enclosing :func:`scratch_scope`, ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    write_parquet(rows, path)
-    made = Location(spark, path)
-    made.remove_at_exit()
+    copy = _Copy(rows, label)
     if (scope := _made_in_scope.get()) is not None:
-        scope.append(made)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
-
-
-def materialize_and_measure(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, and evaluate the given aggregates during the same write."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, label), observation.get
+        scope.append(copy)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(copy.path))
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the copies that :func:`materialize` made inside the block."""
-    made: list[Location] = []
+    made: list[_Copy] = []
     token = _made_in_scope.set(made)
     try:
         yield
@@ -70,3 +59,16 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for copy in made:
             copy.remove()
+
+
+class _Copy(Location):
+    """Rows written to a folder that this run has just created. Nothing else is ever removed."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        super().__init__(rows.sparkSession, new_folder(rows.sparkSession, label))
+        write_parquet(rows, self.path)
+        self._fs.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._handle)
+        self._fs.delete(self._handle, True)

@@ -69,8 +69,8 @@ class Store(_Version):
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         root = str(root).rstrip("/")
         if version is None:
-            names = Location(spark, f"{root}/versions").file_sizes()
-            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+            newest = Location(spark, f"{root}/versions").last_name("*.json")
+            version = int(newest.removesuffix(".json")) if newest else 0
         saved = json.loads(_version_file(spark, root, version).read_text()) if version else {}
         super().__init__(spark, root, version, saved.get("tables", {}), saved.get("notes", {}))
 

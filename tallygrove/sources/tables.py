@@ -28,13 +28,6 @@ class Table:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(str(path))
 
-    def stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of the Parquet files that land anywhere below ``folder``."""
-        reader = spark.readStream.schema(self.schema)
-        return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
-            str(folder)
-        )
-
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in map(str.split, self.schema.split(", ")))
         return spark.range(0).selectExpr(*nulls).limit(0)

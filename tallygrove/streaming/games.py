@@ -19,12 +19,12 @@ from tallygrove.plans.game_logs import advice_tables
 from tallygrove.sources.learned import load_learned
 from tallygrove.sources.store import Draft, Store
 from tallygrove.sources.tables import BOARDS, MOVES, STATE_VALUES
-from tallygrove.streaming.runner import Pace, rows_matching, start
+from tallygrove.streaming.runner import Pace, read_stream, rows_matching, start
 
 
 def stream_games(spark: SparkSession, log_folder: str, store_path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep every game's board and outcome current in the table ``games``."""
-    games = replay(MOVES.stream(spark, log_folder, pace.files_per_batch)).select(
+    games = replay(read_stream(spark, MOVES, log_folder, pace)).select(
         "episode_id", "player_id", "first_mark", "n_plies", "final_state", "outcome"
     )
 
@@ -37,7 +37,7 @@ def stream_games(spark: SparkSession, log_folder: str, store_path: str, pace: Pa
 def stream_scores(spark: SparkSession, log_folder: str, store_path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the wins and draws of every player with a finished game current in the table ``scores``."""
     store = Store(spark, store_path)
-    games = replay(MOVES.stream(spark, log_folder, pace.files_per_batch))
+    games = replay(read_stream(spark, MOVES, log_folder, pace))
     columns = {outcome: name for outcome, name in SCORE_COLUMNS.items() if outcome != "open"}
 
     def apply(touched: DataFrame, draft: Draft) -> None:
@@ -57,7 +57,7 @@ def stream_values(
     :func:`tallygrove.sources.learned.load_learned` gives the means.
     """
     store = Store(spark, store_path)
-    games = replay(MOVES.stream(spark, log_folder, pace.files_per_batch)).select(
+    games = replay(read_stream(spark, MOVES, log_folder, pace)).select(
         "episode_id", "player_id", "first_mark", "cell_plies", "n_plies", "outcome"
     )
 
@@ -88,7 +88,7 @@ def stream_advice(
     def apply(boards: DataFrame, draft: Draft) -> None:
         draft.append(**advice_tables(boards, values, weight))
 
-    return start(BOARDS.stream(spark, boards_folder, pace.files_per_batch), Store(spark, store_path), apply, pace)
+    return start(read_stream(spark, BOARDS, boards_folder, pace), Store(spark, store_path), apply, pace)
 
 
 def signed_games(touched: DataFrame, store: Store, draft: Draft) -> DataFrame:

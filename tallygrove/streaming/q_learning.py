@@ -21,7 +21,7 @@ from tallygrove.sources.scratch import materialize
 from tallygrove.sources.store import Draft, Store
 from tallygrove.sources.tables import MOVES, Q_VALUES
 from tallygrove.streaming.games import signed_games
-from tallygrove.streaming.runner import Pace, start
+from tallygrove.streaming.runner import Pace, read_stream, start
 
 _INITIAL_VERSION = 1
 _PLACE = f"struct({', '.join(GAME_ORDER)})"
@@ -58,7 +58,7 @@ def stream_q_values(
         learned = learn_in_order(games, starting, rates).unionByName(players.select("player_id"), True)
         _record_progress(_replace_tables(draft, learned), players, draft, games_per_snapshot)
 
-    clicks = MOVES.stream(spark, log_folder, pace.files_per_batch)
+    clicks = read_stream(spark, MOVES, log_folder, pace)
     return start(replay(clicks).select(*GAME_COLUMNS), store, apply, pace, "update")
 
 
@@ -87,7 +87,7 @@ def _affected_players(changes: DataFrame, store: Store) -> DataFrame:
 
 def _games_to_learn(changes: DataFrame, players: DataFrame, draft: Draft) -> DataFrame:
     going_on = players.where("NOT go_back").select("player_id")
-    going_back = players.where("go_back").selectExpr("player_id", "try_element_at(saved, -1).learned_to")
+    going_back = players.where("go_back").selectExpr("player_id", "try_element_at(saved, -1).learned_to AS learned_to")
     again = spread_join(draft.read("games"), going_back, ["player_id"], ["episode_id"])
     since_snapshot = again.where(f"learned_to IS NULL OR {_PLACE} > learned_to").drop("learned_to")
     return spread_join(changes, going_on, ["player_id"], ["episode_id"]).unionByName(since_snapshot)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrove.session import default_settings
 from tallygrove.sources.scratch import scratch_scope
 from tallygrove.sources.store import Draft, Store
+from tallygrove.sources.tables import Table
 
 # No row is dropped for being late, so state never expires. RocksDB keeps it on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -26,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark would otherwise ignore a file that lands with a modification time a week behind the newest one.
+NEVER_TOO_OLD = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,6 +43,12 @@ class Pace:
     files_per_batch: int = 10_000
 
 
+def read_stream(spark: SparkSession, table: Table, folder: str, pace: Pace) -> DataFrame:
+    """The table as a stream of the Parquet files that land anywhere below ``folder``."""
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": NEVER_TOO_OLD, "recursiveFileLookup": True}
+    return spark.readStream.schema(table.schema).options(**options).parquet(str(folder))
+
+
 def start(
     stream: DataFrame,
     store: Store,

@@ -13,7 +13,7 @@ from tallygrove.plans.word_games import SESSION_COLUMNS
 from tallygrove.sources.scratch import materialize
 from tallygrove.sources.store import Draft, Store
 from tallygrove.sources.tables import API_RESPONSES, ATTEMPTS, WORD_SESSIONS
-from tallygrove.streaming.runner import Pace, rows_matching, start
+from tallygrove.streaming.runner import Pace, read_stream, rows_matching, start
 
 
 def stream_word_sessions(
@@ -48,13 +48,13 @@ def stream_word_sessions(
             ],
         )
 
-    attempts = ATTEMPTS.stream(spark, attempts_folder, pace.files_per_batch)
+    attempts = read_stream(spark, ATTEMPTS, attempts_folder, pace)
     return start(attempts.select("session_id", "seq", "raw_text"), store, apply, pace)
 
 
 def stream_clues(spark: SparkSession, responses_folder: str, store_path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each word's newest good clue in the table ``clues``. An older or failed reply never replaces one."""
-    newest = newest_per_word(good_clues(API_RESPONSES.stream(spark, responses_folder, pace.files_per_batch)))
+    newest = newest_per_word(good_clues(read_stream(spark, API_RESPONSES, responses_folder, pace)))
 
     def apply(touched: DataFrame, draft: Draft) -> None:
         draft.upsert("clues", touched, ["word"])

@@ -18,7 +18,9 @@ class Session:
 
     @property
     def status(self):
-        return "won" if self.secret and set(self.secret) <= self.counted else "lost" if len(self.misses) == 6 else "open"
+        if self.secret and set(self.secret) <= self.counted:
+            return "won"
+        return "lost" if len(self.misses) == 6 else "open"
 
     def shown(self):
         display = " ".join(c if c in self.counted or self.status == "lost" else "_" for c in self.secret)

@@ -235,7 +235,7 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         "data/z_coded.csv": f"{usual}\n1,7,arts,true,bus,1,1,1,1,23",
         "intake/_first.csv": exam_file(rng, usual, 40, gaps=("", "many")) + "\n1,7,arts,true,bus,1,1,1,1,23",
         "intake/renamed.csv": exam_file(rng, "School,hours,tutored,extra,programme", 10),
-        "intake/few.csv": exam_file(rng, usual, 15),
+        "intake/few [é] 5%+.csv": exam_file(rng, usual, 15),
         "outcomes/a.csv": exam_file(rng, "school, Target ,hours,tutored", 120),
         "outcomes/b.csv": exam_file(rng, "tutored,hours", 10),
         "outcomes/c.csv": "hours, Target \n3,unheard of",

@@ -23,14 +23,14 @@ def tables(request):
 
 
 def test_column_cardinality(spark, tables):
-    estimates = {tuple(row)[:3]: row[3] for row in csv_folders.approx_column_cardinality(spark, tables.data_dir).collect()}
+    estimates = {row[:3]: row[3] for row in csv_folders.approx_column_cardinality(spark, tables.data_dir).collect()}
     assert estimates == pytest.approx({row[:3]: row[3] for row in column_cardinality(tables)}, rel=0.05, abs=2)
 
 
 def test_state_reach(spark, tables):
     by_state = grouped(machine_visits(tables), lambda visit: visit[1])
     exact = {(state, len(visits)): len({game.player for game, _ in visits}) for state, visits in by_state.items()}
-    estimates = {tuple(row)[:2]: row[2] for row in learning.approx_state_reach(spark, tables.data_dir).collect()}
+    estimates = {row[:2]: row[2] for row in learning.approx_state_reach(spark, tables.data_dir).collect()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=3)
 
 
@@ -71,7 +71,7 @@ def test_scatter_sample_is_fair_and_ignores_row_order(spark, tables, tmp_path):
     for sheet, pairs in pairs_by_sheet(tables).items():
         drawn = drawn_by_sheet[sheet]
         assert sorted(row.draw for row in drawn) == list(range(1, min(200, len(pairs)) + 1))
-        assert {tuple(row)[2:] for row in drawn} <= {(len(pairs), pair[0], *pair[2:4]) for pair in pairs}
+        assert {row[2:] for row in drawn} <= {(len(pairs), pair[0], *pair[2:4]) for pair in pairs}
         if len(pairs) > 200:
             middle = sorted(pair[0] for pair in pairs)[len(pairs) // 2]
             assert sum(row.record_id < middle for row in drawn) == pytest.approx(100, abs=30)

@@ -83,8 +83,9 @@ def test_later_run_reuses_the_model_and_replaces_the_reports(spark, odd, later_r
 
 def test_prediction_pages_agree_with_the_written_points(later_run):
     pages = {row.file_path: row for row in later_run.read("prediction_pages").collect()}
-    kinds = {"few": "residuals", "no_truth": "residuals", "text_truth": "distribution", "unrelated": "distribution"}
-    kinds |= {"_first": "residuals", "renamed": "distribution", "header_only": "none", "void": "none"}
+    kinds = dict.fromkeys(["_first", "few [é] 5%+", "no_truth"], "residuals")
+    kinds |= dict.fromkeys(["renamed", "text_truth", "unrelated"], "distribution")
+    kinds |= dict.fromkeys(["header_only", "void"], "none")
     assert {path: row.page for path, row in pages.items()} == {f"intake/{name}.csv": kinds[name] for name in kinds}
 
     counted = Counter()

@@ -42,7 +42,8 @@ def test_every_trainable_folder_gets_a_model_that_beats_a_constant(spark, odd):
 def test_large_folders_go_to_the_cluster_and_a_restart_trains_nothing(spark, odd, tmp_path, monkeypatch):
     def run():
         settings = ForestSettings(n_trees=5, max_depth=4, max_levels=20)
-        return train_folder_models(spark, CSV_LINES.path(odd.data_dir), tmp_path, settings, TaskLimits(1_000, 20))
+        limits = TaskLimits(cells=1_000, levels=10, classes=10)
+        return train_folder_models(spark, CSV_LINES.path(odd.data_dir), tmp_path, settings, limits)
 
     first = run()
     assert check_summary(odd, first.read("summary")) == {"texts"}, "only the folder with too many levels is left out"

@@ -68,9 +68,8 @@ def test_model_ignores_row_order_and_survives_reloading(spark, parts, tmp_path):
     assert_same_rows(predictions(shuffled, parts), predictions(forest, parts))
     assert_same_rows(predictions(load_model(spark, tmp_path), parts), predictions(forest, parts))
 
-    later = spark.createDataFrame(
-        [(1, 1e9, "unseen"), (2, math.nan, "a"), (3, math.inf, "a"), (4, 1.0, None)], "id int, `size.cm` double, kind string"
-    )
+    odd_rows = [(1, 1e9, "unseen"), (2, math.nan, "a"), (3, math.inf, "a"), (4, 1.0, None)]
+    later = spark.createDataFrame(odd_rows, "id int, `size.cm` double, kind string")
     scored = dict(score_table(later, tmp_path, ["id"]).select("id", "prediction").collect())
     assert scored == {1: pytest.approx(55, abs=2), 2: None, 3: None, 4: None}
     assert score_table(later.drop("size.cm", "kind"), tmp_path, ["id"]).where("prediction < 5").count() == 4
