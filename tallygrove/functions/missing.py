@@ -26,6 +26,11 @@ def is_present(field: StructField) -> Column:
     return F.expr(f"{name} IS NOT NULL")
 
 
+def has_no_null(array: str) -> Column:
+    """Nulls sort first. Unlike a lambda, sorting lets Spark generate code for the whole stage."""
+    return F.expr(f"size({array}) = 0 OR get(sort_array({array}), 0) IS NOT NULL")
+
+
 def category_text(field: StructField) -> Column:
     """The column as text. Booleans read ``True`` and ``False``, as they do in CSV reports."""
     name = quoted(field.name)

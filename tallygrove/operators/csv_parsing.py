@@ -22,6 +22,7 @@ from tallygrove.functions.csv_fields import (
     unique_names,
 )
 from tallygrove.functions.evaluation import evaluate_once
+from tallygrove.functions.missing import has_no_null
 from tallygrove.operators.skew import is_small, over_all_cores, spread_join
 from tallygrove.sources.scratch import materialize
 
@@ -86,8 +87,8 @@ class CsvFiles:
     @property
     def records(self) -> DataFrame:
         """The good records, with one of ``values`` per column of the file and null where it is missing."""
-        return self.parsed_lines.where("reason IS NULL").selectExpr(
-            "file_path", "line_no", "values", "sort_array(values)[0] IS NOT NULL AS is_complete"
+        return self.parsed_lines.where("reason IS NULL").select(
+            "file_path", "line_no", "values", has_no_null("values").alias("is_complete")
         )
 
     @property

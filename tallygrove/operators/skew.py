@@ -16,6 +16,8 @@ MAX_SALTED_KEYS = 10_000
 # Add this to ``spread_by`` where the facts may hold many exact copies of a row, which no column tells apart.
 SOURCE_TASK = "spark_partition_id()"
 
+# Spark doesn't cut files finer than a few megabytes. With less than that per core, a few tasks get all the rows.
+BYTES_SPLIT_EVENLY = 8 * 1024 * 1024
 BYTES_WORTH_A_TASK = 64 * 1024
 
 
@@ -29,11 +31,13 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def over_all_cores(rows: DataFrame, bytes_per_task: int = BYTES_WORTH_A_TASK) -> DataFrame:
-    """Deal a small table out before costly work on each row, as Spark would give it only a task or two."""
-    if not is_small(rows):
+    """Deal a modest table out evenly before costly work on each row. A large one is left as it is."""
+    if rows.isStreaming:
         return rows
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // bytes_per_task)
-    return rows.repartition(n_tasks) if n_tasks > 1 else rows
+    size, n_cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if not 2 * bytes_per_task <= size <= n_cores * BYTES_SPLIT_EVENLY:
+        return rows
+    return rows.repartition(min(n_cores, size // bytes_per_task))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
