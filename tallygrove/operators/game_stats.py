@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from tallygrove.operators.ordered import running_sums, top_rows
 SCORE_COLUMNS = {"X": "x_wins", "O": "o_wins", "draw": "draws", "open": "unfinished"}
 
 
-def scoreboard(games: DataFrame) -> DataFrame:
-    """Each player's games counted by outcome."""
-    return games.groupBy("player_id").agg(*_outcome_counts())
+def scoreboard(games: DataFrame, by: Sequence[str] = ("player_id",)) -> DataFrame:
+    """Games counted by outcome, by default for each player."""
+    return games.groupBy(*by).agg(*_outcome_counts())
 
 
 def running_scores(games: DataFrame) -> DataFrame:

@@ -61,8 +61,11 @@ def _settle_backwards(moves: DataFrame, by: Sequence[str], rule: str) -> DataFra
     The rule sees the ``highest_reply`` and ``lowest_reply`` values. A move meets its replies by grouping both on
     the board between them; that needs no self-join, so the plan grows by one window per layer.
     """
+    # Games that X starts never meet those that O starts. Either kind has at most 16,167 distinct moves, so one
+    # shuffle serves all the layers.
+    moves = moves.withColumn("o_started", F.expr("(mark = 'O') = (ply % 2 = 1)")).repartition(*by, "o_started")
     for ply in range(N_CELLS - 1, 0, -1):
-        meeting = [*by, "(mark = 'O') = (ply % 2 = 1)", f"if(ply = {ply}, state_after, state_before)"]
+        meeting = [*by, "o_started", f"if(ply = {ply}, state_after, state_before)"]
         replies = f"(if(ply = {ply + 1}, value, NULL)) OVER (PARTITION BY {', '.join(meeting)})"
         moves = (
             moves.selectExpr("*", f"max{replies} AS highest_reply", f"min{replies} AS lowest_reply")

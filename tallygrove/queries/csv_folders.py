@@ -25,14 +25,16 @@ EXAM_CATEGORIES = ["school", "programme", "tutored", "transport"]
 
 def csv_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files of each folder in reading order."""
-    files = numbered(file_listing(_lines(spark, data_dir)), ["folder"], ["file_path"], "file_rank")
+    line_numbers = listed_lines(CSV_LINES.load(spark, data_dir)).select("file_path", "line_no").distinct()
+    files = numbered(file_listing(line_numbers), ["folder"], ["file_path"], "file_rank")
     return files.selectExpr("file_path", "folder", "int(file_rank)", "n_lines")
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that can't be read as records, after they are written to a quarantine table."""
-    csv = CsvFiles(_lines(spark, data_dir), keep_lines=False)
-    return publish(spark, new_folder(spark, "quarantine"), bad_lines=csv.bad_lines).read("bad_lines")
+    # Copies of a line are judged alike, so only the few bad lines need the shuffle that removes copies.
+    bad_lines = CsvFiles(listed_lines(CSV_LINES.load(spark, data_dir)), keep_lines=False).bad_lines.distinct()
+    return publish(spark, new_folder(spark, "quarantine"), bad_lines=bad_lines).read("bad_lines")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def model_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
-    return listed_lines(CSV_LINES.load(spark, data_dir), *folders)
+    return listed_lines(CSV_LINES.load(spark, data_dir), *folders).distinct()
 
 
 def _folders(spark: SparkSession, data_dir: str, *folders: str) -> CsvFolders:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.csv_fields import folder_of
+from tallygrove.operators.ordered import numbered
 from tallygrove.operators.skew import spread_join
 from tallygrove.session import default_settings
 from tallygrove.sources.filesystem import Location, escape_glob
@@ -20,13 +21,13 @@ from tallygrove.sources.tables import CSV_LINES
 
 
 def listed_lines(lines: DataFrame, *folders: str) -> DataFrame:
-    """The distinct rows of a table of lines that belong to visible ``*.csv`` files, in the given folders or all."""
+    """The rows of a table of lines that belong to visible ``*.csv`` files, in the given folders or all."""
     listed = lines.where("endswith(file_path, '.csv') AND NOT startswith(substring_index(file_path, '/', -1), '.')")
     if folders:
         # The prefix test is redundant, but unlike the exact one it reaches the Parquet scan.
         has_prefix = reduce(or_, (F.col("file_path").startswith(folder) for folder in folders))
         listed = listed.where(has_prefix & folder_of("file_path").isin(*folders))
-    return listed.distinct()
+    return listed
 
 
 def list_csv_files(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, int]:
@@ -35,11 +36,11 @@ def list_csv_files(spark: SparkSession, folder: str, prefix: str = "") -> dict[s
     return {name: files[name] for name in sorted(files) if not name.startswith(".")}
 
 
-def read_lines(spark: SparkSession, folder: str, files: Mapping[str, int]) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, files: Mapping[str, int], max_record_lines: int = 1) -> DataFrame:
     """The numbered lines of files from :func:`list_csv_files`, as ``<folder name>/<file name>``.
 
-    Large files are read in parallel splits. An empty file gives one blank line without a number, so that it
-    still gets a report.
+    Large files are read in parallel splits. An empty file gives one blank line without a number, so that it still
+    gets a report. Where quoted fields hold line breaks, up to ``max_record_lines`` lines count as one.
     """
     prefix = f"{Location(spark, folder).name}/"
     lines = CSV_LINES.empty(spark)
@@ -48,6 +49,8 @@ def read_lines(spark: SparkSession, folder: str, files: Mapping[str, int]) -> Da
         lines = _number_lines(splits).select(
             F.concat(F.lit(prefix), "name").alias("file_path"), "line_no", "line_text"
         )
+    if max_record_lines > 1:
+        lines = _join_quoted_lines(lines, max_record_lines)
     if empty := [prefix + name for name, size in files.items() if not size]:
         placeholders = spark.createDataFrame(pa.table({"file_path": empty}))
         lines = lines.union(placeholders.selectExpr("file_path", "bigint(NULL)", "''"))
@@ -90,5 +93,29 @@ def _number_lines(splits: DataFrame) -> DataFrame:
         .agg(F.expr("min(position) AS first_position"), F.expr("count(*) AS n_lines"))
         .selectExpr("name", "split", f"{earlier_lines} + 1 - first_position AS shift")
     )
-    numbered = spread_join(splits, materialize(offsets, "split-offsets"), ["name", "split"], ["position"])
-    return numbered.selectExpr("name", "position + shift AS line_no", "line_text")
+    shifted = spread_join(splits, materialize(offsets, "split-offsets"), ["name", "split"], ["position"])
+    return shifted.selectExpr("name", "position + shift AS line_no", "line_text")
+
+
+def _join_quoted_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
+    """Merge the lines of each record that spans several, which unlike Spark's own option keeps files splittable.
+
+    Such a record runs from one line with an odd number of quotes to the next. If that is too far, or there is no
+    next, the lines stay apart and the quote counts as unclosed.
+    """
+    line = ["file_path", "line_no"]
+    has_odd_quotes = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
+    members = (
+        numbered(lines.where(has_odd_quotes).select(*line), ["file_path"], ["line_no"], "nth")
+        .groupBy("file_path", F.expr("(nth + 1) DIV 2"))
+        .agg(F.expr("min(line_no) AS first_line"), F.expr("max(line_no) AS last_line"))
+        .where(f"last_line - first_line < {max_record_lines}")
+        .selectExpr("file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    )
+    members = materialize(members, "record-lines")
+    merged = (
+        lines.join(members, line)
+        .groupBy("file_path", F.col("first_line").alias("line_no"))
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text"))
+    )
+    return lines.join(members, line, "left_anti").unionByName(merged)

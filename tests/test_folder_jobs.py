@@ -159,6 +159,17 @@ def test_load_matches_pandas_and_a_rerun_replaces_the_table(spark, tmp_path):
     assert_same_rows(records, stacked.astype(object).where(stacked.notna(), None).itertuples(index=False))
 
 
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path, as_if_large):
+    notes = ["plain", 'two\n"quoted" lines', "a,\n\nb", 'say "x"'] * 20
+    table = pd.DataFrame({"note\ntext": notes, "again": notes[::-1], "n": range(len(notes))})
+    folder = write_files(tmp_path / "in", {"a.csv": table.to_csv(index=False) + '"cut of\nlast,one,80'})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 256}):
+        store = load_folder(spark, folder, tmp_path / "store", max_record_lines=4)
+    assert store.read("records").columns == ["file_path", *table.columns]
+    assert_same_rows(store.read("records").drop("file_path"), [*table.itertuples(index=False), ("last", "one", 80)])
+    assert_same_rows(store.read("bad_lines").select("line_text", "reason"), [('"cut of', "quoting")])
+
+
 def test_load_keeps_names_apart_that_spark_would_confuse(spark, root, tmp_path):
     store = load_folder(spark, f"{root}/names", tmp_path)
     record = store.read("records").where("file_path = 'names/repeats.csv'").first()
