@@ -23,7 +23,7 @@ from tallygrove.functions.csv_fields import (
 )
 from tallygrove.functions.evaluation import evaluate_once
 from tallygrove.functions.missing import has_no_null
-from tallygrove.operators.skew import SOURCE_TASK, is_small, over_all_cores, spread_join
+from tallygrove.operators.skew import SOURCE_TASK, measured, over_all_cores, spread_join
 from tallygrove.sources.scratch import materialize
 
 ROLE_OF_TYPE = "if(column_type IN ('long', 'double'), 'numeric', 'categorical')"
@@ -152,10 +152,7 @@ class CsvFiles:
     @staticmethod
     def join_files(lines: DataFrame, per_file: DataFrame) -> DataFrame:
         """Attach one row per file to its lines, without sending a large file to a single task."""
-        if not is_small(per_file):
-            # Spark overestimates whatever comes out of a join, and the true size often spares the lines a shuffle.
-            per_file = materialize(per_file, "per-file")
-        return spread_join(lines, per_file, ["file_path"], spread_by=["line_no", SOURCE_TASK])
+        return spread_join(lines, measured(per_file, "per-file"), ["file_path"], spread_by=["line_no", SOURCE_TASK])
 
 
 def file_listing(lines: DataFrame) -> DataFrame:

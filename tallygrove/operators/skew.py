@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.sources.scratch import materialize
+
 ROWS_PER_SALT = 200_000
 SAMPLED_ROWS_PER_SALT = 200
 
@@ -30,6 +32,15 @@ def is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and _estimated_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written down first unless Spark already takes them for small.
+
+    Spark far overestimates what comes out of a join or an aggregate. Knowing the true size of such a lookup often
+    spares a much larger table its shuffle.
+    """
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def over_all_cores(rows: DataFrame, bytes_per_task: int = BYTES_WORTH_A_TASK) -> DataFrame:
     """Deal a modest table out evenly before costly work on each row. A large one is left as it is."""
     if rows.isStreaming:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrove.operators.advice import LEARNED_WEIGHT
 from tallygrove.operators.game_stats import SCORE_COLUMNS
 from tallygrove.operators.games import replay
+from tallygrove.operators.skew import measured
 from tallygrove.operators.state_values import VALUE_KEY, new_results
 from tallygrove.plans.game_logs import advice_tables
 from tallygrove.sources.learned import load_learned
@@ -86,7 +87,8 @@ def stream_advice(
     values = load_learned(spark, STATE_VALUES, values_path)
 
     def apply(boards: DataFrame, draft: Draft) -> None:
-        draft.append(**advice_tables(boards, values, weight))
+        learned = measured(rows_matching(values, boards.select("player_id").distinct(), "player_id"), "values")
+        draft.append(**advice_tables(boards, learned, weight))
 
     return start(read_stream(spark, BOARDS, boards_folder, pace), Store(spark, store_path), apply, pace)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygrove.operators.skew import is_small
 from tallygrove.session import default_settings
 from tallygrove.sources.scratch import scratch_scope
 from tallygrove.sources.store import Draft, Store
@@ -23,7 +24,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -73,9 +73,10 @@ def start(
 
 
 def rows_matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored table whose key occurs in the batch.
+    """The rows of a stored table whose key occurs in a batch of distinct keys.
 
     Ids grow with time, so the batch's key range lets Parquet statistics skip most of the table.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(lowest, highest)).join(batch.select(key), key, "left_semi")
+    if not is_small(table):
+        table = table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+    return table.join(batch.select(key), key, "left_semi")
