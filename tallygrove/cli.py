@@ -43,6 +43,7 @@ COMMANDS: tuple[Callable, ...] = (
     folder_analysis.analyse_folder,
     folder_load.load_folder,
     folder_models.train_folder_models,
+    folder_models.score_folders,
     analyse_table,
     game_logs.ingest_clicks,
     game_logs.advise_boards,
@@ -75,14 +76,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     given = vars(_parser().parse_args(argv))
     command = given["command"]
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = build_session()
     try:
-        result = command(build_session(), **{p.name: _value(p, given) for p in _parameters(command)})
+        result = command(spark, **{p.name: _value(p, given) for p in _parameters(command)})
     except InputError as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, Store):
+        result = Store(spark, given["store_path"])
+    if isinstance(result, Store):
         print(f"{result.root}, version {result.version}: {', '.join(sorted(result.tables))}")
     return 0
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,12 +41,12 @@ def sorted_list(items: Column | str, separator: str = ", ") -> Column:
     return F.array_join(F.sort_array(items), separator)
 
 
-def text_array(texts: Sequence[str]) -> Column:
+def text_array(texts: Iterable[str]) -> Column:
     """The texts as an array literal, which has that type even if there are none."""
     return F.lit(list(texts)).cast("array<string>")
 
 
-def position_in(texts: Sequence[str], value: str) -> Column:
+def position_in(texts: Iterable[str], value: str) -> Column:
     """Where the SQL expression ``value`` stands among the texts, from 0; null if it isn't one of them."""
     return F.nullifzero(F.array_position(text_array(texts), F.expr(value))).cast("int") - 1
 

@@ -20,6 +20,7 @@ GAME_ORDER = ("ended_at", "episode_id")
 # All that learning needs to know about a game.
 GAME_COLUMNS = ["episode_id", "player_id", "ended_at", "first_mark", "cell_plies", "n_plies", "outcome"]
 
+# What stands in for the seq and the rank of a cell that nobody clicked.
 _LAST_SEQ = 2**63 - 1
 _NEVER = N_CELLS + 1
 
@@ -32,33 +33,14 @@ def replay(clicks: DataFrame) -> DataFrame:
     ``end_seq`` and ``ended_at``. For each cell, ``cell_seqs`` holds its first click and ``cell_plies`` the number
     of the move that filled it, or null.
     """
-    first_clicks = clicks.groupBy("episode_id").agg(
-        F.expr("min_by(player_id, seq) AS player_id"),
-        F.expr("if(min_by(first_mark <=> 'O', seq), 'O', 'X') AS first_mark"),
-        F.expr("min_by(played_at, seq) AS started_at"),
-        F.expr(_cell_array("min_by(played_at, if(cell = {0}, seq, NULL))") + " AS cell_times"),
-        *(F.expr(f"min(if(cell = {cell}, seq, NULL)) AS seq_{cell}") for cell in CELLS),
-    )
-    # Until the game ends, the n-th cell to be clicked is the n-th move.
-    ranks = (f"coalesce(int(array_position(in_order, seq_{cell})), {_NEVER}) AS rank_{cell}" for cell in CELLS)
-    ranked = (
-        first_clicks.selectExpr("*", f"sort_array({_cell_array(f'coalesce(seq_{{0}}, {_LAST_SEQ})')}) AS in_order")
-        .selectExpr("*", *ranks)
-        .selectExpr(
-            "*",
-            f"{_first_line_rank()} AS winning_ply",
-            f"greatest({', '.join(f'if(rank_{cell} = {_NEVER}, 0, rank_{cell})' for cell in CELLS)}) AS n_cells",
-        )
-    )
-    outcome = (
-        F.when(F.expr(f"winning_ply < {_NEVER}"), mark_of_ply("first_mark", "winning_ply"))
-        .otherwise(F.expr(f"if(n_cells = {N_CELLS}, 'draw', 'open')"))
-    )
-    decided = ranked.withColumns({"n_plies": F.least("winning_ply", "n_cells"), "outcome": outcome})
+    ranked = _with_ranks(_first_clicks(clicks))
+    unwon = F.expr(f"if(n_cells = {N_CELLS}, 'draw', 'open')")
+    outcome = F.when(F.expr(f"line_rank < {_NEVER}"), mark_of_ply("first_mark", "line_rank")).otherwise(unwon)
+    decided = ranked.withColumns({"n_plies": F.least("line_rank", "n_cells"), "outcome": outcome})
     games = evaluate_once(decided, "n_plies", "outcome").selectExpr(
         "*",
-        _cell_array("seq_{0}") + " AS cell_seqs",
-        _cell_array("if(rank_{0} <= n_plies, rank_{0}, NULL)") + " AS cell_plies",
+        f"array({_each_cell('seq_#')}) AS cell_seqs",
+        f"array({_each_cell('if(rank_# <= n_plies, rank_#, NULL)')}) AS cell_plies",
     )
     last_cell = "if(outcome = 'open', NULL, int(array_position(cell_plies, n_plies)) - 1)"
     return games.select(
@@ -146,15 +128,38 @@ def player_pattern() -> Column:
     return F.concat_ws(",", *(cell_of_ply(ply) for ply in plies))
 
 
-def _cell_array(template: str) -> str:
-    return f"array({', '.join(template.format(cell) for cell in CELLS)})"
+def _first_clicks(clicks: DataFrame) -> DataFrame:
+    """Per game, the facts of its first row and each cell's first click, as ``seq_0`` to ``seq_8``."""
+    return clicks.groupBy("episode_id").agg(
+        F.expr("min_by(player_id, seq) AS player_id"),
+        F.expr("if(min_by(first_mark <=> 'O', seq), 'O', 'X') AS first_mark"),
+        F.expr("min_by(played_at, seq) AS started_at"),
+        F.expr(f"array({_each_cell('min_by(played_at, if(cell = #, seq, NULL))')}) AS cell_times"),
+        *(F.expr(f"min(if(cell = {cell}, seq, NULL)) AS seq_{cell}") for cell in CELLS),
+    )
+
 
+def _with_ranks(first_clicks: DataFrame) -> DataFrame:
+    """Add each cell's rank in clicking order, the ``n_cells`` clicked, and the first rank that completes a line.
 
-def _first_line_rank() -> str:
-    """The first rank that completes a line. One side holds a line if its ranks are all odd or all even."""
+    Until the game ends, the cell of rank n is move n. So one side holds a line if its ranks are all odd or all even.
+    """
     completions = []
     for line in LINES:
         ranks = [f"rank_{cell}" for cell in line]
         one_side = f"({' & '.join(ranks)}) & 1 = ({' | '.join(ranks)}) & 1"
         completions.append(f"if({one_side}, greatest({', '.join(ranks)}), {_NEVER})")
-    return f"least({', '.join(completions)})"
+
+    unclicked_last = _each_cell(f"coalesce(seq_#, {_LAST_SEQ})")
+    clicked_ranks = _each_cell(f"if(rank_# = {_NEVER}, 0, rank_#)")
+    cell_ranks = (f"coalesce(int(array_position(in_order, seq_{cell})), {_NEVER}) AS rank_{cell}" for cell in CELLS)
+    return (
+        first_clicks.selectExpr("*", f"sort_array(array({unclicked_last})) AS in_order")
+        .selectExpr("*", *cell_ranks)
+        .selectExpr("*", f"greatest({clicked_ranks}) AS n_cells", f"least({', '.join(completions)}) AS line_rank")
+    )
+
+
+def _each_cell(template: str) -> str:
+    """The SQL expression once per cell, with the cell's number in place of ``#``."""
+    return ", ".join(template.replace("#", str(cell)) for cell in CELLS)

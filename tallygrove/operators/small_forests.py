@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallygrove.operators.forest import ForestSettings
 from tallygrove.operators.roles import REGRESSION
 from tallygrove.operators.skew import spread_join
+from tallygrove.sources.scratch import materialize
 
 # Executors receive this module's functions with the task, so they don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,23 +52,28 @@ def grow_forests(rows: DataFrame, group: str, n_groups: int, settings: ForestSet
     return grouped.applyInPandas(grow, f"{group} string, {_TREE}")
 
 
-def apply_forests(rows: DataFrame, trees: DataFrame, group: str, rows_per_task: int = 100_000) -> DataFrame:
-    """The ``label`` and the ``predicted`` label of each scorable row, by its group's trees.
+def apply_forests(
+    rows: DataFrame, trees: DataFrame, group: str, row_id: list[str], rows_per_task: int = 100_000
+) -> DataFrame:
+    """Model input with ``predicted`` in place of its features: the text that its group's trees give, if ``scorable``.
 
-    A group of any size is scored in chunks, each with a copy of the trees. The rows need a unique ``row_id``.
+    A group of any size is scored in chunks, each with a copy of the trees.
     """
+    kept = rows.drop("numbers", "categories")
+    names = kept.columns
 
     def predict(examples: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
-        predicted = _predict(examples, forest) if len(examples) and len(forest) else None
-        return examples[[group, "task", "label"]].assign(predicted=predicted)
-
-    sizes = rows.groupBy(group).agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS n_chunks"))
-    chunks = spread_join(rows, sizes, [group], ["row_id"]).selectExpr(
-        group, "pmod(xxhash64(row_id), n_chunks) AS chunk", "task", "numbers", "categories", "label"
-    )
-    copies = trees.join(sizes, group).withColumn("chunk", F.expr("explode(sequence(0L, n_chunks - 1))"))
+        result, scorable = examples[names].assign(predicted=None), examples["scorable"]
+        if len(forest) and scorable.any():
+            result.loc[scorable, "predicted"] = _predict(examples[scorable], forest)
+        return result
+
+    sizes = materialize(rows.groupBy(group).agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS n_chunks")), "chunks")
+    dealt = spread_join(rows, sizes, [group], row_id)
+    chunks = dealt.select(*rows.columns, F.pmod(F.xxhash64(*row_id), "n_chunks").alias("chunk"))
+    copies = trees.join(sizes, group).selectExpr(*trees.columns, "explode(sequence(0L, n_chunks - 1)) AS chunk")
     paired = chunks.groupBy(group, "chunk").cogroup(copies.groupBy(group, "chunk"))
-    return paired.applyInPandas(predict, f"{group} string, task string, label string, predicted string")
+    return paired.applyInPandas(predict, kept.withColumn("predicted", F.expr("string(NULL)")).schema)
 
 
 class _Bins:

@@ -2,7 +2,8 @@
 
 The per-player jobs record the games that they learned from in the table ``learned_games``, in the same commit as
 the result. A rerun, or a run on a longer log, therefore learns only from the games that are new. While the store
-is empty, a job starts from the table at ``initial_path``, or from nothing.
+is empty, a job starts from the table at ``initial_path``, or from nothing. A game is learned once, as the log
+shows it at that time; the jobs in :mod:`tallygrove.streaming` also follow later corrections.
 """
 
 from __future__ import annotations
@@ -21,9 +22,7 @@ from tallygrove.sources.store import Draft, Store, publish
 from tallygrove.sources.tables import MOVES, Q_VALUES, STATE_VALUES, Table
 
 
-def learn_state_values(
-    spark: SparkSession, log_path: str, store_path: str, initial_path: str | None = None
-) -> Store:
+def learn_state_values(spark: SparkSession, log_path: str, store_path: str, initial_path: str | None = None) -> Store:
     """Fold new games into each player's ``state_values``, and count all learned games in ``scores``."""
     store = Store(spark, store_path)
     stored = _starting_table(store, STATE_VALUES, initial_path)

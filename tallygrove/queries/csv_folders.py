@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators import csv_reports
 from tallygrove.operators.csv_alignment import align_features
+from tallygrove.operators.csv_drift import drift
 from tallygrove.operators.csv_folders import CsvFolders
 from tallygrove.operators.csv_parsing import CsvFiles, file_listing
 from tallygrove.operators.ordered import numbered
@@ -65,7 +66,7 @@ def file_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page of every file's report: rows, task, target and columns by role."""
     folders = _folders(spark, data_dir)
     plans = folders.plans.select("folder", "task", "target")
-    files = spread_join(folders.csv.headers, plans, ["folder"], ["file_path"], "left")
+    files = spread_join(folders.csv.headers, plans, ["folder"], ["file_path"], "left", no_larger_than=folders.roles)
     return csv_reports.overview(folders.csv, files)
 
 
@@ -97,7 +98,7 @@ def schema_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each intake file differs from the training folder, to be read before a model is reused."""
-    return _folders(spark, data_dir, TRAINING_FOLDER, INTAKE_FOLDER).drift(TRAINING_FOLDER, INTAKE_FOLDER)
+    return drift(_folders(spark, data_dir, TRAINING_FOLDER, INTAKE_FOLDER), TRAINING_FOLDER, INTAKE_FOLDER)
 
 
 def model_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:

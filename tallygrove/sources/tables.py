@@ -29,8 +29,7 @@ class Table:
         return spark.read.schema(self.schema).parquet(str(path))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in map(str.split, self.schema.split(", ")))
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return no_rows(spark, self.schema)
 
 
 CSV_LINES = Table("csv_lines", "file_path string, line_no bigint, line_text string")
@@ -72,3 +71,9 @@ API_RESPONSES = Table(
 def load_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever schema its files have, for the jobs that work out columns and roles themselves."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the planner knows to be empty. ``schema`` is ``name type`` pairs joined by ``", "``."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in map(str.split, schema.split(", ")))
+    return spark.range(0).selectExpr(*nulls).limit(0)

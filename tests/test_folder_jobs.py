@@ -113,7 +113,7 @@ def test_streamed_files_get_the_reports_of_a_batch_run(spark, texts, later_run,
         assert_same_rows(streamed.read(table), later_run.read(table))
 
 
-def test_text_target_is_classified(spark, root, tmp_path):
+def test_text_target_is_classified(spark, root, tmp_path, as_if_large):
     reports = analyse_folder(spark, f"{root}/outcomes", tmp_path / "model", tmp_path / "reports", settings=FEW_TREES)
     classes = load_model(spark, tmp_path / "model").classes
     rows = reports.read("scored").collect()
@@ -129,17 +129,18 @@ def test_excluded_columns_are_neither_target_nor_features(spark, tmp_path):
     assert (spec.task, spec.target, spec.features) == ("classification", "y", ["x"])
 
 
+def test_without_csv_files_analysis_does_nothing_and_loading_fails(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"notes.txt": "a,b", ".a.csv": "a,b", "inner.csv/a.csv": "a,b"})
+    assert not analyse_folder(spark, folder, tmp_path / "model", tmp_path / "reports").tables
+    with pytest.raises(NoCsvFiles):
+        load_folder(spark, folder, tmp_path / "store")
+
+
 @pytest.mark.parametrize(
-    ("files", "failure"),
-    [
-        ({"notes.txt": "a,b", "inner/a.csv": "a,b"}, NoCsvFiles),
-        ({"a.csv": ""}, NotTrainable),
-        ({"a.csv": "score\n1"}, NotTrainable),
-        ({"a.csv": "x,score\n1,2", "b.csv": "y,score\n1,2"}, NotTrainable),
-    ],
+    "files", [{"a.csv": ""}, {"a.csv": "score\n1"}, {"a.csv": "x,score\n1,2", "b.csv": "y,score\n1,2"}]
 )
-def test_unusable_folders_fail_and_publish_nothing(spark, tmp_path, files, failure):
-    with pytest.raises(failure):
+def test_untrainable_folders_fail_and_publish_nothing(spark, tmp_path, files):
+    with pytest.raises(NotTrainable):
         analyse_folder(spark, write_files(tmp_path / "in", files), tmp_path / "model", tmp_path / "reports")
     assert not Store(spark, tmp_path / "reports").tables
 

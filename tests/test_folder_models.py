@@ -9,7 +9,7 @@ from tallygrove.operators.encoding import as_model_input
 from tallygrove.operators.forest import ForestSettings
 from tallygrove.operators.small_forests import apply_forests, grow_forests
 from tallygrove.plans import folder_models
-from tallygrove.plans.folder_models import TaskLimits, train_folder_models
+from tallygrove.plans.folder_models import TaskLimits, score_folders, train_folder_models
 from tallygrove.queries.csv_folders import model_per_folder
 from tallygrove.queries.typed_tables import IS_EARLY_RECORD, SCORE_MODEL, STANDING_MODEL
 from tallygrove.sources.tables import CSV_LINES, STUDENT_RECORDS
@@ -39,7 +39,7 @@ def test_every_trainable_folder_gets_a_model_that_beats_a_constant(spark, odd):
     assert not check_summary(odd, model_per_folder(spark, odd.data_dir))
 
 
-def test_large_folders_go_to_the_cluster_and_a_restart_trains_nothing(spark, odd, tmp_path, monkeypatch):
+def test_small_and_large_models_are_saved_once_and_score_later(spark, odd, tmp_path, monkeypatch):
     def run():
         settings = ForestSettings(n_trees=5, max_depth=4, max_levels=20)
         limits = TaskLimits(cells=1_000, levels=10, classes=10)
@@ -55,16 +55,26 @@ def test_large_folders_go_to_the_cluster_and_a_restart_trains_nothing(spark, odd
     for table in "models", "summary":
         assert_same_rows(second.read(table), first.read(table))
 
+    scored = score_folders(spark, CSV_LINES.path(odd.data_dir), tmp_path, tmp_path / "scores").read("scored")
+    expected = [
+        (file.path, line_no, None not in file.features(record, folder.numeric, folder.categorical))
+        for name, folder in all_folders(odd).items()
+        if folder.task in ("regression", "classification") and name != "texts"
+        for file in folder.files
+        for line_no, record in file.records.items()
+    ]
+    assert_same_rows(scored.selectExpr("file_path", "line_no", "predicted IS NOT NULL"), expected)
+
 
 def test_forests_grown_in_a_task_hold_up_on_held_out_records(spark, medium):
     def held_out(spec):
         rows = as_model_input(STUDENT_RECORDS.load(spark, medium.data_dir), spec, ["record_id", "recorded_on"])
-        rows = rows.where("trainable").selectExpr("*", "'all' AS name", f"'{spec.task}' AS task", "record_id AS row_id")
+        rows = rows.where("trainable").selectExpr("*", "'all' AS name", f"'{spec.task}' AS task")
         trees = grow_forests(rows.where(IS_EARLY_RECORD), "name", 1)
         later = rows.where(f"NOT {IS_EARLY_RECORD}")
-        scored = apply_forests(later, trees, "name", rows_per_task=300).select("label", "predicted").collect()
-        assert len(scored) == later.count()
-        return scored
+        scored = apply_forests(later, trees, "name", ["record_id"], rows_per_task=300).collect()
+        assert_same_rows([(row.record_id,) for row in scored], later.select("record_id"))
+        return [(row.label, row.predicted) for row in scored]
 
     assert relative_error([(float(actual), float(predicted)) for actual, predicted in held_out(SCORE_MODEL)]) < 0.45
     assert lift(held_out(STANDING_MODEL)) > 0.2
