@@ -13,9 +13,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def run_together(
-    spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = 8
-) -> list[Result]:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Run the actions in threads that inherit the caller's job group, and return their results in order."""
     if len(actions) <= 1:
         return [action() for action in actions]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.boards import empty_cells, grid_state, place, state_outcome
 from tallygrove.functions.evaluation import evaluate_once
 from tallygrove.operators.best_play import with_best_play
-from tallygrove.operators.skew import spread_join
+from tallygrove.operators.skew import over_all_cores, spread_join
 
 # Learned values lie within 1 of zero and best-play values 10 apart, so at this weight learning breaks ties.
 LEARNED_WEIGHT = 2.0
@@ -41,7 +41,7 @@ def score_moves(labelled: DataFrame, values: DataFrame, weight: float = LEARNED_
     ``score`` is the best-play ``base_score`` plus ``weight`` times what the board's player has ``learned`` about
     the resulting state, 0 if nothing. A finished board gives one row without an action.
     """
-    positions = with_best_play(labelled.where("to_move = 'O'"))
+    positions = with_best_play(over_all_cores(labelled.where("to_move = 'O'")))
     moves = positions.withColumn(
         "action", F.explode_outer(F.when(F.isnotnull("best_action"), empty_cells("state")))
     ).select(

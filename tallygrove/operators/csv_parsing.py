@@ -94,9 +94,7 @@ class CsvFiles:
     @property
     def bad_lines(self) -> DataFrame:
         """The lines that aren't records, for the ``reason`` of ``quoting``, ``too_many_fields`` or ``header``."""
-        return self.parsed_lines.where("reason IS NOT NULL").select(
-            "file_path", "line_no", "line_text", "reason"
-        )
+        return self.parsed_lines.where("reason IS NOT NULL").select("file_path", "line_no", "line_text", "reason")
 
     @cached_property
     def columns(self) -> DataFrame:

@@ -32,9 +32,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: s
     return rows.withColumn(name, rank).where(f"{name} <= {k}")
 
 
-def as_of_join(
-    events: DataFrame, versions: DataFrame, on: str, time: str, event_id: str, version_id: str
-) -> DataFrame:
+def as_of_join(events: DataFrame, versions: DataFrame, on: str, time: str, event_id: str, version_id: str) -> DataFrame:
     """Give each event the columns of the newest version of its key at or before its time, or nulls.
 
     Both tables have the columns ``on`` and ``time``; of versions with equal times the highest id wins. The

@@ -42,7 +42,7 @@ def summarise_batches(games: DataFrame, by: Sequence[str], rates: Rates = Rates(
 
     # Opening moves occur in most games. So each slice of games is summarised on its own, which shuffles games
     # rather than steps, and its gains then decay by the updates of all later slices.
-    sliced = in_slices(games, [*by, *GAME_ORDER]).repartition(*by, "_slice")
+    sliced = in_slices(games, [*by, *GAME_ORDER]).repartitionByRange("_slice")
     n_later = f"sum(n_updates) OVER (PARTITION BY {', '.join(key)} ORDER BY _slice DESC) - n_updates"
     return (
         summarise(sliced, "_slice")
@@ -55,9 +55,7 @@ def summarise_batches(games: DataFrame, by: Sequence[str], rates: Rates = Rates(
     )
 
 
-def apply_batch(
-    stored: DataFrame, summary: DataFrame, owner: Sequence[str] = (), rates: Rates = Rates()
-) -> DataFrame:
+def apply_batch(stored: DataFrame, summary: DataFrame, owner: Sequence[str] = (), rates: Rates = Rates()) -> DataFrame:
     """Apply one summarised batch to the table of each ``owner``, or to a single shared table."""
     futures = (
         stored.groupBy(*owner, "mark", "state")

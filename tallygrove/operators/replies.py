@@ -40,9 +40,7 @@ def read_clues(responses: DataFrame, max_length: int = MAX_CLUE_LENGTH) -> DataF
     null clue; or ``error`` if the request failed or the reply is malformed, with an apology.
     """
     replies = _parsed(responses, "clue")
-    defined = replies.withColumn(
-        "definition", F.when(F.expr("status = 200"), json_string("document", DEFINITION_PATH))
-    )
+    defined = replies.withColumn("definition", F.when(F.expr("status = 200"), json_string("document", DEFINITION_PATH)))
     judged = evaluate_once(defined, "definition").withColumn("outcome", _clue_outcome())
     clue = F.when(F.expr("outcome = 'found'"), shortened(F.col("definition"), max_length)).when(
         F.expr("outcome = 'error'"), F.concat(F.lit(NO_CLUE_PREFIX), upper_or_empty("word"))

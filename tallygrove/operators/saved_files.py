@@ -32,9 +32,7 @@ def value_entries(files: DataFrame) -> DataFrame:
     entries = members.selectExpr(
         "player_id", "file_id", "members IS NULL AS is_corrupt", "explode_outer(members) AS (state, entry)"
     ).where("is_corrupt OR state IS NOT NULL")
-    typed = entries.withColumns(
-        {"value": json_number("entry", "$.value"), "visits": json_integer("entry", "$.count")}
-    )
+    typed = entries.withColumns({"value": json_number("entry", "$.value"), "visits": json_integer("entry", "$.count")})
     is_bad = "value IS NULL OR visits IS NULL"
     return typed.selectExpr(
         "player_id",

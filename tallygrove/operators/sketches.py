@@ -50,9 +50,7 @@ def approx_top_values(values: DataFrame, keys: Sequence[str], k: int = N_TOP_VAL
         F.expr("min(value) AS stand_in"),
         F.expr("count(*) AS n"),
     )
-    candidates = buckets.withColumn(
-        "n_values", F.expr(f"sum(n) OVER (PARTITION BY {', '.join(keys)})")
-    ).selectExpr(
+    candidates = buckets.withColumn("n_values", F.expr(f"sum(n) OVER (PARTITION BY {', '.join(keys)})")).selectExpr(
         *keys,
         "n_values",
         "inline(if(size(top) > 0, top, array(struct(stand_in AS item, 1L AS count)))) AS (value, approx_count)",

@@ -58,9 +58,7 @@ def fold_results(stored: DataFrame, results: DataFrame, how: str = "full") -> Da
 
 def value_history(games: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per visit with the player's value and visit count for that state right after it."""
-    logged = visits(games).selectExpr(
-        *VALUE_KEY, *GAME_ORDER, "result", "double(result) AS total", "1L AS visits"
-    )
+    logged = visits(games).selectExpr(*VALUE_KEY, *GAME_ORDER, "result", "double(result) AS total", "1L AS visits")
     # A stored row has no game, so it sorts first and opens the running totals.
     opening = stored.selectExpr(*VALUE_KEY, "value * visits AS total", "visits")
     timeline = logged.unionByName(opening, allowMissingColumns=True)

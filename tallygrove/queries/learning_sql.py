@@ -9,13 +9,12 @@ _WITH_VISITS = f"""{WITH_GAMES}, reached AS (
 STATE_VALUE_MEAN = f"{_WITH_VISITS} SELECT state, avg(result) AS value, count(*) AS visits FROM reached GROUP BY state"
 
 STATE_VALUE_LEARNING_RUN = f"""{_WITH_VISITS}, evidence AS (
-    SELECT player_id, state, value AS mean, visits AS n, true AS is_stored FROM state_values
-    UNION ALL
-    SELECT player_id, state, result, 1, false FROM reached
+    SELECT player_id, state, sum(result) AS total, count(*) AS n FROM reached GROUP BY player_id, state
 )
-SELECT player_id, state, sum(mean * n) / sum(n) AS value, sum(n)::BIGINT AS visits,
-       CASE WHEN bool_and(is_stored) THEN 'kept' WHEN bool_or(is_stored) THEN 'updated' ELSE 'inserted' END AS change
-FROM evidence GROUP BY player_id, state
+SELECT player_id, state, coalesce((s.value * s.visits + total) / (s.visits + n), total / n, s.value) AS value,
+       coalesce(s.visits + n, n, s.visits) AS visits,
+       CASE WHEN n IS NULL THEN 'kept' WHEN s.visits IS NULL THEN 'inserted' ELSE 'updated' END AS change
+FROM state_values s FULL JOIN evidence USING (player_id, state)
 """
 
 STATE_VALUE_HISTORY = f"""{_WITH_VISITS}, totals AS (

@@ -13,9 +13,7 @@ from tallygrove.sources.tables import API_RESPONSES, ATTEMPTS, WORD_SESSIONS
 
 def word_session_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every session stands: status, attempts left, wrong letters and the word as shown."""
-    store = settle_sessions(
-        spark, WORD_SESSIONS.path(data_dir), ATTEMPTS.path(data_dir), new_folder(spark, "sessions")
-    )
+    store = settle_sessions(spark, WORD_SESSIONS.path(data_dir), ATTEMPTS.path(data_dir), new_folder(spark, "sessions"))
     return store.read("sessions")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.csv_fields import folder_of
 from tallygrove.operators.ordered import numbered
-from tallygrove.operators.skew import spread_join
+from tallygrove.operators.skew import over_all_cores, spread_join
 from tallygrove.session import default_settings
 from tallygrove.sources.filesystem import Location, escape_glob
 from tallygrove.sources.scratch import materialize
@@ -46,9 +46,7 @@ def read_lines(spark: SparkSession, folder: str, files: Mapping[str, int], max_r
     lines = CSV_LINES.empty(spark)
     if names := [name for name, size in files.items() if size]:
         splits = materialize(_read_splits(spark, str(folder), names), "raw-lines")
-        lines = _number_lines(splits).select(
-            F.concat(F.lit(prefix), "name").alias("file_path"), "line_no", "line_text"
-        )
+        lines = _number_lines(splits).select(F.concat(F.lit(prefix), "name").alias("file_path"), "line_no", "line_text")
     if max_record_lines > 1:
         lines = _join_quoted_lines(lines, max_record_lines)
     if empty := [prefix + name for name, size in files.items() if not size]:
@@ -93,7 +91,8 @@ def _number_lines(splits: DataFrame) -> DataFrame:
         .agg(F.expr("min(position) AS first_position"), F.expr("count(*) AS n_lines"))
         .selectExpr("name", "split", f"{earlier_lines} + 1 - first_position AS shift")
     )
-    shifted = spread_join(splits, materialize(offsets, "split-offsets"), ["name", "split"], ["position"])
+    offsets = materialize(offsets, "split-offsets")
+    shifted = spread_join(over_all_cores(splits), offsets, ["name", "split"], ["position"])
     return shifted.selectExpr("name", "position + shift AS line_no", "line_text")
 
 

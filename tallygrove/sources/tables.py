@@ -50,14 +50,10 @@ BOARDS = Table(
 )
 Q_VALUES = Table("q_values", "player_id bigint, mark string, state string, action int, q double")
 STATE_VALUES = Table("state_values", "player_id bigint, state string, value double, visits bigint")
-SAVED_FILES = Table(
-    "saved_files", "file_id bigint, player_id bigint, kind string, saved_at timestamp_ntz, body string"
-)
+SAVED_FILES = Table("saved_files", "file_id bigint, player_id bigint, kind string, saved_at timestamp_ntz, body string")
 GRAPH_NODES = Table("graph_nodes", "node_id bigint, is_max boolean, leaf_score double")
 GRAPH_EDGES = Table("graph_edges", "parent_id bigint, action int, child_id bigint")
-WORD_SESSIONS = Table(
-    "word_sessions", "session_id bigint, secret string, player_id bigint, started_at timestamp_ntz"
-)
+WORD_SESSIONS = Table("word_sessions", "session_id bigint, secret string, player_id bigint, started_at timestamp_ntz")
 ATTEMPTS = Table(
     "attempts",
     "session_id bigint, seq bigint, raw_text string, typed_at timestamp_ntz, received_at timestamp_ntz",

@@ -3,7 +3,7 @@
 Q-learning depends on the order of games and can't be undone step by step. A player whose new games all ended after
 the last one learned simply goes on from the current table. If a late click adds or changes an earlier game, that
 player alone goes back to the newest snapshot from before that game. The initial table is the first snapshot, and
-busy players get more, so the cost of a late click follows its delay and not the length of the log.
+busy players get more, so the games learned again follow the click's delay and not the length of the log.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ def stream_q_values(
             _replace_tables(first_version, initial)
 
     def apply(touched: DataFrame, draft: Draft) -> None:
-        changes = _changed_games(signed_games(touched, store, draft))
+        replays = signed_games(touched, store, draft).where("outcome != 'open'")
+        changes = draft.append(game_changes=_net(replays))["game_changes"]
         players = materialize(_affected_players(changes, store), "players")
         games, starting = run_together(
             spark,
@@ -62,10 +63,9 @@ def stream_q_values(
     return start(replay(clicks).select(*GAME_COLUMNS), store, apply, pace, "update")
 
 
-def _changed_games(signed: DataFrame) -> DataFrame:
-    """Finished games that are new or taken back. If clicks left a game as it was, its two replays cancel."""
-    games = signed.where("outcome != 'open'").groupBy(*GAME_COLUMNS).agg(F.expr("sum(weight) AS weight"))
-    return materialize(games.where("weight != 0").drop("weight"), "changes")
+def _net(signed: DataFrame) -> DataFrame:
+    """The games that remain added or taken back once equal replays of opposite ``weight`` have cancelled."""
+    return signed.groupBy(*GAME_COLUMNS).agg(F.expr("sum(weight) AS weight")).where("weight != 0")
 
 
 def _affected_players(changes: DataFrame, store: Store) -> DataFrame:
@@ -88,8 +88,8 @@ def _affected_players(changes: DataFrame, store: Store) -> DataFrame:
 def _games_to_learn(changes: DataFrame, players: DataFrame, draft: Draft) -> DataFrame:
     going_on = players.where("NOT go_back").select("player_id")
     going_back = players.where("go_back").selectExpr("player_id", "try_element_at(saved, -1).learned_to AS learned_to")
-    again = spread_join(draft.read("games"), going_back, ["player_id"], ["episode_id"])
-    since_snapshot = again.where(f"learned_to IS NULL OR {_PLACE} > learned_to").drop("learned_to")
+    history = spread_join(draft.read("game_changes"), going_back, ["player_id"], ["episode_id"])
+    since_snapshot = _net(history.where(f"learned_to IS NULL OR {_PLACE} > learned_to"))
     return spread_join(changes, going_on, ["player_id"], ["episode_id"]).unionByName(since_snapshot)
 
 
