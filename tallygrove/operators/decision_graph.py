@@ -11,7 +11,7 @@ from tallygrove.functions.missing import finite
 from tallygrove.operators.graph_values import roll_up
 from tallygrove.operators.ordered import top_rows
 from tallygrove.operators.skew import spread_join
-from tallygrove.sources.scratch import materialize
+from tallygrove.sources.scratch import discard, materialize
 
 
 class DecisionGraph:
@@ -93,7 +93,7 @@ class DecisionGraph:
             self.nodes.selectExpr("*", "true AS is_known"),
             self.all_edges.selectExpr("parent_id AS node_id", "true AS is_parent"),
             self.all_edges.selectExpr("child_id AS node_id"),
-            self.edges.groupBy(F.col("parent_id").alias("node_id"), "action").count(),
+            self.edges.groupBy(F.col("parent_id").alias("node_id"), "action").agg(F.expr("count(*) AS n_children")),
             self.values.selectExpr("node_id", "value"),
         ]
         faults = {
@@ -101,7 +101,7 @@ class DecisionGraph:
             "leaf_with_edges": "count(leaf_score) > 0 AND count(is_parent) > 0",
             "dead_end": "count(is_known) > 0 AND count(leaf_score) = 0 AND count(action) = 0",
             "no_side": "count(action) > 0 AND count(is_max) = 0",
-            "ambiguous_action": "max(`count`) > 1",
+            "ambiguous_action": "max(n_children) > 1",
             "unresolved": "count(is_known) > 0 AND count(value) = 0",
         }
         found = ", ".join(f"if({test}, '{fault}', '')" for fault, test in faults.items())
@@ -116,22 +116,19 @@ class DecisionGraph:
 def _walk(steps: DataFrame, starts: DataFrame) -> DataFrame:
     """Every edge on the path from each start, numbered by ``steps``, given one edge per ``origin`` and no cycle.
 
-    Each pass doubles the length of all jumps and of the paths known so far, so the passes are logarithmic in the
-    longest path.
+    A row is either ``on_path``, or a jump of the current length from any node, with the action of its last edge. Each
+    pass doubles the jumps and the paths known so far, so the passes are logarithmic in the longest path.
     """
-    jumps = steps.selectExpr("*", "1L AS steps")
-    from_start = jumps.join(starts.withColumn("is_start", F.lit(True)), "origin", "left")
-    rows = from_start.withColumn(
-        "on_path", F.expr("explode(if(is_start, array(false, true), array(false)))")
-    ).drop("is_start")
+    is_start = starts.withColumn("is_start", F.lit(True))
+    roles = "explode(if(is_start, array(false, true), array(false))) AS on_path"
+    rows = materialize(steps.join(is_start, "origin", "left").selectExpr(*steps.columns, "1L AS steps", roles), "paths")
     jump_length = 1
-    while True:
-        rows = materialize(rows, "paths")
-        if rows.where(f"on_path AND steps = {jump_length}").isEmpty():
-            return rows.where("on_path")
-        onward = rows.where("NOT on_path").selectExpr("origin AS reached", "struct(action, reached) AS jump")
-        advanced = spread_join(rows, onward, ["reached"], ["origin"]).selectExpr(
+    while not rows.where(f"on_path AND steps = {jump_length}").isEmpty():
+        jumps = rows.where("NOT on_path").selectExpr("origin AS reached", "struct(action, reached) AS jump")
+        advanced = spread_join(rows, jumps, ["reached"], ["origin"]).selectExpr(
             "origin", "jump.action", "jump.reached", f"steps + {jump_length} AS steps", "on_path"
         )
-        rows = rows.where("on_path").unionByName(advanced)
+        earlier, rows = rows, materialize(rows.where("on_path").unionByName(advanced), "paths")
+        discard(earlier)
         jump_length *= 2
+    return rows.where("on_path")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.skew import spread_join
-from tallygrove.sources.scratch import materialize
+from tallygrove.sources.scratch import discard, materialize
 
 # Executors receive this module's functions with the task, so they don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # sooner than Spark can schedule another pass.
 MAX_TERMS_TO_FINISH = 50_000
 
+# The solved nodes of this many passes are gathered into one table, which keeps the plan small on a deep graph.
 MAX_UNMERGED_RESULTS = 32
 
 
@@ -37,7 +38,7 @@ def roll_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     constants = nodes.selectExpr("node_id", "is_max", *_term("NULL", "leaf_score", "leaf_score", "0", "0"))
     terms = edges.selectExpr("parent_id AS node_id", "is_max", *_term("child_id", "'-inf'", "'inf'", "1", "0"))
-    results = []
+    results, behind_results = [], []
     while True:
         merged = materialize(_merge_terms(constants.union(terms)), "nodes")
         n_nodes, n_waiting = merged.selectExpr("count(*)", "count(target)").first()
@@ -48,13 +49,17 @@ def roll_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
         # No link ends at a node solved in this pass, so solved nodes take no part in later ones.
         links = _look_through(merged.where("has_one_target"), solved, merged)
-        terms = materialize(_look_through(terms.where("target IS NOT NULL"), links, merged), "terms")
+        earlier, terms = terms, materialize(_look_through(terms.where("target IS NOT NULL"), links, merged), "terms")
+        discard(earlier)
         constants = waiting.selectExpr("node_id", "is_max", *_term("NULL", "constant", "constant", "0", "height"))
         if terms.count() <= MAX_TERMS_TO_FINISH:
             rest = constants.union(terms).groupBy().applyInArrow(_solve_in_order, results[0].schema)
             return _gather([*results, rest])
         if len(results) == MAX_UNMERGED_RESULTS:
-            results = [_gather(results)]
+            so_far = _gather(results)
+            discard(*behind_results)
+            results, behind_results = [so_far], [so_far]
+        behind_results.append(merged)
 
 
 def _term(target: str, lo: str, hi: str, distance: str, height: str) -> list[str]:

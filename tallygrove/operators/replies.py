@@ -130,4 +130,5 @@ def _clue_outcome() -> Column:
             .when(value.isin(*EMPTY_JSON), "none")
             .when(~value.startswith(opening), "error")
         )
-    return outcome
+    # What is left only looks like a string: a number too large for a double prints as "Infinity".
+    return outcome.otherwise("error")

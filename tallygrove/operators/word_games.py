@@ -39,24 +39,20 @@ def play_out(sessions: DataFrame, guesses: DataFrame, max_misses: int = MAX_MISS
     those made before the end, and ``end_seq`` is null while the game is open.
     """
     joined = (
-        over_all_cores(sessions).join(guesses, "session_id", "left")
+        over_all_cores(sessions)
+        .join(guesses, "session_id", "left")
         .withColumns({"secret": upper_or_empty("secret"), "guesses": F.expr("coalesce(guesses, array())")})
-        .withColumn("characters", F.array_distinct(code_points("secret")))
-        .selectExpr(
-            "*",
-            f"{max_misses} AS max_misses",
-            "array_intersect(guesses.letter, characters) AS all_hits",
-            "array_except(guesses.letter, characters) AS all_misses",
-        )
-        .selectExpr(
-            "*",
-            "if(size(all_hits) = size(characters),"
-            " int(array_position(guesses.letter, try_element_at(all_hits, -1))), NULL) AS won_at",
-            "int(array_position(guesses.letter, try_element_at(all_misses, max_misses))) AS lost_at",
-        )
-        .drop("all_hits", "all_misses")
+        .withColumns({"characters": F.array_distinct(code_points("secret")), "max_misses": F.lit(max_misses)})
+    )
+    # Both keep the order of their first argument.
+    hits, misses = (f"{pick}(guesses.letter, characters)" for pick in ("array_intersect", "array_except"))
+    winning_letter = f"if(size({hits}) = size(characters), try_element_at({hits}, -1), NULL)"
+    ended = joined.selectExpr(
+        "*",
+        f"int(array_position(guesses.letter, {winning_letter})) AS won_at",
+        f"int(array_position(guesses.letter, try_element_at({misses}, max_misses))) AS lost_at",
     )
-    return evaluate_once(joined, "characters", "won_at", "lost_at").selectExpr(
+    return evaluate_once(ended, "characters", "won_at", "lost_at").selectExpr(
         "*",
         "least(won_at, lost_at, size(guesses)) AS n_guesses",
         "get(guesses, least(won_at, lost_at) - 1).seq AS end_seq",
@@ -126,9 +122,8 @@ def unusable_attempts(letters: DataFrame, unknown_sessions: DataFrame) -> DataFr
 
 def coverage(played: DataFrame) -> DataFrame:
     """Per session, the secret's characters that were never tried at all, and whether it could be won."""
-    return played.withColumn(
-        "uncovered", sorted_list(F.expr("array_except(characters, guesses.letter)"), separator="")
-    ).select(
+    uncovered = sorted_list(F.expr("array_except(characters, guesses.letter)"), separator="")
+    return played.withColumn("uncovered", uncovered).select(
         "session_id",
         F.size("characters").alias("n_characters"),
         "uncovered",

@@ -11,7 +11,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A shuffled game is a few bytes but becomes many rows, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Recording the Python call site of every expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tallygrove.sources.filesystem import Location, escape_glob
 ROWS_PER_ROW_GROUP = 100_000
 
 _made_in_scope: ContextVar[list[_Copy] | None] = ContextVar("made_in_scope", default=None)
+_copy_behind: WeakKeyDictionary[DataFrame, _Copy] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -45,7 +47,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     copy = _Copy(rows, label)
     if (scope := _made_in_scope.get()) is not None:
         scope.append(copy)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(copy.path))
+    table = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(copy.path))
+    _copy_behind[table] = copy
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, so that a loop doesn't pile them up. Others are left alone."""
+    for table in tables:
+        if copy := _copy_behind.pop(table, None):
+            copy.remove()
 
 
 @contextmanager

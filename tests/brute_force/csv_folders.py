@@ -15,18 +15,18 @@ CATEGORIES = ["school", "programme", "tutored", "transport"]
 
 def split(line):
     """The fields, or None if the line is badly quoted."""
-    fields, place = [""], "start"
+    fields, place = [[]], "start"
     for char in line:
         if char == "," and place != "quoted":
-            fields, place = [*fields, ""], "start"
+            fields, place = [*fields, []], "start"
         elif char == '"' and place in ("start", "quoted"):
             place = "quoted" if place == "start" else "closed"
         elif (char == '"') != (place == "closed"):
             return None
         else:
-            fields[-1] += char
+            fields[-1].append(char)
             place = "quoted" if place in ("quoted", "closed") else "plain"
-    return None if place == "quoted" else fields
+    return None if place == "quoted" else ["".join(field) for field in fields]
 
 
 def number(text):

@@ -23,7 +23,8 @@ class Session:
         return "lost" if len(self.misses) == 6 else "open"
 
     def shown(self):
-        display = " ".join(c if c in self.counted or self.status == "lost" else "_" for c in self.secret)
+        is_lost = self.status == "lost"
+        display = " ".join(c if c in self.counted or is_lost else "_" for c in self.secret)
         return 6 - len(self.misses), ", ".join(self.misses), display
 
     def attempt(self, seq, letter):

@@ -8,7 +8,7 @@ import pytest
 from tallygrove.errors import NotSaved
 from tallygrove.sources import store as store_module
 from tallygrove.sources.learned import load_learned
-from tallygrove.sources.scratch import materialize, new_folder, scratch_scope
+from tallygrove.sources.scratch import discard, materialize, new_folder, scratch_scope
 from tallygrove.sources.store import Store, publish
 from tallygrove.sources.tables import STATE_VALUES
 from tests.support import assert_same_rows, stopping_at_commit
@@ -70,5 +70,10 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_leave_with_their_scope(
         inner = folder_of(materialize(outer, "inner"))
         assert inner.exists()
     assert not inner.exists() and outer.count() == 3
+    made = folder_of(outer)
+    discard(spark.read.parquet(str(made)))
+    assert made.exists(), "only what materialize returned may be removed"
+    discard(outer)
+    assert not made.exists()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert new_folder(spark, "any").startswith(shared)
