@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation and gives the planner a true size. The copy
     is removed when the application, or the enclosing :func:`scratch_scope`, ends.
     """
-    copy = _Copy(rows, label)
+    copy = _Copy(rows.sparkSession, label, lambda path: write_parquet(rows, path))
     if (scope := _made_in_scope.get()) is not None:
         scope.append(copy)
     table = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(copy.path))
@@ -52,6 +52,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def shared_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file that every executor can fetch, and return its path. It is removed when the application ends."""
+    folder = _Copy(spark, "file", lambda path: Location(spark, f"{path}/{name}").create_bytes(content))
+    return f"{folder.uri()}/{name}"
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned, so that a loop doesn't pile them up. Others are left alone."""
     for table in tables:
@@ -73,11 +79,11 @@ def scratch_scope() -> Iterator[None]:
 
 
 class _Copy(Location):
-    """Rows written to a folder that this run has just created. Nothing else is ever removed."""
+    """A folder that this run has just created and filled. Nothing else is ever removed."""
 
-    def __init__(self, rows: DataFrame, label: str):
-        super().__init__(rows.sparkSession, new_folder(rows.sparkSession, label))
-        write_parquet(rows, self.path)
+    def __init__(self, spark: SparkSession, label: str, fill: Callable[[str], None]):
+        super().__init__(spark, new_folder(spark, label))
+        fill(self.path)
         self._fs.deleteOnExit(self._handle)
 
     def remove(self) -> None:
