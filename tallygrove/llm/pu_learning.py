@@ -5,7 +5,7 @@ without seeing one: it is the loss of calling all unlabelled rows negative, less
 trusted positives negative. A model that overfits drives this difference below zero, so it is floored there. See Kiryo
 et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
-With the logistic loss that risk is the larger of two convex functions, and Newton steps minimise it in about ten passes.
+With the logistic loss that risk is the larger of two convex functions, and Newton steps minimise it in under ten passes.
 Every pass covers all rows, and each task returns sums of a fixed size.
 """
 
@@ -53,7 +53,7 @@ class Loss:
         return Loss(*(mine + factor * theirs for mine, theirs in zip(vars(self).values(), vars(other).values())))
 
 
-def fit_pu(examples: DataFrame, n_features: int, prior: float | None = None, penalty: float = 1e-4) -> PuModel:
+def fit_pu(examples: DataFrame, n_features: int, prior: float | None = None, penalty: float = 1e-5) -> PuModel:
     """Learn from non-null ``features`` and ``trusted``. All rows, trusted or not, are the unlabelled sample.
 
     ``examples`` is read once per pass, so it should be a stored table. ``prior`` is estimated unless given. ``penalty``

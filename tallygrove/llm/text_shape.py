@@ -60,4 +60,5 @@ def _shape(text: bytes, compressor: zstandard.ZstdCompressor) -> np.ndarray | No
         max(0, 1 - len(compressor.compress(text)) / len(text)),
         1 / math.sqrt(len(words)),
     ]
-    return np.array(shares, np.float32)
+    # The root evens out the variances, so that a rare kind of character can weigh as much as a common one.
+    return np.sqrt(shares).astype(np.float32)
