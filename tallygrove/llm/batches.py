@@ -12,29 +12,30 @@ from pyspark.sql import functions as F
 
 from tallygrove.shipping import ship_package
 
-SLICE_BYTES = 4 * 1024 * 1024
+# Working arrays are some tens of times the size of their input, and are fastest while they fit in the CPU's cache.
+SLICE_BYTES = 512 * 1024
 
 
 def batch_udf(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
-    """A column function that applies ``function`` to slices of at most ``slice_bytes``, or to one larger value."""
+    """A column function that applies ``function`` to slices of at most :data:`SLICE_BYTES`, or to one larger value."""
     ship_package(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            yield from map(function, slices(values, slice_bytes))
+            yield from map(function, slices(values))
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)
 
 
-def slices(values: pa.Array | pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array | pa.RecordBatch]:
-    if len(values) <= 1 or values.nbytes <= max_bytes:
+def slices(values: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    if len(values) <= 1 or values.nbytes <= SLICE_BYTES:
         yield values
     else:
-        yield from slices(values[: len(values) // 2], max_bytes)
-        yield from slices(values[len(values) // 2 :], max_bytes)
+        yield from slices(values[: len(values) // 2])
+        yield from slices(values[len(values) // 2 :])
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +61,11 @@ def list_array(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The inverse of :func:`flat_bytes`. Nothing is copied."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the values between each offset and the next, 0 where there are none."""
     sums = np.zeros(len(offsets) - 1)

@@ -23,7 +23,7 @@ from tallygrove.llm.batches import batch_udf, flat_bytes, flat_lists
 from tallygrove.llm.bpe_transducer import BpeTransducer
 from tallygrove.llm.columns import utf8
 from tallygrove.llm.utf8_stream import Utf8Stream
-from tallygrove.llm.word_cache import SPLIT_PATTERN, TEXT_SLICE_BYTES, WordCache
+from tallygrove.llm.word_cache import SPLIT_PATTERN, WordCache
 
 IDS_PER_CHUNK = 4096
 
@@ -109,7 +109,7 @@ class Codec:
                 ids += transducer.encode(piece.encode())
             return ids
 
-        return WordCache(lambda words: list(map(encode_word, words)))
+        return WordCache(encode_word)
 
     def _spell(self, ids: pa.Array) -> pa.Array:
         in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, self._unknown)).fill_null(False)
@@ -142,4 +142,4 @@ def _codec_udf(
     def byte_bpe(values: pa.Array) -> pa.Array:
         return method(_codec(rank_file.value), values)
 
-    return batch_udf(spark, byte_bpe, result_type, TEXT_SLICE_BYTES)
+    return batch_udf(spark, byte_bpe, result_type)

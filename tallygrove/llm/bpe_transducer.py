@@ -13,7 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-MAX_TRANSITIONS = 500_000
+# With their states, these take about 100 MB.
+MAX_TRANSITIONS = 250_000
 
 Tokens = tuple[int, ...]
 
@@ -32,7 +33,8 @@ class BpeTransducer:
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
         self._ranks, self._max_transitions = ranks, max_transitions
         self._spelling = {rank: token for token, rank in ranks.items()}
-        self._prefixes = {token[:end] for token in ranks for end in range(1, len(token))}
+        # Mapping each proper prefix to itself lets all states share one copy of it.
+        self._prefixes = {prefix: prefix for token in ranks for prefix in (token[:n] for n in range(1, len(token)))}
         self._histories: dict[int, list[tuple[float, bytes, bytes]]] = {}
         # A state's number is a multiple of 256, so that adding a byte gives the key of a transition.
         self._transitions: dict[int, tuple[int, Tokens]] = {}
@@ -56,7 +58,7 @@ class BpeTransducer:
         for closed, opened in self._guesses[state]:
             opened += bytes((byte,))
             if opened in self._prefixes:
-                guesses.append((closed, opened))
+                guesses.append((closed, self._prefixes[opened]))
             token = self._ranks.get(opened)
             if closing is None and token is not None and self._may_follow(closed, token):
                 closing = (*closed, token)

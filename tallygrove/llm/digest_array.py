@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallygrove.llm.batches import flat_bytes
+from tallygrove.llm.batches import binary_array, flat_bytes
 
 ABSENT = -1
 Digest = Callable[[bytes], int]
@@ -35,7 +35,7 @@ class DigestArray:
         n = int(content[:8].view("<u8")[0])
         digests, offsets, values, data = np.split(content[8:], np.cumsum([8 * n, 8 * (n + 1), n]))
         self._digest, self._digests, self._values = digest, digests.view("<u8"), values.view(np.int8)
-        self._strings = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        self._strings = binary_array(data, offsets.view("<i8"))
 
     def look_up(self, strings: pa.Array) -> np.ndarray:
         """The value of each string, or :data:`ABSENT`. An equal digest counts only if the stored string is equal too."""

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallygrove.errors import InputError
-from tallygrove.llm.batches import flat_bytes, flat_lists, list_array, offsets_of
+from tallygrove.llm.batches import binary_array, flat_bytes, flat_lists, list_array, offsets_of
 
 # A code and the up to seven bits before it must fit in one 32-bit window.
 LONGEST_CODE = 24
@@ -76,8 +76,7 @@ class HuffmanCode:
         np.add.at(pairs, starts >> 5, shifted)
         words = (pairs >> 32).astype(np.uint32)
         words[1:] += pairs[:-1].astype(np.uint32)
-        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(words.astype(">u4").view(np.uint8))]
-        bits = pa.Array.from_buffers(pa.large_binary(), len(n_tokens), buffers).cast(pa.binary())
+        bits = binary_array(words.astype(">u4").view(np.uint8), byte_offsets).cast(pa.binary())
 
         owners, firsts, block_offsets = self._blocks(n_tokens)
         checkpoints = list_array(starts[offsets[owners] + firsts] - 8 * byte_offsets[owners], block_offsets)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import codecs
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -13,7 +14,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tallygrove.llm.batches import batch_udf
 from tallygrove.llm.columns import utf8
-from tallygrove.llm.word_cache import ID_LISTS, TEXT_SLICE_BYTES, WordCache
+from tallygrove.llm.word_cache import WordCache
+
+# A word of Latin letters, which the splitter leaves whole.
+ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# How byte-level vocabularies spell each byte: printable Latin-1 as itself, and the rest in order from U+0100.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLING = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -26,25 +34,34 @@ def tokenize(documents: DataFrame, tokenizer_path: str, text: str = "text") -> D
     def tokenize_texts(texts: pa.Array) -> pa.Array:
         return _encoder(definition.value)(texts)
 
-    to_ids = batch_udf(documents.sparkSession, tokenize_texts, "array<int>", TEXT_SLICE_BYTES)
+    to_ids = batch_udf(documents.sparkSession, tokenize_texts, "array<int>")
     return documents.withColumn("token_ids", to_ids(utf8(text)))
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
-    # Spark has given this worker one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        return pa.array((tokenizer.encode(text, add_special_tokens=False).ids for text in decoded), pa.list_(pa.int32()))
+
+    return WordCache(_word_encoder(tokenizer)).encode if _encodes_words_alone(tokenizer) else encode_texts
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Calls the tokenizer's splitter and model directly, since tracking offsets costs twice as much as they do."""
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+
+    def encode_word(word: str) -> list[int]:
+        if ONE_PIECE.fullmatch(word):
+            return [token.id for token in merge(codecs.charmap_decode(word.encode(), "strict", BYTE_SPELLING)[0])]
+        return [token.id for piece, _ in split(word) for token in merge(piece)]
 
-    if _encodes_words_alone(tokenizer):
-        return WordCache(encode).encode
-    return lambda texts: pa.array([encode([text.decode(errors="replace")])[0] for text in texts.to_pylist()], ID_LISTS)
+    return encode_word
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:

@@ -28,7 +28,6 @@ SMOOTHING = 0.02
 
 # Every byte is part of three trigrams, which are scored as if they were independent.
 OVERLAP = 3
-TEXT_SLICE_BYTES = 1024 * 1024
 
 # ASCII letters are lower-cased, bytes of other scripts are kept, and everything else becomes the gap 0.
 _FOLDED = np.array([ord(chr(b).lower()) * chr(b).isalpha() if b < 0x80 else b for b in range(256)], np.uint32)
@@ -60,7 +59,7 @@ class LanguageProfiles:
                 scores[:, i] = segment_sums(np.append(profile, 0)[buckets], offsets) / OVERLAP
             return list_array(scores.ravel(), np.arange(len(texts) + 1) * scores.shape[1])
 
-        return batch_udf(spark, score_trigrams, "array<double>", TEXT_SLICE_BYTES)(utf8(text))
+        return batch_udf(spark, score_trigrams, "array<double>")(utf8(text))
 
 
 def fit_profiles(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageProfiles:
@@ -74,7 +73,7 @@ def fit_profiles(labelled: DataFrame, text: str = "text", language: str = "lang"
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for name in batch["language"].unique().to_pylist():
-                for texts in slices(batch["text"].filter(pc.equal(batch["language"], name)), TEXT_SLICE_BYTES):
+                for texts in slices(batch["text"].filter(pc.equal(batch["language"], name))):
                     totals[name] = totals.get(name, 0) + np.bincount(trigram_buckets(texts)[0], minlength=N_BUCKETS + 1)
         for name, total in totals.items():
             seen = np.flatnonzero(total[:N_BUCKETS])

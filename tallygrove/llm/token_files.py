@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.concurrency import run_together
 from tallygrove.errors import InputError, NotSaved
-from tallygrove.llm.batches import batch_udf, offsets_of
+from tallygrove.llm.batches import batch_udf, binary_array, flat_lists, list_array, offsets_of, slices
 from tallygrove.llm.huffman import CODED_TYPE, HuffmanCode, code_lengths
 from tallygrove.sources.filesystem import Location, escape_glob
 from tallygrove.sources.scratch import materialize, scratch_scope
@@ -32,7 +33,6 @@ from tallygrove.sources.scratch import materialize, scratch_scope
 # Bounds the counts that are collected and the code that is broadcast.
 MAX_VOCABULARY = 1 << 22
 SEQUENCES = "doc_id bigint, start bigint, n_tokens bigint, checkpoints array<bigint>, bits binary"
-CODED_SLICE_BYTES = 1024 * 1024
 
 
 def write_token_files(
@@ -50,20 +50,24 @@ def write_token_files(
     :data:`MAX_VOCABULARY` are refused. There are at most ``n_files`` files, by default one per shuffle partition.
     """
     spark = tokens.sparkSession
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array().cast("array<int>"))
-    ids = ids if end_id is None else F.concat(ids, F.array(F.lit(end_id)))
     n_files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack_ids(sequences: pa.Array) -> pa.Array:
+        return _pack(sequences, end_id)
+
+    pack = batch_udf(spark, pack_ids, "struct<size: bigint, ids: binary>")
+    rows = tokens.select(F.col("doc_id").cast("bigint"), pack(F.col("token_ids")).alias("packed"))
     with scratch_scope():
-        rows = tokens.select(F.col("doc_id").cast("bigint"), ids.alias("ids")).withColumn("size", F.size("ids"))
-        rows = materialize(rows, "token-ids")
+        # The code needs the counts of all ids, so the ids are kept meanwhile rather than computed twice.
+        rows = materialize(rows.select("doc_id", "packed.*"), "token-ids")
         lengths, placed = run_together(spark, [lambda: _fit_lengths(rows, max_bits), lambda: _in_files(rows, n_files)])
         code = spark.sparkContext.broadcast(HuffmanCode(lengths, block_size))
 
-        def huffman_encode(sequences: pa.Array) -> pa.Array:
-            return code.value.encode(sequences)
+        def huffman_encode(packed: pa.StructArray) -> pa.Array:
+            return code.value.encode(_unpack(*packed.flatten()))
 
-        encode = batch_udf(spark, huffman_encode, CODED_TYPE, CODED_SLICE_BYTES)
-        coded = placed.select("file", "file_start", "doc_id", encode(F.col("ids")).alias("coded"))
+        encode = batch_udf(spark, huffman_encode, CODED_TYPE)
+        coded = placed.select("file", "file_start", "doc_id", encode(F.struct("size", "ids")).alias("coded"))
         coded = coded.select("file", "file_start", "doc_id", "coded.*").repartitionById(n_files, "file")
         so_far = Window.partitionBy("file").orderBy(F.asc_nulls_last("doc_id"), "bits", "n_tokens")
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -80,7 +84,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def huffman_decode(coded: pa.Array) -> pa.Array:
         return code.value.decode(coded)
 
-    decode = batch_udf(spark, huffman_decode, "array<int>", CODED_SLICE_BYTES)
+    decode = batch_udf(spark, huffman_decode, "array<int>")
     sequences = spark.read.schema(SEQUENCES).parquet(escape_glob(f"{path}/sequences"))
     return sequences.select("doc_id", "start", decode(F.struct("n_tokens", "checkpoints", "bits")).alias("token_ids"))
 
@@ -93,13 +97,45 @@ def read_code(spark: SparkSession, path: str) -> HuffmanCode:
     return HuffmanCode(np.array(saved["lengths"], np.uint8), saved["block_size"])
 
 
+def _pack(sequences: pa.Array, end_id: int | None) -> pa.StructArray:
+    """Each list as its length and one value of 16-bit, or if need be 32-bit, ids, which Spark copies as a whole.
+
+    An id that is out of range becomes :data:`MAX_VOCABULARY`.
+    """
+    ids, offsets = flat_lists(sequences)
+    ids = ids.fill_null(-1).to_numpy()
+    if end_id is not None:
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    if 0 <= ids.min(initial=0) and ids.max(initial=0) < 1 << 16:
+        ids = ids.astype("<u2")
+    else:
+        ids = np.where((ids < 0) | (ids > MAX_VOCABULARY), MAX_VOCABULARY, ids).astype("<u4")
+    values = binary_array(ids.view(np.uint8), offsets * ids.itemsize).cast(pa.binary())
+    return pa.StructArray.from_arrays([np.diff(offsets), values], ["size", "ids"])
+
+
+def _unpack(sizes: pa.Array, values: pa.Array) -> pa.ListArray:
+    rows = zip(sizes.to_pylist(), values.to_pylist())
+    lists = [np.frombuffer(value, "<u2" if len(value) == 2 * size else "<u4") for size, value in rows]
+    return list_array(np.concatenate(lists, dtype=np.int32), offsets_of(sizes.to_numpy()))
+
+
 def _fit_lengths(rows: DataFrame, max_bits: int) -> np.ndarray:
     """The code length of each id, from its count over all rows."""
-    ids = rows.select(F.explode("ids").alias("id"))
-    checked = F.when(F.col("id").between(0, MAX_VOCABULARY - 1), F.col("id")).otherwise(-1)
-    counts = ids.groupBy(checked.alias("id")).count().toArrow().sort_by("id")
+
+    def count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(0, np.int64)
+        for batch in batches:
+            for some in slices(batch):
+                found = np.bincount(_unpack(*some.columns).values, minlength=len(totals))
+                found[: len(totals)] += totals
+                totals = found
+        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+    partial = rows.select("size", "ids").mapInArrow(count_ids, "id bigint, count bigint")
+    counts = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow().sort_by("id")
     used = counts["id"].to_numpy()
-    if -1 in used:
+    if MAX_VOCABULARY in used:
         raise InputError(f"Token ids must lie between 0 and {MAX_VOCABULARY - 1}")
     lengths = np.zeros(used.max(initial=-1) + 1, np.uint8)
     lengths[used] = code_lengths(counts["count"].to_numpy(), max_bits)

@@ -3,38 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tallygrove.llm.batches import flat_bytes, list_array
+from tallygrove.llm.batches import binary_array, flat_bytes, list_array, offsets_of
 
 # How byte-level BPE vocabularies cut a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHE_BYTES = 64 * 1024 * 1024
-WORDS_PER_CALL = 10_000
+# A full cache takes about 90 MB.
+CACHED_WORDS, IDS_PER_WORD = 1_500_000, 8
+SLOT_BITS = 22
 
-# Each slice is matched against the whole cache, which large slices pay off best.
-TEXT_SLICE_BYTES = 8 * 1024 * 1024
-
-ID_LISTS = pa.list_(pa.int32())
-
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+# A key is a word, padded with zeros, and its length in the last byte. Longer words are encoded each time.
+KEY_BYTES = 24
+_KEY = np.dtype((np.void, KEY_BYTES))
+_MASKS = (255 * np.tri(KEY_BYTES + 1, KEY_BYTES, -1, np.uint8)).view(_KEY).ravel()
+_MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=KEY_BYTES // 4, dtype=np.uint64) | 1
 
 
 class WordCache:
-    """Encodes whole texts while calling ``encode_words`` only for words that it doesn't remember.
+    """Encodes whole texts while calling ``encode_word`` only for words that it doesn't remember.
 
     A word here is the text between two places where a match of the pattern is sure to end, so the result is that of
-    encoding the text in one go. A full cache forgets its newer half; the words met first are the common ones.
+    encoding the text in one go. A word's hash leads to one entry, whose key is then compared in full. A cache that is
+    full starts afresh.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]], max_bytes: int = CACHE_BYTES):
-        self._encode_words, self._max_bytes = encode_words, max_bytes
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
+    def __init__(self, encode_word: Callable[[str], Sequence[int]], capacity: int = CACHED_WORDS):
+        self._encode_word, self._capacity = encode_word, capacity
+        self._clear(capacity, capacity * IDS_PER_WORD)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null UTF-8 text. Malformed bytes count as U+FFFD."""
@@ -42,29 +42,63 @@ class WordCache:
         is_cut = _sure_boundaries(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted_as >= 0)
-        entries = np.full(len(words), -1)
-        entries[wanted_as[hits]] = hits
-
-        misses = np.flatnonzero(entries < 0)
-        entries[misses] = len(self._words) + np.arange(len(misses))
-        new_words, new_ids = words.take(misses), []
-        for start in range(0, len(misses), WORDS_PER_CALL):
-            texts = [word.decode(errors="replace") for word in new_words[start : start + WORDS_PER_CALL].to_numpy(False)]
-            new_ids.append(pa.array(self._encode_words(texts), ID_LISTS))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(entries)
+        # At worst each byte is malformed and becomes the three tokens of a replacement character.
+        self._make_room(len(cuts), 3 * len(data))
+
+        keys = _keys(data, cuts)
+        slots = ((keys.view(np.uint32) @ _MULTIPLIERS) >> (64 - SLOT_BITS)).view(np.int64)
+        entries = self._entry_in.take(slots).astype(np.intp)
+        differs = _as_integers(self._keys.take(entries)) != keys
+        misses = np.flatnonzero(reduce(np.logical_or, differs.T))
+        new_words = binary_array(data, cuts).take(misses).dictionary_encode()
+        entries[misses] = self._append(new_words.dictionary) + new_words.indices.to_numpy()
+
+        short = misses[cuts[misses + 1] - cuts[misses] < KEY_BYTES]
+        self._entry_in[slots[short]] = entries[short]
+        _as_integers(self._keys)[entries[short]] = keys[short]
+        ids, word_offsets = self._gather(entries)
+        return list_array(ids, word_offsets[np.searchsorted(cuts, text_offsets)])
+
+    def _gather(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries' ids end to end, and the offset of each entry's among them."""
+        starts = self._offsets.take(entries)
+        lengths = self._offsets.take(entries + 1) - starts
+        offsets = offsets_of(lengths)
+        return self._ids.take(np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])), offsets
+
+    def _append(self, words: pa.Array) -> int:
+        """Encode the words into new entries, and return the number of the first."""
+        first, used = self._size, int(self._offsets[self._size])
+        ids, ends = [], []
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += self._encode_word(word.decode(errors="replace"))
+            ends.append(used + len(ids))
+        self._size += len(words)
+        self._ids[used : used + len(ids)] = ids
+        self._offsets[first + 1 : self._size + 1] = ends
+        return first
+
+    def _make_room(self, n_words: int, n_ids: int) -> None:
+        if self._size + n_words > len(self._keys) or int(self._offsets[self._size]) + n_ids > len(self._ids):
+            self._clear(max(self._capacity, n_words + 1), max(self._capacity * IDS_PER_WORD, n_ids))
+
+    def _clear(self, n_words: int, n_ids: int) -> None:
+        """Every slot leads to entry 0, whose key is that of no word."""
+        self._entry_in, self._size = np.zeros(1 << SLOT_BITS, np.int32), 1
+        self._keys, self._offsets = np.zeros(n_words, _KEY), np.zeros(n_words + 1, np.int32)
+        self._ids = np.empty(n_ids, np.int32)
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    padded = np.concatenate([data, np.zeros(KEY_BYTES, np.uint8)])
+    lengths = np.minimum(np.diff(cuts), KEY_BYTES)
+    keys = _as_integers(np.ndarray(len(data), _KEY, padded, strides=1)[cuts[:-1]]) & _as_integers(_MASKS.take(lengths))
+    keys.view(np.uint8)[:, -1] = lengths
+    return keys
+
+
+def _as_integers(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64).reshape(-1, KEY_BYTES // 8)
 
 
 def _sure_boundaries(data: np.ndarray) -> np.ndarray:
@@ -73,10 +107,16 @@ def _sure_boundaries(data: np.ndarray) -> np.ndarray:
     That is so where ASCII white space follows anything but white space, and where another ASCII character follows an
     ASCII letter or digit. All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
     """
-    space, alphanumeric = _IS_SPACE[data], _IS_ALPHANUMERIC[data]
+
+    def within(values: np.ndarray, ends: bytes) -> np.ndarray:
+        return (values >= ends[0]) & (values <= ends[1])
+
+    space = within(data, b"\t\r") | (data == ord(" "))
+    alphanumeric = within(data | 0x20, b"az") | within(data, b"09")
     may_end_space = space.copy()
     may_end_space[1:] |= data[:-1] == 0xC2
-    may_end_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+    may_end_space[2:] |= within(data[:-2], b"\xe1\xe3")
+    ends_word = alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
     boundaries = np.zeros(len(data) + 1, bool)
-    boundaries[1:-1] = (space[1:] & ~may_end_space[:-1]) | (alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80))
+    boundaries[1:-1] = ends_word | (space[1:] & ~may_end_space[:-1])
     return boundaries

@@ -75,7 +75,7 @@ def test_every_code_point_is_of_the_kind_that_tiktoken_takes_it_for(kind):
 
 
 def test_a_full_word_cache_forgets_words_but_changes_no_result():
-    cache = WordCache(lambda words: [LIBRARY.encode_ordinary(word) for word in words], max_bytes=200)
+    cache = WordCache(LIBRARY.encode_ordinary, capacity=40)
     for text in ODD_TEXTS[1:] * 2:
         assert cache.encode(pa.array([text])).to_pylist() == [LIBRARY.encode_ordinary(text)]
 

@@ -65,7 +65,7 @@ def test_codes_of_the_greatest_length_and_a_lone_id():
 
 
 def test_files_ascend_by_id_and_hold_every_row(spark, tmp_path):
-    rows = [(n * 37 % 101 - 50, [n % 7] * (n % 5) + [300] * (n % 11 == 0)) for n in range(101)]
+    rows = [(n * 37 % 101 - 50, [n % 7] * (n % 5) + [70_000] * (n % 41 == 0)) for n in range(101)]
     rows += [(None, [5]), (0, [9, 9]), (0, [9, 9]), (2**63 - 1, None), (2**63 - 2, [1]), (-(2**63), [])]
     table = spark.createDataFrame(rows, "doc_id bigint, token_ids array<int>").selectExpr("*", "1 AS size", "2 AS file")
     write_token_files(table, str(tmp_path), end_id=2, max_bits=4, block_size=2, n_files=4)
