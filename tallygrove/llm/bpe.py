@@ -27,6 +27,9 @@ from tallygrove.llm.word_cache import SPLIT_PATTERN, WordCache
 
 IDS_PER_CHUNK = 4096
 
+# A word that the transducer has states for is cheap to encode again, so a small cache will do.
+CACHED_WORDS = 500_000
+
 # Letters and numbers that are newer than Unicode 16.0. They are split as symbols, as tiktoken splits them.
 NEWER_LETTERS = regex.compile(
     "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
@@ -109,7 +112,7 @@ class Codec:
                 ids += transducer.encode(piece.encode())
             return ids
 
-        return WordCache(encode_word)
+        return WordCache(encode_word, CACHED_WORDS)
 
     def _spell(self, ids: pa.Array) -> pa.Array:
         in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, self._unknown)).fill_null(False)

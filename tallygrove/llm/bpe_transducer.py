@@ -13,8 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-# With their states, these take about 100 MB.
-MAX_TRANSITIONS = 250_000
+# With their states, these take about 60 MB.
+MAX_TRANSITIONS = 150_000
 
 Tokens = tuple[int, ...]
 
