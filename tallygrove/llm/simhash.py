@@ -57,8 +57,9 @@ def drop_near_duplicates(
     signature = fingerprint_of(documents.sparkSession, text, shingle_words)
     signed = materialize(documents.select(identity.alias("identity"), signature.alias("node")), "fingerprints")
     firsts = _least_by_fingerprint(signed, "identity", max_distance).where("value = least")
-    candidates = packed(documents, identity=identity).dropDuplicates(["identity"])
-    return unpacked(candidates.join(firsts.select(F.col("value").alias("identity")), "identity", "left_semi"))
+    # With a plain key, one shuffle of the texts serves both to drop repeated rows and to join.
+    candidates = packed(documents, key=identity.cast("string")).dropDuplicates(["key"])
+    return unpacked(candidates.join(firsts.selectExpr("string(value) AS key"), "key", "left_semi"))
 
 
 def fingerprint_of(spark: SparkSession, text: Column | str, shingle_words: int = 3) -> Column:
