@@ -29,7 +29,9 @@ def words(text: Column | str) -> Column:
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased. Empty without ``://``."""
-    return F.translate(F.regexp_extract(or_empty(url), HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return F.translate(
+        F.regexp_extract(or_empty(url), HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase
+    )
 
 
 def url_path(url: Column | str) -> Column:

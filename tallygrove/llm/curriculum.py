@@ -1,9 +1,9 @@
 """Mixing sources into one training order whose proportions change as training goes on.
 
-Each source has a *schedule*: its weight at evenly spaced moments from the start of training to its end, linear in between.
-The integral of the schedule decides how much of the budget the source gets, and its running integral is the source's
-cumulative demand. A source's documents queue in a seeded order, epoch after epoch. Each is due at the moment when demand
-reaches its middle, and its position is the demand of all sources at that moment.
+Each source has a *schedule*: its weight at evenly spaced moments from the start of training to its end, linear in
+between. The integral of the schedule decides how much of the budget the source gets, and its running integral is the
+source's cumulative demand. A source's documents queue in a seeded order, epoch after epoch. Each is due at the moment
+when demand reaches its middle, and its position is the demand of all sources at that moment.
 
 Sources stay a table throughout, and each source's queue is summed in slices, so neither many sources nor one very large
 source is a bottleneck.
@@ -11,7 +11,6 @@ source is a bottleneck.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,7 +56,9 @@ class Queues:
         )
         rows = rows.withColumn("slice", F.shiftright("turn", 65 - n_slices.bit_length()))
         self._rows = rows if carry is None else materialize(rows, "sizes")
-        self._slices = materialize(self._rows.groupBy("queue", "slice").agg(F.sum("size").alias("slice_size")), "slices")
+        self._slices = materialize(
+            self._rows.groupBy("queue", "slice").agg(F.sum("size").alias("slice_size")), "slices"
+        )
 
     def sources(self) -> DataFrame:
         """``source`` and ``source_size``."""
@@ -79,19 +80,21 @@ def mix_sources(
 ) -> DataFrame:
     """The training sequence: one row for each time a document is used, range-sorted by ``position``.
 
-    ``schedules`` has one row of ``source`` and ``schedule`` per source; other sources are left out. ``budget`` is the size
-    of the whole mix, by default that of the documents. Each row gets :data:`RESULTS`, which replace columns of their
-    name: ``target`` is its source's part of the budget, ``copies`` how often the document is used and ``epoch`` which
-    use this is, from 0. Documents are taken whole, so a source misses its target by at most half of one. Those of size 0
-    are never used. With ``keep_unused``, unused documents come last, with null epoch and position. Equal positions
-    are ordered by the seeded order. An empty table gives no rows.
+    ``schedules`` has one row of ``source`` and ``schedule`` per source; other sources are left out. ``budget`` is the
+    size of the whole mix, by default that of the documents. Each row gets :data:`RESULTS`, which replace columns of
+    their name: ``target`` is its source's part of the budget, ``copies`` how often the document is used and ``epoch``
+    which use this is, from 0. Documents are taken whole, so a source misses its target by at most half of one. Those of
+    size 0 are never used. With ``keep_unused``, unused documents come last, with null epoch and position. Equal
+    positions are ordered by the seeded order. An empty table gives no rows.
     """
     plan, n_knots = plan_targets(queues.sources(), schedules, budget, max_epochs)
     totals = plan.agg(*(F.coalesce(F.sum(F.col("rates")[knot]), F.lit(0.0)) for knot in range(n_knots))).first()
 
     middle = F.col("offset") + F.col("size") / 2
     epochs_in_target = F.ceil(F.try_divide(F.col("target") - middle, F.col("source_size")))
-    rows = queues.lined_up(plan).withColumn("copies", F.when(F.col("size") > 0, epochs_in_target).otherwise(0).cast("int"))
+    rows = queues.lined_up(plan).withColumn(
+        "copies", F.when(F.col("size") > 0, epochs_in_target).otherwise(0).cast("int")
+    )
     epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
     rows = rows.withColumn("epoch", F.explode_outer(epochs) if keep_unused else F.explode(epochs))
     rows = rows.withColumn("due_at", F.col("epoch") * F.col("source_size") + middle)
@@ -101,7 +104,9 @@ def mix_sources(
     return unpacked(rows.orderBy(F.asc_nulls_last("position"), "turn", "epoch"), *RESULTS)
 
 
-def plan_targets(sources: DataFrame, schedules: DataFrame, budget: float | None, max_epochs: int) -> tuple[DataFrame, int]:
+def plan_targets(
+    sources: DataFrame, schedules: DataFrame, budget: float | None, max_epochs: int
+) -> tuple[DataFrame, int]:
     """Each source with its ``target`` and ``rates``, its schedule scaled to integrate to that; and their length.
 
     Targets are in proportion to the schedules' integrals, but stop at ``max_epochs`` times the source's size, and the

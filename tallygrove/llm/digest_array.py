@@ -38,7 +38,7 @@ class DigestArray:
         self._strings = binary_array(data, offsets.view("<i8"))
 
     def look_up(self, strings: pa.Array) -> np.ndarray:
-        """The value of each string, or :data:`ABSENT`. An equal digest counts only if the stored string is equal too."""
+        """The value of each string, or :data:`ABSENT`. An equal digest counts only with an equal string."""
         strings, wanted = strings.cast(pa.large_binary()), _digests(strings, self._digest)
         found = np.full(len(strings), ABSENT, np.int8)
         asking, entry = np.arange(len(strings)), np.searchsorted(self._digests, wanted)

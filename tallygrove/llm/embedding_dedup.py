@@ -1,10 +1,10 @@
 """Groups of vectors that point almost the same way.
 
 Exact copies are reduced to one vector first. Each distinct vector is then entered, by id only, in its own and its
-probed buckets of :class:`CrossPolytope`; only where a bucket holds a possible pair do the vectors follow. There they are
-compared in tiles of bounded size, in double precision, and each tile returns link counts and a spanning forest rather
-than pairs. A crowd of near copies is thus spread over many tasks, though counting its links exactly takes time in
-proportion to their number.
+probed buckets of :class:`CrossPolytope`; only where a bucket holds a possible pair do the vectors follow. There they
+are compared in tiles of bounded size, in double precision, and each tile returns link counts and a spanning forest
+rather than pairs. A crowd of near copies is thus spread over many tasks, though counting its links exactly takes time
+in proportion to their number.
 """
 
 from __future__ import annotations
@@ -39,10 +39,10 @@ def near_duplicate_vectors(
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach) and ``kept``.
 
     Vectors link if hashing brings them together and their cosine is at least ``min_cosine``. They must have the same
-    length and, if ``within`` names a column, the same non-null value there. A vector that is null, empty or zero, or has
-    a null or non-finite component, links with nothing. Every row counts as a vector of its own, also a repeated one.
-    A row with a null id links too, but names no group and is never kept. Other columns are ignored, and an empty table
-    gives no rows.
+    length and, if ``within`` names a column, the same non-null value there. A vector that is null, empty or zero, or
+    has a null or non-finite component, links with nothing. Every row counts as a vector of its own, also a repeated
+    one. A row with a null id links too, but names no group and is never kept. Other columns are ignored, and an empty
+    table gives no rows.
     """
     rows = vectors.select(
         F.col(vec_id).alias("vec_id"),
@@ -96,7 +96,9 @@ def _tiles(nodes: DataFrame, hashing: CrossPolytope, block_size: int) -> DataFra
     candidates = spread_join(entries, materialize(shared, "shared-buckets"), ["scope", "bucket"], ["node"])
     return (
         candidates.join(nodes.select("node", "n_copies", "vector", "buckets"), "node")
-        .withColumns({"block": F.expr("pmod(hash(node), n_blocks)"), "other": F.expr("explode(sequence(0, n_blocks - 1))")})
+        .withColumns(
+            {"block": F.expr("pmod(hash(node), n_blocks)"), "other": F.expr("explode(sequence(0, n_blocks - 1))")}
+        )
         .withColumn("tile", F.expr("bigint(least(block, other)) * n_blocks + greatest(block, other)"))
         .withColumn("side", F.expr("int(sign(block - other))"))
         .select("place", "tile", "side", "bucket", "is_own", "node", "n_copies", "vector", "buckets")
@@ -148,7 +150,9 @@ def _findings(rows: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> pa.RecordBa
     members, their_roots = contract(a, b)
     roots[members] = their_roots
     linked = np.flatnonzero(n_near)
-    return pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]], "n_near": n_near[linked].astype(np.int64)})
+    return pa.record_batch(
+        {"node": nodes[linked], "root": nodes[roots[linked]], "n_near": n_near[linked].astype(np.int64)}
+    )
 
 
 def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

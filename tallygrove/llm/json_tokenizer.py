@@ -47,7 +47,9 @@ def _encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        return pa.array((tokenizer.encode(text, add_special_tokens=False).ids for text in decoded), pa.list_(pa.int32()))
+        return pa.array(
+            (tokenizer.encode(text, add_special_tokens=False).ids for text in decoded), pa.list_(pa.int32())
+        )
 
     return WordCache(_word_encoder(tokenizer)).encode if _encodes_words_alone(tokenizer) else encode_texts
 

@@ -4,8 +4,8 @@ The posterior of a language is proportional to the product of:
 
 - the likelihood of the text, from :mod:`tallygrove.llm.language_profiles`;
 - the likelihood of the declared language, which is trusted as often as it agrees with the texts of the corpus;
-- a prior for the host. The corpus's mix of languages is tilted by the address suffix and then refined by the other pages
-  under that suffix, of the domain and of the host, each level smoothed towards the one above.
+- a prior for the host. The corpus's mix of languages is tilted by the address suffix and then refined by the other
+  pages under that suffix, of the domain and of the host, each level smoothed towards the one above.
 
 Every level leaves out the pages of the level below, so no page is counted twice and none vouches for itself. Long texts
 speak for themselves; the rest decides short and ambiguous ones.
@@ -57,7 +57,7 @@ NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:<
 
 
 def with_page_evidence(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Add or replace ``text`` (without markup, scripts and navigation), ``declared`` (null if nothing is) and ``host``."""
+    """Add or replace ``text`` (without markup, scripts and menus), ``declared`` (null if nothing is) and ``host``."""
     declarations = (F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in DECLARATIONS)
     return pages.withColumns(
         {
@@ -104,7 +104,9 @@ def identify_language(
     fused = spread_join(scored, materialize(priors, "host-priors"), ["host"], ["likelihoods", SOURCE_TASK])
     fused = _with_softmax(fused, "own", F.col("likelihoods"))
     with_prior = F.zip_with("likelihoods", _without("weights", "own"), lambda text, prior: text + F.log(prior))
-    with_all = F.transform(with_prior, lambda log, i: log + F.when(F.col("declared") == i, declared_weight).otherwise(0))
+    with_all = F.transform(
+        with_prior, lambda log, i: log + F.when(F.col("declared") == i, declared_weight).otherwise(0)
+    )
     fused = _with_softmax(fused, "posterior", with_all)
     best = F.element_at(F.lit(classes), F.array_position("posterior", F.array_max("posterior")).cast("int"))
     verdict = F.struct(
@@ -142,7 +144,9 @@ def _tally_hosts(scored: DataFrame, n_classes: int) -> DataFrame:
         F.count(confirmed).alias("n_declared"),
         F.sum(confirmed).alias("n_confirmed"),
     )
-    return tallies.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    return tallies.withColumns(
+        {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
+    )
 
 
 def _host_priors(hosts: DataFrame, classes: Sequence[str], corpus_counts: Sequence[float]) -> DataFrame:
@@ -152,7 +156,9 @@ def _host_priors(hosts: DataFrame, classes: Sequence[str], corpus_counts: Sequen
     levels = spread_join(hosts, domains, ["suffix", "domain"], ["host"], no_larger_than=hosts)
     levels = spread_join(levels, suffixes, ["suffix"], ["host"], no_larger_than=hosts)
 
-    tilts = (F.when(F.col("suffix").isin(*SUFFIX_LANGUAGES.get(name, ())), SUFFIX_ODDS).otherwise(1) for name in classes)
+    tilts = (
+        F.when(F.col("suffix").isin(*SUFFIX_LANGUAGES.get(name, ())), SUFFIX_ODDS).otherwise(1) for name in classes
+    )
     levels = levels.withColumn("weights", F.array(*(tilt * count for tilt, count in zip(tilts, corpus_counts))))
     for level, below in (("of_suffix", "of_domain"), ("of_domain", "of_host")):
         levels = _refined(levels, _without(level, below))
@@ -162,7 +168,9 @@ def _host_priors(hosts: DataFrame, classes: Sequence[str], corpus_counts: Sequen
 def _refined(levels: DataFrame, counts: Column) -> DataFrame:
     """One step down the hierarchy: ``weights`` is scaled to :data:`PARENT_WEIGHT` in all and the counts are added."""
     scaled = _with_shares(levels, "weights", F.col("weights"))
-    return scaled.withColumn("weights", F.zip_with("weights", counts, lambda share, count: PARENT_WEIGHT * share + count))
+    return scaled.withColumn(
+        "weights", F.zip_with("weights", counts, lambda share, count: PARENT_WEIGHT * share + count)
+    )
 
 
 def _without(counts: str, own: str) -> Column:

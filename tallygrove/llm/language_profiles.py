@@ -64,7 +64,9 @@ class LanguageProfiles:
 
 def fit_profiles(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageProfiles:
     """Count the trigrams of all labelled texts. Rows whose language is null or :data:`UNKNOWN` teach nothing."""
-    rows = labelled.select(utf8(text).alias("text"), F.col(language).alias("language")).where(F.col("language") != UNKNOWN)
+    rows = labelled.select(utf8(text).alias("text"), F.col(language).alias("language")).where(
+        F.col("language") != UNKNOWN
+    )
     languages = sorted(name for (name,) in rows.select("language").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise NotTrainable(f"Column {language} names more than {MAX_LANGUAGES} languages")
@@ -80,11 +82,15 @@ def fit_profiles(labelled: DataFrame, text: str = "text", language: str = "lang"
             yield pa.record_batch({"cell": languages.index(name) * N_BUCKETS + seen, "n": total[seen]})
 
     ship_package(rows.sparkSession)
-    cells = rows.mapInArrow(count_trigrams, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = (
+        rows.mapInArrow(count_trigrams, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    )
     counts = np.zeros((len(languages), N_BUCKETS))
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     shares = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
-    return LanguageProfiles(tuple(languages), np.log((1 - SMOOTHING) * shares * N_BUCKETS + SMOOTHING).astype(np.float32))
+    return LanguageProfiles(
+        tuple(languages), np.log((1 - SMOOTHING) * shares * N_BUCKETS + SMOOTHING).astype(np.float32)
+    )
 
 
 def trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,8 @@ without seeing one: it is the loss of calling all unlabelled rows negative, less
 trusted positives negative. A model that overfits drives this difference below zero, so it is floored there. See Kiryo
 et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
-With the logistic loss that risk is the larger of two convex functions, and Newton steps minimise it in under ten passes.
-Every pass covers all rows, and each task returns sums of a fixed size.
+With the logistic loss that risk is the larger of two convex functions, and Newton steps minimise it in under ten
+passes. Every pass covers all rows, and each task returns sums of a fixed size.
 """
 
 from __future__ import annotations
@@ -69,11 +69,11 @@ def fit_pu(examples: DataFrame, n_features: int, prior: float | None = None, pen
 
 
 def estimate_prior(examples: DataFrame, trusted: Loss, unlabelled: Loss) -> float:
-    """The share of positives among all rows, by the best-bin rule of Garg et al., "Mixture Proportion Estimation" (2021).
+    """The share of positives among all rows, by the best bin of Garg et al., "Mixture Proportion Estimation" (2021).
 
-    Rows are ranked along Fisher's direction between the trusted rows and all rows, which the losses at zero weights give.
-    Above any cut, the share of all rows over the share of trusted rows is at least the prior, and equal to it if no
-    negative is there. The cut is taken where that ratio is surest to be low.
+    Rows are ranked along Fisher's direction between the trusted rows and all rows, which the losses at zero weights
+    give. Above any cut, the share of all rows over the share of trusted rows is at least the prior, and equal to it if
+    no negative is there. The cut is taken where that ratio is surest to be low.
     """
     mean, overall_mean = 2 * trusted.gradient[:-1], 2 * unlabelled.gradient[:-1]
     spread = 4 * trusted.hessian[:-1, :-1] - np.outer(mean, mean)
@@ -86,7 +86,9 @@ def estimate_prior(examples: DataFrame, trusted: Loss, unlabelled: Loss) -> floa
     _, above, trusted_above = np.array(sorted(bins, reverse=True)).cumsum(axis=0).T
     share, trusted_share = above / above[-1], np.maximum(trusted_above, 1e-9) / trusted_above[-1]
     ratio = share / trusted_share
-    error = (_standard_error(share, above[-1]) + ratio * _standard_error(trusted_share, trusted_above[-1])) / trusted_share
+    error = (
+        (_standard_error(share, above[-1]) + ratio * _standard_error(trusted_share, trusted_above[-1])) / trusted_share
+    )
     best = np.argmin(ratio + CAUTION * error)
     return float(max(MIN_PRIOR, ratio[best] ** 2 / (ratio[best] + CAUTION * error[best])))
 

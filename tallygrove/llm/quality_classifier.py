@@ -21,8 +21,8 @@ def learn_quality(
 ) -> tuple[PuModel, DataFrame]:
     """A model, and the id and ``score`` of each document that it was learned from. The texts are read once.
 
-    ``trusted`` lists the ids of documents that are known to be good, in any order and with any repeats. ``prior`` is the
-    share of good documents among all, which is estimated unless given.
+    ``trusted`` lists the ids of documents that are known to be good, in any order and with any repeats. ``prior`` is
+    the share of good documents among all, which is estimated unless given.
     """
     shapes = documents.select(F.col(doc_id).alias("id"), shape_of(documents.sparkSession, text).alias("features"))
     shapes = materialize(shapes, "text-shapes")

@@ -77,15 +77,17 @@ def judge_quality(
     """The documents with their signals, ``votes``, ``quality``, ``base_failed`` and ``kept``, and the fitted model.
 
     ``base_failed`` marks texts too short or too repetitive to be judged. The others are kept if their posterior
-    ``quality`` reaches ``min_probability``. The texts are measured once and the outcome is written down; ``carry`` names
-    the input columns to take along, by default all. A null or empty text has no words and fails the base test.
+    ``quality`` reaches ``min_probability``. The texts are measured once and the outcome is written down; ``carry``
+    names the input columns to take along, by default all. A null or empty text has no words and fails the base test.
     Repeated rows count as often as they occur, an empty table gives no rows, and results replace columns of their name.
     """
     measured = with_signals(documents, text)
     measured = materialize(measured if carry is None else measured.select(*carry, *SIGNALS), "quality-signals")
     voted = measured.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     model = fit_label_model(voted, len(rules))
-    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    base_failed = (F.col("n_words") < min_words) | (
+        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    )
     judged = voted.withColumns({"quality": model.posterior(F.col("votes")), "base_failed": base_failed})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability)), model
 
@@ -93,8 +95,8 @@ def judge_quality(
 def with_signals(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add the :data:`SIGNALS`, each counted over the whole text within its row.
 
-    ``word_chars`` are the code points in words. ``n_lines`` are the lines with a word and ``n_dup_lines`` those equal to
-    an earlier one. ``n_repeat_words`` are the words inside any run of three that occurs more than once.
+    ``word_chars`` are the code points in words. ``n_lines`` are the lines with a word and ``n_dup_lines`` those equal
+    to an earlier one. ``n_repeat_words`` are the words inside any run of three that occurs more than once.
     ``n_stop_words`` counts different :data:`STOP_WORDS`.
     """
     lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))

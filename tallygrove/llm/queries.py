@@ -95,7 +95,9 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     A document declares nothing, and its source stands in for a host.
     """
     documents = _documents(spark, data_dir)
-    pages = with_page_evidence(over_all_cores(PAGES.load(spark, data_dir))).select("page_id", "text", "host", "declared")
+    pages = with_page_evidence(over_all_cores(PAGES.load(spark, data_dir))).select(
+        "page_id", "text", "host", "declared"
+    )
     texts = documents.selectExpr("doc_id", "text", "source AS host").unionByName(pages, allowMissingColumns=True)
     identified = identify_language(
         texts,

@@ -94,7 +94,9 @@ def _shuffle(stored: DataFrame, n_shards: int, seed: int) -> DataFrame:
     origin = stored.metadataColumn("_metadata")
     rows = packed(stored, file=origin["file_path"], index=origin["row_index"])
     rows = rows.withColumn("block", F.xxhash64("file", F.expr(f"index DIV {ROWS_PER_BLOCK}")))
-    blocks = rows.groupBy("block").agg(F.count("*").alias("n_rows"), F.min("file").alias("file"), F.min("index").alias("at"))
+    blocks = rows.groupBy("block").agg(
+        F.count("*").alias("n_rows"), F.min("file").alias("file"), F.min("index").alias("at")
+    )
     blocks = blocks.toArrow().sort_by([("file", "ascending"), ("at", "ascending")])
     block_keys, block_offsets = blocks["block"].to_numpy(), offsets_of(blocks["n_rows"].to_numpy())
     shards, first_slots, cell_sizes = _cells(int(block_offsets[-1]), n_shards)
@@ -109,7 +111,9 @@ def _shuffle(stored: DataFrame, n_shards: int, seed: int) -> DataFrame:
             own = keys == key
             block_cells, block_turns = exchange.routes(np.flatnonzero(all_keys == key).item())
             cells[own], turns[own] = block_cells[positions[own]], block_turns[positions[own]]
-        return pa.StructArray.from_arrays([shard_of[cells], first_slot_of[cells], turns], ["shard", "first_slot", "turn"])
+        return pa.StructArray.from_arrays(
+            [shard_of[cells], first_slot_of[cells], turns], ["shard", "first_slot", "turn"]
+        )
 
     route = batch_udf(stored.sparkSession, route_rows, "struct<shard: int, first_slot: bigint, turn: bigint>")
     routed = rows.select("row", route(F.struct("block", F.col("index") % ROWS_PER_BLOCK)).alias("route"))

@@ -45,9 +45,10 @@ def write_token_files(
 ) -> None:
     """Write the ``token_ids`` of each ``doc_id``, followed by ``end_id`` if given, to a new token folder.
 
-    A null list is empty. Null ids of documents come last; rows with equal ids are all kept, ordered by their bits. Other
-    columns are ignored, and an empty table gives a folder without sequences. Token ids that are null, negative or beyond
-    :data:`MAX_VOCABULARY` are refused. There are at most ``n_files`` files, by default one per shuffle partition.
+    A null list is empty. Null ids of documents come last; rows with equal ids are all kept, ordered by their bits.
+    Other columns are ignored, and an empty table gives a folder without sequences. Token ids that are null, negative or
+    beyond :data:`MAX_VOCABULARY` are refused. There are at most ``n_files`` files, by default one per shuffle
+    partition.
     """
     spark = tokens.sparkSession
     n_files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -74,7 +75,9 @@ def write_token_files(
         start = F.col("file_start") + F.sum("n_tokens").over(so_far) - F.col("n_tokens")
         sequences = coded.select("doc_id", start.alias("start"), "n_tokens", "checkpoints", "bits")
         sequences.write.parquet(f"{path}/sequences", compression="none")
-    Location(spark, f"{path}/code.json").create_text(json.dumps({"block_size": block_size, "lengths": lengths.tolist()}))
+    Location(spark, f"{path}/code.json").create_text(
+        json.dumps({"block_size": block_size, "lengths": lengths.tolist()})
+    )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

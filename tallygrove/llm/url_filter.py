@@ -32,7 +32,7 @@ HAS_RULES = "?"
 
 @dataclass(frozen=True)
 class UrlRules:
-    """A compiled list: the name under which executors find its file, and the lengths in bytes that are worth probing."""
+    """A compiled list: the name under which executors find its file, and the byte lengths that are worth probing."""
 
     file_name: str
     longest_host: int
@@ -42,8 +42,8 @@ class UrlRules:
 def compile_rules(rules: DataFrame, max_bytes: int = MAX_INDEX_BYTES) -> UrlRules:
     """Compile rows of ``host``, ``path`` and ``verdict``, and hand the file to all present and future executors.
 
-    A path is empty, null or starts with ``/``. Where a rule is listed with both verdicts, it blocks. Malformed rules are
-    refused, and so is a list whose file could exceed ``max_bytes``; that is checked before anything is collected.
+    A path is empty, null or starts with ``/``. Where a rule is listed with both verdicts, it blocks. Malformed rules
+    are refused, and so is a list whose file could exceed ``max_bytes``; that is checked before anything is collected.
     """
     address = F.concat(F.lit("://"), "host", F.coalesce("path", F.lit("")))
     is_valid = F.col("host").rlike(r"\A[^/?#]+\z") & (url_path(address) == F.coalesce("path", F.lit("")))
@@ -75,8 +75,8 @@ def judge_urls(pages: DataFrame, rules: UrlRules, default: str = "allow", url: s
     """Add ``host``, ``path``, the ``rule`` that decides (host and path, or null) and its ``verdict``, else ``default``.
 
     A rule fits its host and all subdomains if the path starts with the rule's. The longest rule wins, and of equally
-    long ones that with the longer host. A null address, or one without ``://``, has an empty host and path, which no rule
-    fits. Rows are independent, an empty table stays empty, and the results replace columns of their name.
+    long ones that with the longer host. A null address, or one without ``://``, has an empty host and path, which no
+    rule fits. Rows are independent, an empty table stays empty, and the results replace columns of their name.
     """
 
     def probe_rules(addresses: pa.StructArray) -> pa.StructArray:
@@ -98,7 +98,9 @@ def _longest_rules(index: DigestArray, rules: UrlRules, hosts: pa.Array, paths:
         candidates = pc.binary_join_element_wise(domains, pc.binary_slice(paths, 0, length).take(rows), b"")
         values = index.look_up(candidates)
         hits = np.flatnonzero(values != ABSENT)
-        fitting = zip(rows[hits].tolist(), domains.take(hits).to_pylist(), candidates.take(hits).to_pylist(), values[hits])
+        fitting = zip(
+            rows[hits].tolist(), domains.take(hits).to_pylist(), candidates.take(hits).to_pylist(), values[hits]
+        )
         for row, domain, rule, value in fitting:
             best[row] = max(best.get(row, ()), (len(rule), len(domain), rule, VERDICTS[value]))
     columns = ([best[row][field] if row in best else None for row in range(len(hosts))] for field in (2, 3))

@@ -56,7 +56,7 @@ def test_each_kind_of_evidence_settles_a_tie_and_none_overrules_a_clear_text(spa
 
 def test_evidence_is_read_from_markup_and_address(spark):
     pages = [
-        (1, "https://Me@WWW.Site.DE.:81/x", '<HTML data-lang="xx" Lang="DE-at"><nav>menu</nav><p>ein&amp;zwei<!-- <b> -->'),
+        (1, "https://Me@WWW.Site.DE.:81/x", '<HTML data-lang="xx" Lang="DE-at"><nav>up</nav>ein&amp;zwei<!-- <b> -->'),
         (2, "nowhere", "<meta content='fr' http-equiv=Content-Language><script>a = '<p>'</script>un"),
         (3, None, None),
     ]

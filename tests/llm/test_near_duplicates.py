@@ -29,7 +29,9 @@ def test_variants_find_each_close_pair_once_also_in_crowded_segments(spark, dist
         bits = [0, 63, *draw.sample(range(1, 63), 10)]
         values |= {centre ^ sum(1 << bit for bit in draw.sample(bits, draw.randint(0, 4))) for _ in range(70)}
     signed = spark.createDataFrame([(value - (value >> 63 << 64),) for value in values], "node bigint").coalesce(2)
-    found = [tuple(sorted(end % 2**64 for end in pair)) for pair in close_pairs(signed, distance, block_size=3).collect()]
+    found = [
+        tuple(sorted(end % 2**64 for end in pair)) for pair in close_pairs(signed, distance, block_size=3).collect()
+    ]
     assert sorted(found) == [(a, b) for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= distance]
 
 
@@ -108,7 +110,9 @@ def odd_vectors():
         walk.append(turned(walk[-1], 0.985, random))
     crowd = turned(np.repeat(centre, 60, axis=0), 0.99, random)
     loners = random.normal(size=(10, 16))
-    plain = [*crowd, *np.vstack(walk) * 1e200, *loners, *turned(loners, 0.9799, random), *turned(loners, 0.9801, random)]
+    plain = [
+        *crowd, *np.vstack(walk) * 1e200, *loners, *turned(loners, 0.9799, random), *turned(loners, 0.9801, random)
+    ]
     rows = [(200 - n, vector.tolist(), 1) for n, vector in enumerate(plain)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows += [(300 + n, vector, 1) for n, vector in enumerate([*unusable, [1.0, 0.0], [1.0, -0.0], [1.0, 0.0, 0.0]])]
@@ -131,7 +135,9 @@ def test_embedding_links_and_groups_equal_those_of_all_pairs(spark, as_if_large)
     groups = reachable(range(len(rows)), links)
     firsts = [least(rows[m][0] for m in groups[n]) for n in range(len(rows))]
     expected = [
-        (row[0], sum(n in link for link in links), firsts[n], row[0] == firsts[n] is not None) for n, row in enumerate(rows)
+        (
+            row[0], sum(n in link for link in links), firsts[n], row[0] == firsts[n] is not None
+        ) for n, row in enumerate(rows)
     ]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").coalesce(2)
     assert_same_rows(near_duplicate_vectors(with_clashing_columns(table), within="label", block_size=16), expected)

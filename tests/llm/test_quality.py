@@ -84,7 +84,9 @@ def test_prior_and_classes_are_recovered_without_any_known_negative(spark):
 def test_the_fit_minimises_the_floored_risk_where_the_plain_one_has_no_minimum(spark):
     random = np.random.default_rng(1)
     features, trusted = random.normal(size=(80, 3)) + np.outer(np.arange(80) < 40, [3, 0, 0]), np.arange(80) < 10
-    examples = spark.createDataFrame(zip(features.tolist(), trusted.tolist()), "features array<double>, trusted boolean")
+    examples = spark.createDataFrame(
+        zip(features.tolist(), trusted.tolist()), "features array<double>, trusted boolean"
+    )
     weights = np.array(fit_pu(examples.coalesce(1), 3, prior=0.7, penalty=1e-3).weights)
 
     def risk(weights, floor=0.0):

@@ -24,7 +24,9 @@ def test_draws_have_the_hypergeometric_mean_and_variance(scale):
     total, shares = float(sizes.sum()), sizes / sizes.sum()
     assert (draws.sum(axis=1) == n_drawn).all() and (draws >= 0).all() and (draws <= sizes).all()
     assert draws.mean(axis=0) == pytest.approx(n_drawn * shares, rel=0.04)
-    assert draws.var(axis=0) == pytest.approx(n_drawn * shares * (1 - shares) * (total - n_drawn) / (total - 1), rel=0.1)
+    assert draws.var(axis=0) == pytest.approx(
+        n_drawn * shares * (1 - shares) * (total - n_drawn) / (total - 1), rel=0.1
+    )
 
 
 def test_rows_of_the_matrix_that_are_drawn_apart_fit_together():

@@ -65,7 +65,9 @@ def test_without_rules_the_default_holds(spark):
 
 
 def test_malformed_and_oversized_lists_are_refused(spark):
-    malformed = [(None, "/", "block"), ("a/b", "", "block"), ("a", "b", "block"), ("a", "/?", "block"), ("a", "/", "no")]
+    malformed = [
+        (None, "/", "block"), ("a/b", "", "block"), ("a", "b", "block"), ("a", "/?", "block"), ("a", "/", "no")
+    ]
     with pytest.raises(InputError, match="5 rules"):
         compile_rules(spark.createDataFrame([*malformed, ("A", None, "allow")], RULES))
     with pytest.raises(InputError, match="max_bytes"):
