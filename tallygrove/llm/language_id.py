@@ -76,13 +76,13 @@ def identify_language(
     declared: str | None = None,
     carry: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add ``language``, the likeliest one, and ``confidence``, its posterior probability.
+    """Add ``language``, the likeliest one, its posterior ``confidence``, and the ``probabilities`` of all by name.
 
     ``host`` and ``declared`` name columns, if there are such. A null host, like the empty one, is a host of its own; a
     null declaration says nothing. The language is ``und`` if no profile fits, and for a text without letters, null
-    included, which has confidence 0. Ties go to the first language by code point. Repeated rows count as often as they
-    occur, an empty table gives no rows, and the results replace columns of their name. The scored rows are written down
-    once; ``carry`` names the input columns to take along, by default all.
+    included, whose probabilities are all 0. Ties go to the first language by code point. Repeated rows count as often
+    as they occur, an empty table gives no rows, and the results replace columns of their name. The scored rows are
+    written down once; ``carry`` names the input columns to take along, by default all.
     """
     classes = list(profiles.classes)
     stated = F.col(declared) if declared else F.lit(None).cast("string")
@@ -109,12 +109,19 @@ def identify_language(
     )
     fused = _with_softmax(fused, "posterior", with_all)
     best = F.element_at(F.lit(classes), F.array_position("posterior", F.array_max("posterior")).cast("int"))
+    fused = fused.withColumn("posterior", F.transform("posterior", lambda p: p * F.col("has_letters").cast("int")))
     verdict = F.struct(
         F.when(F.col("has_letters"), best).otherwise(UNKNOWN).alias("language"),
-        F.when(F.col("has_letters"), F.array_max("posterior")).otherwise(0.0).alias("confidence"),
+        F.array_max("posterior").alias("confidence"),
+        F.map_from_arrays(F.lit(classes), "posterior").alias("probabilities"),
     )
     # The one-row generator keeps a caller's filter from copying the whole formula into the join.
-    return unpacked(fused.select("row", F.inline(F.array(verdict))), "language", "confidence")
+    return unpacked(fused.select("row", F.inline(F.array(verdict))), "language", "confidence", "probabilities")
+
+
+def probability_of(languages: Sequence[str]) -> Column:
+    """For a row of :func:`identify_language`, the probability that it is in any of the languages."""
+    return sum((F.coalesce(F.col("probabilities")[name], F.lit(0.0)) for name in languages), F.lit(0.0))
 
 
 def keep_languages(
@@ -126,12 +133,15 @@ def keep_languages(
     host: str | None = None,
     declared: str | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`identify_language` is confident are in one of the languages, by default any."""
+    """The rows, unchanged, that :func:`identify_language` is confident are in one of the languages, by default any.
+
+    It needn't be sure in which: a text that fits two wanted languages equally is kept.
+    """
     columns = {role: name for role, name in {"text": text, "host": host, "declared": declared}.items() if name}
     evidence = packed(rows, **{role: F.col(name) for role, name in columns.items()})
     identified = identify_language(evidence, profiles, **{role: role for role in columns}, carry=["row"])
-    wanted = F.col("language").isin(*(profiles.languages if languages is None else languages))
-    return unpacked(identified.where(wanted & (F.col("confidence") >= min_confidence)))
+    wanted = profiles.languages if languages is None else languages
+    return unpacked(identified.where(probability_of(wanted) >= min_confidence))
 
 
 def _tally_hosts(scored: DataFrame, n_classes: int) -> DataFrame:

@@ -18,8 +18,8 @@ from tallygrove.llm.columns import is_held_out, utf8
 from tallygrove.llm.curriculum import Queues, mix_sources
 from tallygrove.llm.embedding_dedup import near_duplicate_vectors
 from tallygrove.llm.json_tokenizer import tokenize
-from tallygrove.llm.language_id import identify_language, with_page_evidence
-from tallygrove.llm.language_profiles import UNKNOWN, fit_profiles
+from tallygrove.llm.language_id import identify_language, probability_of, with_page_evidence
+from tallygrove.llm.language_profiles import fit_profiles
 from tallygrove.llm.quality_classifier import learn_quality
 from tallygrove.llm.quality_rules import judge_quality
 from tallygrove.llm.sharding import shard_files
@@ -99,15 +99,10 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "text", "host", "declared"
     )
     texts = documents.selectExpr("doc_id", "text", "source AS host").unionByName(pages, allowMissingColumns=True)
-    identified = identify_language(
-        texts,
-        fit_profiles(documents.where(~is_held_out())),
-        host="host",
-        declared="declared",
-        carry=["doc_id", "page_id", "host", "declared"],
-    )
-    is_kept = (F.col("language") != UNKNOWN) & (F.col("confidence") >= recipe.MIN_LANGUAGE_CONFIDENCE)
-    return identified.withColumns({"kept": is_kept, "held_out": is_held_out()})
+    profiles, shown = fit_profiles(documents.where(~is_held_out())), ["doc_id", "page_id", "host", "declared"]
+    identified = identify_language(texts, profiles, host="host", declared="declared", carry=shown)
+    is_kept = probability_of(profiles.languages) >= recipe.MIN_LANGUAGE_CONFIDENCE
+    return identified.select(*shown, "language", "confidence", is_kept.alias("kept"), is_held_out().alias("held_out"))
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:

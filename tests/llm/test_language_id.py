@@ -73,6 +73,11 @@ def test_filter_keeps_whole_rows_of_the_wanted_languages(spark, profiles):
     assert_same_rows(kept, with_clashing_columns(documents(spark, wanted)))
 
 
+def test_a_text_that_fits_two_wanted_languages_is_kept(spark, profiles):
+    table = documents(spark, [(n, text, None, None, None) for n, text in enumerate([GERMAN, FRENCH, EITHER, "42"])])
+    assert_same_rows(keep_languages(table, profiles).select("doc_id"), [(0,), (1,), (2,)])
+
+
 def test_query_gives_every_odd_row_a_verdict(spark, odd_corpus, empty_corpus):
     rows = queries.identified_languages(spark, odd_corpus.data_dir).collect()
     assert len(rows) == len(odd_corpus["documents"]) + len(odd_corpus["pages"])
@@ -82,4 +87,4 @@ def test_query_gives_every_odd_row_a_verdict(spark, odd_corpus, empty_corpus):
 
 def test_without_labelled_texts_no_language_is_known(spark):
     table = documents(spark, [(1, GERMAN, None, None, None)])
-    assert_same_rows(identify_language(table, fit_profiles(table), carry=["doc_id"]), [(1, "und", 0.0)])
+    assert_same_rows(identify_language(table, fit_profiles(table), carry=["doc_id"]), [(1, "und", 0.0, {"und": 0.0})])
