@@ -23,9 +23,15 @@ from tallygrove.llm.cross_polytope import CrossPolytope, first_meeting
 from tallygrove.operators.skew import SOURCE_TASK, over_all_cores, spread_join
 from tallygrove.sources.scratch import materialize
 
-VECTORS_PER_BLOCK = 1024
+# A crowded bucket is first cut into a few small blocks, to share it out. Beyond that its blocks grow to the full size,
+# since each vector is copied once per block.
+SMALL_BLOCK, N_SMALL_BLOCKS = 256, 8
+VECTORS_PER_BLOCK = 2048
 PAIRS_PER_PASS = 200_000
 
+# Rows find their distinct vector's verdict by 128 bits of hash, so that the vectors needn't be shuffled again.
+_DIGEST = ["scope", "xxhash64(vector) AS high", "xxhash64(size(vector), reverse(vector)) AS low"]
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -61,9 +67,10 @@ def near_duplicate_vectors(
     n_near = findings.groupBy("node").agg(F.sum("n_near").alias("n_near"))
     groups = least_in_component(nodes, findings.where("node != root").select("node", "root"))
     verdicts = nodes.join(n_near.join(groups, "node"), "node", "left").selectExpr(
-        "scope", "vector", "n_copies - 1 + coalesce(n_near, 0) AS n_links", "coalesce(least, value) AS component_id"
+        *_DIGEST, "n_copies - 1 + coalesce(n_near, 0) AS n_links", "coalesce(least, value) AS component_id"
     )
-    linkable = spread_join(usable, verdicts, ["scope", "vector"], ["vec_id", SOURCE_TASK], no_larger_than=nodes)
+    copies = usable.selectExpr("vec_id", *_DIGEST)
+    linkable = spread_join(copies, verdicts, ["scope", "high", "low"], ["vec_id", SOURCE_TASK], no_larger_than=nodes)
     alone = rows.where(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     result = linkable.select(alone.columns).union(alone)
     return result.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
@@ -83,23 +90,35 @@ def _with_buckets(distinct: DataFrame, hashing: CrossPolytope) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame, hashing: CrossPolytope, block_size: int) -> DataFrame:
-    """The vectors of each bucket with a possible pair, once for each tile: a pair of the bucket's blocks."""
+    """The vectors of each bucket with a possible pair, once for each tile: a pair of the bucket's blocks.
+
+    A crowded bucket keeps its own vectors and its visitors in separate blocks, since visitors never meet each other.
+    """
+
+    def n_blocks(n: str) -> str:
+        return f"int(greatest(least(ceil({n} / {SMALL_BLOCK}), {N_SMALL_BLOCKS}), ceil({n} / {block_size})))"
+
     entries = nodes.selectExpr("node", "scope", "posexplode(buckets) AS (probe, bucket)")
     entries = entries.selectExpr("node", "scope", "bucket", f"probe % {hashing.n_probes} = 0 AS is_own")
     shared = (
         entries.groupBy("scope", "bucket")
-        .agg(F.count("*").alias("n_entries"), F.bool_or("is_own").alias("has_own"))
-        .where("n_entries > 1 AND has_own")
-        .selectExpr("scope", "bucket", f"int(ceil(n_entries / {block_size})) AS n_blocks")
-        .withColumn("place", F.monotonically_increasing_id())
+        .agg(F.count("*").alias("n"), F.count_if("is_own").alias("n_own"))
+        .where("n > 1 AND n_own > 0")
+        .selectExpr(
+            "scope",
+            "bucket",
+            "monotonically_increasing_id() AS place",
+            f"{n_blocks('n_own')} AS own_blocks",
+            f"if({n_blocks('n')} > 1, {n_blocks('(n - n_own)')}, 0) AS visitor_blocks",
+        )
     )
     candidates = spread_join(entries, materialize(shared, "shared-buckets"), ["scope", "bucket"], ["node"])
+    block = """CASE WHEN is_own OR visitor_blocks = 0 THEN pmod(hash(node), own_blocks)
+                    ELSE own_blocks + pmod(hash(node), visitor_blocks) END AS block"""
     return (
         candidates.join(nodes.select("node", "n_copies", "vector", "buckets"), "node")
-        .withColumns(
-            {"block": F.expr("pmod(hash(node), n_blocks)"), "other": F.expr("explode(sequence(0, n_blocks - 1))")}
-        )
-        .withColumn("tile", F.expr("bigint(least(block, other)) * n_blocks + greatest(block, other)"))
+        .selectExpr("*", block, "explode(sequence(0, own_blocks + if(is_own, visitor_blocks, 0) - 1)) AS other")
+        .withColumn("tile", F.expr("shiftleft(bigint(least(block, other)), 32) + greatest(block, other)"))
         .withColumn("side", F.expr("int(sign(block - other))"))
         .select("place", "tile", "side", "bucket", "is_own", "node", "n_copies", "vector", "buckets")
     )
