@@ -8,25 +8,14 @@ compress of Miller and Reif's parallel tree contraction. When a pass solves noth
 
 from __future__ import annotations
 
-import sys
-from collections import Counter, defaultdict
 from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallygrove.operators.skew import spread_join
 from tallygrove.sources.scratch import discard, materialize
 
-# Executors receive this module's functions with the task, so they don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The narrow top of a graph takes many passes for few rows. Once this few terms are left, one task finishes them
-# sooner than Spark can schedule another pass.
-MAX_TERMS_TO_FINISH = 50_000
-
 # The solved nodes of this many passes are gathered into one table, which keeps the plan small on a deep graph.
 MAX_UNMERGED_RESULTS = 32
 
@@ -40,11 +29,14 @@ def roll_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     terms = edges.selectExpr("parent_id AS node_id", "is_max", *_term("child_id", "'-inf'", "'inf'", "1", "0"))
     results, behind_results = [], []
     while True:
-        merged = materialize(_merge_terms(constants.union(terms)), "nodes")
-        n_nodes, n_waiting = merged.selectExpr("count(*)", "count(target)").first()
+        counts = Observation()
+        merging = _merge_terms(constants.union(terms))
+        merged = materialize(
+            merging.observe(counts, F.count("*").alias("all"), F.count("target").alias("waiting")), "nodes"
+        )
         solved, waiting = merged.where("target IS NULL"), merged.where("target IS NOT NULL")
         results.append(solved.selectExpr("node_id", "lo AS value", "height"))
-        if n_waiting in (0, n_nodes):
+        if counts.get["waiting"] in (0, counts.get["all"]):
             return _gather([*results, waiting.selectExpr("node_id", "NULL", "NULL")])
 
         # No link ends at a node solved in this pass, so solved nodes take no part in later ones.
@@ -52,9 +44,6 @@ def roll_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         earlier, terms = terms, materialize(_look_through(terms.where("target IS NOT NULL"), links, merged), "terms")
         discard(earlier)
         constants = waiting.selectExpr("node_id", "is_max", *_term("NULL", "constant", "constant", "0", "height"))
-        if terms.count() <= MAX_TERMS_TO_FINISH:
-            rest = constants.union(terms).groupBy().applyInArrow(_solve_in_order, results[0].schema)
-            return _gather([*results, rest])
         if len(results) == MAX_UNMERGED_RESULTS:
             so_far = _gather(results)
             discard(*behind_results)
@@ -108,28 +97,3 @@ def _look_through(terms: DataFrame, links: DataFrame, all_nodes: DataFrame) -> D
 
 def _gather(results: list[DataFrame]) -> DataFrame:
     return materialize(reduce(DataFrame.union, results), "values")
-
-
-def _solve_in_order(rows: pa.Table) -> pa.Table:
-    """Solve each node as soon as all its terms are known. Nodes that never get there wait on a cycle."""
-    terms = rows.to_pylist()
-    n_terms = Counter(term["node_id"] for term in terms)
-    by_target, offers = defaultdict(list), defaultdict(list)
-    for term in terms:
-        by_target[term["target"]].append(term)
-
-    solved = {}
-    ready = [(term, term["lo"], term["height"]) for term in by_target[None]]
-    while ready:
-        term, *offer = ready.pop()
-        node = term["node_id"]
-        offers[node].append(offer)
-        if len(offers[node]) == n_terms[node]:
-            values, heights = zip(*offers[node])
-            value = (max if term["is_max"] else min)(value for value in values if value is not None)
-            solved[node] = {"value": value, "height": max(heights)}
-            for above in by_target[node]:
-                clamped = min(max(value, above["lo"]), above["hi"])
-                ready.append((above, clamped, max(above["height"], above["distance"] + solved[node]["height"])))
-    schema = pa.schema({"node_id": pa.int64(), "value": pa.float64(), "height": pa.int64()})
-    return pa.Table.from_pylist([{"node_id": node, **solved.get(node, {})} for node in n_terms], schema)

@@ -10,14 +10,12 @@ so all slices can run at once from zero and be chained afterwards.
 from __future__ import annotations
 
 import math
-import sys
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -25,12 +23,10 @@ from tallygrove.functions.boards import N_CELLS, n_marks
 from tallygrove.operators.games import GAME_ORDER, finished
 from tallygrove.operators.ordered import numbered
 from tallygrove.operators.skew import is_small, spread_join
+from tallygrove.shipping import ship_package
 from tallygrove.sources.scratch import materialize
 from tallygrove.sources.tables import Q_VALUES
 
-# Executors receive this module's functions with the task, so they don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 GAMES_PER_TASK = 500_000
 ROWS_PER_BUCKET = 50_000
 MIN_BUCKETS = 48
@@ -133,6 +129,7 @@ def _run_slices(games: DataFrame, starts: DataFrame, rule: _Rule, n_buckets: int
         table = _apply_games(played, known, rule, min_marks)
         return table.append_column("slice", pa.repeat(key[1], len(table)))
 
+    ship_package(games.sparkSession)
     left, right = (_in_buckets(rows, ["player_id"], n_buckets, "slice") for rows in (games, starts))
     return left.cogroup(right).applyInArrow(run, _ENTRY_ROWS)
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tallygrove.operators import graph_values, skew
+from tallygrove.operators import skew
 from tallygrove.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import Tables, session_settings
@@ -35,7 +35,6 @@ def odd(tmp_path_factory) -> Tables:
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: nothing is broadcast, and a dozen rows make a key hot."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 12)
-    monkeypatch.setattr(graph_values, "MAX_TERMS_TO_FINISH", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with session_settings(spark, settings):
         yield

@@ -70,7 +70,6 @@ def test_sessions_end_at_the_last_letter_or_the_sixth_miss(spark):
 
 
 def test_a_chain_of_a_thousand_edges_is_solved_and_followed(spark, monkeypatch):
-    monkeypatch.setattr(graph_values, "MAX_TERMS_TO_FINISH", 0)
     monkeypatch.setattr(graph_values, "MAX_UNMERGED_RESULTS", 4)
     nodes = [(node, node % 2 == 0, 4.5 if node == 0 else None) for node in range(1001)]
     edges = [(node, node % 3, node - 1) for node in range(1, 1001)]
