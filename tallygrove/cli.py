@@ -50,6 +50,7 @@ COMMANDS: tuple[Callable, ...] = (
     game_logs.import_value_files,
     game_logs.export_value_files,
     game_logs.append_history,
+    game_logs.export_history_files,
     learning.learn_state_values,
     learning.pool_state_values,
     learning.learn_q_values,

@@ -11,10 +11,9 @@ from tallygrove.functions.evaluation import evaluate_once
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the parsed text, or null unless all of it is one valid JSON value.
 
-    Of members with the same name the last counts. Spark only offers that as a session setting, so this turns
-    on ``spark.sql.variant.allowDuplicateKeys``.
+    Of members with the same name the last counts, provided that the plan runs under
+    :data:`tallygrove.session.JSON_SETTINGS`. Spark offers that only as a setting.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first value. In "[text,hash]" the hash is second only if nothing does.
     seal = f"string(xxhash64({text}))"
     sealed = rows.withColumn("_sealed", F.expr(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"))

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.functions.boards import empty_cells, grid_state, place, state_outcome
+from tallygrove.functions.boards import CELLS, empty_cells, grid_state, place, state_outcome
 from tallygrove.functions.evaluation import evaluate_once
 from tallygrove.operators.best_play import with_best_play
+from tallygrove.operators.games import GAME_ORDER
+from tallygrove.operators.ordered import running_sums
 from tallygrove.operators.skew import over_all_cores, spread_join
+from tallygrove.operators.state_values import VALUE_KEY, visits
 
 # Learned values lie within 1 of zero and best-play values 10 apart, so at this weight learning breaks ties.
 LEARNED_WEIGHT = 2.0
 
+# Means that are equal on paper can differ by rounding, so a backtest takes scores this close for tied.
+TIE = 1e-9
+
 
 def label_boards(boards: DataFrame) -> DataFrame:
     """Add each grid's ``state``, null if the grid is invalid, and its ``outcome``."""
@@ -70,3 +76,47 @@ def advise(labelled: DataFrame, values: DataFrame, weight: float = LEARNED_WEIGH
         .agg(best)
         .select("board_id", "state", "best.action", "best.base_score", "best.learned", "best.score")
     )
+
+
+def backtest(games: DataFrame, stored: DataFrame, weight: float = LEARNED_WEIGHT) -> DataFrame:
+    """For each of the machine's moves in a finished game, what it would have been ``advised`` to play then.
+
+    A game sees the stored values and the results of its player's earlier games only. ``score`` is the best on offer and
+    ``regret`` how far the ``played`` cell fell short of it. No game has to wait for another: what is known about a
+    state at any time is a running total along that state's own timeline.
+    """
+    turns = with_best_play(visits(games).withColumnRenamed("action", "played"), "state_before", "mark")
+    # Learned values lie between -1 and 1, so a cell this far below the best can't win.
+    contenders = turns.selectExpr("*", "posexplode(move_values) AS (action, base_score)").where(
+        f"action = played OR base_score >= value - {2 * abs(weight) + TIE}D"
+    )
+    options = contenders.select(
+        "player_id",
+        place("state_before", "action", "'O'").alias("state"),
+        *GAME_ORDER,
+        F.expr("struct(ply, played, action, base_score) AS option"),
+        F.expr("bigint(action = played) AS own_visits"),
+        F.expr("double(if(action = played, result, 0)) AS own_total"),
+    )
+    # A stored row has no game, so it sorts first and opens the running totals.
+    opening = stored.selectExpr(*VALUE_KEY, "visits AS own_visits", "value * visits AS own_total")
+    timeline = options.unionByName(opening, allowMissingColumns=True)
+    known = running_sums(timeline, VALUE_KEY, GAME_ORDER, visits=F.col("own_visits"), total=F.col("own_total"))
+    seen = F.expr("coalesce(try_divide(total - own_total, visits - own_visits), 0)")
+    scored = known.where("episode_id IS NOT NULL").select(
+        "episode_id", "player_id", "option.*", (F.col("option.base_score") + float(weight) * seen).alias("score")
+    )
+    moves = scored.groupBy("episode_id", "ply", "player_id", "played").agg(
+        F.expr("max(score) AS score"), F.array(
+            *(F.expr(f"max(if(action = {n}, score, NULL))") for n in CELLS)
+        ).alias("cells")
+    )
+    return moves.selectExpr(
+        "episode_id",
+        "ply",
+        "player_id",
+        "played",
+        f"coalesce({', '.join(f'if(cells[{n}] >= score - {TIE}D, {n}, NULL)' for n in CELLS)}) AS advised",
+        "score",
+        "score - cells[played] AS regret",
+    )

@@ -19,7 +19,7 @@ MAX_CLUE_LENGTH = 120
 # The way to a reply's first definition: each member, with the character that its JSON text must start with.
 DEFINITION_MEMBERS = (("meanings", "["), ("definitions", "["), ("definition", '"'))
 DEFINITION_PATH = "$" + "".join(f"[0].{member}" for member, _ in DEFINITION_MEMBERS)
-EMPTY_JSON = ("null", "[]", "{}", '""')
+EMPTY_JSON = r'\A(?:null|false|-?0(?:\.0*)?|""|\[\]|\{\})\z'
 
 
 def secrets(responses: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _clue_outcome() -> Column:
         value = text_at(path)
         outcome = (
             outcome.when(~text_at(item).startswith("{"), "error")
-            .when(value.isin(*EMPTY_JSON), "none")
+            .when(value.rlike(EMPTY_JSON), "none")
             .when(~value.startswith(opening), "error")
         )
     # What is left only looks like a string: a number too large for a double prints as "Infinity".

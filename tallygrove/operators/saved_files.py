@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.json_values import json_integer, json_number, json_string, with_document
 from tallygrove.operators.games import GAME_ORDER, finished, player_pattern
-from tallygrove.operators.ordered import running_sums
+from tallygrove.operators.ordered import numbered, running_sums
+
+PATTERNS_PER_RUN = 10_000
 
 
 def newest_files(files: DataFrame, kind: str) -> DataFrame:
-    """Each player's latest file of that kind, ties to the highest id, with its parsed ``document``."""
+    """Each player's latest file of that kind, ties to the highest id, with its ``body`` and parsed ``document``."""
     newest = (
         files.where(F.col("kind") == kind)
         .groupBy("player_id")
         .agg(F.expr("max(struct(saved_at, file_id, body)) AS newest"))
     )
-    return with_document(newest.select("player_id", "newest.file_id", "newest.body"), "body").drop("body")
+    return with_document(newest.select("player_id", "newest.file_id", "newest.body"), "body")
 
 
 def value_entries(files: DataFrame) -> DataFrame:
@@ -84,3 +86,39 @@ def history_additions(history: DataFrame, games: DataFrame) -> DataFrame:
         .where("episode_id IS NOT NULL")
         .select("player_id", "seq", "pattern", "episode_id")
     )
+
+
+def outdated_items(history: DataFrame, games: DataFrame) -> DataFrame:
+    """The items whose game has changed since, with its present player and pattern; nulls if it is unfinished."""
+    now = F.struct(F.col("player_id").alias("current_player_id"), player_pattern().alias("current_pattern"))
+    current = games.select("episode_id", F.when(F.col("outcome") != "open", now).alias("now"))
+    compared = history.where("episode_id IS NOT NULL").join(current, "episode_id").select(*history.columns, "now.*")
+    return compared.where("NOT (player_id <=> current_player_id AND pattern <=> current_pattern)")
+
+
+def history_documents(files: DataFrame, games: DataFrame) -> DataFrame:
+    """Each player's saved history, with a pattern appended for every finished game, as the text of one JSON array.
+
+    Stored items are copied as text, so they keep their type and every digit. A busy player's patterns are joined in
+    runs on many tasks; only the finished runs meet in the one value that a document has to be.
+    """
+    stored = newest_files(files, "history").selectExpr(
+        "player_id",
+        "bigint(size(try_variant_get(document, '$', 'array<variant>'))) AS n_stored",
+        r"regexp_extract(body, r'(?s)\A\s*\[(.*)\]') AS stored",
+    )
+    patterns = finished(games).select("player_id", *GAME_ORDER, F.format_string('"%s"', player_pattern()).alias("text"))
+    in_order = "array_join(sort_array(collect_list(struct(position, text))).text, ',')"
+    appended = (
+        numbered(patterns, ["player_id"], GAME_ORDER, "position")
+        .groupBy("player_id", F.expr(f"position DIV {PATTERNS_PER_RUN}"))
+        .agg(F.expr("max(position) AS position"), F.expr(f"{in_order} AS text"))
+        .groupBy("player_id")
+        .agg(F.expr("max(position) AS n_appended"), F.expr(f"{in_order} AS appended"))
+    )
+    return appended.join(stored.where("n_stored > 0"), "player_id", "full").selectExpr(
+        "player_id",
+        "coalesce(n_stored, 0) AS n_stored",
+        "coalesce(n_appended, 0) AS n_appended",
+        "concat('[', concat_ws(',', stored, appended), ']') AS body",
+    )

@@ -109,13 +109,14 @@ def judge_attempts(letters: DataFrame, played: DataFrame) -> DataFrame:
     return matched.selectExpr(*letters.columns, verdict)
 
 
-def unusable_attempts(letters: DataFrame, unknown_sessions: DataFrame) -> DataFrame:
-    """The distinct attempts that no game could count. ``reason`` is ``no_session``, else ``invalid``."""
-    unknown = unknown_sessions.selectExpr("session_id", "'no_session' AS reason")
+def unusable_attempts(letters: DataFrame, played: DataFrame) -> DataFrame:
+    """The distinct attempts that belong to no session or are no letter, with their verdict as the ``reason``."""
+    ends = played.selectExpr("session_id", "end_seq", "true AS is_known")
+    reason = "CASE WHEN is_known IS NULL THEN 'no_session' WHEN seq > end_seq THEN 'after_end' ELSE 'invalid' END"
     return (
-        spread_join(letters, unknown, ["session_id"], ["seq", SOURCE_TASK], "left")
-        .where("reason IS NOT NULL OR letter IS NULL")
-        .selectExpr("session_id", "seq", "raw_text", "coalesce(reason, 'invalid') AS reason")
+        spread_join(letters, ends, ["session_id"], ["seq", SOURCE_TASK], "left")
+        .where("is_known IS NULL OR letter IS NULL")
+        .selectExpr("session_id", "seq", "raw_text", f"{reason} AS reason")
         .distinct()
     )
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators import saved_files
 from tallygrove.operators.advice import LEARNED_WEIGHT, advise, label_boards
-from tallygrove.operators.games import accepted_moves, rejected_clicks, replay
+from tallygrove.operators.games import GAME_COLUMNS, accepted_moves, rejected_clicks, replay
+from tallygrove.session import JSON_SETTINGS, default_settings
 from tallygrove.sources.learned import load_learned
 from tallygrove.sources.scratch import materialize, scratch_scope
 from tallygrove.sources.store import Store, publish
 from tallygrove.sources.tables import BOARDS, MOVES, SAVED_FILES, STATE_VALUES
 
+log = logging.getLogger(__name__)
+
 
 def ingest_clicks(spark: SparkSession, log_path: str, store_path: str) -> Store:
     """Judge a click log against the rules and replace the tables ``accepted`` and ``rejected``."""
@@ -45,7 +50,7 @@ def import_value_files(spark: SparkSession, files_path: str, store_path: str) ->
 
     A corrupt file counts as empty; it is reported and left as it is. The store can then be trained further.
     """
-    with scratch_scope():
+    with scratch_scope(), default_settings(spark, JSON_SETTINGS):
         entries = materialize(saved_files.value_entries(SAVED_FILES.read(spark, files_path)), "entries")
         return publish(
             spark,
@@ -65,14 +70,27 @@ def export_value_files(spark: SparkSession, values_path: str, store_path: str) -
 def append_history(spark: SparkSession, log_path: str, files_path: str, store_path: str) -> Store:
     """Append the pattern of each finished game to the table ``history``, unless the game is there already.
 
-    A store without a history starts from the players' newest saved history files.
+    A store without a history starts from the players' newest saved history files. Items are never changed: where a late
+    click has altered a game that was appended, ``outdated_items`` says so, and the note ``n_outdated`` counts them.
     """
     store = Store(spark, store_path)
-    with scratch_scope(), store.commit() as draft:
+    games = replay(MOVES.read(spark, log_path)).select(*GAME_COLUMNS)
+    with scratch_scope(), default_settings(spark, JSON_SETTINGS), store.commit(n_outdated=0) as draft:
         if "history" in store.tables:
-            history = store.read("history")
+            history, games = store.read("history"), materialize(games, "games")
+            outdated = draft.replace(outdated_items=saved_files.outdated_items(history, games))["outdated_items"]
+            draft.notes["n_outdated"] = outdated.count()
         else:
             imported = saved_files.stored_history(SAVED_FILES.read(spark, files_path))
             history = draft.append(history=imported)["history"]
-        draft.append(history=saved_files.history_additions(history, replay(MOVES.read(spark, log_path))))
+        draft.append(history=saved_files.history_additions(history, games))
+    if store.notes["n_outdated"]:
+        log.warning("Late clicks have changed %d games of the history; see outdated_items", store.notes["n_outdated"])
     return store
+
+
+def export_history_files(spark: SparkSession, log_path: str, files_path: str, store_path: str) -> Store:
+    """Replace ``documents`` with each player's saved history and finished games, as the JSON the game loads."""
+    with scratch_scope(), default_settings(spark, JSON_SETTINGS):
+        files, games = SAVED_FILES.read(spark, files_path), replay(MOVES.read(spark, log_path))
+        return publish(spark, store_path, documents=saved_files.history_documents(files, games))

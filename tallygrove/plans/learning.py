@@ -1,35 +1,41 @@
 """Jobs that learn from finished games and save what they learned.
 
-The per-player jobs record the games that they learned from in the table ``learned_games``, in the same commit as
-the result. A rerun, or a run on a longer log, therefore learns only from the games that are new. While the store
-is empty, a job starts from the table at ``initial_path``, or from nothing. A game is learned once, as the log
-shows it at that time; the jobs in :mod:`tallygrove.streaming` also follow later corrections.
+The jobs record the games that they learned from in the table ``learned_games``, in the same commit as the result. A
+later run compares its log with that table: it learns the new games, and corrects for those that a late click has
+changed. So several runs on a growing log end as one run would. A log may leave old games out, but must hold all clicks
+so far of each game that it mentions. While the store is empty, a job starts from the table at ``initial_path``, or from
+nothing.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.operators.game_stats import scoreboard
-from tallygrove.operators.games import GAME_COLUMNS, replay
+from tallygrove.operators.games import GAME_COLUMNS, GAME_ORDER, replay
 from tallygrove.operators.q_batches import ENTRY, apply_batch, summarise_batches
 from tallygrove.operators.q_learning import Rates, learn_after_states, learn_in_order
+from tallygrove.operators.skew import spread_join
 from tallygrove.operators.state_values import fold_results, new_results, pool_values
 from tallygrove.sources.learned import load_learned
 from tallygrove.sources.scratch import materialize, scratch_scope
 from tallygrove.sources.store import Draft, Store, publish
-from tallygrove.sources.tables import MOVES, Q_VALUES, STATE_VALUES, Table
+from tallygrove.sources.tables import MOVES, Q_VALUES, STATE_VALUES
+
+_IS_FINISHED = "outcome != 'open'"
 
 
 def learn_state_values(spark: SparkSession, log_path: str, store_path: str, initial_path: str | None = None) -> Store:
     """Fold new games into each player's ``state_values``, and count all learned games in ``scores``."""
     store = Store(spark, store_path)
-    stored = _starting_table(store, STATE_VALUES, initial_path)
-    with store.commit() as draft:
-        games = _record_new_games(draft, log_path)
+    stored = load_learned(spark, STATE_VALUES, store.root if STATE_VALUES.name in store.tables else initial_path)
+    with scratch_scope(), store.commit() as draft:
+        results = new_results(_record_changes(draft, log_path), "weight").where("new_visits != 0 OR new_total != 0")
         draft.replace(
-            state_values=fold_results(stored, new_results(games)),
+            state_values=fold_results(stored, results).where("visits != 0 OR change = 'kept'"),
             scores=scoreboard(draft.read("learned_games")).drop("unfinished"),
         )
     return store
@@ -51,63 +57,101 @@ def learn_q_values(
     """Train each player's ``q_values`` on new games, one game after another.
 
     With ``as_one_batch`` the next-state values stay frozen at the stored table for the whole run.
+
+    Updates can't be taken back. A player for whom a learned game has changed, or, game by game, for whom a new one
+    ended before a learned one, therefore starts again from ``initial_q_values`` and learns all their games in this run.
+    ``relearned_players`` lists them.
     """
     store = Store(spark, store_path)
-    stored = _starting_table(store, Q_VALUES, initial_path)
+    stored = load_learned(spark, Q_VALUES, store.root if Q_VALUES.name in store.tables else initial_path)
     with scratch_scope(), store.commit() as draft:
-        games = _record_new_games(draft, log_path)
+        games = _record_changes(draft, log_path)
+        if "learned_games" in store.tables:
+            again = materialize(_players_to_relearn(games, store.read("learned_games"), not as_one_batch), "players")
+            games = _swapped(games.drop("weight"), draft.read("learned_games"), again, "episode_id")
+            stored = _swapped(stored, store.read("initial_q_values"), again, "state")
+            beside = {"relearned_players": again}
+        else:
+            beside = {"initial_q_values": stored}
         if as_one_batch:
             learned = apply_batch(stored, summarise_batches(games, ["player_id"], rates), ["player_id"], rates)
         else:
             learned = learn_in_order(games, stored, rates)
-        draft.replace(q_values=learned)
+        draft.replace(q_values=learned, **beside)
     return store
 
 
 def rebuild_console_tables(spark: SparkSession, log_path: str, store_path: str, rates: Rates = Rates()) -> Store:
     """Replace ``after_state_q_values`` with tables learned from the whole log in the console game's layout."""
     with scratch_scope():
-        games = materialize(_finished_games(spark, log_path), "games")
+        games = materialize(_games(spark, log_path).where(_IS_FINISHED), "games")
         return publish(spark, store_path, after_state_q_values=learn_after_states(games, rates))
 
 
 def backfill_weeks(spark: SparkSession, log_path: str, store_path: str, rates: Rates = Rates()) -> Store:
     """Learn one Q-table for all players, a week of games at a time, and commit it after each week.
 
-    ``weekly_q_values`` keeps the table as it stood after each ``week_start``. Weeks up to the last committed one
-    are skipped. The log is read once; each week then costs only a join of two tables bounded by the board.
+    ``weekly_q_values`` keeps the table as it stood after each ``week_start``. A run goes on from the earliest week
+    whose games are new or changed, or that a stop left unlearned. The log is read once; each week then costs only a
+    join of two tables bounded by the board.
     """
-    store = Store(spark, store_path)
-    games = _finished_games(spark, log_path).withColumn("week_start", F.expr("trunc(date(ended_at), 'week')"))
-    table = Q_VALUES.empty(spark)
-    if last_week := store.notes.get("week_start"):
-        games = games.where(F.col("week_start") > last_week)
-        table = store.read("weekly_q_values").where(F.col("week_start") == last_week)
-
+    store, week_start = Store(spark, store_path), F.expr("trunc(date(ended_at), 'week')")
+    no_weeks = Q_VALUES.empty(spark).selectExpr("date(NULL) AS week_start", *ENTRY, "q", "0L AS n_updates")
     with scratch_scope():
+        with store.commit() as draft:
+            first_changed = _record_changes(draft, log_path).agg(F.min(week_start)).first()[0] or date.max
+            valid = store.read("weekly_q_values", no_weeks).where(F.col("week_start") < first_changed)
+            valid = draft.replace(weekly_q_values=valid)["weekly_q_values"]
+            last_week = valid.agg(F.max("week_start")).first()[0]
+            draft.notes["week_start"] = last_week and last_week.isoformat()
+
+        table = valid.where(F.col("week_start") == last_week)
+        games = store.read("learned_games").withColumn("week_start", week_start)
+        games = games.where(F.col("week_start") > last_week) if last_week else games
         summaries = materialize(summarise_batches(games, ["week_start"], rates), "weeks")
         for (week,) in sorted(summaries.select("week_start").distinct().collect()):
             updated = apply_batch(table, summaries.where(F.col("week_start") == week), rates=rates)
             with store.commit(week_start=week.isoformat()) as draft:
                 version = updated.select(F.lit(week).alias("week_start"), "*")
                 table = draft.append(weekly_q_values=version)["weekly_q_values"]
-    if "weekly_q_values" not in store.tables:
-        no_weeks = table.selectExpr("date(NULL) AS week_start", *ENTRY, "q", "0L AS n_updates")
-        return publish(spark, store_path, weekly_q_values=no_weeks)
     return store
 
 
-def _starting_table(store: Store, table: Table, initial_path: str | None) -> DataFrame:
-    return load_learned(store.spark, table, store.root if table.name in store.tables else initial_path)
+def _games(spark: SparkSession, log_path: str) -> DataFrame:
+    return replay(MOVES.read(spark, log_path)).select(*GAME_COLUMNS)
 
 
-def _finished_games(spark: SparkSession, log_path: str) -> DataFrame:
-    return replay(MOVES.read(spark, log_path)).where("outcome != 'open'").select(*GAME_COLUMNS)
+def _record_changes(draft: Draft, log_path: str) -> DataFrame:
+    """Bring ``learned_games`` up to date with the log.
 
+    Returns the finished games to learn, with ``weight`` 1, and the learned games that they replace, with -1.
+    """
 
-def _record_new_games(draft: Draft, log_path: str) -> DataFrame:
-    """Add the log's finished games that aren't learned yet to ``learned_games``, and return them."""
-    games = _finished_games(draft.spark, log_path)
-    if "learned_games" in draft.tables:
-        games = games.join(draft.read("learned_games"), "episode_id", "left_anti")
-    return draft.append(learned_games=games)["learned_games"]
+    def record(games: DataFrame) -> DataFrame:
+        written = draft.upsert("learned_games", games, ["episode_id"], keep=_IS_FINISHED)
+        return written.where(_IS_FINISHED).withColumn("weight", F.lit(1))
+
+    games = _games(draft.spark, log_path)
+    if "learned_games" not in draft.tables:
+        return record(games.where(_IS_FINISHED))
+    learned = draft.read("learned_games").select("episode_id", F.struct(*GAME_COLUMNS).alias("before"))
+    now = F.when(F.expr(_IS_FINISHED), F.struct(*GAME_COLUMNS))
+    changed = materialize(games.join(learned, "episode_id", "left").where(~now.eqNullSafe(F.col("before"))), "changes")
+    taken_back = changed.where("before IS NOT NULL").selectExpr("before.*", "-1 AS weight")
+    return record(changed.drop("before")).unionByName(taken_back)
+
+
+def _players_to_relearn(changes: DataFrame, learned: DataFrame, order_matters: bool) -> DataFrame:
+    place = F.struct(*GAME_ORDER)
+    players = changes.groupBy("player_id").agg(F.min(place).alias("first"), F.expr("min(weight) < 0 AS takes_back"))
+    if not order_matters:
+        return players.where("takes_back").select("player_id")
+    progress = learned.groupBy("player_id").agg(F.max(place).alias("learned_to"))
+    return players.join(progress, "player_id").where("first <= learned_to").select("player_id")
+
+
+def _swapped(rows: DataFrame, replacements: DataFrame, players: DataFrame, spread_by: str) -> DataFrame:
+    """The rows, with those of some players taken from the replacements instead."""
+    kept = spread_join(rows, players, ["player_id"], [spread_by], "left_anti")
+    taken = spread_join(replacements, players, ["player_id"], [spread_by], "left_semi")
+    return materialize(kept.unionByName(taken), "relearning")

@@ -13,7 +13,7 @@ from tallygrove.operators.word_games import (
     unusable_attempts,
     with_letter,
 )
-from tallygrove.sources.scratch import materialize, scratch_scope
+from tallygrove.session import JSON_SETTINGS, default_settings
 from tallygrove.sources.store import Store, publish
 from tallygrove.sources.tables import API_RESPONSES, ATTEMPTS, WORD_SESSIONS
 
@@ -26,17 +26,15 @@ def settle_sessions(
     """Replace ``sessions`` with how each one stands, and ``rejected_attempts`` with invalid and orphaned input."""
     letters = with_letter(ATTEMPTS.read(spark, attempts_path).select("session_id", "seq", "raw_text"))
     sessions = WORD_SESSIONS.read(spark, sessions_path).select("session_id", "secret")
-    with scratch_scope():
-        guesses = materialize(first_guesses(letters), "guesses")
-        unknown = materialize(guesses.select("session_id").join(sessions, "session_id", "left_anti"), "unknown")
-        return publish(
-            spark,
-            store_path,
-            sessions=as_shown(play_out(sessions, guesses, max_misses)).select(*SESSION_COLUMNS),
-            rejected_attempts=unusable_attempts(letters, unknown),
-        )
+    store = Store(spark, store_path)
+    with store.commit() as draft:
+        settled = as_shown(play_out(sessions, first_guesses(letters), max_misses)).select(*SESSION_COLUMNS)
+        settled = draft.replace(sessions=settled)["sessions"]
+        draft.replace(rejected_attempts=unusable_attempts(letters, settled))
+    return store
 
 
 def prepare_puzzles(spark: SparkSession, responses_path: str, store_path: str) -> Store:
     """Replace ``puzzles`` with one ready puzzle per stored reply of the word service."""
-    return publish(spark, store_path, puzzles=puzzles(API_RESPONSES.read(spark, responses_path)))
+    with default_settings(spark, JSON_SETTINGS):
+        return publish(spark, store_path, puzzles=puzzles(API_RESPONSES.read(spark, responses_path)))

@@ -9,7 +9,7 @@ from tallygrove.operators import game_stats
 from tallygrove.operators.best_play import blunders
 from tallygrove.operators.games import accepted_moves, transitions
 from tallygrove.operators.logged_graph import logged_best_play
-from tallygrove.plans.game_logs import append_history, ingest_clicks
+from tallygrove.plans.game_logs import append_history, export_history_files, ingest_clicks
 from tallygrove.queries.inputs import games_with_engine, logged_games
 from tallygrove.sources.scratch import new_folder
 from tallygrove.sources.tables import MOVES, SAVED_FILES
@@ -82,3 +82,9 @@ def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's saved history of move patterns, with every finished game appended in order."""
     store = append_history(spark, MOVES.path(data_dir), SAVED_FILES.path(data_dir), new_folder(spark, "history"))
     return store.read("history")
+
+
+def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's history, with every finished game appended, as the JSON array file that the game loads."""
+    folder = new_folder(spark, "export")
+    return export_history_files(spark, MOVES.path(data_dir), SAVED_FILES.path(data_dir), folder).read("documents")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators import state_values
+from tallygrove.operators.advice import backtest
 from tallygrove.operators.logged_graph import settled_q
 from tallygrove.operators.policy import agreement
 from tallygrove.plans import learning
@@ -37,6 +38,11 @@ def state_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_values.value_history(logged_games(spark, data_dir), STATE_VALUES.load(spark, data_dir))
 
 
+def advice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move that the machine would have chosen at each logged turn, knowing only the player's earlier games."""
+    return backtest(logged_games(spark, data_dir), STATE_VALUES.load(spark, data_dir))
+
+
 def state_value_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players' stored values merged into one table, weighted by visits."""
     store = learning.pool_state_values(spark, STATE_VALUES.path(data_dir), new_folder(spark, "pool"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators import replies, word_games
 from tallygrove.plans.word_games import prepare_puzzles, settle_sessions
 from tallygrove.queries.inputs import played_sessions
-from tallygrove.sources.scratch import new_folder
+from tallygrove.session import JSON_SETTINGS, default_settings
+from tallygrove.sources.scratch import materialize, new_folder
 from tallygrove.sources.tables import API_RESPONSES, ATTEMPTS, WORD_SESSIONS
 
 
@@ -53,17 +57,23 @@ def puzzle_setup_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clue_from_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clue in each dictionary reply, telling empty replies from broken ones."""
-    clues = replies.read_clues(API_RESPONSES.load(spark, data_dir))
+    clues = _from_replies(spark, data_dir, replies.read_clues)
     return clues.selectExpr("response_id", "coalesce(word, '') AS word", "outcome", "clue").distinct()
 
 
 def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how often each service left a game with the fallback word or without a clue."""
-    return replies.daily_health(API_RESPONSES.load(spark, data_dir))
+    return _from_replies(spark, data_dir, replies.daily_health)
 
 
 def session_clues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest clue that was on hand when each session started, next to how the session ended."""
     sessions = word_games.as_shown(played_sessions(spark, data_dir))
     started = sessions.select("session_id", "secret", "started_at", "status")
-    return replies.clues_at_start(started, API_RESPONSES.load(spark, data_dir)).drop("secret", "started_at")
+    return _from_replies(spark, data_dir, partial(replies.clues_at_start, started)).drop("secret", "started_at")
+
+
+def _from_replies(spark: SparkSession, data_dir: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse the stored replies now, so that the caller's session needs no setting of ours when the result is used."""
+    with default_settings(spark, JSON_SETTINGS):
+        return materialize(read(API_RESPONSES.load(spark, data_dir)), "replies")

@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Without this, Spark takes a JSON object that repeats a name for malformed.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
+    **JSON_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

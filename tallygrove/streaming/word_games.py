@@ -10,6 +10,7 @@ from tallygrove.operators.replies import good_clues, newest_per_word
 from tallygrove.operators.skew import spread_join
 from tallygrove.operators.word_games import MAX_MISSES, as_shown, first_guesses, play_out, with_letter
 from tallygrove.plans.word_games import SESSION_COLUMNS
+from tallygrove.session import JSON_SETTINGS, default_settings
 from tallygrove.sources.scratch import materialize
 from tallygrove.sources.store import Draft, Store
 from tallygrove.sources.tables import API_RESPONSES, ATTEMPTS, WORD_SESSIONS
@@ -54,9 +55,10 @@ def stream_word_sessions(
 
 def stream_clues(spark: SparkSession, responses_folder: str, store_path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each word's newest good clue in the table ``clues``. An older or failed reply never replaces one."""
-    newest = newest_per_word(good_clues(read_stream(spark, API_RESPONSES, responses_folder, pace)))
 
     def apply(touched: DataFrame, draft: Draft) -> None:
         draft.upsert("clues", touched, ["word"])
 
-    return start(newest, Store(spark, store_path), apply, pace, "update")
+    with default_settings(spark, JSON_SETTINGS):
+        newest = newest_per_word(good_clues(read_stream(spark, API_RESPONSES, responses_folder, pace)))
+        return start(newest, Store(spark, store_path), apply, pace, "update")

@@ -1,7 +1,7 @@
 """Submitted boards, one at a time."""
 
-from tests.brute_force.games import free_cells, outcome_of, put, solve
-from tests.brute_force.learning import greedy, stored_q
+from tests.brute_force.games import RESULT, finished_games, free_cells, outcome_of, put, solve
+from tests.brute_force.learning import greedy, stored_q, stored_values
 
 
 def state_of(grid):
@@ -51,6 +51,23 @@ def move_advice_run(tables):
     return advice.values()
 
 
+def advice_backtest(tables):
+    table = stored_values(tables)
+    for game in finished_games(tables):
+        turns = [move for move in game.moves if move.mark == "O"]
+        for move in turns:
+            states = {cell: put(move.before, cell, "O") for cell in free_cells(move.before)}
+            scores = {
+                cell: solve(s, "X")[0] + 2 * table.get((game.player, s), (0.0, 0))[0] for cell, s in states.items()
+            }
+            best = max(scores.values())
+            advised = min(cell for cell, score in scores.items() if score >= best - 1e-9)
+            yield game.id, move.ply, game.player, move.action, advised, best, best - scores[move.action]
+        for move in turns:
+            value, visits = table.get((game.player, move.after), (0.0, 0))
+            table[game.player, move.after] = (value * visits + RESULT[game.outcome]) / (visits + 1), visits + 1
+
+
 def state_max_q(tables):
     table = stored_q(tables)
     for board, *position in valid_boards(tables):

@@ -111,7 +111,7 @@ def clue_in(reply):
         if not isinstance(value[0], dict):
             return error
         value = value[0].get(member)
-        if value in (None, [], {}, ""):
+        if not value:
             return "none", None
         if not isinstance(value, kind):
             return error

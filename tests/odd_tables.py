@@ -189,7 +189,8 @@ def _attempts(rng: random.Random) -> list[tuple]:
 
 
 def _responses(rng: random.Random) -> list[tuple]:
-    members = ["null", "[]", "{}", '""', "0", "false", '"x"', "[1]", "[null]", "[{}]", "[[]]", '{"a": 1}']
+    members = ["null", "[]", "{}", '""', "0", "-0.0", "0e5", "0.5", "false", "true"]
+    members += ['"x"', "[1]", "[null]", "[{}]", "[[]]", '{"a": 1}']
     definitions = [json.dumps(text) for text in (" padded ", "x" * 120, "🙂" * 121, 'a "quoted"\nline', "[1]")] * 12
     clue_bodies = [f'[{{"meanings": {member}}}]' for member in members]
     clue_bodies += [f'[{{"meanings": [{{"definitions": {member}}}]}}]' for member in members]

@@ -30,6 +30,7 @@ BRUTE_FORCE = {
 
 # Between them these reach every salted join and every sliced window.
 WITH_LARGE_INPUT_PATH = [
+    "advice_backtest",
     "classify_attempts",
     "csv_discover",
     "episode_log_ingest",
