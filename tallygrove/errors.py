@@ -10,7 +10,7 @@ class NoCsvFiles(InputError):
 
 
 class NotTrainable(InputError):
-    """No model can be trained: there are no features, no complete rows, or too many categories."""
+    """No model can be trained: there are no features or no complete rows."""
 
 
 class NotSaved(InputError):

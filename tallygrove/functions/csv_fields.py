@@ -34,6 +34,8 @@ MISSING_MARKERS = (
     "null",
 )
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -49,6 +51,21 @@ def is_well_quoted(line: str) -> Column:
     return F.expr(f"""NOT contains({line}, '"') OR {line} RLIKE r'{_LINE}'""")
 
 
+def opens_field(line: str) -> Column:
+    """Whether the line is a well-quoted start of a record that ends inside a quoted field."""
+    return F.expr(f"""contains({line}, '"')""") & is_well_quoted(f"""concat({line}, '"')""")
+
+
+def continues_field(line: str) -> Column:
+    """Whether the line, begun inside a quoted field, is well quoted and also ends inside one."""
+    return F.expr(f"""NOT contains({line}, '"')""") | is_well_quoted(f"""concat('"', {line}, '"')""")
+
+
+def closes_field(line: str) -> Column:
+    """Whether the line, begun inside a quoted field, is a well-quoted end of its record."""
+    return F.expr(f"""contains({line}, '"')""") & is_well_quoted(f"""concat('"', {line})""")
+
+
 def split_fields(line: str) -> Column:
     """The unquoted fields of a well-quoted line."""
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""

@@ -46,11 +46,6 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.lit(list(texts)).cast("array<string>")
 
 
-def position_in(texts: Iterable[str], value: str) -> Column:
-    """Where the SQL expression ``value`` stands among the texts, from 0; null if it isn't one of them."""
-    return F.nullifzero(F.array_position(text_array(texts), F.expr(value))).cast("int") - 1
-
-
 def shortened(text: Column, limit: int) -> Column:
     """The text if it has at most ``limit`` characters, else as much as fits before an ellipsis."""
     cut = F.concat(F.substring(text, 1, limit - len(ELLIPSIS)), F.lit(ELLIPSIS))

@@ -6,12 +6,13 @@ same for one header as for a million, and names may differ by case alone or hold
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.csv_fields import (
+    BYTE_ORDER_MARK,
     as_number,
     field_values,
     folder_of,
@@ -23,34 +24,43 @@ from tallygrove.functions.csv_fields import (
 )
 from tallygrove.functions.evaluation import evaluate_once
 from tallygrove.functions.missing import has_no_null
-from tallygrove.operators.skew import SOURCE_TASK, measured, over_all_cores, spread_join
+from tallygrove.operators.skew import SOURCE_TASK, is_small, measured, over_all_cores, spread_join
 from tallygrove.sources.scratch import materialize
 
 ROLE_OF_TYPE = "if(column_type IN ('long', 'double'), 'numeric', 'categorical')"
+IS_BLANK_BEFORE_HEADER = f"trim(BOTH ' {BYTE_ORDER_MARK}' FROM {{}}) = ''"
 
 
 class CsvFiles:
     """The files behind distinct rows of ``(file_path, line_no, line_text)``.
 
     Each table is computed when it is first asked for and then kept in shared scratch space. With
-    ``keep_lines=False`` the parsed lines are not kept, which suits a caller that passes over them only once.
+    ``keep_lines=False`` the parsed lines are not kept, which suits a caller that passes over them only once. With
+    ``keep_text`` records keep their ``line_text`` too. ``first_lines`` are rows that are cheaper to search for the
+    headers: any, repeated or not, that include each file's first line that isn't blank, or else a blank one.
     """
 
-    def __init__(self, lines: DataFrame, keep_lines: bool = True):
+    def __init__(
+        self, lines: DataFrame, keep_lines: bool = True, keep_text: bool = False, first_lines: DataFrame | None = None
+    ):
         self._lines = lines
+        self._first_lines = lines if first_lines is None else first_lines
         self._keep_lines = keep_lines
+        self._keep_text = keep_text
 
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file: its ``folder``, the ``header_line`` number and the ``column_names``.
 
         The header is the first line that isn't blank. A file without one, or with a badly quoted one, has no
-        columns.
+        columns. A byte order mark is not part of the first name.
         """
+        is_blank = IS_BLANK_BEFORE_HEADER.format("line_text")
         first_lines = (
-            self._lines.groupBy("file_path")
-            .agg(F.expr("min(if(trim(line_text) = '', NULL, struct(line_no, line_text))) AS header"))
-            .withColumn("fields", F.when(is_well_quoted("header.line_text"), split_fields("header.line_text")))
+            self._first_lines.groupBy("file_path")
+            .agg(F.expr(f"min(if({is_blank}, NULL, struct(line_no, line_text))) AS header"))
+            .withColumn("text", F.ltrim("header.line_text", F.lit(BYTE_ORDER_MARK)))
+            .withColumn("fields", F.when(is_well_quoted("text"), split_fields("text")))
         )
         headers = first_lines.select(
             "file_path",
@@ -68,7 +78,7 @@ class CsvFiles:
         reason = """CASE WHEN width = 0 AND line_no > header_line THEN 'header'
                          WHEN fields IS NULL THEN 'quoting'
                          WHEN size(fields) > width THEN 'too_many_fields' END"""
-        split = lines.where("line_no > header_line OR width = 0").withColumn(
+        split = lines.where("line_no > header_line OR (width = 0 AND line_no = header_line)").withColumn(
             "fields", F.when(is_well_quoted("line_text"), split_fields("line_text"))
         )
         parsed = (
@@ -78,17 +88,21 @@ class CsvFiles:
                 "file_path",
                 "line_no",
                 "reason",
-                F.expr("if(reason IS NULL, NULL, line_text) AS line_text"),
+                F.expr(f"if(reason IS NOT NULL OR {self._keep_text}, line_text, NULL) AS line_text"),
                 F.when(F.isnull("reason"), field_values("fields", "width")).alias("values"),
             )
         )
         return materialize(parsed, "parsed-lines") if self._keep_lines else parsed
 
+    def parse_now(self) -> DataFrame:
+        """Compute :attr:`parsed_lines` at once, after which the given lines are not read again."""
+        return self.parsed_lines
+
     @property
     def records(self) -> DataFrame:
         """The good records, with one of ``values`` per column of the file and null where it is missing."""
         return self.parsed_lines.where("reason IS NULL").select(
-            "file_path", "line_no", "values", has_no_null("values").alias("is_complete")
+            "file_path", "line_no", "line_text", "values", has_no_null("values").alias("is_complete")
         )
 
     @property
@@ -138,14 +152,20 @@ class CsvFiles:
 
         ``is_complete`` tells whether the value's record has no gap.
         """
-        details = [name for name in columns.columns if name != "file_path"]
-        wanted = columns.groupBy("file_path").agg(F.collect_list(F.struct(*details)).alias("wanted"))
-        return (
-            self.join_files(self.records, wanted)
-            .selectExpr("file_path", "line_no", "is_complete", "values", "inline(wanted)")
-            .selectExpr("file_path", "line_no", "is_complete", *details, "values[ordinal] AS value")
-            .where("value IS NOT NULL")
+        return wanted_values(self.join_files(self.records, wanted_by_file(columns)))
+
+    def records_with(self, *per_file: DataFrame) -> list[DataFrame]:
+        """:meth:`join_files` of the records with each of several tables, for at most one shuffle of the records."""
+        names = [f"facts{index}" for index in range(len(per_file))]
+        packed = (
+            table.select("file_path", F.struct(*table.drop("file_path").columns).alias(name))
+            for name, table in zip(names, per_file)
         )
+        facts = measured(reduce(lambda a, b: a.join(b, "file_path", "full"), packed), "per-file")
+        joined = spread_join(self.records, facts, ["file_path"], ["line_no"])
+        if not is_small(facts):
+            joined = materialize(joined, "records-with-facts")
+        return [joined.where(F.isnotnull(name)).select(*self.records.columns, f"{name}.*") for name in names]
 
     @staticmethod
     def join_files(lines: DataFrame, per_file: DataFrame) -> DataFrame:
@@ -153,6 +173,18 @@ class CsvFiles:
         return spread_join(lines, measured(per_file, "per-file"), ["file_path"], spread_by=["line_no", SOURCE_TASK])
 
 
+def wanted_by_file(columns: DataFrame) -> DataFrame:
+    """Chosen rows of :attr:`CsvFiles.columns` as one array ``wanted`` per file."""
+    details = columns.drop("file_path").columns
+    return columns.groupBy("file_path").agg(F.collect_list(F.struct(*details)).alias("wanted"))
+
+
+def wanted_values(records: DataFrame) -> DataFrame:
+    """:meth:`CsvFiles.values_of` for records that already have their file's ``wanted`` columns."""
+    cells = records.selectExpr("file_path", "line_no", "is_complete", "values", "inline(wanted)")
+    return cells.withColumn("value", F.expr("values[ordinal]")).drop("values").where("value IS NOT NULL")
+
+
 def file_listing(lines: DataFrame) -> DataFrame:
     """Each file's folder and number of lines."""
     sizes = lines.groupBy("file_path").agg(F.expr("count(line_no) AS n_lines"))

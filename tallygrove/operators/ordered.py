@@ -21,6 +21,11 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **amounts:
     return _accumulate(rows.withColumns(amounts), keys, order, list(amounts), F.sum)
 
 
+def running_maxima(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
+    """Like :func:`running_sums`, for the greatest non-null value so far."""
+    return _accumulate(rows.withColumns(values), keys, order, list(values), F.max)
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add each row's position within its key, from 1. ``order`` must leave no ties within a key."""
     return running_sums(rows, keys, order, **{name: F.lit(1)})

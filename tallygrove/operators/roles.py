@@ -83,6 +83,14 @@ def detect_spec(schema: StructType, exclude: Sequence[str] = ()) -> ModelSpec:
     return ModelSpec(None, target.name, target_type, *features)
 
 
+def count_classes(target: Column | str) -> Column:
+    """The number of distinct non-null targets, without shuffling them.
+
+    The sketch keeps every 63-bit hash up to 64 of them, so the count is exact well past :data:`MAX_NUMERIC_CLASSES`.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(target, 6))
+
+
 def planned_task(n_features: str, n_training: str, n_distinct_numbers: str) -> Column:
     """``regression`` or ``classification``, or why there can be neither: ``no_features`` or ``no_rows``."""
     return F.expr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.missing import category_text, finite, is_present
 from tallygrove.operators.distributions import N_BINS, count_bins
-from tallygrove.operators.roles import detect_spec, detect_target, has_values, planned_task, role_of
+from tallygrove.operators.roles import count_classes, detect_spec, detect_target, has_values, planned_task, role_of
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -41,14 +41,13 @@ def training_plan(table: DataFrame) -> DataFrame:
     """One row with the detected target and features, the complete rows, and the task that they call for."""
     spec = detect_spec(table.schema)
     is_complete = has_values(table, [*spec.features, spec.target])
-    target = F.when(is_complete, finite(spec.target) if spec.has_numeric_target else 0)
+    target = F.when(is_complete, finite(spec.target) + 0.0 if spec.has_numeric_target else 0)
     return (
-        table.groupBy(target.alias("target"))
-        .agg(F.expr("count(*) AS n"))
+        table.select(target.alias("target"))
         .agg(
-            F.expr("coalesce(sum(n), 0) AS n_records"),
-            F.expr("coalesce(sum(if(target IS NULL, 0, n)), 0) AS n_training"),
-            F.expr("count(target) AS n_distinct"),
+            F.expr("count(*) AS n_records"),
+            F.expr("count(target) AS n_training"),
+            count_classes("target").alias("n_distinct"),
         )
         .select(
             F.lit(spec.target).alias("target"),

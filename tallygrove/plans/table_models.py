@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.missing import quoted
+from tallygrove.operators.diagnostics import error_histograms, prediction_counts, residuals
+from tallygrove.operators.distributions import top_values
 from tallygrove.operators.encoding import as_model_input
 from tallygrove.operators.forest import Forest, ForestSettings, train_forest
-from tallygrove.operators.roles import ABSENT_CATEGORY, ABSENT_NUMBER, ModelSpec, detect_spec
-from tallygrove.operators.table_profile import column_profile
+from tallygrove.operators.roles import (
+    ABSENT_CATEGORY,
+    ABSENT_NUMBER,
+    REGRESSION,
+    ModelSpec,
+    detect_spec,
+    names_with_role,
+)
+from tallygrove.operators.table_profile import category_values, column_histograms, column_profile
 from tallygrove.sources.models import has_model, load_model, save_model
-from tallygrove.sources.store import Store, publish
+from tallygrove.sources.scratch import scratch_scope
+from tallygrove.sources.store import Store
 
 
 def analyse_table(
@@ -25,35 +36,51 @@ def analyse_table(
     exclude: Sequence[str] = (),
     settings: ForestSettings = ForestSettings(),
 ) -> Store:
-    """Score a Parquet table, first training a model on it if none is saved, and replace ``scored`` and ``columns``.
+    """Score a Parquet table, first training a model on it if none is saved, and replace its report.
 
-    Target, features and task are detected. ``exclude`` names columns to ignore, such as ids.
+    Target, features and task are detected. ``exclude`` names columns to ignore, such as ids. ``scored`` has each whole
+    ``record`` beside its prediction. The pages are ``overview``, ``columns`` and, where there are such columns,
+    ``histograms`` and ``top_categories``. A regression on a table that has the target adds ``residual_histogram``, and
+    any other case ``prediction_counts``.
     """
     table = spark.read.parquet(str(table_path))
     if retrain or not has_model(spark, model_path):
-        train_on_table(table, model_path, detect_spec(table.schema, exclude), settings)
-    record = F.struct(*map(quoted, table.columns))
-    scored = score_table(table.withColumn("_record", record), model_path, ["_record"])
-    return publish(
-        spark,
-        report_path,
-        scored=scored.selectExpr("_record AS record", "scored", "prediction", "predicted"),
-        columns=column_profile(table.drop(*exclude)),
+        forest = train_on_table(table, model_path, detect_spec(table.schema, exclude), settings)
+    else:
+        forest = load_model(spark, model_path)
+    spec, reports = forest.spec, Store(spark, report_path)
+    scored = _score(table.withColumn("_record", F.struct(*map(quoted, table.columns))), forest, ["_record"]).select(
+        F.col("_record").alias("record"),
+        F.lit(spec.target).alias("target"),
+        F.lit(spec.task).alias("task"),
+        F.expr(f"if({spec.has_numeric_target}, double(label), NULL) AS actual"),
+        F.col("trainable").alias("is_complete"),
+        "scored",
+        "prediction",
+        "predicted",
     )
+    with scratch_scope(), reports.commit(**asdict(spec)) as draft:
+        draft.clear()
+        written = draft.append(scored=scored, **_column_pages(table.drop(*exclude)))
+        has_truth = spec.task == REGRESSION and spec.target in table.columns
+        draft.append(**_prediction_pages(written["scored"], spec, has_truth))
+    return reports
 
 
 def train_on_table(
     table: DataFrame, model_path: str, spec: ModelSpec, settings: ForestSettings = ForestSettings()
 ) -> Forest:
     """Train on the table's complete rows and save the model."""
-    forest = train_forest(as_model_input(table, spec, []), spec, settings)
-    save_model(table.sparkSession, forest, model_path)
-    return forest
+    with scratch_scope():
+        return save_model(table.sparkSession, train_forest(as_model_input(table, spec, []), spec, settings), model_path)
 
 
 def score_table(table: DataFrame, model_path: str, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` of every row, with the saved model's predictions. Absent features get defaults."""
-    forest = load_model(table.sparkSession, model_path)
+    return _score(table, load_model(table.sparkSession, model_path), keep)
+
+
+def _score(table: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
     spec = forest.spec
     defaults = {
         name: F.lit(ABSENT_NUMBER if name in spec.numeric_features else ABSENT_CATEGORY)
@@ -61,3 +88,32 @@ def score_table(table: DataFrame, model_path: str, keep: Sequence[str]) -> DataF
         if name not in table.columns
     }
     return forest.score(as_model_input(table.withColumns(defaults), spec, list(keep)))
+
+
+def _column_pages(table: DataFrame) -> dict[str, DataFrame]:
+    pages = {"columns": column_profile(table)}
+    if numeric := names_with_role(table.schema, "numeric"):
+        pages["histograms"] = column_histograms(table, numeric)
+    if categorical := names_with_role(table.schema, "categorical"):
+        pages["top_categories"] = top_values(category_values(table, categorical), ["column_name"])
+    return pages
+
+
+def _prediction_pages(scored: DataFrame, spec: ModelSpec, has_truth: bool) -> dict[str, DataFrame]:
+    error = f"if({has_truth}, prediction - actual, NULL)"
+    overview = scored.agg(
+        F.lit(spec.target).alias("target"),
+        F.lit(spec.task).alias("task"),
+        F.lit(", ".join(spec.numeric_features)).alias("numeric_features"),
+        F.lit(", ".join(spec.categorical_features)).alias("categorical_features"),
+        F.expr("count(*) AS n_records"),
+        F.expr("count_if(is_complete) AS n_complete"),
+        F.expr("count_if(scored) AS n_scored"),
+        F.expr(f"avg({error}) AS mean_error"),
+        F.expr(f"sqrt(avg(pow({error}, 2))) AS rmse"),
+    )
+    if has_truth:
+        pairs = residuals(scored, ["target"], "actual", "prediction")
+        return {"overview": overview, "residual_histogram": error_histograms(pairs, "target", "predicted")}
+    labels = scored.selectExpr("target", "coalesce(predicted, string(prediction)) AS predicted")
+    return {"overview": overview, "prediction_counts": prediction_counts(labels, "target", "predicted")}

@@ -11,8 +11,8 @@ from tallygrove.operators.csv_folders import CsvFolders
 from tallygrove.operators.csv_parsing import CsvFiles, file_listing
 from tallygrove.operators.ordered import numbered
 from tallygrove.operators.skew import spread_join
-from tallygrove.plans.folder_models import train_folder_models
-from tallygrove.sources.csv_files import listed_lines
+from tallygrove.plans.folder_models import score_folders, train_folder_models
+from tallygrove.sources.csv_files import listed_lines, open_lines
 from tallygrove.sources.scratch import new_folder
 from tallygrove.sources.store import publish
 from tallygrove.sources.tables import CSV_LINES
@@ -40,13 +40,13 @@ def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's own column names, types and roles, from all its values."""
-    csv = CsvFiles(_lines(spark, data_dir), keep_lines=False)
+    csv = _files(spark, data_dir, keep_lines=False)
     return csv.columns.select("file_path", "ordinal", "column_name", "column_type", "role", "n_values")
 
 
 def folder_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's columns merged by name, with widened types and counts of what is missing."""
-    return CsvFolders(CsvFiles(_lines(spark, data_dir), keep_lines=False)).columns.drop("n_values")
+    return CsvFolders(_files(spark, data_dir, keep_lines=False)).columns.drop("n_values")
 
 
 def folder_training_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +78,15 @@ def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-bin histograms of the first four numeric columns of every file."""
-    return csv_reports.numeric_histograms(CsvFiles(_lines(spark, data_dir)))
+    csv = _files(spark, data_dir)
+    columns = csv_reports.histogram_columns(csv)
+    return csv_reports.numeric_histograms(csv.join_files(csv.records, columns), columns)
 
 
 def file_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of the first three categorical columns of every file."""
-    return csv_reports.top_categories(CsvFiles(_lines(spark, data_dir)))
+    csv = _files(spark, data_dir)
+    return csv_reports.top_categories(csv.join_files(csv.records, csv_reports.category_columns(csv)))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake files fitted to the exam model's features: absent columns get defaults, gaps stay gaps."""
-    return align_features(CsvFiles(_lines(spark, data_dir, INTAKE_FOLDER)), EXAM_NUMBERS, EXAM_CATEGORIES)
+    return align_features(_files(spark, data_dir, INTAKE_FOLDER), EXAM_NUMBERS, EXAM_CATEGORIES)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +109,17 @@ def model_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_folder_models(spark, CSV_LINES.path(data_dir), new_folder(spark, "models")).read("summary")
 
 
-def _lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
-    return listed_lines(CSV_LINES.load(spark, data_dir), *folders).distinct()
+def folder_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every folder with what that folder's own saved model predicts for it."""
+    lines_path = CSV_LINES.path(data_dir)
+    models = train_folder_models(spark, lines_path, new_folder(spark, "models"))
+    scored = score_folders(spark, lines_path, models.root, new_folder(spark, "scores")).read("scored")
+    return scored.drop("folder", "record")
+
+
+def _files(spark: SparkSession, data_dir: str, *folders: str, keep_lines: bool = True) -> CsvFiles:
+    return open_lines(CSV_LINES.load(spark, data_dir), *folders, keep_lines=keep_lines)
 
 
 def _folders(spark: SparkSession, data_dir: str, *folders: str) -> CsvFolders:
-    return CsvFolders(CsvFiles(_lines(spark, data_dir, *folders)))
+    return CsvFolders(_files(spark, data_dir, *folders))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.boards import CELLS, state_at
 from tallygrove.operators.roles import CLASSIFICATION, ModelSpec
-from tallygrove.plans.table_models import score_table, train_on_table
+from tallygrove.plans.table_models import analyse_table, score_table, train_on_table
 from tallygrove.queries.inputs import games_with_engine
 from tallygrove.queries.typed_tables import FIRST_HELD_OUT_DAY, IS_EARLY_RECORD, SCORE_MODEL, STANDING_MODEL
 from tallygrove.sources.scratch import materialize, new_folder
@@ -29,6 +29,16 @@ def forest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_students(spark, data_dir, STANDING_MODEL).select("record_id", "trained_on", "scored", "predicted")
 
 
+def table_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student record with the prediction of a model whose target, features and task were all detected."""
+    reports = analyse_table(
+        spark, STUDENT_RECORDS.path(data_dir), new_folder(spark, "model"), new_folder(spark, "report")
+    )
+    return reports.read("scored").selectExpr(
+        "record.record_id", "target", "task", "actual", "is_complete AS trained_on", "scored", "prediction"
+    )
+
+
 def episode_outcome_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each later game, finished or not, as predicted from its first four moves by earlier games."""
     openings = materialize(

@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping
 from functools import reduce
 from operator import or_
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.functions.csv_fields import folder_of
-from tallygrove.operators.ordered import numbered
-from tallygrove.operators.skew import over_all_cores, spread_join
+from tallygrove.functions.csv_fields import closes_field, continues_field, folder_of, opens_field
+from tallygrove.operators.csv_parsing import IS_BLANK_BEFORE_HEADER, CsvFiles
+from tallygrove.operators.ordered import numbered, running_maxima
+from tallygrove.operators.skew import measured, over_all_cores, spread_join
 from tallygrove.session import default_settings
-from tallygrove.sources.filesystem import Location, escape_glob
+from tallygrove.sources.filesystem import Location
 from tallygrove.sources.scratch import materialize
 from tallygrove.sources.tables import CSV_LINES
 
+# Looking recursively is what keeps Spark from taking subfolders for partitions. Their files are filtered out.
+CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+TEXT_OPTIONS = {
+    "lineSep": "\n",
+    # No character of a name is a pattern.
+    "__globPaths__": "false",
+    # Hadoop's local checksum files can't be named after a file with a colon in its name.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+_LINE = ["file_path", "line_no"]
+_WITHOUT_RETURN = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+
 
 def listed_lines(lines: DataFrame, *folders: str) -> DataFrame:
     """The rows of a table of lines that belong to visible ``*.csv`` files, in the given folders or all."""
@@ -30,52 +47,77 @@ def listed_lines(lines: DataFrame, *folders: str) -> DataFrame:
     return listed
 
 
-def list_csv_files(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, int]:
-    """Name and size of the visible ``*.csv`` files directly inside a folder, in name order."""
-    files = Location(spark, folder).file_sizes(f"{prefix}*.csv")
-    return {name: files[name] for name in sorted(files) if not name.startswith(".")}
+def open_lines(lines: DataFrame, *folders: str, keep_lines: bool = True, keep_text: bool = False) -> CsvFiles:
+    """The :func:`listed_lines` of a table in which rows may be repeated."""
+    listed = listed_lines(lines, *folders)
+    return CsvFiles(listed.distinct(), keep_lines, keep_text, first_lines=listed)
+
+
+def list_csv_files(spark: SparkSession, folder: str) -> pa.Table:
+    """``name`` and ``size`` of the visible ``*.csv`` files directly inside a folder."""
+    name = pc.field("name")
+    return Location(spark, folder).files().filter(pc.ends_with(name, ".csv") & ~pc.starts_with(name, "."))
+
 
+def is_directly_in(spark: SparkSession, folder: str, uri: str) -> Column:
+    """For the column ``uri`` of a file that was found below the folder, whether it lies in none of its subfolders."""
+    depth = F.regexp_count(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("/"))
+    return depth <= urlsplit(Location(spark, folder).uri()).path.rstrip("/").count("/") + 1
 
-def read_lines(spark: SparkSession, folder: str, files: Mapping[str, int], max_record_lines: int = 1) -> DataFrame:
-    """The numbered lines of files from :func:`list_csv_files`, as ``<folder name>/<file name>``.
 
-    Large files are read in parallel splits. An empty file gives one blank line without a number, so that it still
-    gets a report. Where quoted fields hold line breaks, up to ``max_record_lines`` lines count as one.
+def read_files(spark: SparkSession, folder: str, files: pa.Table, is_whole_folder: bool = True) -> CsvFiles:
+    """Parse files from :func:`list_csv_files`, which are then known as ``<folder name>/<file name>``.
+
+    Large files are read in parallel splits, and only the parsed lines are written down. Lines end at line feeds; a
+    carriage return before one is dropped unless it is quoted. An empty file has no columns, but still gets a report.
     """
-    prefix = f"{Location(spark, folder).name}/"
-    lines = CSV_LINES.empty(spark)
-    if names := [name for name, size in files.items() if size]:
-        splits = materialize(_read_splits(spark, str(folder), names), "raw-lines")
-        lines = _number_lines(splits).select(F.concat(F.lit(prefix), "name").alias("file_path"), "line_no", "line_text")
-    if max_record_lines > 1:
-        lines = _join_quoted_lines(lines, max_record_lines)
-    if empty := [prefix + name for name, size in files.items() if not size]:
-        placeholders = spark.createDataFrame(pa.table({"file_path": empty}))
-        lines = lines.union(placeholders.selectExpr("file_path", "bigint(NULL)", "''"))
-    return lines
-
-
-def _read_splits(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    prefix = F.lit(f"{Location(spark, folder).name}/")
+    blank_lines = spark.createDataFrame(files.filter(pc.field("size") == 0)).select(
+        F.concat(prefix, "name").alias("file_path"), F.expr("bigint(NULL) AS line_no"), F.expr("'' AS line_text")
+    )
+    files = files.filter(pc.field("size") > 0)
+    if not len(files):
+        return CsvFiles(CSV_LINES.empty(spark), first_lines=blank_lines)
+
+    # Every pass must cut the files alike, also if executors come or go in between.
+    n_cores = spark.sparkContext.defaultParallelism
+    layout = ("spark.sql.files.minPartitionNum", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with default_settings(spark, dict.fromkeys(layout, n_cores)):
+        splits = _read_splits(spark, str(folder), files["name"], is_whole_folder)
+        splits = splits.withColumn("file_path", F.concat(prefix, "name"))
+        offsets, may_span_lines = _measure_splits(splits)
+        lines = _number_lines(over_all_cores(splits), offsets)
+        first_lines = _number_lines(splits, offsets).where("line_no <= header_line")
+        if may_span_lines and (spans := _record_spans(lines.where("may_span_lines"))) is not None:
+            members = spans.withColumn("line_no", F.expr("explode(sequence(first_line, last_line))"))
+            lines = _join_spans(lines, materialize(members, "record-lines"))
+            first_lines = lines.where("line_no <= header_line")
+        lines, first_lines = (
+            rows.selectExpr(*_LINE, f"{_WITHOUT_RETURN} AS line_text") for rows in (lines, first_lines)
+        )
+        csv = CsvFiles(lines, first_lines=first_lines.union(blank_lines))
+        csv.parse_now()
+    return csv
+
+
+def _read_splits(spark: SparkSession, folder: str, names: pa.ChunkedArray, is_whole_folder: bool) -> DataFrame:
     """The lines with their file's ``name``, their ``split`` and a ``position`` that counts up within it."""
     # Spark skips any file whose name starts with an underscore. A Hadoop view shows it under another name.
-    view = uuid.uuid4().hex
-    hidden = {f"{view}{index}": name for index, name in enumerate(names) if name.startswith("_")}
+    view, is_hidden = uuid.uuid4().hex, pc.starts_with(names, "_")
+    hidden = {f"{view}{index}.csv": name for index, name in enumerate(names.filter(is_hidden).to_pylist())}
+    folder_uri = Location(spark, folder).uri()
     links = {
-        f"fs.viewfs.mounttable.{view}.link./{alias}": Location(spark, f"{folder}/{name}").uri()
-        for alias, name in hidden.items()
+        f"fs.viewfs.mounttable.{view}.link./{alias}": f"{folder_uri}/{quote(name)}" for alias, name in hidden.items()
     }
-    paths = [escape_glob(f"{folder}/{name}") for name in names if not name.startswith("_")]
+    paths = [folder] if is_whole_folder else [f"{folder}/{name}" for name in names.filter(pc.invert(is_hidden))]
     paths += [f"viewfs://{view}/{alias}" for alias in hidden]
+    text = spark.read.options(**CSV_FILES, **TEXT_OPTIONS, **links).text(paths)
 
     name = F.expr("url_decode(replace(substring_index(_metadata.file_path, '/', -1), '+', '%2B'))")
     if hidden:
-        true_names = F.map_from_arrays(F.lit(list(hidden)), F.lit(list(hidden.values())))
-        name = F.coalesce(F.try_element_at(true_names, name), name)
-    # Spark looks the paths up in a job, by default with a task for each.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with default_settings(spark, listing):
-        text = spark.read.options(**links).text(paths)
-    return text.select(
+        true_names = F.from_json(F.lit(json.dumps(hidden)), "map<string,string>")
+        name = F.when(name.startswith(view), F.try_element_at(true_names, name)).otherwise(name)
+    return text.where(is_directly_in(spark, folder, "_metadata.file_path")).select(
         name.alias("name"),
         F.expr("_metadata.file_block_start AS split"),
         F.expr("monotonically_increasing_id() AS position"),
@@ -83,38 +125,62 @@ def _read_splits(spark: SparkSession, folder: str, names: list[str]) -> DataFram
     )
 
 
-def _number_lines(splits: DataFrame) -> DataFrame:
-    """Add ``line_no`` from the line counts of the file's earlier splits, so that no file is sorted."""
-    earlier_lines = "sum(n_lines) OVER (PARTITION BY name ORDER BY split) - n_lines"
-    offsets = (
-        splits.groupBy("name", "split")
-        .agg(F.expr("min(position) AS first_position"), F.expr("count(*) AS n_lines"))
-        .selectExpr("name", "split", f"{earlier_lines} + 1 - first_position AS shift")
+def _measure_splits(splits: DataFrame) -> tuple[DataFrame, bool]:
+    """What numbers each split's lines without sorting the file, and whether any record may span lines."""
+    per_split = splits.groupBy("file_path", "split").agg(
+        F.expr("min(position) AS first_position"),
+        F.expr(f"min(if({IS_BLANK_BEFORE_HEADER.format(_WITHOUT_RETURN)}, NULL, position)) AS first_filled"),
+        F.expr("count(*) AS n_lines"),
+        F.bool_or(opens_field("line_text")).alias("opens"),
+        F.bool_or(closes_field(_WITHOUT_RETURN)).alias("closes"),
+    )
+    in_file = "OVER (PARTITION BY file_path)"
+    earlier_lines = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY split) - n_lines"
+    offsets = per_split.withColumn("shift", F.expr(f"{earlier_lines} + 1 - first_position")).selectExpr(
+        "file_path",
+        "split",
+        "shift",
+        f"coalesce(min(first_filled + shift) {in_file}, 1) AS header_line",
+        f"bool_or(opens) {in_file} AND bool_or(closes) {in_file} AS may_span_lines",
     )
-    offsets = materialize(offsets, "split-offsets")
-    shifted = spread_join(over_all_cores(splits), offsets, ["name", "split"], ["position"])
-    return shifted.selectExpr("name", "position + shift AS line_no", "line_text")
+    found = Observation()
+    offsets = materialize(offsets.observe(found, F.count_if("may_span_lines").alias("n_splits")), "split-offsets")
+    return offsets, found.get["n_splits"] > 0
+
+
+def _number_lines(splits: DataFrame, offsets: DataFrame) -> DataFrame:
+    shifted = spread_join(splits, offsets, ["file_path", "split"], ["position"])
+    return shifted.selectExpr("file_path", "position + shift AS line_no", "line_text", "header_line", "may_span_lines")
 
 
-def _join_quoted_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
-    """Merge the lines of each record that spans several, which unlike Spark's own option keeps files splittable.
+def _record_spans(lines: DataFrame) -> DataFrame | None:
+    """``first_line`` and ``last_line`` of each record that has several, or None if there is no such record.
 
-    Such a record runs from one line with an odd number of quotes to the next. If that is too far, or there is no
-    next, the lines stay apart and the quote counts as unclosed.
+    Such a record starts on a line that leaves a field open, and ends on the next line that doesn't just continue one,
+    provided that this line closes it properly. Otherwise the first line was cut off: it stands alone, and the lines
+    after it are read afresh. Unlike Spark's own option for such records, this keeps files splittable.
     """
-    line = ["file_path", "line_no"]
-    has_odd_quotes = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
-    members = (
-        numbered(lines.where(has_odd_quotes).select(*line), ["file_path"], ["line_no"], "nth")
-        .groupBy("file_path", F.expr("(nth + 1) DIV 2"))
-        .agg(F.expr("min(line_no) AS first_line"), F.expr("max(line_no) AS last_line"))
-        .where(f"last_line - first_line < {max_record_lines}")
-        .selectExpr("file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    turns = lines.where(~continues_field("line_text")).select(
+        *_LINE, opens_field("line_text").alias("opens"), closes_field(_WITHOUT_RETURN).alias("closes")
     )
-    members = materialize(members, "record-lines")
+    turns = numbered(materialize(turns, "quoted-lines"), ["file_path"], ["line_no"], "nth")
+    starts = turns.where("opens").selectExpr("file_path", "nth", "line_no AS first_line")
+    ends = turns.where("closes").selectExpr("file_path", "nth - 1 AS nth", "line_no AS last_line")
+    spans = materialize(starts.join(ends, ["file_path", "nth"]), "spans")
+    if spans.isEmpty():
+        return None
+    # A line such as a lone quote can both end a record and start one. Of spans chained that way, every other is real.
+    follows = spans.selectExpr("file_path", "nth + 1 AS nth", "true AS is_chained")
+    chained = measured(spans.join(follows, ["file_path", "nth"], "left"), "chained-spans")
+    chained = running_maxima(chained, ["file_path"], ["nth"], head=F.expr("if(is_chained, NULL, nth)"))
+    return chained.where("(nth - head) % 2 = 0").select("file_path", "first_line", "last_line")
+
+
+def _join_spans(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace the lines of each record that has several by one, under the number of the first."""
     merged = (
-        lines.join(members, line)
-        .groupBy("file_path", F.col("first_line").alias("line_no"))
+        lines.join(members, _LINE)
+        .groupBy("file_path", F.col("first_line").alias("line_no"), "header_line")
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text"))
     )
-    return lines.join(members, line, "left_anti").unionByName(merged)
+    return lines.join(members, _LINE, "left_anti").drop("may_span_lines").unionByName(merged)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._handle = self._hadoop_path(self.path)
         self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,13 +32,31 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
-    def file_sizes(self, pattern: str = "*") -> dict[str, int]:
-        """Name and size of the matching files directly inside this folder. A missing folder has none."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._glob(pattern) if entry.isFile()}
+    def files(self) -> pa.Table:
+        """``name`` and ``size`` of the files directly inside this folder. A missing folder has none.
+
+        The JVM maps and joins the entries, so the number of calls from Python doesn't grow with them.
+        """
+        apache = self._jvm.org.apache.commons
+
+        def each(objects: JavaObject, getter: str) -> JavaObject:
+            call = apache.collections4.TransformerUtils.invokerTransformer(getter)
+            return apache.collections4.CollectionUtils.collect(objects, call)
+
+        def texts(objects: JavaObject) -> pa.Array:
+            joined = apache.lang3.StringUtils.join(objects, "//")
+            return pa.array(joined.split("//") if joined else [], pa.string())
+
+        iterators = apache.collections4.IteratorUtils
+        entries = iterators.toList(iterators.getIterator(self._fs.listStatus(self._handle) if self.exists() else None))
+        names, sizes = texts(each(each(entries, "getPath"), "getName")), texts(each(entries, "getLen"))
+        return pa.table({"name": names, "size": sizes.cast(pa.int64())}).filter(
+            texts(each(entries, "isFile")).cast("bool")
+        )
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest matching name in this folder, however many there are."""
-        entries = self._glob(pattern)
+        entries = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
@@ -59,9 +80,6 @@ class Location:
         if self.exists() or not self._fs.rename(pending, self._handle):
             raise FileExistsError(f"{self.path} was written by another run")
 
-    def _glob(self, pattern: str) -> list:
-        return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
-
 
 def escape_glob(path: str) -> str:
     """Quote the characters that Spark's readers would take for a pattern."""

@@ -83,6 +83,8 @@ class Store(_Version):
         """Publish what the block writes, with the notes, as the next version. An error publishes nothing."""
         draft = Draft(self.spark, self.root, self.version + 1, copy.deepcopy(self.tables), self.notes | notes)
         yield draft
+        if draft.is_abandoned:
+            return
         manifest = json.dumps({"tables": draft.tables, "notes": draft.notes})
         _version_file(self.spark, self.root, draft.version).create_text(manifest)
         self.version, self.tables, self.notes = draft.version, draft.tables, draft.notes
@@ -91,6 +93,12 @@ class Store(_Version):
 class Draft(_Version):
     """The next version of a store while it is being written. The store itself still reads the old one."""
 
+    is_abandoned = False
+
+    def abandon(self) -> None:
+        """Publish no version after all."""
+        self.is_abandoned = True
+
     def clear(self) -> None:
         """Leave every earlier table out of this version."""
         self.tables.clear()
@@ -125,14 +133,15 @@ class Draft(_Version):
         table = self.tables.setdefault(name, {"schema": rows.schema.jsonValue(), "key": key, "parts": [], **merging})
         if table["key"] != key:
             raise ValueError(f"Table {name!r} of {self.root} has the key {table['key']}, not {key}")
-        part = self._write(name, rows, generation=0)
+        part = self._write(name, rows, key, generation=0)
         table["parts"].append(part)
         self._merge_newest_parts(name, table)
         return self._scan(table, [part])
 
-    def _write(self, name: str, rows: DataFrame, generation: int) -> dict:
+    def _write(self, name: str, rows: DataFrame, key: list[str] | None, generation: int) -> dict:
+        """Files are sorted by the key, so that Parquet's statistics lead a reader to the pages of the keys it wants."""
         path = self.new_part(name)
-        write_parquet(rows, f"{self.root}/{path}")
+        write_parquet(rows.sortWithinPartitions(*key) if key else rows, f"{self.root}/{path}")
         return {"path": path, "generation": generation}
 
     def _merge_newest_parts(self, name: str, table: dict) -> None:
@@ -142,7 +151,9 @@ class Draft(_Version):
             generation = newest[-1]["generation"]
             if newest[0]["generation"] != generation:
                 return
-            parts[-PARTS_PER_MERGE:] = [self._write(name, self._scan(table, newest), generation + 1)]
+            rows, key = self._scan(table, newest), table["key"]
+            merged = self._write(name, rows.repartitionByRange(*key) if key else rows, key, generation + 1)
+            parts[-PARTS_PER_MERGE:] = [merged]
 
 
 def publish(spark: SparkSession, root: str, **tables: DataFrame) -> Store:

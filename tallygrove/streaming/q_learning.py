@@ -21,9 +21,11 @@ from tallygrove.sources.scratch import materialize
 from tallygrove.sources.store import Draft, Store
 from tallygrove.sources.tables import MOVES, Q_VALUES
 from tallygrove.streaming.games import signed_games
-from tallygrove.streaming.runner import Pace, read_stream, start
+from tallygrove.streaming.runner import Pace, read_stream, rows_matching, rows_near, start
 
 _INITIAL_VERSION = 1
+_GAME = ["player_id", *(name for name in GAME_COLUMNS if name != "player_id")]
+_SNAPSHOT = ["player_id", "version"]
 _PLACE = f"struct({', '.join(GAME_ORDER)})"
 
 
@@ -41,12 +43,12 @@ def stream_q_values(
     if not store.version:
         initial = load_learned(spark, Q_VALUES, initial_path).selectExpr("*", "0L AS n_updates")
         with store.commit() as first_version:
-            first_version.append(snapshots=initial.withColumn("version", F.lit(_INITIAL_VERSION)))
+            first_version.upsert("snapshots", initial.withColumn("version", F.lit(_INITIAL_VERSION)), _SNAPSHOT)
             _replace_tables(first_version, initial)
 
     def apply(touched: DataFrame, draft: Draft) -> None:
         replays = signed_games(touched, store, draft).where("outcome != 'open'")
-        changes = draft.append(game_changes=_net(replays))["game_changes"]
+        changes = draft.upsert("game_changes", _net(replays), _GAME, additive=True, keep="weight != 0")
         players = materialize(_affected_players(changes, store), "players")
         games, starting = run_together(
             spark,
@@ -76,7 +78,8 @@ def _affected_players(changes: DataFrame, store: Store) -> DataFrame:
     no_progress = spans.limit(0).selectExpr(
         "player_id", "last AS learned_to", "array(struct(last AS learned_to, 0 AS version)) AS saved", "0L AS n_unsaved"
     )
-    return spans.join(store.read("progress", no_progress), "player_id", "left").selectExpr(
+    progress = rows_near(store.read("progress", no_progress), changes, "player_id")
+    return spans.join(progress, "player_id", "left").selectExpr(
         "player_id",
         "coalesce(first <= learned_to, false) AS go_back",
         "greatest(last, learned_to) AS learned_to",
@@ -88,16 +91,18 @@ def _affected_players(changes: DataFrame, store: Store) -> DataFrame:
 def _games_to_learn(changes: DataFrame, players: DataFrame, draft: Draft) -> DataFrame:
     going_on = players.where("NOT go_back").select("player_id")
     going_back = players.where("go_back").selectExpr("player_id", "try_element_at(saved, -1).learned_to AS learned_to")
-    history = spread_join(draft.read("game_changes"), going_back, ["player_id"], ["episode_id"])
-    since_snapshot = _net(history.where(f"learned_to IS NULL OR {_PLACE} > learned_to"))
+    stored = rows_near(draft.read("game_changes"), going_back, "player_id")
+    history = spread_join(stored, going_back, ["player_id"], ["episode_id"])
+    since_snapshot = history.where(f"learned_to IS NULL OR {_PLACE} > learned_to")
     return spread_join(changes, going_on, ["player_id"], ["episode_id"]).unionByName(since_snapshot)
 
 
 def _starting_tables(players: DataFrame, store: Store) -> DataFrame:
     version = f"coalesce(try_element_at(saved, -1).version, {_INITIAL_VERSION}) AS version"
     going_back = players.where("go_back").selectExpr("player_id", version)
-    restored = store.read("snapshots").join(going_back, ["player_id", "version"], "left_semi").drop("version")
-    return store.read("q_values").join(players.where("NOT go_back"), "player_id", "left_semi").unionByName(restored)
+    restored = rows_near(store.read("snapshots"), going_back, "player_id").join(going_back, _SNAPSHOT, "left_semi")
+    current = rows_matching(store.read("q_values"), players.where("NOT go_back"), "player_id")
+    return current.unionByName(restored.drop("version"))
 
 
 def _replace_tables(draft: Draft, tables: DataFrame) -> DataFrame:
@@ -115,5 +120,8 @@ def _record_progress(tables: DataFrame, players: DataFrame, draft: Draft, games_
     )
     run_together(
         draft.spark,
-        [lambda: draft.append(snapshots=snapshots), lambda: draft.upsert("progress", progress, ["player_id"])],
+        [
+            lambda: draft.upsert("snapshots", snapshots, _SNAPSHOT),
+            lambda: draft.upsert("progress", progress, ["player_id"]),
+        ],
     )

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,9 @@ STATE_SETTINGS = {
 # Spark would otherwise ignore a file that lands with a modification time a week behind the newest one.
 NEVER_TOO_OLD = "36500d"
 
+# A batch's keys are summarised in this many equal buckets, and those in at most this many ranges to scan.
+KEY_BUCKETS, KEY_RANGES = 1 << 16, 64
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -73,10 +79,23 @@ def start(
 
 
 def rows_matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored table whose key occurs in a batch of distinct keys.
+    """The rows of a stored table whose integer key occurs in a batch of distinct keys."""
+    return rows_near(table, batch, key).join(batch.select(key), key, "left_semi")
+
+
+def rows_near(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A stored table cut down to a few ranges that hold all of a batch's integer keys.
 
-    Ids grow with time, so the batch's key range lets Parquet statistics skip most of the table.
+    The ranges leave out the widest gaps between the keys and reach the Parquet scan. So a straggler costs a page of the
+    table, and not everything between it and the newest rows.
     """
-    if not is_small(table):
-        table = table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
-    return table.join(batch.select(key), key, "left_semi")
+    if is_small(table):
+        return table
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return table.limit(0)
+    bucket = F.shiftright(key, ((greatest - least) // KEY_BUCKETS).bit_length())
+    spans = sorted(row[1:] for row in batch.groupBy(bucket).agg(F.min(key), F.max(key)).collect())
+    widest_gaps = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: KEY_RANGES - 1]
+    runs = pairwise([0, *sorted(widest_gaps), len(spans)])
+    return table.where(reduce(or_, (F.col(key).between(spans[first][0], spans[end - 1][1]) for first, end in runs)))

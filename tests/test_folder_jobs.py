@@ -1,19 +1,23 @@
 """The jobs that read real CSV files. All file contents are made up."""
 
+import time
 from collections import Counter
 from statistics import fmean
 
 import pandas as pd
 import pytest
+from py4j.clientserver import ClientServerConnection
 
 from tallygrove.errors import NoCsvFiles, NotTrainable
 from tallygrove.operators.forest import ForestSettings
-from tallygrove.plans.folder_analysis import analyse_folder, train_on_folder
+from tallygrove.plans.folder_analysis import analyse_folder, open_folder, train_on_folder, write_reports
 from tallygrove.plans.folder_load import load_folder
-from tallygrove.sources.csv_files import list_csv_files, read_lines
+from tallygrove.sources.csv_files import list_csv_files, open_lines, read_files
 from tallygrove.sources.models import load_model
-from tallygrove.sources.store import Store
+from tallygrove.sources.store import Draft, Store
+from tallygrove.sources.tables import CSV_LINES
 from tallygrove.streaming.file_scoring import scoring_summary, stream_csv_files
+from tallygrove.streaming.runner import Pace
 from tests.brute_force import csv_folders as brute_force
 from tests.brute_force.games import grouped
 from tests.support import assert_same_rows, lift, relative_error, session_settings, stopping_at_commit, write_files
@@ -115,7 +119,7 @@ def test_streamed_files_get_the_reports_of_a_batch_run(spark, texts, later_run,
 
 def test_text_target_is_classified(spark, root, tmp_path, as_if_large):
     reports = analyse_folder(spark, f"{root}/outcomes", tmp_path / "model", tmp_path / "reports", settings=FEW_TREES)
-    classes = load_model(spark, tmp_path / "model").classes
+    classes = [row.level for row in load_model(spark, tmp_path / "model").vocabulary.classes.orderBy("code").collect()]
     rows = reports.read("scored").collect()
     assert classes == ["Merit", "pass", "resit"]
     assert {(row.predicted_code, row.predicted) for row in rows if row.scored} == set(enumerate(classes))
@@ -160,12 +164,12 @@ def test_load_matches_pandas_and_a_rerun_replaces_the_table(spark, tmp_path):
     assert_same_rows(records, stacked.astype(object).where(stacked.notna(), None).itertuples(index=False))
 
 
-def test_quoted_line_breaks_are_read_on_request(spark, tmp_path, as_if_large):
+def test_quoted_line_breaks_are_read_by_default(spark, tmp_path, as_if_large):
     notes = ["plain", 'two\n"quoted" lines', "a,\n\nb", 'say "x"'] * 20
     table = pd.DataFrame({"note\ntext": notes, "again": notes[::-1], "n": range(len(notes))})
     folder = write_files(tmp_path / "in", {"a.csv": table.to_csv(index=False) + '"cut of\nlast,one,80'})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 256}):
-        store = load_folder(spark, folder, tmp_path / "store", max_record_lines=4)
+        store = load_folder(spark, folder, tmp_path / "store")
     assert store.read("records").columns == ["file_path", *table.columns]
     assert_same_rows(store.read("records").drop("file_path"), [*table.itertuples(index=False), ("last", "one", 80)])
     assert_same_rows(store.read("bad_lines").select("line_text", "reason"), [('"cut of', "quoting")])
@@ -178,11 +182,113 @@ def test_load_keeps_names_apart_that_spark_would_confuse(spark, root, tmp_path):
     assert [int(record[store.notes["table_names"][name]]) for name in names] == list(range(1, 11))
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("is_whole_folder", [True, False])
+def test_lines_are_numbered_across_splits_whatever_the_names(spark, tmp_path, as_if_large, is_whole_folder):
     lines = ["" if n % 7 == 0 else f"line {n}" for n in range(1, 3000)]
-    names = ["plain.csv", "_hidden {1}.csv", "é 100%+.csv"]
-    folder = write_files(tmp_path / "in [x]", dict.fromkeys(names, "\n".join(lines)) | {"empty.csv": ""})
+    names = ["plain.csv", "_hidden {1}.csv", "é 100%+.csv", "export 10:30 [2].csv", "_at 10:45.csv"]
+    others = {"empty.csv": "", "year=2025/inner.csv": "a\n1", "notes 11:00.txt": "a\n1"}
+    folder = write_files(tmp_path / "in [x]", dict.fromkeys(names, "\n".join(lines)) | others)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        read = read_lines(spark, folder, list_csv_files(spark, folder))
-    expected = [(f"in [x]/{name}", *line) for name in names for line in enumerate(lines, 1)]
-    assert_same_rows(read, [*expected, ("in [x]/empty.csv", None, "")])
+        csv = read_files(spark, folder, list_csv_files(spark, folder), is_whole_folder)
+    expected = [(f"in [x]/{name}", n, [line]) for name in names for n, line in enumerate(lines, 1) if line and n > 1]
+    assert_same_rows(csv.records.select("file_path", "line_no", "values"), expected)
+    headers = [*((f"in [x]/{name}", ["line 1"]) for name in names), ("in [x]/empty.csv", [])]
+    assert_same_rows(csv.headers.select("file_path", "column_names"), headers)
+
+
+def test_no_fragment_of_a_quoted_field_becomes_a_record(spark, tmp_path):
+    notes = [
+        "one\ntwo\nthree", "\n", '\n7,"x"\n\n', "a,\n", "ends,\n,", "cr\r\nlf\rcr", '"\n"', "line\n" * 500, "plain"
+    ] * 3
+    table = pd.DataFrame({"note": notes, "n": range(len(notes)), "again": notes[1:] + notes[:1]})
+    table = pd.concat([table, table.assign(again="x"), table.assign(note="x")])
+    files = {"lf.csv": table.to_csv(index=False), "crlf.csv": table.to_csv(index=False, lineterminator="\r\n")}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        store = load_folder(spark, write_files(tmp_path / "in", files), tmp_path / "store", line_numbers=True)
+    n_lines = (table.note + table.again).str.count("\n") + 1
+    spans = zip(n_lines.cumsum() - n_lines + 2, n_lines.cumsum() + 1, table.itertuples(index=False))
+    expected = [(f"in/{name}", first, last, *record) for first, last, record in spans for name in files]
+    assert_same_rows(store.read("records"), expected)
+    assert store.read("bad_lines").isEmpty()
+
+
+def test_cut_off_lines_swallow_no_records(spark, tmp_path):
+    text = 'n,note\n1,"cut of\n2,fine\n3,"cut of\n4,"a, b"\n5,"two\nlines"\n007,last'
+    store = load_folder(spark, write_files(tmp_path / "in", {"a.csv": text}), tmp_path / "store", as_text=["n"])
+    expected = [("2", "fine"), ("4", "a, b"), ("5", "two\nlines"), ("007", "last")]
+    assert_same_rows(store.read("records").drop("file_path"), expected)
+    assert_same_rows(store.read("bad_lines").select("line_no", "reason"), [(2, "quoting"), (4, "quoting")])
+
+
+def test_a_byte_order_mark_gives_the_same_columns_on_disk_and_in_a_table(spark, tmp_path):
+    lines = ['\ufeff"hours",score', "1,2"]
+    table = spark.createDataFrame([("in/a.csv", *line) for line in enumerate(lines, 1)], CSV_LINES.schema)
+    on_disk = open_folder(spark, write_files(tmp_path / "in", {"a.csv": "\n".join(lines)}))
+    assert on_disk.headers.collect() == open_lines(table).headers.collect() == [
+        ("in/a.csv", "in", 1, ["hours", "score"])
+    ]
+
+
+def test_listing_a_folder_takes_as_many_jvm_calls_for_many_files_as_for_one(spark, tmp_path, monkeypatch):
+    send, calls = ClientServerConnection.send_command, []
+    monkeypatch.setattr(
+        ClientServerConnection, "send_command", lambda own, text: calls.append(text[0]) or send(own, text)
+    )
+
+    def n_calls(n_files):
+        folder = write_files(tmp_path / str(n_files), {f"{n}.csv": "a" for n in range(n_files)})
+        calls.clear()
+        assert len(list_csv_files(spark, folder)) == n_files
+        return calls.count("c")
+
+    assert n_calls(300) <= n_calls(1) + 20
+
+
+def test_a_student_is_found_with_their_prediction_in_the_output_alone(odd, first_run):
+    file = max(brute_force.all_folders(odd)["data"].files, key=lambda file: len(file.records))
+    scored = [row for row in first_run.read("scored").collect() if row.file_path == file.path]
+    expected = {line_no // 2 + 1: dict.fromkeys(file.names) | record for line_no, record in file.records.items()}
+    assert {row.line_no: row.record for row in scored} == expected
+    assert any(row.record["student_no"] and row.prediction for row in scored)
+
+
+def test_no_report_page_joins_the_records_again(spark, root, model_path, first_run, tmp_path, monkeypatch, as_if_large):
+    plans, append = {}, Draft.append
+
+    def recording(draft, **tables):
+        plans.update({name: rows._jdf.queryExecution().executedPlan().toString() for name, rows in tables.items()})
+        return append(draft, **tables)
+
+    monkeypatch.setattr(Draft, "append", recording)
+    with Store(spark, tmp_path).commit() as draft:
+        write_reports(open_folder(spark, f"{root}/data"), load_model(spark, model_path), draft)
+    for page in "histograms", "top_categories", "residuals":
+        assert "Join" not in plans[page]
+        assert_same_rows(draft.read(page), first_run.read(page))
+    assert "hashpartitioning(file_path" not in plans["scored"]
+
+
+def test_a_running_stream_scores_files_that_spark_does_not_announce(spark, texts, model_path, first_run, tmp_path):
+    (tmp_path / "intake").mkdir()
+    query = stream_csv_files(spark, tmp_path / "intake", model_path, tmp_path / "store", Pace("500 milliseconds"))
+    try:
+        for version, name in enumerate(["export 10:30.csv", "_late.csv"], 1):
+            write_files(tmp_path, {"pending": texts["intake/_first.csv"]})
+            (tmp_path / "pending").rename(tmp_path / "intake" / name)
+            deadline = time.monotonic() + 300
+            while Store(spark, tmp_path / "store").version < version:
+                assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+    finally:
+        query.stop()
+    first, second = sorted(scoring_summary(Store(spark, tmp_path / "store")).collect())
+    assert first.file_path == "intake/_late.csv" and first.n_scored == second.n_scored > 0
+
+
+def test_a_folder_with_over_twenty_thousand_names_trains_reloads_and_scores(spark, tmp_path):
+    columns = [f"name{column}" for column in range(6)]
+    rows = (",".join([*(f"person {n}" for _ in columns), str(n % 40), str(n % 40 * 2)]) for n in range(3_400))
+    folder = write_files(tmp_path / "in", {"a.csv": "\n".join([",".join([*columns, "hours", "score"]), *rows])})
+    forest = train_on_folder(spark, folder, tmp_path / "model", settings=ForestSettings(n_trees=2, max_depth=3))
+    reports = analyse_folder(spark, folder, tmp_path / "model", tmp_path / "reports")
+    assert sum(forest.vocabulary.counts) == 20_400
+    assert relative_error(reports.read("scored").select("actual", "prediction").collect()) < 0.2

@@ -1,20 +1,18 @@
-"""One model per folder, in tasks and across the cluster."""
+"""One model per folder, and scoring each folder with its own."""
 
 from collections import Counter
-from statistics import pstdev
+from math import sqrt
+from statistics import fmean, pstdev
 
 import pytest
 
-from tallygrove.operators.encoding import as_model_input
 from tallygrove.operators.forest import ForestSettings
-from tallygrove.operators.small_forests import apply_forests, grow_forests
 from tallygrove.plans import folder_models
-from tallygrove.plans.folder_models import TaskLimits, score_folders, train_folder_models
+from tallygrove.plans.folder_models import score_folders, train_folder_models
 from tallygrove.queries.csv_folders import model_per_folder
-from tallygrove.queries.typed_tables import IS_EARLY_RECORD, SCORE_MODEL, STANDING_MODEL
-from tallygrove.sources.tables import CSV_LINES, STUDENT_RECORDS
-from tests.brute_force.csv_folders import all_folders
-from tests.support import assert_same_rows, lift, relative_error
+from tallygrove.sources.tables import CSV_LINES
+from tests.brute_force.csv_folders import all_folders, csv_bad_lines
+from tests.support import assert_same_rows
 
 
 def expected_plans(tables):
@@ -39,42 +37,39 @@ def test_every_trainable_folder_gets_a_model_that_beats_a_constant(spark, odd):
     assert not check_summary(odd, model_per_folder(spark, odd.data_dir))
 
 
-def test_small_and_large_models_are_saved_once_and_score_later(spark, odd, tmp_path, monkeypatch):
+def test_models_are_saved_once_and_score_every_record_later(spark, odd, tmp_path, monkeypatch):
     def run():
-        settings = ForestSettings(n_trees=5, max_depth=4, max_levels=20)
-        limits = TaskLimits(cells=1_000, levels=10, classes=10)
-        return train_folder_models(spark, CSV_LINES.path(odd.data_dir), tmp_path, settings, limits)
+        return train_folder_models(
+            spark, CSV_LINES.path(odd.data_dir), tmp_path, ForestSettings(n_trees=5, max_depth=4)
+        )
 
     first = run()
-    assert check_summary(odd, first.read("summary")) == {"texts"}, "only the folder with too many levels is left out"
-    assert_same_rows(first.read("models").where("NOT is_small").select("folder"), [("data",)])
-
-    monkeypatch.setattr(folder_models, "save_model", lambda *_: pytest.fail("A saved model was trained again"))
+    assert not check_summary(odd, first.read("summary"))
+    monkeypatch.setattr(folder_models, "train_forest", lambda *_: pytest.fail("A saved model was trained again"))
     second = run()
-    assert second.read("trees").count() == first.read("trees").count()
     for table in "models", "summary":
         assert_same_rows(second.read(table), first.read(table))
 
-    scored = score_folders(spark, CSV_LINES.path(odd.data_dir), tmp_path, tmp_path / "scores").read("scored")
-    expected = [
-        (file.path, line_no, None not in file.features(record, folder.numeric, folder.categorical))
-        for name, folder in all_folders(odd).items()
-        if folder.task in ("regression", "classification") and name != "texts"
-        for file in folder.files
-        for line_no, record in file.records.items()
-    ]
-    assert_same_rows(scored.selectExpr("file_path", "line_no", "predicted IS NOT NULL"), expected)
-
-
-def test_forests_grown_in_a_task_hold_up_on_held_out_records(spark, medium):
-    def held_out(spec):
-        rows = as_model_input(STUDENT_RECORDS.load(spark, medium.data_dir), spec, ["record_id", "recorded_on"])
-        rows = rows.where("trainable").selectExpr("*", "'all' AS name", f"'{spec.task}' AS task")
-        trees = grow_forests(rows.where(IS_EARLY_RECORD), "name", 1)
-        later = rows.where(f"NOT {IS_EARLY_RECORD}")
-        scored = apply_forests(later, trees, "name", ["record_id"], rows_per_task=300).collect()
-        assert_same_rows([(row.record_id,) for row in scored], later.select("record_id"))
-        return [(row.label, row.predicted) for row in scored]
-
-    assert relative_error([(float(actual), float(predicted)) for actual, predicted in held_out(SCORE_MODEL)]) < 0.45
-    assert lift(held_out(STANDING_MODEL)) > 0.2
+    scores = score_folders(spark, CSV_LINES.path(odd.data_dir), tmp_path, tmp_path / "scores")
+    assert_same_rows(scores.read("bad_lines"), csv_bad_lines(odd))
+    rows = {(row.file_path, row.line_no): row for row in scores.read("scored").collect()}
+    texts = {(row["file_path"], row["line_no"]): row["line_text"] for row in odd["csv_lines"]}
+    errors = dict(first.read("models").select("folder", "model_error").collect())
+    assert len(rows) == scores.read("scored").count() == sum(
+        len(folder.records) for folder in all_folders(odd).values()
+    )
+    for name, folder in all_folders(odd).items():
+        pairs = []
+        for file in folder.files:
+            for line_no, record in file.records.items():
+                row = rows[file.path, line_no]
+                assert (row.line_text, row.target, row.task) == (texts[file.path, line_no], folder.target, folder.task)
+                assert row.record == dict.fromkeys(file.names) | record
+                outcomes = [value for value in (row.prediction, row.predicted_label) if value is not None]
+                is_scorable = name in errors and None not in file.features(record, folder.numeric, folder.categorical)
+                assert row.scored == len(outcomes) == is_scorable
+                pairs += [(folder.label(record), value) for value in outcomes if len(record) == len(folder.names)]
+        if folder.task == "regression":
+            assert errors[name] == pytest.approx(sqrt(fmean((a - b) ** 2 for a, b in pairs)))
+        elif folder.task == "classification":
+            assert errors[name] == pytest.approx(fmean(a != b for a, b in pairs))

@@ -1,8 +1,10 @@
 """Forests on typed tables: held-out accuracy, and what must hold for any model."""
 
 import math
+from dataclasses import replace
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tallygrove.errors import NotSaved, NotTrainable
 from tallygrove.operators.encoding import as_model_input
@@ -11,6 +13,8 @@ from tallygrove.operators.roles import detect_spec
 from tallygrove.plans.table_models import analyse_table, score_table, train_on_table
 from tallygrove.queries import forests
 from tallygrove.sources.models import has_model, load_model
+from tallygrove.sources.store import Store
+from tallygrove.sources.tables import STUDENT_RECORDS
 from tests.brute_force.games import all_games
 from tests.brute_force.typed_tables import CATEGORIES, NUMBERS, has, is_early
 from tests.support import assert_same_rows, lift, relative_error, stopping_at_commit
@@ -64,7 +68,8 @@ def test_model_ignores_row_order_and_survives_reloading(spark, parts, tmp_path):
     spec = detect_spec(parts.schema)
     forest = train_on_table(parts, tmp_path, spec, FEW_TREES)
     shuffled = train_forest(as_model_input(parts.repartition(3, "price"), spec, []), spec, FEW_TREES)
-    assert (forest.spec.task, forest.levels, forest.target_range) == ("regression", [["", "B", "a"]], [0, 57])
+    assert (forest.spec.task, forest.target_range) == ("regression", [0, 57])
+    assert_same_rows(forest.vocabulary.levels(0), [("", 0), ("B", 1), ("a", 2)])
     assert_same_rows(predictions(shuffled, parts), predictions(forest, parts))
     assert_same_rows(predictions(load_model(spark, tmp_path), parts), predictions(forest, parts))
 
@@ -80,10 +85,39 @@ def test_few_numbers_are_classes_predicted_by_value(spark, parts, tmp_path):
     reports = analyse_table(
         spark, tmp_path / "table", tmp_path / "model", tmp_path / "reports", exclude=["id"], settings=FEW_TREES
     )
-    assert load_model(spark, tmp_path / "model").classes == ["2.5", "10.0"]
+    assert_same_rows(load_model(spark, tmp_path / "model").vocabulary.classes, [("2.5", 0), ("10.0", 1)])
+    assert_same_rows(reports.read("prediction_counts").select("predicted", "n"), [("2.5", 165), ("10.0", 135)])
     assert reports.read("scored").where("prediction = record.rate").count() == 300
 
 
+def test_table_analysis_keeps_whole_rows_and_a_later_run_trains_nothing(spark, odd, tmp_path):
+    def run():
+        table_path = STUDENT_RECORDS.path(odd.data_dir)
+        return analyse_table(spark, table_path, tmp_path / "model", tmp_path / "reports", settings=FEW_TREES)
+
+    first, second = run(), run()
+    spec = load_model(spark, tmp_path / "model").spec
+    assert {"record_id", "sheet", "mentor"} < set(spec.features) and Store(spark, tmp_path / "model").version == 1
+    expected = [
+        (row["record_id"], row["mentor"], has(row, *spec.features, "score"), *[has(row, *spec.features)] * 2)
+        for row in odd["student_records"]
+    ]
+    shown = "record.record_id", "record.mentor", "is_complete", "scored"
+    assert_same_rows(second.read("scored").selectExpr(*shown, "prediction IS NOT NULL"), expected)
+    assert_same_rows(*(reports.read("scored").select(*shown, "prediction") for reports in (first, second)))
+    (overview,) = second.read("overview").collect()
+    assert overview.n_complete == sum(row.n for row in second.read("residual_histogram").collect()) > 0
+    assert {"columns", "histograms", "top_categories"} < second.tables.keys()
+
+
+def test_every_copy_of_a_row_reaches_the_learner_as_a_row(spark):
+    table = spark.range(5_000).selectExpr("id % 2 AS x", "if(id % 10 < 8, 0D, 100D) AS y")
+    spec = replace(detect_spec(table.schema), task="regression")
+    forest = train_forest(as_model_input(table, spec, []), spec, ForestSettings(n_trees=20, max_depth=1))
+    # A bootstrap of 2,500 rows puts a tree's mean of 20 off by about 0.8. Drawing them in blocks would do far worse.
+    assert [tree.predict(Vectors.dense(0)) for tree in forest.trees.trees] == pytest.approx([20] * 20, abs=3)
+
+
 def test_a_single_class_is_always_predicted(spark, parts):
     table = parts.selectExpr("`size.cm`", "kind", "true AS target")
     spec = detect_spec(table.schema)
@@ -96,13 +130,12 @@ def test_a_single_class_is_always_predicted(spark, parts):
     [
         (["price"], "no column to learn from"),
         (["double('NaN') AS gap", "price"], "No row has a value"),
-        (["kind", "string(price) AS serial", "price"], "'serial' has 20 distinct values"),
     ],
 )
 def test_untrainable_tables_fail_clearly(parts, tmp_path, columns, message):
     table = parts.selectExpr(*columns)
     with pytest.raises(NotTrainable, match=message):
-        train_on_table(table, tmp_path, detect_spec(table.schema), ForestSettings(max_levels=10))
+        train_on_table(table, tmp_path, detect_spec(table.schema), FEW_TREES)
 
 
 def test_a_stopped_save_leaves_no_model(spark, parts, tmp_path, monkeypatch):

@@ -1,6 +1,9 @@
 """Properties of the plans that decide whether they hold up on large and skewed data."""
 
+import os
 import re
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,9 @@ from pyspark.sql import functions as F
 from tallygrove.operators.ordered import in_slices, running_sums
 from tallygrove.operators.skew import SOURCE_TASK, spread_join
 from tallygrove.queries.catalog import named_queries
+from tallygrove.shipping import PACKAGE
+from tallygrove.sources.store import Store
+from tallygrove.streaming.runner import rows_matching, rows_near
 from tests.support import assert_same_rows, session_settings
 
 QUERIES = named_queries()
@@ -77,3 +83,33 @@ def test_a_hot_key_is_cut_into_slices_even_if_its_clock_stands_still(spark, as_i
     assert largest_share(in_slices(rows, ["key", "clock", "id"]), "_slice") < 0.25
     expected = rows.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY id)")
     assert_same_rows(running_sums(rows, ["key"], ["clock", "id"], total=F.col("id")), expected)
+
+
+def test_a_batch_with_a_very_old_straggler_reads_a_small_part_of_the_store(spark, tmp_path):
+    n_stored, keys = 2_000_000, [5, 1_999_990, 1_999_999, 2_000_001]
+    store, batch = Store(spark, tmp_path), spark.range(1).select(F.explode(F.lit(keys)).alias("episode_id"))
+    with store.commit() as draft:
+        in_no_order = spark.range(0, n_stored, 1, 2).selectExpr(
+            f"id * 7919 % {n_stored} AS episode_id", "id AS player_id"
+        )
+        draft.upsert("games", in_no_order, ["episode_id"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1024, "spark.sql.adaptive.enabled": False}):
+        assert sorted(
+            row.episode_id for row in rows_matching(store.read("games"), batch, "episode_id").collect()
+        ) == keys[:3]
+        near = rows_near(store.read("games"), batch, "episode_id")
+        near.collect()
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < n_stored / 20
+
+
+def test_executors_get_the_package_in_any_working_directory(small, tmp_path):
+    program = f"""
+import sys
+sys.path.insert(0, {str(PACKAGE.parent)!r})
+from tallygrove.queries.learning import q_learning_after_states
+from tallygrove.session import build_session
+spark = build_session(settings={{"spark.master": "local[1]", "spark.sql.shuffle.partitions": "1"}})
+assert q_learning_after_states(spark, {small.data_dir!r}).count()
+"""
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)
