@@ -10,11 +10,12 @@ depends on the merges alone, so the lookahead is bounded and a piece of any leng
 
 from __future__ import annotations
 
+import marshal
 import math
 from collections.abc import Mapping
 
-# With their states, these take about 60 MB.
-MAX_TRANSITIONS = 150_000
+# With their states, these take about 90 MB.
+MAX_TRANSITIONS = 340_000
 
 Tokens = tuple[int, ...]
 
@@ -38,8 +39,10 @@ class BpeTransducer:
         self._histories: dict[int, list[tuple[float, bytes, bytes]]] = {}
         # A state's number is a multiple of 256, so that adding a byte gives the key of a transition.
         self._transitions: dict[int, tuple[int, Tokens]] = {}
-        self._numbers: dict[tuple[Guess, ...], int] = {START: 0}
-        self._guesses: dict[int, tuple[Guess, ...]] = {0: START}
+        self._numbers: dict[bytes, int] = {}
+        self._states: list[bytes] = []
+        self._outputs: dict[Tokens, Tokens] = {}
+        self._number(START)
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one piece. A piece that is itself in the vocabulary is that token, whatever the merges make."""
@@ -55,7 +58,7 @@ class BpeTransducer:
     def step(self, state: int, byte: int) -> tuple[int, Tokens]:
         """Build and remember one transition: the next state and the tokens that have become certain. The start is 0."""
         guesses, closing = [], None
-        for closed, opened in self._guesses[state]:
+        for closed, opened in self._guesses(state):
             opened += bytes((byte,))
             if opened in self._prefixes:
                 guesses.append((closed, self._prefixes[opened]))
@@ -67,22 +70,30 @@ class BpeTransducer:
             while closed[:agreed] != closing[:agreed]:
                 agreed -= 1
         target = (*((closed[agreed:], opened) for closed, opened in guesses), (closing[agreed:], b""))
+        emitted = self._outputs.setdefault(closing[:agreed], closing[:agreed])
 
         if len(self._transitions) >= self._max_transitions:
-            self._transitions.clear()
-            self._numbers, self._guesses = {START: 0}, {0: START}
-            return self._number(target), closing[:agreed]
-        transition = self._transitions[state + byte] = self._number(target), closing[:agreed]
+            for table in self._transitions, self._numbers, self._states, self._outputs:
+                table.clear()
+            self._number(START)
+            return self._number(target), emitted
+        transition = self._transitions[state + byte] = self._number(target), emitted
         return transition
 
     def held_back(self, state: int) -> Tokens:
         """The tokens to emit if the piece ends here: those of the one guess that has no token open."""
-        return self._guesses[state][-1][0]
+        return self._guesses(state)[-1][0]
 
     def _number(self, guesses: tuple[Guess, ...]) -> int:
-        number = self._numbers.setdefault(guesses, 256 * len(self._numbers))
-        self._guesses.setdefault(number, guesses)
-        return number
+        # Serialised, a state takes a fifth of the memory. In this version of the format equal values give equal bytes.
+        packed = marshal.dumps(guesses, 2)
+        if packed not in self._numbers:
+            self._numbers[packed] = 256 * len(self._states)
+            self._states.append(packed)
+        return self._numbers[packed]
+
+    def _guesses(self, state: int) -> tuple[Guess, ...]:
+        return marshal.loads(self._states[state // 256])
 
     def _may_follow(self, closed: Tokens, token: int) -> bool:
         """Whether the token forms from its bytes, and does so before a merge could join it to the token on its left.

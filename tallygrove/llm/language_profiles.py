@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,10 +74,10 @@ def fit_profiles(labelled: DataFrame, text: str = "text", language: str = "lang"
 
     def count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for name in batch["language"].unique().to_pylist():
-                for texts in slices(batch["text"].filter(pc.equal(batch["language"], name))):
-                    totals[name] = totals.get(name, 0) + np.bincount(trigram_buckets(texts)[0], minlength=N_BUCKETS + 1)
+        for some in chain.from_iterable(map(slices, batches)):
+            for name in some["language"].unique().to_pylist():
+                texts = some["text"].filter(pc.equal(some["language"], name))
+                totals[name] = totals.get(name, 0) + np.bincount(trigram_buckets(texts)[0], minlength=N_BUCKETS + 1)
         for name, total in totals.items():
             seen = np.flatnonzero(total[:N_BUCKETS])
             yield pa.record_batch({"cell": languages.index(name) * N_BUCKETS + seen, "n": total[seen]})
