@@ -93,7 +93,7 @@ def _games_to_learn(changes: DataFrame, players: DataFrame, draft: Draft) -> Dat
     going_back = players.where("go_back").selectExpr("player_id", "try_element_at(saved, -1).learned_to AS learned_to")
     stored = rows_near(draft.read("game_changes"), going_back, "player_id")
     history = spread_join(stored, going_back, ["player_id"], ["episode_id"])
-    since_snapshot = history.where(f"learned_to IS NULL OR {_PLACE} > learned_to")
+    since_snapshot = history.where(f"learned_to IS NULL OR {_PLACE} > learned_to").drop("learned_to")
     return spread_join(changes, going_on, ["player_id"], ["episode_id"]).unionByName(since_snapshot)
 
 
