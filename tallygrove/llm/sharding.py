@@ -94,9 +94,7 @@ def _shuffle(stored: DataFrame, n_shards: int, seed: int) -> DataFrame:
     origin = stored.metadataColumn("_metadata")
     rows = packed(stored, file=origin["file_path"], index=origin["row_index"])
     rows = rows.withColumn("block", F.xxhash64("file", F.expr(f"index DIV {ROWS_PER_BLOCK}")))
-    blocks = rows.groupBy("block").agg(
-        F.count("*").alias("n_rows"), F.min("file").alias("file"), F.min("index").alias("at")
-    )
+    blocks = rows.groupBy("file", "block").agg(F.count("*").alias("n_rows"), F.min("index").alias("at"))
     blocks = blocks.toArrow().sort_by([("file", "ascending"), ("at", "ascending")])
     block_keys, block_offsets = blocks["block"].to_numpy(), offsets_of(blocks["n_rows"].to_numpy())
     shards, first_slots, cell_sizes = _cells(int(block_offsets[-1]), n_shards)
