@@ -7,6 +7,8 @@ Any stage may get an empty table and returns one. What becomes of null, empty an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tallygrove.llm.quality_classifier import keep_quality, learn_quality
 from tallygrove.llm.simhash import drop_near_duplicates
 from tallygrove.llm.tables import DOCUMENTS
 from tallygrove.operators.skew import over_all_cores
+from tallygrove.session import build_session
 from tallygrove.sources.scratch import discard, materialize
 
 
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
         discard(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokenised rows")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
