@@ -1,3 +1,3 @@
-"""Spark jobs for folders of mismatched CSV files and for logs of two small games."""
+"""Spark jobs for folders of mismatched CSV files, logs of two small games, and training corpora."""
 
 __version__ = "0.1.0"

@@ -7,12 +7,14 @@ and is unmoved by repeated or reordered rows, which also makes it the whole stat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.boards import CELLS, LINES, N_CELLS, mark_of_ply, result_of, state_at
 from tallygrove.functions.evaluation import evaluate_once
-from tallygrove.operators.skew import SOURCE_TASK, spread_join
+from tallygrove.operators.skew import SOURCE_TASK, measured, spread_join
 
 # Games are learned from and counted in the order in which they ended.
 GAME_ORDER = ("ended_at", "episode_id")
@@ -25,15 +27,15 @@ _LAST_SEQ = 2**63 - 1
 _NEVER = N_CELLS + 1
 
 
-def replay(clicks: DataFrame) -> DataFrame:
+def replay(clicks: DataFrame, *from_first_row: str) -> DataFrame:
     """One row per game of a batch or stream of clicks.
 
-    The game's lowest-``seq`` row gives ``player_id``, ``first_mark`` and ``started_at``. The replay gives
-    ``n_plies``, ``final_state``, ``outcome`` (``X``, ``O``, ``draw`` or ``open``) and, for a finished game,
-    ``end_seq`` and ``ended_at``. For each cell, ``cell_seqs`` holds its first click and ``cell_plies`` the number
-    of the move that filled it, or null.
+    The game's lowest-``seq`` row gives ``player_id``, ``first_mark``, ``started_at`` and the columns
+    ``from_first_row``. The replay gives ``n_plies``, ``final_state``, ``outcome`` (``X``, ``O``, ``draw`` or ``open``)
+    and, for a finished game, ``end_seq`` and ``ended_at``. For each cell, ``cell_seqs`` holds its first click and
+    ``cell_plies`` the number of the move that filled it, or null.
     """
-    ranked = _with_ranks(_first_clicks(clicks))
+    ranked = _with_ranks(_first_clicks(clicks, from_first_row))
     unwon = F.expr(f"if(n_cells = {N_CELLS}, 'draw', 'open')")
     outcome = F.when(F.expr(f"line_rank < {_NEVER}"), mark_of_ply("first_mark", "line_rank")).otherwise(unwon)
     decided = ranked.withColumns({"n_plies": F.least("line_rank", "n_cells"), "outcome": outcome})
@@ -55,21 +57,19 @@ def replay(clicks: DataFrame) -> DataFrame:
         F.expr(f"get(cell_seqs, {last_cell}) AS end_seq"),
         "cell_seqs",
         "cell_plies",
+        *from_first_row,
     )
 
 
 def replay_with_engine(clicks: DataFrame) -> DataFrame:
     """:func:`replay` and the ``engine`` of each game's lowest-``seq`` row.
 
-    The engine is found apart, because one text among the minima would make Spark sort the whole log.
+    One text among the minima would make Spark sort the whole log, so the name's hash goes through the replay instead.
     """
-    engines = (
-        clicks.groupBy("episode_id", "engine")
-        .agg(F.expr("min(seq) AS seq"))
-        .groupBy("episode_id")
-        .agg(F.expr("min_by(engine, seq) AS engine"))
-    )
-    return replay(clicks).join(engines, "episode_id")
+    hashed = clicks.withColumn("engine_hash", F.xxhash64("engine"))
+    names = measured(hashed.select("engine_hash", "engine").distinct(), "engines")
+    games = replay(hashed, "engine_hash")
+    return spread_join(games, names, ["engine_hash"], ["episode_id"], "left").drop("engine_hash")
 
 
 def finished(games: DataFrame) -> DataFrame:
@@ -128,12 +128,13 @@ def player_pattern() -> Column:
     return F.concat_ws(",", *(cell_of_ply(ply) for ply in plies))
 
 
-def _first_clicks(clicks: DataFrame) -> DataFrame:
+def _first_clicks(clicks: DataFrame, from_first_row: Sequence[str]) -> DataFrame:
     """Per game, the facts of its first row and each cell's first click, as ``seq_0`` to ``seq_8``."""
     return clicks.groupBy("episode_id").agg(
         F.expr("min_by(player_id, seq) AS player_id"),
         F.expr("if(min_by(first_mark <=> 'O', seq), 'O', 'X') AS first_mark"),
         F.expr("min_by(played_at, seq) AS started_at"),
+        *(F.min_by(name, "seq").alias(name) for name in from_first_row),
         F.expr(f"array({_each_cell('min_by(played_at, if(cell = #, seq, NULL))')}) AS cell_times"),
         *(F.expr(f"min(if(cell = {cell}, seq, NULL)) AS seq_{cell}") for cell in CELLS),
     )

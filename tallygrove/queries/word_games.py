@@ -24,7 +24,9 @@ def word_session_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct attempt, cleaned and judged against its session's secret."""
     letters = word_games.with_letter(ATTEMPTS.load(spark, data_dir)).select("session_id", "seq", "letter")
-    return word_games.judge_attempts(letters, played_sessions(spark, data_dir))
+    letters = materialize(letters, "letters")
+    played = word_games.play_out(WORD_SESSIONS.load(spark, data_dir), word_games.first_guesses(letters))
+    return word_games.judge_attempts(letters, played)
 
 
 def session_progress(spark: SparkSession, data_dir: str) -> DataFrame:
