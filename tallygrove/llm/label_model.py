@@ -22,6 +22,10 @@ MAX_RULES = 12
 
 # Every estimate starts from this many imagined items, of which this share is judged right, or is good.
 PRIOR_WEIGHT, PRIOR_SHARE = 4.0, 0.75
+
+# Rules that look at related things agree more than their truth warrants. This keeps any one from becoming a veto.
+MAX_ACCURACY = 0.99
+
 TOLERANCE, MAX_ITERATIONS = 1e-9, 500
 
 
@@ -59,7 +63,7 @@ def maximise_likelihood(counts: Mapping[Sequence[int], int], n_rules: int) -> La
                     right[rule] += count * (p_good if vote == GOOD else 1 - p_good)
                     cast[rule] += count
         shares = [a / b for a, b in zip(right, cast)]
-        previous, estimates = estimates, [shares[0], *(max(0.5, share) for share in shares[1:])]
+        previous, estimates = estimates, [shares[0], *(min(max(0.5, share), MAX_ACCURACY) for share in shares[1:])]
         if math.dist(previous, estimates) < TOLERANCE:
             break
     return LabelModel(estimates[0], tuple(estimates[1:]))

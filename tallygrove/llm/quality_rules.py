@@ -35,6 +35,7 @@ SIGNALS = (
     "n_lines",
     "n_letters",
     "n_capitals",
+    "n_punctuation",
     "n_stop_words",
     "n_full_stops",
 )
@@ -55,7 +56,7 @@ class Rule:
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
     Rule("letters", bad="n_letters < 0.75 * word_chars", good="n_letters >= 0.9 * word_chars"),
-    Rule("marks_per_word", bad="word_chars - n_letters > 0.5 * n_words", good="word_chars - n_letters < 0.4 * n_words"),
+    Rule("punctuation", bad="n_punctuation > 0.5 * n_words", good="n_punctuation < 0.4 * n_words"),
     Rule("shouting", bad="n_capitals > 0.5 * n_letters"),
     Rule("stop_words", bad="n_stop_words < 2", good="n_stop_words >= 4"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
@@ -102,21 +103,24 @@ def with_signals(documents: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
     parts = packed(documents, words=words(text), lines=lines)
     parts = parts.withColumns({"chars": F.concat_ws("", "words"), "windows": _sorted_windows(F.col("words"))})
+    # Most characters are letters, so the other counts have little left to search.
+    parts = parts.withColumn("others", F.concat_ws("", F.regexp_extract_all("chars", F.lit(r"[^\p{L}\p{M}]+"), 0)))
 
-    def count(pattern: str) -> Column:
-        return F.regexp_count("chars", F.lit(pattern))
+    def count(among: str, pattern: str) -> Column:
+        return F.regexp_count(among, F.lit(pattern))
 
     signals = {
         "n_words": F.size("words"),
         "word_chars": F.length("chars"),
-        "n_symbols": count(SYMBOL),
+        "n_symbols": count("others", SYMBOL),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
         "n_lines": F.size("lines"),
-        "n_letters": F.length("chars") - count(r"[^\p{L}\p{M}]"),
-        "n_capitals": count(r"\p{Lu}"),
+        "n_letters": F.length("chars") - F.length("others"),
+        "n_capitals": count("chars", r"\p{Lu}"),
+        "n_punctuation": F.length("others") - count("others", r"\p{N}"),
         "n_stop_words": F.size(F.array_intersect("words", F.lit(list(STOP_WORDS)))),
-        "n_full_stops": F.octet_length("chars") - F.octet_length(F.replace("chars", F.lit("."))),
+        "n_full_stops": count("others", "[.。।]"),
     }
     return unpacked(parts.withColumns({name: value.cast("bigint") for name, value in signals.items()}), *SIGNALS)
 
