@@ -14,12 +14,12 @@ A token folder holds:
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from tallygrove.sources.scratch import materialize, scratch_scope
 
 # Bounds the counts that are collected and the code that is broadcast.
 MAX_VOCABULARY = 1 << 22
+SAMPLES_PER_FILE = 100
 SEQUENCES = "doc_id bigint, start bigint, n_tokens bigint, checkpoints array<bigint>, bits binary"
 
 
@@ -45,10 +46,10 @@ def write_token_files(
 ) -> None:
     """Write the ``token_ids`` of each ``doc_id``, followed by ``end_id`` if given, to a new token folder.
 
-    A null list is empty. Null ids of documents come last; rows with equal ids are all kept, ordered by their bits.
-    Other columns are ignored, and an empty table gives a folder without sequences. Token ids that are null, negative or
-    beyond :data:`MAX_VOCABULARY` are refused. There are at most ``n_files`` files, by default one per shuffle
-    partition.
+    A null list is empty. Null ids of documents come last; rows with equal ids are all kept, in an order that follows
+    from their content. Other columns are ignored, and an empty table gives a folder without sequences. Token ids that
+    are null, negative or beyond :data:`MAX_VOCABULARY` are refused. There are at most ``n_files`` files, by default one
+    per shuffle partition.
     """
     spark = tokens.sparkSession
     n_files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,16 +61,23 @@ def write_token_files(
     rows = tokens.select(F.col("doc_id").cast("bigint"), pack(F.col("token_ids")).alias("packed"))
     with scratch_scope():
         # The code needs the counts of all ids, so the ids are kept meanwhile rather than computed twice.
-        rows = materialize(rows.select("doc_id", "packed.*"), "token-ids")
-        lengths, placed = run_together(spark, [lambda: _fit_lengths(rows, max_bits), lambda: _in_files(rows, n_files)])
-        code = spark.sparkContext.broadcast(HuffmanCode(lengths, block_size))
-
-        def huffman_encode(packed: pa.StructArray) -> pa.Array:
-            return code.value.encode(_unpack(*packed.flatten()))
-
-        encode = batch_udf(spark, huffman_encode, CODED_TYPE)
-        coded = placed.select("file", "file_start", "doc_id", encode(F.struct("size", "ids")).alias("coded"))
-        coded = coded.select("file", "file_start", "doc_id", "coded.*").repartitionById(n_files, "file")
+        rows = materialize(rows.selectExpr("doc_id", "packed.*", "xxhash64(packed.ids) AS digest"), "token-ids")
+        lengths, (ranges, starts) = run_together(
+            spark, [partial(_fit_lengths, rows, max_bits), partial(_lay_out, rows, n_files)]
+        )
+        shared = spark.sparkContext.broadcast((HuffmanCode(lengths, block_size), ranges, starts))
+
+        def huffman_encode(packed: pa.StructArray) -> pa.StructArray:
+            (code, file_ranges, file_starts), (doc_ids, sizes, ids, digests) = shared.value, packed.flatten()
+            files = file_ranges.files_of(doc_ids, digests)
+            return pa.StructArray.from_arrays(
+                [files, file_starts[files], code.encode(_unpack(sizes, ids))], ["file", "file_start", "coded"]
+            )
+
+        encode = batch_udf(spark, huffman_encode, f"struct<file: int, file_start: bigint, coded: {CODED_TYPE}>")
+        placed = rows.select("doc_id", encode(F.struct("*")).alias("placed"))
+        coded = placed.select("doc_id", "placed.file", "placed.file_start", "placed.coded.*")
+        coded = coded.repartitionById(n_files, "file")
         so_far = Window.partitionBy("file").orderBy(F.asc_nulls_last("doc_id"), "bits", "n_tokens")
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         start = F.col("file_start") + F.sum("n_tokens").over(so_far) - F.col("n_tokens")
@@ -135,8 +143,8 @@ def _fit_lengths(rows: DataFrame, max_bits: int) -> np.ndarray:
                 totals = found
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    partial = rows.select("size", "ids").mapInArrow(count_ids, "id bigint, count bigint")
-    counts = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow().sort_by("id")
+    by_task = rows.select("size", "ids").mapInArrow(count_ids, "id bigint, count bigint")
+    counts = by_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow().sort_by("id")
     used = counts["id"].to_numpy()
     if MAX_VOCABULARY in used:
         raise InputError(f"Token ids must lie between 0 and {MAX_VOCABULARY - 1}")
@@ -145,17 +153,38 @@ def _fit_lengths(rows: DataFrame, max_bits: int) -> np.ndarray:
     return lengths
 
 
-def _in_files(rows: DataFrame, n_files: int) -> DataFrame:
-    """Add ``file``, a range of ids, and ``file_start``, the tokens in all files before.
+@dataclass(frozen=True)
+class _FileRanges:
+    """The ids at which one file ends and the next begins. The files after the last cut are for null ids."""
+
+    cuts: np.ndarray
+    n_files: int
+
+    def files_of(self, doc_ids: pa.Array, digests: pa.Array) -> np.ndarray:
+        """An id that is common enough to be several cuts is spread over all the files between them."""
+        is_null, ids = doc_ids.is_null().to_numpy(zero_copy_only=False), doc_ids.fill_null(0).to_numpy()
+        first = np.where(is_null, len(self.cuts), np.searchsorted(self.cuts, ids, "left"))
+        last = np.where(is_null, self.n_files - 1, np.searchsorted(self.cuts, ids, "right"))
+        return (first + digests.to_numpy() % (last - first + 1)).astype(np.int32)
+
+
+def _lay_out(rows: DataFrame, n_files: int) -> tuple[_FileRanges, np.ndarray]:
+    """The files' ranges of ids, and for each file the number of tokens in all before it.
 
-    The ranges come from the id column alone. A range shuffle would code every row a second time just to sample it.
+    The ranges come from a sample of the id column. A range shuffle would code every row a second time just to sample
+    it.
     """
-    keyed = rows.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(math.inf)))
-    cuts = keyed.approxQuantile("key", [i / n_files for i in range(1, n_files + 1)], 0.1 / n_files)[:-1]
-    # A Bucketizer wants two buckets at least. Where one is enough, no id falls into the first.
-    splits = [-math.inf, -(2.0**64), *sorted(set(cuts) - {math.inf}), math.inf]
-    placed = Bucketizer(splits=splits, inputCol="key", outputCol="bucket").transform(keyed)
-    placed = placed.withColumn("file", F.col("bucket").cast("int") - 1)
-    sizes = placed.groupBy("file").agg(F.sum("size").alias("size")).toArrow().sort_by("file")
-    starts = pa.table({"file": sizes["file"], "file_start": offsets_of(sizes["size"].to_numpy())[:-1]})
-    return placed.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "file")
+    one_in = max(1, rows.count() // (SAMPLES_PER_FILE * n_files))
+    sample = rows.where(F.xxhash64("doc_id", "digest") % one_in == 0).select("doc_id", "digest").distinct()
+    sample = sample.toArrow().sort_by("doc_id")["doc_id"]
+    cuts = sample.take(np.arange(1, n_files) * len(sample) // n_files) if len(sample) else sample
+    ranges = _FileRanges(cuts.drop_null().to_numpy(), n_files)
+
+    def find_files(keys: pa.StructArray) -> pa.Array:
+        return pa.array(ranges.files_of(*keys.flatten()))
+
+    file = batch_udf(rows.sparkSession, find_files, "int")(F.struct("doc_id", "digest"))
+    totals = rows.withColumn("file", file).groupBy("file").agg(F.sum("size").alias("size")).toArrow()
+    sizes = np.zeros(n_files, np.int64)
+    sizes[totals["file"].to_numpy()] = totals["size"].to_numpy()
+    return ranges, offsets_of(sizes)[:-1]

@@ -78,6 +78,15 @@ def test_files_ascend_by_id_and_hold_every_row(spark, tmp_path):
     assert_same_rows(read_token_files(spark, str(tmp_path)).drop("start"), [(n, [*(ids or []), 2]) for n, ids in rows])
 
 
+def test_a_very_common_id_is_spread_over_several_files(spark, tmp_path):
+    doc_id = "CASE id % 3 WHEN 0 THEN 300 WHEN 1 THEN NULL ELSE id END AS doc_id"
+    write_token_files(spark.range(600).selectExpr(doc_id, "array(int(id)) AS token_ids"), str(tmp_path), n_files=10)
+    files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("sequences/*.parquet"))]
+    ids, starts = zip(*((row["doc_id"], row["start"]) for file in files for row in file))
+    assert max(map(len, files)) < 130 and list(starts) == list(range(600))
+    assert list(ids) == [*sorted(ids[:400]), *[None] * 200]
+
+
 def test_bad_ids_are_refused_and_leave_no_readable_folder(spark, tmp_path):
     with pytest.raises(InputError, match="must lie between"):
         write_token_files(spark.sql("SELECT 1 AS doc_id, array(3, -1, NULL) AS token_ids"), str(tmp_path))
