@@ -24,7 +24,7 @@ from tallygrove.llm.columns import packed, unpacked
 from tallygrove.sources.scratch import materialize
 
 ROWS_PER_BLOCK = 1 << 20
-MIN_ROWS_PER_CELL = 1024
+MIN_ROWS_PER_CELL = 128
 
 
 def shard_files(spark: SparkSession, path: str, n_shards: int, seed: int = 0) -> DataFrame:
@@ -91,7 +91,7 @@ class Exchange:
 def _shuffle(stored: DataFrame, n_shards: int, seed: int) -> DataFrame:
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    origin = stored.metadataColumn("_metadata")
+    spark, origin = stored.sparkSession, stored.metadataColumn("_metadata")
     rows = packed(stored, file=origin["file_path"], index=origin["row_index"])
     rows = rows.withColumn("block", F.xxhash64("file", F.expr(f"index DIV {ROWS_PER_BLOCK}")))
     blocks = rows.groupBy("file", "block").agg(F.count("*").alias("n_rows"), F.min("index").alias("at"))
@@ -99,7 +99,7 @@ def _shuffle(stored: DataFrame, n_shards: int, seed: int) -> DataFrame:
     block_keys, block_offsets = blocks["block"].to_numpy(), offsets_of(blocks["n_rows"].to_numpy())
     shards, first_slots, cell_sizes = _cells(int(block_offsets[-1]), n_shards)
     layout = Exchange(block_offsets, cell_sizes, seed), block_keys, shards, first_slots
-    shared = stored.sparkSession.sparkContext.broadcast(layout)
+    shared = spark.sparkContext.broadcast(layout)
 
     def route_rows(origins: pa.StructArray) -> pa.StructArray:
         exchange, all_keys, shard_of, first_slot_of = shared.value
@@ -109,14 +109,16 @@ def _shuffle(stored: DataFrame, n_shards: int, seed: int) -> DataFrame:
             own = keys == key
             block_cells, block_turns = exchange.routes(np.flatnonzero(all_keys == key).item())
             cells[own], turns[own] = block_cells[positions[own]], block_turns[positions[own]]
-        return pa.StructArray.from_arrays(
-            [shard_of[cells], first_slot_of[cells], turns], ["shard", "first_slot", "turn"]
-        )
+        columns = {"cell": cells, "turn": turns, "shard": shard_of[cells], "first_slot": first_slot_of[cells]}
+        return pa.record_batch(columns).to_struct_array()
 
-    route = batch_udf(stored.sparkSession, route_rows, "struct<shard: int, first_slot: bigint, turn: bigint>")
+    route = batch_udf(spark, route_rows, "struct<cell: bigint, turn: bigint, shard: int, first_slot: bigint>")
     routed = rows.select("row", route(F.struct("block", F.col("index") % ROWS_PER_BLOCK)).alias("route"))
-    in_cell = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("turn")) - 1
-    return unpacked(routed.select("row", "route.*").withColumn("slot", F.col("first_slot") + in_cell), "shard", "slot")
+    routed = routed.select("row", "route.*").withColumn("cell", F.col("cell").cast("int"))
+    # Cells are of equal size, so dealing them out in turn loads the tasks more evenly than hashing them would.
+    received = routed.repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), "cell")
+    in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("turn")) - 1
+    return unpacked(received.withColumn("slot", F.col("first_slot") + in_cell), "shard", "slot")
 
 
 def _cells(n_rows: int, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
