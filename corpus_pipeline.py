@@ -28,10 +28,14 @@ from tallygrove.sources.scratch import discard, materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the corpus's languages, as those without letters never are.
 
-    Profiles are learned from the documents whose ``lang`` is set. Each is then judged by its text and source alone.
+    Profiles are learned from the documents whose ``lang`` is set or, if there are none, from those of the data folder.
+    Each document is then judged by its text and source alone.
     """
     docs = over_all_cores(docs)
-    return keep_languages(docs, fit_profiles(docs), min_confidence=recipe.MIN_LANGUAGE_CONFIDENCE, host="source")
+    profiles = fit_profiles(docs)
+    if not profiles.languages:
+        profiles = fit_profiles(DOCUMENTS.load(spark, sf_dir))
+    return keep_languages(docs, profiles, min_confidence=recipe.MIN_LANGUAGE_CONFIDENCE, host="source")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
