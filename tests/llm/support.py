@@ -21,11 +21,11 @@ ODD_TEXTS = [
     "One TWO",
     "it's we'll 'tis don't I'M 'S x'",
     "a b c a b c d\n\na b c\n \n \nd e\nd e\r\nd e",
-    "no break  em  space\u0085 next　　 wide \x1c\x1f sep",
-    "ÉCOLE İstanbul ẞ ǅ 漢字かな 😀👩‍👩‍👧 é \x00 ﻿",
+    "no break  em  space\u0085 next\u3000\u3000 wide \x1c\x1f sep",
+    "ÉCOLE İstanbul ẞ ǅ 漢字かな 😀👩\u200d👩\u200d👧 é \x00 \ufeff",
     "12 345.6 ٣٤ ½ #*$%&|<> <|endoftext|> ,,, '' \"q\"",
     "trailing spaces   \n\n\n   leading",
-    "new՘letters and \U00011de0 digits \U000323b0",
+    "new\u0558letters and \U00011de0 digits \U000323b0",
     "x" * 3_000,
     "la " * 400,
 ]

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallygrove.llm.tables import DOCUMENTS
@@ -54,5 +55,10 @@ def test_stages_pass_odd_rows_and_clashing_columns_on_unchanged(spark, odd_corpu
     assert Counter(ids(encoded)) == Counter(ids(filtered[-1]))
 
 
+def test_unlabelled_documents_are_judged_by_the_languages_of_the_data_folder(spark, small):
+    docs = DOCUMENTS.load(spark, small.data_dir).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, small.data_dir).count() == len(small["documents"])
+
+
 def test_an_empty_corpus_runs_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
