@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +31,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygrove-"))
-        root = context.getCheckpointDir()
+        root = Path(_local_root().name).as_uri()
     return f"{root.rstrip('/')}/tallygrove-{label}-{uuid.uuid4().hex}"
 
 
@@ -78,6 +80,14 @@ def scratch_scope() -> Iterator[None]:
             copy.remove()
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    root = tempfile.TemporaryDirectory(prefix="tallygrove-", ignore_cleanup_errors=True)
+    atexit.register(root.cleanup)
+    return root
+
+
 class _Copy(Location):
     """A folder that this run has just created and filled. Nothing else is ever removed."""
 
