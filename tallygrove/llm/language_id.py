@@ -81,8 +81,10 @@ def identify_language(
     ``host`` and ``declared`` name columns, if there are such. A null host, like the empty one, is a host of its own; a
     null declaration says nothing. The language is ``und`` if no profile fits, and for a text without letters, null
     included, whose probabilities are all 0. Ties go to the first language by code point. Repeated rows count as often
-    as they occur, an empty table gives no rows, and the results replace columns of their name. The scored rows are
-    written down once; ``carry`` names the input columns to take along, by default all.
+    as they occur, an empty table gives no rows, and the results replace columns of their name.
+
+    ``carry`` names the input columns to take along, by default all. If it is given, the texts are scored once and those
+    columns are written down. Otherwise they are scored once for the priors and once for the result, and never copied.
     """
     classes = list(profiles.classes)
     stated = F.col(declared) if declared else F.lit(None).cast("string")
@@ -91,32 +93,12 @@ def identify_language(
         "host": or_empty(host) if host else F.lit(""),
         "declared": F.pmod(F.array_position(F.lit(classes), stated).cast("int") - 1, F.lit(len(classes))),
     }
-    scored = materialize(packed(rows, carry, **evidence), "language-evidence")
+    scored = packed(rows, carry, **evidence)
+    scored = scored if carry is None else materialize(scored, "language-evidence")
     scored = scored.withColumn("has_letters", F.exists("likelihoods", lambda value: value != 0))
-
-    hosts = materialize(_tally_hosts(scored, len(classes)), "hosts")
-    corpus = hosts.agg(_summed("of_host", len(classes)), F.sum("n_declared"), F.sum("n_confirmed")).first()
-    counts, n_declared, n_confirmed = corpus[0], corpus[1] or 0, corpus[2] or 0
-    priors = _host_priors(hosts, classes, [count + 1 for count in counts])
-    # A wrong declaration is taken to name any of the other classes with equal chance.
-    declared_weight = math.log(max(1, (n_confirmed + 1) / (n_declared - n_confirmed + 1) * (len(classes) - 1)))
-
-    fused = spread_join(scored, materialize(priors, "host-priors"), ["host"], ["likelihoods", SOURCE_TASK])
-    fused = _with_softmax(fused, "own", F.col("likelihoods"))
-    with_prior = F.zip_with("likelihoods", _without("weights", "own"), lambda text, prior: text + F.log(prior))
-    with_all = F.transform(
-        with_prior, lambda log, i: log + F.when(F.col("declared") == i, declared_weight).otherwise(0)
-    )
-    fused = _with_softmax(fused, "posterior", with_all)
-    best = F.element_at(F.lit(classes), F.array_position("posterior", F.array_max("posterior")).cast("int"))
-    fused = fused.withColumn("posterior", F.transform("posterior", lambda p: p * F.col("has_letters").cast("int")))
-    verdict = F.struct(
-        F.when(F.col("has_letters"), best).otherwise(UNKNOWN).alias("language"),
-        F.array_max("posterior").alias("confidence"),
-        F.map_from_arrays(F.lit(classes), "posterior").alias("probabilities"),
-    )
-    # The one-row generator keeps a caller's filter from copying the whole formula into the join.
-    return unpacked(fused.select("row", F.inline(F.array(verdict))), "language", "confidence", "probabilities")
+    priors, declared_odds = _fit_priors(scored, classes)
+    with_priors = spread_join(scored, priors, ["host"], ["likelihoods", SOURCE_TASK])
+    return unpacked(_fuse(with_priors, classes, declared_odds), "language", "confidence", "probabilities")
 
 
 def probability_of(languages: Sequence[str]) -> Column:
@@ -139,11 +121,41 @@ def keep_languages(
     """
     columns = {role: name for role, name in {"text": text, "host": host, "declared": declared}.items() if name}
     evidence = packed(rows, **{role: F.col(name) for role, name in columns.items()})
-    identified = identify_language(evidence, profiles, **{role: role for role in columns}, carry=["row"])
+    identified = identify_language(evidence, profiles, **{role: role for role in columns})
     wanted = profiles.languages if languages is None else languages
     return unpacked(identified.where(probability_of(wanted) >= min_confidence))
 
 
+def _fit_priors(scored: DataFrame, classes: Sequence[str]) -> tuple[DataFrame, float]:
+    """Each host's ``weights`` of the classes, and the odds that a declaration lends the class that it names."""
+    hosts = materialize(_tally_hosts(scored, len(classes)), "hosts")
+    corpus = hosts.agg(_summed("of_host", len(classes)), F.sum("n_declared"), F.sum("n_confirmed")).first()
+    counts, n_declared, n_confirmed = corpus[0], corpus[1] or 0, corpus[2] or 0
+    priors = materialize(_host_priors(hosts, classes, [count + 1 for count in counts]), "host-priors")
+    # A wrong declaration is taken to name any of the other classes with equal chance.
+    return priors, max(1.0, (n_confirmed + 1) / (n_declared - n_confirmed + 1) * (len(classes) - 1))
+
+
+def _fuse(rows: DataFrame, classes: list[str], declared_odds: float) -> DataFrame:
+    """The packed ``row`` with its verdict, from its ``likelihoods``, ``declared`` class and host's ``weights``."""
+
+    def with_declaration(log: Column, i: Column) -> Column:
+        return log + F.when(F.col("declared") == i, math.log(declared_odds)).otherwise(0)
+
+    rows = _with_softmax(rows, "own", F.col("likelihoods"))
+    with_prior = F.zip_with("likelihoods", _without("weights", "own"), lambda text, prior: text + F.log(prior))
+    rows = _with_softmax(rows, "posterior", F.transform(with_prior, with_declaration))
+    rows = rows.withColumn("posterior", F.transform("posterior", lambda p: p * F.col("has_letters").cast("int")))
+    best = F.element_at(F.lit(classes), F.array_position("posterior", F.array_max("posterior")).cast("int"))
+    verdict = F.struct(
+        F.when(F.col("has_letters"), best).otherwise(UNKNOWN).alias("language"),
+        F.array_max("posterior").alias("confidence"),
+        F.map_from_arrays(F.lit(classes), "posterior").alias("probabilities"),
+    )
+    # The one-row generator keeps a caller's filter from copying the whole formula into the join.
+    return rows.select("row", F.inline(F.array(verdict)))
+
+
 def _tally_hosts(scored: DataFrame, n_classes: int) -> DataFrame:
     """Per host, its pages by class as their texts alone have it, and how many of its declarations the texts confirm."""
     by_text = _with_softmax(scored, "shares", F.col("likelihoods"))
