@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,15 +89,30 @@ def spread_join(
     return join(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
+def derive_salted(
+    rows: DataFrame, derive: Callable[[DataFrame], DataFrame], on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """``derive(rows)`` with a ``salt`` that cuts each hot key into groups that suit a task. It is null for other keys.
+
+    ``derive`` must treat each row on its own. It may be costly, since the search for hot keys applies it to a sample.
+    """
+    hot_keys = _hot_keys(rows, on, derive)
+    if hot_keys is None:
+        return derive(rows).withColumn("salt", F.lit(None).cast("bigint"))
+    matched = join_null_safe(derive(rows), F.broadcast(hot_keys), on, "left")
+    return matched.withColumn("salt", F.expr(f"pmod(xxhash64({', '.join(spread_by)}), _salts)")).drop("_salts")
+
+
+def _hot_keys(
+    facts: DataFrame, on: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame | None:
     """The keys that need more than one task, with their number of ``_salts``; None if there are none.
 
     The counts are estimated from a sample. They decide only where rows are joined, never which ones.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     counts = (
-        facts.select(*on)
-        .sample(fraction, seed=0)
+        derive(facts.sample(fraction, seed=0))
         .groupBy(*on)
         .agg(F.expr(f"ceil(count(*) / {fraction * ROWS_PER_SALT}D) AS _salts"))
     )

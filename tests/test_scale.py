@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.operators.ordered import in_slices, running_sums
-from tallygrove.operators.skew import SOURCE_TASK, spread_join
+from tallygrove.operators.skew import SOURCE_TASK, derive_salted, spread_join
 from tallygrove.queries.catalog import named_queries
 from tallygrove.shipping import PACKAGE
 from tallygrove.sources.store import Store
@@ -113,3 +113,13 @@ spark = build_session(settings={{"spark.master": "local[1]", "spark.sql.shuffle.
 assert q_learning_after_states(spark, {small.data_dir!r}).count()
 """
     subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)
+
+
+def test_derived_rows_are_all_kept_and_only_hot_keys_are_salted(spark, as_if_large):
+    def derive(rows):
+        return rows.selectExpr("id", "explode(array(id + 1, if(id % 2 = 0, 0, NULL))) AS key")
+
+    salted = derive_salted(spark.range(600), derive, ["key"], ["id"])
+    assert_same_rows(salted.drop("salt"), derive(spark.range(600)).collect())
+    assert {row.key for row in salted.where("salt IS NOT NULL").collect()} == {0, None}
+    assert largest_share(salted, F.struct("key", "salt")) < 0.03
