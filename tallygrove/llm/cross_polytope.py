@@ -17,9 +17,6 @@ MIN_WIDTH = 64
 SIGN_FLIPS = 3
 COMPONENTS_PER_PASS = 1 << 16
 
-# An odd multiplier, 2 ** 64 over the golden ratio, that folds a table's number and its axes into one key.
-KEY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class CrossPolytope:
@@ -66,9 +63,10 @@ class CrossPolytope:
         choices, hashes = self._choices(), np.arange(self.n_hashes)
         costs = shortfall[:, hashes, choices].sum(axis=2)
         chosen = choices[np.argsort(costs, axis=1, kind="stable")[:, : self.n_probes]]
-        keys = np.full(chosen.shape[:2], table + 1, np.uint64)
+        # Table and axes are the digits of a key, which keeps it short. An odd base loses no digit if it overflows.
+        keys, base = np.full(chosen.shape[:2], table + 1, np.uint64), np.uint64(2 * rotated.shape[2] + 1)
         for i in hashes:
-            keys = keys * KEY_MULTIPLIER + np.take_along_axis(axes[:, i], chosen[:, :, i], axis=1)
+            keys = keys * base + np.take_along_axis(axes[:, i], chosen[:, :, i], axis=1)
         return keys
 
     def _choices(self) -> np.ndarray:

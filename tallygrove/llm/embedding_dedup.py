@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tallygrove.llm.batches import batch_udf, flat_lists, group_offsets, list_array, whole_groups
 from tallygrove.llm.components import contract, least_in_component
 from tallygrove.llm.cross_polytope import CrossPolytope, first_meeting
-from tallygrove.operators.skew import SOURCE_TASK, over_all_cores, spread_join
-from tallygrove.sources.scratch import materialize
+from tallygrove.operators.skew import SOURCE_TASK, derive_salted, spread_join
+from tallygrove.sources.scratch import discard, materialize
 
 # A crowded bucket is first cut into a few small blocks, to share it out. Beyond that its blocks grow to the full size,
 # since each vector is copied once per block.
@@ -61,9 +61,12 @@ def near_duplicate_vectors(
     )
     usable = rows.where(is_usable)
     distinct = usable.groupBy("scope", "vector").agg(F.min("vec_id").alias("value"), F.count("*").alias("n_copies"))
-    nodes = materialize(_with_buckets(over_all_cores(distinct), hashing), "distinct-vectors")
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    findings = materialize(_verified(_tiles(nodes, hashing, block_size), hashing, min_cosine), "findings")
+    candidates = materialize(_candidates(nodes, hashing), "candidates")
+    tiles = _tiles(nodes, _seats(candidates, hashing, block_size))
+    findings = materialize(_verified(tiles, hashing, min_cosine), "findings")
+    discard(candidates)
     n_near = findings.groupBy("node").agg(F.sum("n_near").alias("n_near"))
     groups = least_in_component(nodes, findings.where("node != root").select("node", "root"))
     verdicts = nodes.join(n_near.join(groups, "node"), "node", "left").selectExpr(
@@ -76,7 +79,11 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
-def _with_buckets(distinct: DataFrame, hashing: CrossPolytope) -> DataFrame:
+def _candidates(nodes: DataFrame, hashing: CrossPolytope) -> DataFrame:
+    """``node, scope, bucket, probe`` for the entries of each bucket that is crowded or holds a possible pair.
+
+    This is the only shuffle of all entries. Most are alone in their bucket and end here.
+    """
     per_vector = hashing.n_tables * hashing.n_probes
 
     def hash_vectors(vectors: pa.Array) -> pa.Array:
@@ -85,12 +92,20 @@ def _with_buckets(distinct: DataFrame, hashing: CrossPolytope) -> DataFrame:
             keys[positions] = hashing.buckets(units).reshape(-1, per_vector)
         return list_array(keys.ravel(), np.arange(len(vectors) + 1) * per_vector)
 
-    buckets = batch_udf(distinct.sparkSession, hash_vectors, "array<bigint>")
-    return distinct.withColumns({"node": F.monotonically_increasing_id(), "buckets": buckets(F.col("vector"))})
+    def entries_of(some: DataFrame) -> DataFrame:
+        buckets = batch_udf(some.sparkSession, hash_vectors, "array<bigint>")(F.col("vector"))
+        entries = some.select("node", "scope", F.posexplode(buckets).alias("probe", "bucket"))
+        return entries.selectExpr("scope", f"node * {per_vector} + probe AS entry", "bucket")
 
+    entries = derive_salted(nodes, entries_of, ["scope", "bucket"], ["entry"])
+    together = "OVER (PARTITION BY bucket, scope, salt)"
+    may_pair = f"salt IS NOT NULL OR (count(*) {together} > 1 AND min(entry % {hashing.n_probes}) {together} = 0)"
+    left = entries.withColumn("may_pair", F.expr(may_pair)).where("may_pair")
+    return left.selectExpr(f"entry DIV {per_vector} AS node", "scope", "bucket", f"int(entry % {per_vector}) AS probe")
 
-def _tiles(nodes: DataFrame, hashing: CrossPolytope, block_size: int) -> DataFrame:
-    """The vectors of each bucket with a possible pair, once for each tile: a pair of the bucket's blocks.
+
+def _seats(candidates: DataFrame, hashing: CrossPolytope, block_size: int) -> DataFrame:
+    """Per node, its ``seats``: for each of its buckets with a possible pair, a number ``place`` and the block counts.
 
     A crowded bucket keeps its own vectors and its visitors in separate blocks, since visitors never meet each other.
     """
@@ -98,8 +113,7 @@ def _tiles(nodes: DataFrame, hashing: CrossPolytope, block_size: int) -> DataFra
     def n_blocks(n: str) -> str:
         return f"int(greatest(least(ceil({n} / {SMALL_BLOCK}), {N_SMALL_BLOCKS}), ceil({n} / {block_size})))"
 
-    entries = nodes.selectExpr("node", "scope", "posexplode(buckets) AS (probe, bucket)")
-    entries = entries.selectExpr("node", "scope", "bucket", f"probe % {hashing.n_probes} = 0 AS is_own")
+    entries = candidates.withColumn("is_own", F.col("probe") % hashing.n_probes == 0)
     shared = (
         entries.groupBy("scope", "bucket")
         .agg(F.count("*").alias("n"), F.count_if("is_own").alias("n_own"))
@@ -107,20 +121,27 @@ def _tiles(nodes: DataFrame, hashing: CrossPolytope, block_size: int) -> DataFra
         .selectExpr(
             "scope",
             "bucket",
-            "monotonically_increasing_id() AS place",
+            "monotonically_increasing_id() + 1 AS place",
             f"{n_blocks('n_own')} AS own_blocks",
             f"if({n_blocks('n')} > 1, {n_blocks('(n - n_own)')}, 0) AS visitor_blocks",
         )
     )
-    candidates = spread_join(entries, materialize(shared, "shared-buckets"), ["scope", "bucket"], ["node"])
+    seated = spread_join(entries, materialize(shared, "shared-buckets"), ["scope", "bucket"], ["node"])
+    seat = F.struct("probe", "place", "is_own", "own_blocks", "visitor_blocks")
+    return seated.repartition("node").groupBy("node").agg(F.collect_list(seat).alias("seats"))
+
+
+def _tiles(nodes: DataFrame, seats: DataFrame) -> DataFrame:
+    """The seated vectors, once for each tile: a pair of a bucket's blocks. Each brings the list of all its places."""
     block = """CASE WHEN is_own OR visitor_blocks = 0 THEN pmod(hash(node), own_blocks)
                     ELSE own_blocks + pmod(hash(node), visitor_blocks) END AS block"""
     return (
-        candidates.join(nodes.select("node", "n_copies", "vector", "buckets"), "node")
+        seats.join(nodes, "node")
+        .selectExpr("node", "n_copies", "vector", "seats.probe AS probes", "seats.place AS places", "inline(seats)")
         .selectExpr("*", block, "explode(sequence(0, own_blocks + if(is_own, visitor_blocks, 0) - 1)) AS other")
         .withColumn("tile", F.expr("shiftleft(bigint(least(block, other)), 32) + greatest(block, other)"))
         .withColumn("side", F.expr("int(sign(block - other))"))
-        .select("place", "tile", "side", "bucket", "is_own", "node", "n_copies", "vector", "buckets")
+        .select("place", "tile", "side", "is_own", "node", "n_copies", "vector", "probes", "places")
     )
 
 
@@ -131,15 +152,24 @@ def _verified(tiles: DataFrame, hashing: CrossPolytope, min_cosine: float) -> Da
         for batch in whole_groups(batches, ["place", "tile"]):
             for positions, units in _unit_vectors(batch["vector"]):
                 rows = batch.drop_columns("vector").take(positions)
-                buckets = rows["buckets"].flatten().to_numpy().reshape(-1, hashing.n_tables, hashing.n_probes)
+                places = _places_by_probe(rows, hashing)
                 for a, b in _similar_pairs(rows, units, min_cosine):
-                    is_first = first_meeting(buckets, a, b) == rows["bucket"].to_numpy()[a]
+                    is_first = first_meeting(places, a, b) == rows["place"].to_numpy()[a]
                     yield _findings(rows, a[is_first], b[is_first])
 
     in_tiles = tiles.repartition("place", "tile").sortWithinPartitions("place", "tile", "side", F.desc("is_own"))
     return in_tiles.mapInArrow(verify, "node bigint, root bigint, n_near bigint")
 
 
+def _places_by_probe(rows: pa.RecordBatch, hashing: CrossPolytope) -> np.ndarray:
+    """Places by row, table and probe. Where a row has no seat it gets a negative number that no other row has."""
+    probes, offsets = flat_lists(rows["probes"])
+    numbers = np.arange(len(rows))
+    places = np.repeat(-1 - numbers[:, None], hashing.n_tables * hashing.n_probes, axis=1)
+    places[np.repeat(numbers, np.diff(offsets)), probes.to_numpy()] = rows["places"].flatten().to_numpy()
+    return places.reshape(-1, hashing.n_tables, hashing.n_probes)
+
+
 def _similar_pairs(rows: pa.RecordBatch, units: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
     """The positions of the pairs within a tile that reach the cosine, in lots of bounded size.
 
