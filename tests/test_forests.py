@@ -5,6 +5,8 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallygrove.errors import NotSaved, NotTrainable
 from tallygrove.operators.encoding import as_model_input
@@ -144,3 +146,12 @@ def test_a_stopped_save_leaves_no_model(spark, parts, tmp_path, monkeypatch):
     assert not has_model(spark, tmp_path)
     with pytest.raises(NotSaved):
         load_model(spark, tmp_path)
+
+
+def test_a_fresh_model_of_two_classes_scores_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    table = spark.range(40).selectExpr("double(id % 2) AS hours", "if(id % 2 = 0, 'fail', 'pass') AS target")
+    spec = detect_spec(table.schema, [])
+    rows = as_model_input(table, spec, [])
+    scored = train_forest(rows, spec, FEW_TREES).score(rows)
+    assert_same_rows(scored.select("label", "predicted"), [("fail", "fail"), ("pass", "pass")] * 20)
