@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -17,14 +17,29 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]], a
     """Run the actions in threads that inherit the caller's job group, and return their results in order."""
     if len(actions) <= 1:
         return [action() for action in actions]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [_submit(spark, pool, action) for action in actions]
+        return [future.result() for future in futures]
+
 
-    def run(action: Callable[[], Result]) -> Result:
+def run_rolling(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> Iterator[Result]:
+    """Like :func:`run_together` for any number of actions, with their results in the order in which they finish.
+
+    The next action starts when any one ends, so a long one holds up none of the others.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running: set[Future[Result]] = set()
+        for action in actions:
+            running.add(_submit(spark, pool, action))
+            if len(running) == at_once:
+                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in finished)
+        yield from (future.result() for future in as_completed(running))
+
+
+def _submit(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], Result]) -> Future[Result]:
+    def run() -> Result:
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return action()
 
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action)
-            for action in actions
-        ]
-        return [future.result() for future in futures]
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(run))
