@@ -39,7 +39,7 @@ def least_in_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node, least`` for each linked node: the least ``value`` in its component. ``nodes`` has ``node, value``."""
     members = connected_components(links)
     members = members.unionByName(members.select(F.col("root").alias("node"), "root").distinct())
-    least = members.join(nodes, "node").groupBy("root").agg(F.min("value").alias("least"))
+    least = members.join(nodes.hint("merge"), "node").groupBy("root").agg(F.min("value").alias("least"))
     return measured(spread_join(members, least, ["root"], ["node"]).select("node", "least"), "components")
 
 

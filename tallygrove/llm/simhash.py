@@ -7,6 +7,9 @@ full. No link is missed. See Zhang et al., "HmSearch: An Efficient Hamming Dista
 
 Copies are reduced to one fingerprint before the search, a variant is shared by at most two values, and a value that
 many fingerprints hold is dealt into blocks. So no key's rows meet in one task.
+
+Spark takes exploded rows for no larger than the file that they came from, and would collect millions of variants to
+broadcast them. Joins between tables that grow with the corpus therefore ask for a shuffle.
 """
 
 from __future__ import annotations
@@ -59,7 +62,7 @@ def drop_near_duplicates(
     firsts = _least_by_fingerprint(signed, "identity", max_distance).where("value = least")
     # With a plain key, one shuffle of the texts serves both to drop repeated rows and to join.
     candidates = packed(documents, key=identity.cast("string")).dropDuplicates(["key"])
-    return unpacked(candidates.join(firsts.selectExpr("string(value) AS key"), "key", "left_semi"))
+    return unpacked(candidates.join(firsts.selectExpr("string(value) AS key").hint("merge"), "key", "left_semi"))
 
 
 def fingerprint_of(spark: SparkSession, text: Column | str, shingle_words: int = 3) -> Column:
@@ -118,7 +121,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, block_size: int = FI
     candidates = tiles
     for side in "ab":
         keys = ["segment", f"value_{side}", f"block_{side}"]
-        candidates = candidates.join(holders.toDF(side, *keys), keys)
+        candidates = candidates.join(holders.toDF(side, *keys).hint("merge"), keys)
 
     difference = F.col("a").bitwiseXOR(F.col("b"))
     is_close = [F.bit_count(difference.bitwiseAND(masks[segment])) <= 1 for segment in range(n_segments)]
@@ -133,7 +136,7 @@ def _one_bit_apart(values: DataFrame, n_segments: int) -> DataFrame:
     variants = variants.withColumn("variant", F.expr("value & ~shiftleft(1L, wildcard)"))
     zeros = variants.where("value = variant").selectExpr("wildcard", "variant", "n_blocks AS n_blocks_a")
     ones = variants.where("value != variant").selectExpr("wildcard", "variant", "n_blocks AS n_blocks_b")
-    return zeros.join(ones, ["variant", "wildcard"]).selectExpr(
+    return zeros.join(ones.hint("merge"), ["variant", "wildcard"]).selectExpr(
         f"wildcard % {n_segments} AS segment",
         "variant AS value_a",
         "n_blocks_a",
@@ -146,7 +149,7 @@ def _least_by_fingerprint(signed: DataFrame, value: str, max_distance: int) -> D
     """Per fingerprint ``node``, the least ``value`` of its own rows and the ``least`` of its whole group."""
     nodes = materialize(signed.groupBy("node").agg(F.min(value).alias("value")), "distinct-fingerprints")
     linked = least_in_component(nodes, close_pairs(nodes, max_distance))
-    return nodes.join(linked, "node", "left").withColumn("least", F.coalesce("least", "value"))
+    return nodes.join(linked.hint("merge"), "node", "left").withColumn("least", F.coalesce("least", "value"))
 
 
 def _with_least(signed: DataFrame, value: str, max_distance: int) -> DataFrame:

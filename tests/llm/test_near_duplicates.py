@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,7 @@ from tallygrove.llm.cross_polytope import CrossPolytope, first_meeting, hadamard
 from tallygrove.llm.embedding_dedup import near_duplicate_vectors
 from tallygrove.llm.simhash import close_pairs, drop_near_duplicates, fingerprint
 from tallygrove.llm.tables import DOCUMENTS
+from tallygrove.sources import scratch
 from tests.llm.support import ODD_TEXTS, documents, least, odd_rows, prose, reachable, simhash, with_clashing_columns
 from tests.support import assert_same_rows, write_table
 
@@ -65,6 +67,20 @@ def test_exactly_one_row_of_each_group_stays(spark, drifting, as_if_large):
     assert_same_rows(kept.select("doc_id"), [(least(rows[n][0] for n in group),) for group in distinct_groups])
 
 
+def test_dropping_near_copies_broadcasts_neither_variants_nor_kept_ids(spark, monkeypatch, capsys):
+    write_parquet = scratch.write_parquet
+
+    def explain_and_write(rows, path):
+        rows.explain()
+        write_parquet(rows, path)
+
+    monkeypatch.setattr(scratch, "write_parquet", explain_and_write)
+    kept = drop_near_duplicates(spark.range(40).selectExpr("id AS doc_id", "string(id % 20) AS text"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    kept.explain()
+    assert not re.findall(r"BroadcastHashJoin \[[^]]*\b(variant|value_a|value_b|key|node)#", capsys.readouterr().out)
+
+
 def test_components_of_a_chain_a_star_and_a_tangle(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(components, "LINKS_PER_CONTRACTION", 5)
     draw = random.Random(0)
