@@ -154,7 +154,7 @@ def _least_by_fingerprint(signed: DataFrame, value: str, max_distance: int) -> D
 
 def _with_least(signed: DataFrame, value: str, max_distance: int) -> DataFrame:
     groups = _least_by_fingerprint(signed, value, max_distance).drop("value")
-    return spread_join(signed, groups, ["node"], [value, SOURCE_TASK], no_larger_than=signed)
+    return spread_join(signed, groups, ["node"], [value, SOURCE_TASK], may_broadcast=False)
 
 
 def _long_array(unsigned: Sequence[int]) -> Column:

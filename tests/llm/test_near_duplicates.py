@@ -11,7 +11,7 @@ import pytest
 from tallygrove.llm import components, queries
 from tallygrove.llm.cross_polytope import CrossPolytope, first_meeting, hadamard
 from tallygrove.llm.embedding_dedup import near_duplicate_vectors
-from tallygrove.llm.simhash import close_pairs, drop_near_duplicates, fingerprint
+from tallygrove.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicate_groups
 from tallygrove.llm.tables import DOCUMENTS
 from tallygrove.sources import scratch
 from tests.llm.support import ODD_TEXTS, documents, least, odd_rows, prose, reachable, simhash, with_clashing_columns
@@ -81,6 +81,13 @@ def test_dropping_near_copies_broadcasts_neither_variants_nor_kept_ids(spark, mo
     assert not re.findall(r"BroadcastHashJoin \[[^]]*\b(variant|value_a|value_b|key|node)#", capsys.readouterr().out)
 
 
+def test_documents_get_their_group_without_a_broadcast_of_all_fingerprints(spark, capsys):
+    groups = near_duplicate_groups(spark.range(40).selectExpr("id AS doc_id", "string(id % 20) AS text"))
+    assert sorted((row.doc_id, row.component_id) for row in groups.collect()) == [(n, n % 20) for n in range(40)]
+    groups.explain()
+    assert "BroadcastHashJoin [node#" not in capsys.readouterr().out
+
+
 def test_components_of_a_chain_a_star_and_a_tangle(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(components, "LINKS_PER_CONTRACTION", 5)
     draw = random.Random(0)
