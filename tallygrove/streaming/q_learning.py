@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrove.concurrency import run_together
 from tallygrove.operators.games import GAME_COLUMNS, GAME_ORDER, replay
 from tallygrove.operators.q_learning import Rates, learn_in_order
-from tallygrove.operators.skew import spread_join
+from tallygrove.operators.skew import measured, spread_join
 from tallygrove.sources.learned import load_learned
 from tallygrove.sources.scratch import materialize
 from tallygrove.sources.store import Draft, Store
@@ -99,14 +99,15 @@ def _games_to_learn(changes: DataFrame, players: DataFrame, draft: Draft) -> Dat
 
 def _starting_tables(players: DataFrame, store: Store) -> DataFrame:
     version = f"coalesce(try_element_at(saved, -1).version, {_INITIAL_VERSION}) AS version"
-    going_back = players.where("go_back").selectExpr("player_id", version)
+    going_back = measured(players.where("go_back").selectExpr("player_id", version), "going-back")
     restored = rows_near(store.read("snapshots"), going_back, "player_id").join(going_back, _SNAPSHOT, "left_semi")
-    current = rows_matching(store.read("q_values"), players.where("NOT go_back"), "player_id")
+    going_on = measured(players.where("NOT go_back").select("player_id"), "going-on")
+    current = rows_matching(store.read("q_values"), going_on, "player_id")
     return current.unionByName(restored.drop("version"))
 
 
 def _replace_tables(draft: Draft, tables: DataFrame) -> DataFrame:
-    return draft.upsert("q_values", tables, ["player_id"], keep="q IS NOT NULL").where("q IS NOT NULL")
+    return draft.upsert("q_values", tables, ["player_id"], keep="q IS NOT NULL", grouped=True).where("q IS NOT NULL")
 
 
 def _record_progress(tables: DataFrame, players: DataFrame, draft: Draft, games_per_snapshot: int) -> None:

@@ -77,3 +77,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_leave_with_their_scope(
     assert not made.exists()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert new_folder(spark, "any").startswith(shared)
+
+
+def test_groups_of_rows_are_replaced_whole_and_read_without_shuffling_them(spark, tmp_path, capsys):
+    store = Store(spark, tmp_path)
+    for rows in [(1, 10), (1, 11), (2, 20), (None, 30), (4, 40)], [(1, 12), (None, 31), (None, 32)], [(2, None)]:
+        with store.commit() as draft:
+            table = spark.createDataFrame(rows, "owner int, amount int").coalesce(1)
+            draft.upsert("amounts", table, ["owner"], keep="amount IS NOT NULL", grouped=True)
+    current = store.read("amounts")
+    assert_same_rows(current, [(1, 12), (None, 31), (None, 32), (4, 40)])
+    current.explain()
+    assert "Sort" not in capsys.readouterr().out
