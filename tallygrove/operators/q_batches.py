@@ -9,6 +9,7 @@ The sum doesn't depend on the table. One pass over the log therefore summarises
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +23,9 @@ from tallygrove.operators.skew import is_small
 
 ENTRY = ["mark", "state", "action"]
 
+# Spark sizes a task by its shuffled bytes, but a game of a few bytes becomes about a kilobyte of sorted steps.
+GAMES_PER_SLICE = 50_000
+
 
 def summarise_batches(games: DataFrame, by: Sequence[str], rates: Rates = Rates()) -> DataFrame:
     """Per value of the game columns ``by`` and per entry: its ``next_state``, ``n_updates`` and ``reward_gain``."""
@@ -42,10 +46,12 @@ def summarise_batches(games: DataFrame, by: Sequence[str], rates: Rates = Rates(
 
     # Opening moves occur in most games. So each slice of games is summarised on its own, which shuffles games
     # rather than steps, and its gains then decay by the updates of all later slices.
-    sliced = in_slices(games, [*by, *GAME_ORDER]).repartitionByRange("_slice")
+    n_slices = max(games.sparkSession.sparkContext.defaultParallelism, math.ceil(games.count() / GAMES_PER_SLICE))
+    sliced = in_slices(games, [*by, *GAME_ORDER], n_slices).repartitionByRange(n_slices, "_slice")
     n_later = f"sum(n_updates) OVER (PARTITION BY {', '.join(key)} ORDER BY _slice DESC) - n_updates"
     return (
         summarise(sliced, "_slice")
+        .repartition(n_slices, *key)
         .withColumn("n_later", F.expr(n_later))
         .groupBy(*key, "next_state")
         .agg(

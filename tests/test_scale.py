@@ -8,6 +8,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from tallygrove.operators import q_batches
 from tallygrove.operators.ordered import in_slices, running_sums
 from tallygrove.operators.skew import SOURCE_TASK, derive_salted, spread_join
 from tallygrove.queries.catalog import named_queries
@@ -123,3 +124,20 @@ def test_derived_rows_are_all_kept_and_only_hot_keys_are_salted(spark, as_if_lar
     assert_same_rows(salted.drop("salt"), derive(spark.range(600)).collect())
     assert {row.key for row in salted.where("salt IS NOT NULL").collect()} == {0, None}
     assert largest_share(salted, F.struct("key", "salt")) < 0.03
+
+
+def test_a_batch_of_more_games_is_summarised_in_more_tasks(spark, monkeypatch):
+    n_games = 6 * spark.sparkContext.defaultParallelism
+    games = spark.range(n_games).selectExpr(
+        "id AS episode_id",
+        "id AS ended_at",
+        "'X' AS first_mark",
+        "array(1, 3, 5, 2, 4, NULL, NULL, NULL, NULL) AS cell_plies",
+        "5 AS n_plies",
+        "'X' AS outcome",
+    )
+    monkeypatch.setattr(q_batches, "GAMES_PER_SLICE", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        summary = q_batches.summarise_batches(games, [])
+        assert summary.rdd.getNumPartitions() == n_games // 3
+        assert_same_rows(summary.select("n_updates", "reward_gain"), [(n_games, 0.9**n_games - 1)] * 5)
