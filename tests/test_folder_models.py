@@ -6,7 +6,7 @@ from statistics import fmean, pstdev
 
 import pytest
 
-from tallygrove.operators.forest import ForestSettings
+from tallygrove.operators.forest import Forest, ForestSettings
 from tallygrove.plans import folder_models
 from tallygrove.plans.folder_models import score_folders, train_folder_models
 from tallygrove.queries.csv_folders import model_per_folder
@@ -73,3 +73,24 @@ def test_models_are_saved_once_and_score_every_record_later(spark, odd, tmp_path
             assert errors[name] == pytest.approx(sqrt(fmean((a - b) ** 2 for a, b in pairs)))
         elif folder.task == "classification":
             assert errors[name] == pytest.approx(fmean(a != b for a, b in pairs))
+
+
+def test_a_folder_is_scored_from_its_own_files_even_if_it_has_no_record_left(spark, tmp_path, monkeypatch):
+    def write_lines(name, files):
+        rows = [(path, n, line) for path, lines in files.items() for n, line in enumerate(["x,target", *lines], 1)]
+        spark.createDataFrame(rows, "file_path string, line_no long, line_text string").write.parquet(str(name))
+        return str(name)
+
+    def score(forest, rows, score=Forest.score):
+        opened.append(set(rows.inputFiles()))
+        return score(forest, rows)
+
+    opened = []
+    monkeypatch.setattr(Forest, "score", score)
+    earlier = write_lines(tmp_path / "earlier", {"é=[1]*/a.csv": ["1,up", "2,up"], "b/a.csv": ["1,down", "2,down"]})
+    later = write_lines(tmp_path / "later", {"é=[1]*/a.csv": ["3,"], "b/a.csv": [], "new/a.csv": ["4,up"]})
+    models = train_folder_models(spark, earlier, tmp_path / "models", ForestSettings(n_trees=2, max_depth=1))
+    scored = score_folders(spark, later, models.root, tmp_path / "scores").read("scored")
+    expected = [("é=[1]*", True, "up"), ("new", False, None)]
+    assert_same_rows(scored.select("folder", "scored", "predicted_label"), expected)
+    assert sum(map(len, opened)) == len(set.union(*opened)) >= 3
