@@ -155,3 +155,13 @@ def test_a_fresh_model_of_two_classes_scores_in_a_session_that_has_observed_metr
     rows = as_model_input(table, spec, [])
     scored = train_forest(rows, spec, FEW_TREES).score(rows)
     assert_same_rows(scored.select("label", "predicted"), [("fail", "fail"), ("pass", "pass")] * 20)
+
+
+@pytest.mark.parametrize("task", ["regression", "classification"])
+def test_training_loading_and_scoring_wrap_no_single_tree(spark, tmp_path, monkeypatch, task):
+    tree_class = f"pyspark.ml.{task}.DecisionTree{task.title()}Model"
+    monkeypatch.setattr(tree_class, lambda _: pytest.fail("A tree was fetched from the JVM"))
+    table = spark.range(60).selectExpr("double(id % 2) AS hours", "10D * (id % 2) AS target")
+    train_on_table(table, tmp_path, replace(detect_spec(table.schema), task=task), FEW_TREES)
+    scored = score_table(table, tmp_path, ["hours"]).select("hours", "prediction")
+    assert_same_rows(scored, [(0.0, 0.0), (1.0, 10.0)] * 30)
